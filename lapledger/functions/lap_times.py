@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import matching
 from lapledger.functions.text import KEYED_NULL, null_if_marker, trimmed
 
 SEGMENTS = ("q1", "q2", "q3")
@@ -17,14 +16,15 @@ def lap_seconds(text: Column | str, strict: bool = False) -> Column:
 
     A typo such as ``1:27340`` is taken at face value unless ``strict`` is set, which makes it null.
     """
-    parts = _clock_parts(text)
-    seconds = F.coalesce(F.get(parts, 2), F.lit(0.0)) * 3600 + parts[1] * 60 + parts[0]
-    return F.when(~is_suspect_time(text), seconds) if strict else seconds
+    clock = F.concat(F.lit("0:"), trimmed(text))
+    hours, minutes, seconds = (_field_from_right(clock, place) for place in (3, 2, 1))
+    readable = _is_clock(text) & (seconds < 60) if strict else _is_clock(text)
+    return F.when(readable, hours * 3600 + minutes * 60 + seconds)
 
 
 def is_suspect_time(text: Column | str) -> Column:
     """Whether the text reads as a time but has 60 or more in its seconds field."""
-    return F.coalesce(_clock_parts(text)[0] >= 60, F.lit(False))
+    return F.when(_is_clock(text), _field_from_right(trimmed(text), 1) >= 60).otherwise(False)
 
 
 def took_part(text: Column | str) -> Column:
@@ -38,7 +38,9 @@ def decode_segments(strict: bool = False) -> dict[str, Column]:
     return flags | {f"{segment}_time_sec": lap_seconds(segment, strict) for segment in SEGMENTS}
 
 
-def _clock_parts(text: Column | str) -> Column:
-    """The fields of a time from the right: seconds, minutes and perhaps hours."""
-    clock = matching(trimmed(text), r"^([0-9]+:){1,2}[0-9]+(\.[0-9]+)?\z")
-    return F.reverse(F.split(clock, ":").cast("array<double>"))
+def _is_clock(text: Column | str) -> Column:
+    return trimmed(text).rlike(r"^([0-9]+:){1,2}[0-9]+(\.[0-9]+)?\z")
+
+
+def _field_from_right(clock: Column, place: int) -> Column:
+    return F.substring_index(F.substring_index(clock, ":", -place), ":", 1).try_cast("double")

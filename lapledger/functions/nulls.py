@@ -1,0 +1,19 @@
+"""Null tests over several columns. Unlike ``dropna``, these filters reach the Parquet scan."""
+
+from __future__ import annotations
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
+def any_null(*columns: str) -> Column:
+    """Whether at least one of the columns is null."""
+    return ~present(*columns)

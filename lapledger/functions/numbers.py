@@ -15,7 +15,8 @@ from lapledger.rules import UNPLACED_POSITION
 
 def matching(text: Column | str, pattern: str) -> Column:
     """The first stretch of ``text`` that matches ``pattern``, or null."""
-    return F.regexp_substr(text, F.lit(pattern))
+    # regexp_substr means the same, but expands to an expression that runs the pattern twice.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
 
 
 def is_digits(text: Column | str) -> Column:

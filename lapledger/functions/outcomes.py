@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import matching
-from lapledger.functions.text import light_key
+from lapledger.functions.text import as_column, trimmed
 
 OUTCOME_COLUMNS = ("finished", "dnf", "laps_down", "time_gap_sec")
 
-_FINAL_SECONDS = r"[0-9]+(\.[0-9]+)?(?=s?\z)"
+_FINAL_SECONDS = r"[0-9]+(\.[0-9]+)?(?=[sS]?\z)"
 
 
 def decode_outcome(outcome: Column | str, minute_gaps: bool = False) -> dict[str, Column]:
@@ -26,9 +26,9 @@ def decode_outcome(outcome: Column | str, minute_gaps: bool = False) -> dict[str
     The first rule also catches gaps of a minute or more, such as ``+1:04.950``. Set
     ``minute_gaps`` to read those as 64.95 seconds instead.
     """
-    text = light_key(outcome)
-    timed, lapped, behind = text.contains(":"), text.contains("lap"), text.startswith("+")
-    finished = F.when(timed | lapped | behind, 1).otherwise(0)
+    text = trimmed(outcome)
+    timed, lapped, behind = as_column(outcome).contains(":"), F.lower(outcome).contains("lap"), text.startswith("+")
+    finished = F.when(behind | timed | lapped, 1).otherwise(0)
     gap = F.when(timed, 0.0).otherwise(matching(text, rf"(?<=^\+){_FINAL_SECONDS}").cast("double"))
     if minute_gaps:
         clock = F.split(matching(text, rf"(?<=^\+)[0-9]+:{_FINAL_SECONDS}"), ":").cast("array<double>")

@@ -26,6 +26,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name that is safe to refer to, whatever dots or spaces a header put in it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def trimmed(text: Column | str) -> Column:
     """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -50,21 +51,28 @@ def start_hour(start_time: Column | str, rules: WeatherRules = WeatherRules()) -
     return matching(trimmed(F.substring_index(clock, ":", 1)), r"^[+-]?[0-9]+\z").try_cast("int")
 
 
-def race_flags(hourly: Column | str, first_hour: Column | str, rules: WeatherRules = WeatherRules()) -> dict[str, Column]:
-    """The columns ``rain``, ``sunny`` and ``null_samples`` for the hours of a race, both ends included.
-
-    A dry race always counts as sunny, and a shower under a partly clear sky sets both flags. All
-    three are null without samples or without a start hour.
-    """
+def race_samples(hourly: Column | str, first_hour: Column | str, rules: WeatherRules = WeatherRules()) -> Column:
+    """The samples taken during a race, both end hours included; null without a payload or a start hour."""
     hourly, first_hour = as_column(hourly), as_column(first_hour)
     last_hour = F.least(first_hour.cast("long") + rules.race_hours, F.lit(_LAST_HOUR))
 
     def during_race(sample: Column) -> Column:
-        return matching(F.substring(sample["time"], 12, 2), r"^[0-9]+\z").cast("int").between(first_hour, last_hour)
+        return F.substring(sample["time"], 12, 2).try_cast("int").between(first_hour, last_hour)
 
     day = F.arrays_zip(*(hourly[name].alias(name) for name in ("time", "precipitation", "cloudcover")))
-    samples = F.when(first_hour.isNotNull(), F.filter(day, during_race))
-    wet = F.array_size(F.filter(samples, lambda sample: sample["precipitation"] > rules.rain_above_mm)) > 0
-    clear = F.array_size(F.filter(samples, lambda sample: sample["cloudcover"] < rules.sunny_below_cloud_percent)) > 0
-    gaps = F.filter(samples, lambda sample: sample["precipitation"].isNull() | sample["cloudcover"].isNull())
-    return {"rain": wet.cast("int"), "sunny": (clear | ~wet).cast("int"), "null_samples": F.array_size(gaps)}
+    return F.when(first_hour.isNotNull(), F.filter(day, during_race))
+
+
+def weather_flags(samples: Column | str, rules: WeatherRules = WeatherRules()) -> dict[str, Column]:
+    """The columns ``rain``, ``sunny`` and ``null_samples`` for the samples of a race; null if they are.
+
+    A dry race always counts as sunny, and a shower under a partly clear sky sets both flags.
+    """
+
+    def count(condition: Callable[[Column], Column]) -> Column:
+        return F.array_size(F.filter(samples, condition))
+
+    wet = count(lambda sample: sample["precipitation"] > rules.rain_above_mm) > 0
+    clear = count(lambda sample: sample["cloudcover"] < rules.sunny_below_cloud_percent) > 0
+    gaps = count(lambda sample: sample["precipitation"].isNull() | sample["cloudcover"].isNull())
+    return {"rain": wet.cast("int"), "sunny": (clear | ~wet).cast("int"), "null_samples": gaps}

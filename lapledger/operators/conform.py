@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
 from lapledger.functions.numbers import decimal_number, whole_number
+from lapledger.functions.text import quoted
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 def stack_labelled(label: str, tables: Mapping[Any, DataFrame]) -> DataFrame:
     """Stack tables and record in the column ``label`` where each row came from, such as its season."""
-    return stack(*(table.select(F.lit(key).alias(label), *_names_except(table, label)) for key, table in tables.items()))
+    labelled = (table.select(F.lit(key).alias(label), *_names_except(table, label)) for key, table in tables.items())
+    return stack(*labelled)
 
 
 def keep_allowed(table: DataFrame, allowed: Collection[str]) -> DataFrame:
@@ -58,7 +60,7 @@ def conform(table: DataFrame, schema: StructType, aliases: Mapping[str, str] | N
         source = sources.get(name.lower())
         if source is None:
             return F.lit(None).cast(data_type)
-        value = F.col(_quoted(source.name))
+        value = F.col(quoted(source.name))
         if source.dataType == data_type:
             return value
         return read_as(value, data_type) if isinstance(source.dataType, StringType) else value.try_cast(data_type)
@@ -67,8 +69,4 @@ def conform(table: DataFrame, schema: StructType, aliases: Mapping[str, str] | N
 
 
 def _names_except(table: DataFrame, excluded: str) -> list[str]:
-    return [_quoted(name) for name in table.columns if name != excluded]
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return [quoted(name) for name in table.columns if name != excluded]

@@ -13,6 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.runtime import spread
+
 MAX_EDITS = 2
 
 _SEGMENTS = 8
@@ -41,8 +43,7 @@ def _signatures(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> D
     omissions = ", ".join(f"({first}, {second})" for first, second in _OMISSIONS)
     changes = ", ".join(f"({first}, {second})" for first, second in growths)
     variants = (
-        rows.select(text)
-        .repartition(text)
+        spread(rows.select(text), text)
         .selectExpr("*", f"inline(array({omissions})) AS (_first, _second)")
         .selectExpr("*", f"inline(array({changes})) AS (_first_growth, _second_growth)")
     )

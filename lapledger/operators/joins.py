@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
+
 
 def lookup(
     rows: DataFrame,
@@ -32,7 +34,7 @@ def lookup(
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     if not match_nulls:
-        dimension = dimension.dropna(subset=list(keys))
+        dimension = dimension.where(present(*keys))
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     if where is not None:
         condition.append(where)

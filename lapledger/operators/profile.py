@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.text import KEYED_NULL
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import number_by, sum_ahead
@@ -36,9 +37,10 @@ def value_counts(table: DataFrame, columns: Sequence[str], keep_nulls: bool = Tr
     """How often each value of each column occurs, ranked from 1 by frequency, then value, null last."""
     values = table.unpivot([], list(columns), "column_name", "column_value")
     if not keep_nulls:
-        values = values.where(F.col("column_value").isNotNull())
+        values = values.where(present("column_value"))
     counts = materialize(values.groupBy("column_name", "column_value").agg(F.count("*").alias("row_count")))
-    return number_by(counts, ["column_name"], start=1, count_rank=[F.desc("row_count"), F.asc_nulls_last("column_value")])
+    order = [F.desc("row_count"), F.asc_nulls_last("column_value")]
+    return number_by(counts, ["column_name"], start=1, count_rank=order)
 
 
 def describe(table: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
@@ -49,7 +51,7 @@ def describe(table: DataFrame, groups: Sequence[str], column: str) -> DataFrame:
     """
     value, weight = F.col("_value"), F.col("_weight")
     histogram = materialize(
-        table.where(F.col(column).isNotNull())
+        table.where(present(column))
         .groupBy(*groups, F.col(column).cast("double").alias("_value"))
         .agg(F.count("*").alias("_weight"))
     )

@@ -3,6 +3,8 @@
 The named source lists races as consecutive blocks of lines, without ids. Each strategy here lines
 those blocks up with a season's races. One missing line would shift every later block onto the wrong
 race, so a sheet that does not fit gets no ids at all and is reported; other sheets are unaffected.
+
+The rows are read twice, to measure the sheets and to take the ids, so pass them materialised.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
-from lapledger.operators.sequence import label_runs, totals_before
+from lapledger.operators.sequence import totals_before
 from lapledger.rules import FIELD_SIZE, SEASON_KEY
 from lapledger.runtime import materialize
 
@@ -36,27 +38,20 @@ def assign_by_fixed_blocks(
 
     A sheet fits when every race gets a full block and no row is left over.
     """
-    rows = materialize(rows)
     sizes = rows.groupBy(*sheet).agg(F.count("*").alias("row_count"), F.max("row_ord").alias("last_row_ord"))
     needed = F.col("race_count") * block_size
     fits = (F.col("row_count") == needed) & (F.col("last_row_ord") == needed - 1)
     return _assign(rows.withColumn("season_ord", F.expr(f"row_ord div {block_size}")), sizes, fits, calendar, sheet)
 
 
-def assign_by_runs(
-    lines: DataFrame,
-    calendar: DataFrame,
-    value: str = "track",
-    position: str = "line_no",
-    sheet: Sequence[str] = SEASON_KEY,
-) -> Assignment:
-    """Start the race with the next ``season_ord`` wherever ``value`` changes, and add ``row_ord``.
+def assign_by_runs(rows: DataFrame, calendar: DataFrame, sheet: Sequence[str] = SEASON_KEY) -> Assignment:
+    """Give each run, numbered as ``run_no`` by ``label_runs``, the race with that ``season_ord``.
 
     A sheet fits when it has as many runs as its season has races.
     """
-    rows = materialize(label_runs(lines, sheet, position, value)).withColumnRenamed("run_no", "season_ord")
-    sizes = rows.groupBy(*sheet).agg((F.max("season_ord") + 1).alias("run_count"))
-    return _assign(rows, sizes, F.col("run_count") == F.col("race_count"), calendar, sheet)
+    sizes = rows.groupBy(*sheet).agg((F.max("run_no") + 1).alias("run_count"))
+    fits = F.col("run_count") == F.col("race_count")
+    return _assign(rows.withColumnRenamed("run_no", "season_ord"), sizes, fits, calendar, sheet)
 
 
 def assign_by_sized_blocks(rows: DataFrame, blocks: DataFrame, sheet: Sequence[str] = SEASON_KEY) -> Assignment:
@@ -64,7 +59,6 @@ def assign_by_sized_blocks(rows: DataFrame, blocks: DataFrame, sheet: Sequence[s
 
     A sheet fits when it ends exactly where a block ends. Races left unused are fine.
     """
-    rows = materialize(rows)
     sizes = rows.groupBy(*sheet).agg(F.count("*").alias("row_count"))
     spans = totals_before(blocks, sheet, "season_ord", {"_start": F.col("block_size")})
     spans = materialize(lookup(spans.withColumn("_end", F.col("_start") + F.col("block_size")), sizes, sheet, "inner"))

@@ -28,9 +28,9 @@ def number_by(rows: DataFrame, groups: Sequence[str], start: int = 0, **orders:
     An order must leave no ties.
     """
     if _fits_plain_window(rows, groups):
-        window = Window.partitionBy(*groups)
+        window, place = Window.partitionBy(*groups), F.row_number()
         return rows.withColumns(
-            {name: F.row_number().over(window.orderBy(*order)).cast("long") + (start - 1) for name, order in orders.items()}
+            {name: place.over(window.orderBy(*order)).cast("long") + (start - 1) for name, order in orders.items()}
         )
     for name, order in orders.items():
         rows = _spread_sum_ahead(rows, groups, order, F.lit(1), name).withColumn(name, F.col(name) + start)

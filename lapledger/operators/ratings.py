@@ -41,7 +41,7 @@ def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations:
     expected = F.col("expected")
     slope = F.col("variance") * fought / (expected * (fought - expected))
     step = (_log_odds(won, fought) - _log_odds(expected, fought)) / slope + _MOMENTUM * F.col("step")
-    step = F.greatest(F.least(step, F.lit(_LONGEST_STEP)), F.lit(-_LONGEST_STEP))
+    step = _within(step, _LONGEST_STEP)
     update = {"step": step, "next_level": _on_grid(F.col("level") / _LEVELS_PER_UNIT + step)}
     is_off = F.abs(expected / won - 1) > tolerance
 
@@ -49,7 +49,8 @@ def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations:
         current = ratings.select("driver_id", "duels", "wins", "step", F.col("next_level").alias("level"))
         ratings = materialize(_with_expected_wins(current, memberships).withColumns(update))
         if ratings.where(is_off).isEmpty():
-            return ratings.select("driver_id", "duels", "wins", F.exp(F.col("level") / _LEVELS_PER_UNIT).alias("strength"))
+            strength = F.exp(F.col("level") / _LEVELS_PER_UNIT)
+            return ratings.select("driver_id", "duels", "wins", strength.alias("strength"))
     raise RuntimeError(f"The ratings did not converge in {max_iterations} iterations")
 
 
@@ -99,4 +100,8 @@ def _log_odds(wins: Column, duels: Column) -> Column:
 
 
 def _on_grid(log_strength: Column) -> Column:
-    return F.greatest(F.least(F.rint(log_strength * _LEVELS_PER_UNIT), F.lit(_TOP_LEVEL)), F.lit(-_TOP_LEVEL)).cast("int")
+    return _within(F.rint(log_strength * _LEVELS_PER_UNIT), _TOP_LEVEL).cast("int")
+
+
+def _within(value: Column, bound: float) -> Column:
+    return F.greatest(F.least(value, F.lit(bound)), F.lit(-bound))

@@ -4,7 +4,7 @@ A plain window would hand a whole group to one task, and one sheet can hold a la
 rows. These operators therefore cut each group into chunks of ``spark.lapledger.windowRows``
 positions, run the window inside the chunks, and pass only a summary from one chunk to the next.
 
-Group columns and positions must not be null. Positions may have gaps.
+Positions may have gaps. A row with a null group or position has no place in any order and is left out.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.runtime import window_rows
 
 _CHUNK = "_chunk"
@@ -35,24 +36,26 @@ def totals_before(
     minimums = minimums or {}
     folds = {name: F.sum for name in sums} | {name: F.min for name in minimums}
     values = {**sums, **minimums}
-    chunked, chunk_key = _with_chunk(rows, position), [*groups, _CHUNK]
+    carry = {name: f"_carried_{name}" for name in folds}
+    chunked, chunk_key = _with_chunk(rows, groups, position), [*groups, _CHUNK]
 
     chunks = Window.partitionBy(*groups).orderBy(_CHUNK)
     earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         chunked.groupBy(*chunk_key)
-        .agg(*(fold(values[name]).alias(f"_carried_{name}") for name, fold in folds.items()))
-        .withColumns({f"_carried_{name}": fold(f"_carried_{name}").over(earlier_chunks) for name, fold in folds.items()})
+        .agg(*(fold(values[name]).alias(carry[name]) for name, fold in folds.items()))
+        .withColumns({carry[name]: fold(carry[name]).over(earlier_chunks) for name, fold in folds.items()})
     )
 
-    earlier_rows = Window.partitionBy(*chunk_key).orderBy(position, *tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy(*chunk_key).orderBy(position, *tiebreak)
+    earlier_rows = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     zero = F.lit(0)
     return (
         chunked.withColumns({name: fold(values[name]).over(earlier_rows) for name, fold in folds.items()})
         .join(_after_first_chunk(carried, groups), chunk_key, "left")
         .withColumns(
-            {name: F.coalesce(name, zero) + F.coalesce(f"_carried_{name}", zero) for name in sums}
-            | {name: F.least(name, f"_carried_{name}") for name in minimums}
+            {name: F.coalesce(name, zero) + F.coalesce(carry[name], zero) for name in sums}
+            | {name: F.least(name, carry[name]) for name in minimums}
         )
         .select(*rows.columns, *folds)
     )
@@ -81,7 +84,7 @@ def trailing_totals(
     """
     in_chunk = Window.partitionBy(*groups, _CHUNK).orderBy(position)
     in_group = Window.partitionBy(*groups).orderBy(position)
-    marked = _with_chunk(rows, position).withColumns(
+    marked = _with_chunk(rows, groups, position).withColumns(
         {
             "_opens": F.row_number().over(in_chunk) <= length,
             "_closes": F.lead(position, length).over(in_chunk).isNull(),
@@ -107,7 +110,7 @@ def label_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str
     chunk_key = [*groups, _CHUNK]
     in_chunk = Window.partitionBy(*chunk_key).orderBy(position)
     place = F.row_number().over(in_chunk).cast("long") - 1
-    marked = _with_chunk(rows, position).withColumns(
+    marked = _with_chunk(rows, groups, position).withColumns(
         {
             "_place": place,
             "_change": ((place > 0) & ~F.lag(value).over(in_chunk).eqNullSafe(F.col(value))).cast("long"),
@@ -163,11 +166,14 @@ def label_marker_blocks(rows: DataFrame, groups: Sequence[str], position: str, m
 
 def first_appearances(rows: DataFrame, groups: Sequence[str], position: str, value: str) -> DataFrame:
     """The distinct non-null values of each group, each with the position at which it first occurs."""
-    return rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.min(position).alias(position))
+    return rows.where(present(value)).groupBy(*groups, value).agg(F.min(position).alias(position))
 
 
-def _with_chunk(rows: DataFrame, position: str) -> DataFrame:
-    return rows.withColumn(_CHUNK, F.expr(f"`{position}` div {window_rows(rows.sparkSession)}"))
+def _with_chunk(rows: DataFrame, groups: Sequence[str], position: str) -> DataFrame:
+    # The join with the summaries would add this filter on their side only. With it on both sides, the
+    # two stay identical and share the shuffles that come before.
+    placed = rows.where(present(*groups, position))
+    return placed.withColumn(_CHUNK, F.expr(f"`{position}` div {window_rows(rows.sparkSession)}"))
 
 
 def _after_first_chunk(summaries: DataFrame, groups: Sequence[str]) -> DataFrame:

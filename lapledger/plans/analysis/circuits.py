@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.plans.features.entries import listed_races, race_entries
 from lapledger.plans.weather.flags import race_weather
 from lapledger.sources.tables import SourceFolder
@@ -22,7 +23,7 @@ def circuit_overtaking(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         race_entries(SourceFolder(spark, source_dir))
         .withColumn("gain", places_gained())
-        .dropna(subset="gain")
+        .where(present("gain"))
         .groupBy("circuit_id")
         .agg(
             F.count_distinct("race_id").alias("race_count"),
@@ -38,7 +39,10 @@ def weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare retirements and changes of position in the dry, mixed and wet races of each circuit."""
     tables = SourceFolder(spark, source_dir)
     conditions = (
-        F.when(F.col("rain") == 0, "dry").when(F.col("sunny") == 1, "mixed").when(F.col("sunny") == 0, "wet").otherwise("unknown")
+        F.when(F.col("rain") == 0, "dry")
+        .when(F.col("sunny") == 1, "mixed")
+        .when(F.col("sunny") == 0, "wet")
+        .otherwise("unknown")
     )
     races = listed_races(tables).join(race_weather(tables).select("race_id", conditions.alias("conditions")), "race_id")
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.numbers import settled
 from lapledger.operators.pairs import pair_members
 from lapledger.operators.ranking import rank_by
@@ -82,7 +83,7 @@ def quali_to_race_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     rates = {"win_rate": finish == 1, "podium_rate": finish <= PODIUM_PLACES, "points_rate": F.col("points") > 0}
     return (
         race_entries(SourceFolder(spark, source_dir), qualifying=True)
-        .where(F.col("quali_position").isNotNull())
+        .where(present("quali_position"))
         .groupBy("season", "quali_position")
         .agg(
             F.count("*").alias("entry_count"),

@@ -54,16 +54,23 @@ def team_strategy_patterns(spark: SparkSession, source_dir: str, *, min_races: i
 
 def _with_patterns(entries: DataFrame) -> DataFrame:
     measures = ("fastest_lap_speed", "quali_position")
-    entries = materialize(entries.select("race_id", *SEASON_KEY, "constructor_id", "grid", "finish_pos", "points", *measures))
+    entries = entries.select("race_id", *SEASON_KEY, "constructor_id", "grid", "finish_pos", "points", *measures)
+    entries = materialize(entries)
     fields = entries.groupBy("race_id").agg(
         *(F.avg(name).alias(f"mean_{name}") for name in measures),
         *(F.stddev_pop(name).alias(f"spread_{name}") for name in measures),
     )
-    race_pace, quali_deficit = (F.try_divide(F.col(name) - F.col(f"mean_{name}"), f"spread_{name}") for name in measures)
+    race_pace, quali_deficit = (
+        F.try_divide(F.col(name) - F.col(f"mean_{name}"), f"spread_{name}") for name in measures
+    )
     pace_gap = race_pace + quali_deficit
     from_pit_lane = F.col("grid") == 0
     gain = F.when(from_pit_lane, FIELD_SIZE).otherwise(F.coalesce("grid", "quali_position")) - F.col("finish_pos")
-    start_style = F.when(from_pit_lane, "pit_lane").when(grid_delta() >= _NOTABLE_PLACES, "grid_penalty").otherwise("as_qualified")
+    start_style = (
+        F.when(from_pit_lane, "pit_lane")
+        .when(grid_delta() >= _NOTABLE_PLACES, "grid_penalty")
+        .otherwise("as_qualified")
+    )
     setup_bias = (
         F.when(pace_gap.isNull(), "unknown")
         .when(pace_gap > _NOTABLE_PACE_GAP, "race_pace")

@@ -39,7 +39,8 @@ def with_previous_round(races: DataFrame, position: str) -> DataFrame:
     """Add the ``previous_round`` of the season in the order of ``position``, and whether a race ``steps_back``."""
     compared = trailing_totals(races, SEASON_KEY, position, 1, {"previous_round": F.col("round_no")})
     previous = F.col("previous_round").cast("int")
-    return compared.withColumns({"previous_round": previous, "steps_back": F.coalesce(F.col("round_no") < previous, F.lit(False))})
+    steps_back = F.coalesce(F.col("round_no") < previous, F.lit(False))
+    return compared.withColumns({"previous_round": previous, "steps_back": steps_back})
 
 
 def sort_calendar(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,11 +48,13 @@ def sort_calendar(spark: SparkSession, source_dir: str, output_dir: str | None =
     races = SourceFolder(spark, source_dir)["races"].where(F.col("season") >= FIRST_SEASON)
     races = number_by(races.select("race_id", *SEASON_KEY, "round_no"), [], calendar_ord=["series_id", *RACING_ORDER])
     calendar = materialize(number_rows(races, SEASON_KEY, "calendar_ord", "season_ord"))
-    require_none(with_previous_round(calendar, "season_ord").where("steps_back"), "Round numbers decrease within a season")
+    out_of_order = with_previous_round(calendar, "season_ord").where("steps_back")
+    require_none(out_of_order, "Round numbers decrease within a season")
     return OutputFolder(spark, output_dir).write("calendar", calendar.orderBy("calendar_ord"))
 
 
 def calendar_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the races of every season whose race ids do not follow its round numbers."""
-    races = with_previous_round(SourceFolder(spark, source_dir)["races"].select("race_id", *SEASON_KEY, "round_no"), "race_id")
+    races = SourceFolder(spark, source_dir)["races"].select("race_id", *SEASON_KEY, "round_no")
+    races = with_previous_round(races, "race_id")
     return having_key(races, races.where("steps_back"), SEASON_KEY)

@@ -12,7 +12,7 @@ from lapledger.plans.calendar.ordering import season_calendar
 from lapledger.rules import FIRST_SEASON, RACE, SEASON_KEY
 from lapledger.runtime import materialize
 from lapledger.sources.output import OutputFolder
-from lapledger.sources.tables import SourceFolder, of_session
+from lapledger.sources.tables import SourceFolder, Tables, of_session
 
 
 def pair_races_with_tracks(calendar: DataFrame, named_results: DataFrame) -> DataFrame:
@@ -39,25 +39,23 @@ def map_races_to_tracks(spark: SparkSession, source_dir: str, output_dir: str |
     return paired.select("race_id", *SEASON_KEY, "season_ord", "counts_agree", "track")
 
 
+def mismatched_labels(tables: Tables) -> DataFrame:
+    """The paired races whose ``race_label`` and ``track_label`` differ; ``track_key`` is the latter unaliased."""
+    calendar = season_calendar(tables["races"].select("race_id", *SEASON_KEY, "round_no", "race_name"))
+    keys = {"race_label": ascii_key(strip_phrase("race_name", "grand prix")), "track_key": ascii_key("track")}
+    paired = pair_races_with_tracks(calendar, tables["named_results"]).where("counts_agree")
+    labels = paired.withColumns(keys).withColumn("track_label", F.col("track_key"))
+    aliases = tables["track_aliases"].select("track_key", "race_key")
+    for label in ("race_label", "track_label"):
+        labels = replace_aliases(labels, label, aliases)
+    return labels.where(F.col("race_label") != F.col("track_label"))
+
+
 def track_name_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the races whose name differs from that of the track they are paired with.
 
     A difference that survives normalising and aliasing means a missing alias, or that the two
     sources list the season in different orders.
     """
-    tables = SourceFolder(spark, source_dir)
-    calendar = season_calendar(tables["races"].select("race_id", *SEASON_KEY, "round_no", "race_name"))
-    labels = (
-        pair_races_with_tracks(calendar, tables["named_results"])
-        .where("counts_agree")
-        .select(
-            "race_id",
-            *SEASON_KEY,
-            ascii_key(strip_phrase("race_name", "grand prix")).alias("race_label"),
-            ascii_key("track").alias("track_label"),
-        )
-    )
-    aliases = tables["track_aliases"].select("track_key", "race_key")
-    for label in ("race_label", "track_label"):
-        labels = replace_aliases(labels, label, aliases)
-    return labels.where(F.col("race_label") != F.col("track_label"))
+    mismatched = mismatched_labels(SourceFolder(spark, source_dir))
+    return mismatched.select("race_id", *SEASON_KEY, "race_label", "track_label")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.lap_times import SEGMENTS
+from lapledger.functions.nulls import present
 from lapledger.functions.text import null_if_marker
 from lapledger.operators.conform import update_where
 from lapledger.operators.joins import count_by_side, having_key, lacking_key, lookup
@@ -56,7 +57,9 @@ def prune_keyed_source(
             "fastest_lap_speed",
         )
     )
-    _, results = concurrently(spark, lambda: output.write("kept_races", races), lambda: output.write("kept_results", results))
+    _, results = concurrently(
+        spark, lambda: output.write("kept_races", races), lambda: output.write("kept_results", results)
+    )
     result_rows = results.groupBy("driver_id").agg(F.count("*").alias("result_rows"))
     drivers = tables["drivers"].withColumn("driver_code", null_if_marker("driver_code")).join(result_rows, "driver_id")
     drivers = output.write("kept_drivers", drivers)
@@ -75,12 +78,19 @@ def clean_keyed_sprints(spark: SparkSession, source_dir: str, output_dir: str |
     return OutputFolder(spark, output_dir).write("keyed_sprints", sprints)
 
 
-def apply_disqualifications(qualifying: DataFrame, excluded: DataFrame) -> DataFrame:
-    """Mark the ``excluded`` rows ``DQ``, clear their times, and move the rest of their race up.
+def penalised_rows(tables: Tables) -> DataFrame:
+    """The race and position of each keyed qualifying row that a disqualification names, materialised."""
+    positions = tables["keyed_qualifying"].select("qualify_id", "race_id", "quali_pos")
+    return materialize(having_key(positions, corrections_of(tables, "disqualify", "qualify_id"), ["qualify_id"]))
+
+
+def apply_disqualifications(qualifying: DataFrame, penalised: DataFrame) -> DataFrame:
+    """Mark the penalised rows that have a position ``DQ``, clear their times, and move the rest of their race up.
 
     The excluded positions cut a race into stretches that all move up by the same number of places.
     Each row looks up its stretch, so only the few excluded rows are ever sorted.
     """
+    excluded = penalised.where(present("quali_pos"))
     in_race = Window.partitionBy("race_id").orderBy("quali_pos")
     stretches = (
         excluded.groupBy("race_id", "quali_pos")
@@ -106,15 +116,17 @@ def apply_disqualifications(qualifying: DataFrame, excluded: DataFrame) -> DataF
 def disqualify_and_rerank(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store keyed qualifying with its disqualifications applied, and report those that cannot be."""
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
-    qualifying = tables["keyed_qualifying"]
-    penalties = corrections_of(tables, "disqualify", "qualify_id")
-    named = materialize(having_key(qualifying.select("qualify_id", "race_id", "quali_pos"), penalties, ["qualify_id"]))
+    penalised = penalised_rows(tables)
     reason = F.when(F.col("race_id").isNull(), "no_such_row").otherwise("no_position")
-    unusable = penalties.join(named, "qualify_id", "left").where(F.col("quali_pos").isNull())
+    unusable = (
+        lookup(corrections_of(tables, "disqualify", "qualify_id"), penalised, ["qualify_id"])
+        .where(F.col("quali_pos").isNull())
+        .select("correction_id", "qualify_id", reason.alias("reason"))
+    )
     corrected, _ = concurrently(
         spark,
-        lambda: output.write("corrected_qualifying", apply_disqualifications(qualifying, named.dropna(subset="quali_pos"))),
-        lambda: output.report(unusable_disqualifications=unusable.select("correction_id", "qualify_id", reason.alias("reason"))),
+        lambda: output.write("corrected_qualifying", apply_disqualifications(tables["keyed_qualifying"], penalised)),
+        lambda: output.report(unusable_disqualifications=unusable),
     )
     return corrected
 
@@ -126,7 +138,8 @@ def split_qualifying_by_season(spark: SparkSession, source_dir: str, output_dir:
     """
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
     qualifying = tables["keyed_qualifying"]
-    coverage = count_by_side(["race_id"], result_rows=of_session(tables["keyed_results"], RACE), qualifying_rows=qualifying)
+    results = of_session(tables["keyed_results"], RACE)
+    coverage = count_by_side(["race_id"], result_rows=results, qualifying_rows=qualifying)
     expected = materialize(coverage.where(F.col("result_rows") > 0).join(race_seasons(tables), "race_id"))
     missing = expected.where(F.col("qualifying_rows") == 0).select(*SEASON_KEY, "race_id")
     accepted = lacking_key(expected, missing, SEASON_KEY).select("race_id", *SEASON_KEY)

@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.lap_times import SEGMENT_COLUMNS, SEGMENTS, decode_segments, is_suspect_time
+from lapledger.functions.lap_times import SEGMENTS, SEGMENT_COLUMNS, decode_segments, is_suspect_time
+from lapledger.functions.nulls import present
 from lapledger.functions.outcomes import OUTCOME_COLUMNS, decode_outcome
 from lapledger.operators.conform import stack_labelled
 from lapledger.operators.joins import having_key
@@ -56,7 +57,7 @@ def completed_race_sheets(tables: Tables, inline_inserts: Sequence[Mapping[str,
     if inline_inserts:
         records = ({**record, "correction_id": place} for place, record in enumerate(inline_inserts))
         sources[1] = inline_table(lines.sparkSession, records, SOURCE_SCHEMAS["corrections"]).select(*inserts.columns)
-    inserts = stack_labelled("source", sources).dropna(subset="line_no")
+    inserts = stack_labelled("source", sources).where(present("line_no"))
     inserts = having_key(inserts, of_session(tables["named_results"], RACE), SEASON_KEY)
     rows = stack_labelled("inserted", {False: lines, True: inserts})
     numbered = number_rows(rows, SEASON_KEY, "line_no", tiebreak=[F.desc("inserted"), "source", "correction_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.csv_fields import field_values
+from lapledger.functions.nulls import present
 from lapledger.functions.text import light_key, trimmed
 from lapledger.operators.checks import STRAY_COLUMN_PATTERN
 from lapledger.operators.joins import lookup
@@ -18,7 +19,7 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     family = ["file_kind", "session_type"]
     files = SourceFolder(spark, source_dir)["season_files"]
     headers = files.select("file_id", *family, field_values(header_line("csv_text")).alias("names"))
-    first = headers.dropna(subset="names").groupBy(*family).agg(F.min_by("names", "file_id").alias("first_names"))
+    first = headers.where(present("names")).groupBy(*family).agg(F.min_by("names", "file_id").alias("first_names"))
     names = F.coalesce("names", F.array())
     strays = F.filter(F.transform(names, trimmed), lambda name: name.rlike(STRAY_COLUMN_PATTERN))
     return lookup(headers, first, family).select(

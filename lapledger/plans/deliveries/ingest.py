@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
 from lapledger.rules import SHEET_KEY
-from lapledger.runtime import concurrently, materialize
+from lapledger.runtime import concurrently, materialize, spread
 from lapledger.sources.deliveries import LAYOUTS, over_long, parse_folder, season_of, well_formed
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
@@ -21,7 +21,8 @@ def files_of_kind(season_files: DataFrame, file_kind: str) -> DataFrame:
 def land_files(files: DataFrame, folder: str) -> None:
     """Lay the deliveries out as plain files, each in a folder ``file_id=<id>``, as the raw archive."""
     texts = files.select("file_id", "csv_text").where(F.col("csv_text") != "")
-    texts.repartition("file_id").write.mode("overwrite").partitionBy("file_id").text(folder)
+    writer = spread(texts, "file_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("file_id").text(folder)
 
 
 def ingest_folder(folder: str, manifest: DataFrame, file_kind: str, output: OutputFolder) -> DataFrame:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.operators.dedupe import latest
 from lapledger.operators.joins import lookup
 from lapledger.operators.race_ids import assign_by_fixed_blocks
 from lapledger.operators.sequence import number_rows
 from lapledger.plans.deliveries.ingest import files_of_kind
 from lapledger.plans.standard.dimensions import Dimensions
-from lapledger.plans.standard.results import standard_results
+from lapledger.plans.standard.results import SHEET_RACE_RESULTS, standard_results
 from lapledger.plans.standard.schemas import RESULT_VALUES, session_schema
 from lapledger.plans.standard.storing import incomplete_rows
 from lapledger.rules import ENTRY_KEY, RACE, ROW_KEY, SEASON_KEY, SHEET_KEY
@@ -31,7 +30,8 @@ DELIVERY_ORDER = ("modified_at", "file_id")
 def stored_sheets(output: OutputFolder, file_kind: str, name: str | None = None) -> KeyedTable:
     """The current lines of every sheet. ``file_id`` and ``modified_at`` tell which delivery they are from."""
     values = ", ".join(f"{column} {field.data_type.simpleString()}" for column, field in LAYOUTS[file_kind].items())
-    schema = f"series_id bigint, season int, session_type string, row_ord bigint, file_id bigint, {values}, modified_at timestamp_ntz"
+    keys = "series_id bigint, season int, session_type string, row_ord bigint"
+    schema = f"{keys}, file_id bigint, {values}, modified_at timestamp_ntz"
     return KeyedTable(output, name or f"{file_kind}_sheets", SHEET_KEY, schema, ["season"])
 
 
@@ -43,7 +43,8 @@ def current_race_results(output: OutputFolder) -> KeyedTable:
 
 def delivered_rows(season_files: DataFrame, file_kind: str) -> DataFrame:
     """The rows of all files of a kind that name a season."""
-    files = files_of_kind(season_files, file_kind).dropna(subset="season").select(*SHEET_KEY, *DELIVERY_ORDER, "csv_text")
+    files = files_of_kind(season_files, file_kind).where(present("season"))
+    files = files.select(*SHEET_KEY, *DELIVERY_ORDER, "csv_text")
     return well_formed(parse_stored_files(files, LAYOUTS[file_kind])).drop("line", "surplus_fields")
 
 
@@ -51,7 +52,7 @@ def superseding_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     """The rows of each sheet's newest delivery, unless the table already holds that one or a newer one."""
     versions = [*table.key, *DELIVERY_ORDER]
     offered = rows.select(*versions, F.lit(False).alias("stored"))
-    held = table.read().dropna(subset="file_id").select(*versions, F.lit(True).alias("stored"))
+    held = table.read().where(present("file_id")).select(*versions, F.lit(True).alias("stored"))
     winners = latest(offered.unionByName(held).distinct(), table.key, *DELIVERY_ORDER, "stored").where(~F.col("stored"))
     return lookup(rows, winners.select("file_id"), ["file_id"], "left_semi")
 
@@ -79,18 +80,19 @@ def upsert_delivered_seasons(spark: SparkSession, source_dir: str, output_dir: s
 def standardize_delivered_results(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take delivered race files to the standard layout and replace just their seasons in the stored results.
 
-    The first run starts from the output folder's ``race_results``, if it has that table. Returns the
+    The first run starts from the table of ``build_race_results``, if the output folder has it. Returns the
     seasons that come from deliveries.
     """
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
     dimensions, results = Dimensions(tables), current_race_results(output)
-    if not results.exists() and filesystem.exists(spark, output.path_of("race_results")):
-        results.upsert(output.read("race_results", session_schema("race_results")))
+    if not results.exists() and filesystem.exists(spark, output.path_of(SHEET_RACE_RESULTS)):
+        results.upsert(output.read(SHEET_RACE_RESULTS, session_schema("race_results")))
 
-    delivered = materialize(delivered_rows(of_session(tables["season_files"], RACE), "results"))
-    rows, misfits = assign_by_fixed_blocks(superseding_rows(delivered, results), dimensions.calendar)
-    results.upsert(standard_results(rows, dimensions, *DELIVERY_ORDER))
+    delivered = delivered_rows(of_session(tables["season_files"], RACE), "results")
+    sheets = materialize(superseding_rows(dimensions.materialize_with(delivered, "calendar", "teams"), results))
+    rows, misfits = assign_by_fixed_blocks(sheets, dimensions.calendar)
+    results.upsert(standard_results(rows, dimensions.entrants(sheets), *DELIVERY_ORDER))
 
-    standardized = results.read().dropna(subset="file_id").select(*ROW_KEY, "file_id", *ENTRY_KEY, *RESULT_VALUES)
-    output.report(delivered_results_misfit_sheets=misfits, delivered_results_incomplete_rows=incomplete_rows(standardized))
+    standardized = results.read().where(present("file_id")).select(*ROW_KEY, "file_id", *ENTRY_KEY, *RESULT_VALUES)
+    output.report(delivered_misfit_sheets=misfits, delivered_incomplete_rows=incomplete_rows(standardized))
     return standardized

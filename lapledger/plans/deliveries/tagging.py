@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.text import folded_key
 from lapledger.plans.identity.drivers import drivers_by_key, match_names
-from lapledger.runtime import materialize
+from lapledger.runtime import materialize, spread
 from lapledger.sources.deliveries import LAYOUTS, header_line, parse_stored_files, well_formed
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
@@ -30,18 +31,9 @@ def tag_files_with_driver_ids(spark: SparkSession, source_dir: str, output_dir:
     line = F.concat_ws("", "line", separators, F.col("driver_id").cast("string"))
     tagged = materialize(tagged.select("file_id", "row_ord", "driver_id", line.alias("line")))
 
-    headers = texts.select("file_id", F.lit(-1).alias("row_ord"), F.concat(header_line("csv_text"), F.lit(",driver_id")).alias("line"))
-    (
-        headers.dropna()
-        .unionByName(tagged.drop("driver_id"))
-        .repartition("file_id")
-        .sortWithinPartitions("file_id", "row_ord")
-        .drop("row_ord")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-        .partitionBy("file_id")
-        .text(OutputFolder(spark, output_dir).path_of("tagged_files"))
-    )
+    header = F.concat(header_line("csv_text"), F.lit(",driver_id"))
+    headers = texts.select("file_id", F.lit(-1).alias("row_ord"), header.alias("line")).where(present("line"))
+    _write_files(headers.unionByName(tagged.drop("driver_id")), OutputFolder(spark, output_dir).path_of("tagged_files"))
 
     counts = tagged.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
@@ -50,3 +42,10 @@ def tag_files_with_driver_ids(spark: SparkSession, source_dir: str, output_dir:
         F.count_distinct("driver_id").alias("distinct_drivers"),
     )
     return files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
+
+
+def _write_files(lines: DataFrame, folder: str) -> None:
+    """Each file has columns of its own, so the finished CSV lines are written as text."""
+    ordered = spread(lines, "file_id").sortWithinPartitions("file_id", "row_ord").drop("row_ord")
+    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.partitionBy("file_id").text(folder)

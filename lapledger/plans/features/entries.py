@@ -36,7 +36,8 @@ def race_entries(tables: Tables, races: DataFrame | None = None, qualifying: boo
     entries = final_race_results(tables["keyed_results"])
     if qualifying:
         # Both sides were just aggregated on the entry, so this join needs no shuffle of its own.
-        positions = tables["keyed_qualifying"].select("qualify_id", *ENTRY_KEY, F.col("quali_pos").alias("quali_position"))
+        positions = tables["keyed_qualifying"].select("qualify_id", *ENTRY_KEY, "quali_pos")
+        positions = positions.withColumnRenamed("quali_pos", "quali_position")
         entries = entries.join(latest(positions, ENTRY_KEY, "qualify_id"), list(ENTRY_KEY), "left")
     return entries.join(listed_races(tables) if races is None else races, "race_id")
 
@@ -45,10 +46,12 @@ def weekend_entries(tables: Tables, races: DataFrame | None = None) -> DataFrame
     """As :func:`race_entries`, but with the sprints, which score points and have a null ``finish_position``."""
     entries = latest(tables["keyed_results"], [*ENTRY_KEY, "session_type"], "result_id")
     finish = F.when(F.col("session_type") == RACE, position_or_unplaced("finish_pos"))
-    return entries.withColumn("finish_position", finish).join(listed_races(tables) if races is None else races, "race_id")
+    entries = entries.withColumn("finish_position", finish)
+    return entries.join(listed_races(tables) if races is None else races, "race_id")
 
 
 def qualify_start_finish(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show where each driver qualified, started and finished in each race, with the grid penalty."""
     entries = race_entries(SourceFolder(spark, source_dir), qualifying=True)
-    return entries.select(*ENTRY_KEY, "season", "quali_position", "grid", "finish_position", grid_delta().alias("grid_delta"))
+    places = entries.select(*ENTRY_KEY, "season", "quali_position", "grid", "finish_position")
+    return places.withColumn("grid_delta", grid_delta())

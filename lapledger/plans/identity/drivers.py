@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.text import ascii_key, folded_key, full_name, light_key
 from lapledger.operators.conform import stack
 from lapledger.operators.dedupe import latest
 from lapledger.operators.fuzzy import near_matches
 from lapledger.operators.joins import lookup
 from lapledger.rules import LINE_KEY
-from lapledger.runtime import materialize
+from lapledger.runtime import concurrently, materialize
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder, Tables, corrections_of, sheet_lines
 
@@ -49,7 +51,13 @@ class DriverIndex:
         fixes = corrections_of(tables, "driver_id", "driver_name", "driver_id").select(
             "correction_id", light_key("driver_name").alias("spelling"), F.col("driver_id").alias("override_id")
         )
-        return cls(drivers_by_key(tables["drivers"]), latest(fixes, ["spelling"], "correction_id").drop("correction_id"))
+        overrides = latest(fixes, ["spelling"], "correction_id").drop("correction_id")
+        return cls(drivers_by_key(tables["drivers"]), overrides)
+
+    def materialized(self) -> DriverIndex:
+        """The same index computed once, for a caller that resolves several tables."""
+        parts = (partial(materialize, part) for part in (self.by_key, self.overrides))
+        return DriverIndex(*concurrently(self.by_key.sparkSession, *parts))
 
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add ``name_key``, ``driver_id`` and ``match_kind`` to rows that have a ``driver_name``.
@@ -115,4 +123,4 @@ def suggest_driver_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _spellings(tables: Tables, *names: str) -> DataFrame:
-    return stack(*(tables[name].select("driver_name") for name in names)).dropna().distinct()
+    return stack(*(tables[name].select("driver_name") for name in names)).where(present("driver_name")).distinct()

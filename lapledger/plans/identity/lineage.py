@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.text import ascii_key
 from lapledger.operators.components import smallest_connected
 from lapledger.operators.joins import lookup
@@ -22,7 +23,7 @@ def team_name_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     One driver changing teams is a transfer. Two or more who move together from one season to the
     next are taken as a renaming, and chains of renamings are followed to any length.
     """
-    listed = SourceFolder(spark, source_dir)["season_drivers"].dropna(subset="team")
+    listed = SourceFolder(spark, source_dir)["season_drivers"].where(present("team"))
     seats = listed.select(*_LINEUP_KEY, ascii_key("driver_name").alias("name_key")).where(F.col("name_key") != "")
     links = _renamings(materialize(seats.distinct())).select(
         F.struct("series_id", "team").alias("before"),
@@ -47,7 +48,7 @@ def _renamings(seats: DataFrame) -> DataFrame:
     A placeholder name that is listed with every team would pair them all. As two drivers are needed,
     each line-up can leave out its most often listed one when looking for candidates and miss no link.
     """
-    following = seats.select("series_id", (F.col("season") - 1).alias("season"), "name_key", F.col("team").alias("next_team"))
+    following = seats.withColumn("season", F.col("season") - 1).withColumnRenamed("team", "next_team")
     listings = following.groupBy(*_DRIVER_KEY).agg(F.count("*").alias("listings"))
     staying = lookup(seats, listings, _DRIVER_KEY, "inner")
     busiest = staying.groupBy(*_LINEUP_KEY).agg(F.max_by("name_key", F.struct("listings", "name_key")).alias("busiest"))

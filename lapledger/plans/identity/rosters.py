@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.text import full_name
 from lapledger.operators.checks import require_unique
 from lapledger.operators.conform import stack, stack_labelled
@@ -28,7 +29,7 @@ def roster_lines(tables: Tables, index: DriverIndex) -> DataFrame:
 
 def roster_teams(roster: DataFrame) -> DataFrame:
     """One team per driver and season. The last line wins, so a mid-season move counts for the whole year."""
-    seats = roster.where(F.col("driver_id").isNotNull()).select(*_SEAT_KEY, "line_no", "team")
+    seats = roster.where(present("driver_id")).select(*_SEAT_KEY, "line_no", "team")
     return latest(seats, _SEAT_KEY, "line_no").drop("line_no")
 
 
@@ -65,8 +66,8 @@ def extend_driver_dimension(spark: SparkSession, source_dir: str, output_dir: st
     tables = SourceFolder(spark, source_dir)
     index = DriverIndex.of(tables)
     existing = tables["drivers"].select("driver_id", full_name().alias("full_name"))
-    fixes = corrections_of(tables, "driver_id", "driver_id", "driver_name").dropna(subset="driver_id")
-    introduced = earliest(fixes, ["driver_id"], "correction_id").select("driver_id", F.col("driver_name").alias("full_name"))
+    fixes = corrections_of(tables, "driver_id", "driver_id", "driver_name").where(present("driver_id"))
+    introduced = earliest(fixes, ["driver_id"], "correction_id").withColumnRenamed("driver_name", "full_name")
     unknown = (
         index.resolve(tables["season_drivers"].select("driver_name").distinct())
         .where((F.col("match_kind") == "unmatched") & (F.col("name_key") != ""))

@@ -8,8 +8,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.metrics import RANKING_METRICS, ranking_metrics
+from lapledger.functions.nulls import present
 from lapledger.operators.joins import lookup
+from lapledger.operators.metrics import RANKING_METRICS, ranking_metrics
 from lapledger.operators.ranking import place_by, rank_by
 from lapledger.operators.ratings import bradley_terry
 from lapledger.plans.features.entries import race_entries
@@ -52,7 +53,8 @@ def fit_pairwise_score(training: DataFrame, features: tuple[str, ...] = PRE_RACE
     """
     compared = rank_by(training, ["race_id"], "position_order", "from_back")
     compared = rank_by(compared.withColumn("lead", -F.col("position_order")), ["race_id"], "lead", "from_front")
-    fields = training.groupBy("race_id").agg(F.count("*").alias("cars"), *(F.avg(name).alias(f"mean_{name}") for name in features))
+    means = (F.avg(name).alias(f"mean_{name}") for name in features)
+    fields = training.groupBy("race_id").agg(F.count("*").alias("cars"), *means)
     examples = lookup(compared, fields, ["race_id"]).select(
         *ENTRY_KEY,
         "cars",
@@ -70,7 +72,8 @@ def train_race_ranker(spark: SparkSession, source_dir: str, output_dir: str | No
     scored = test.select(*ENTRY_KEY, "position_order", fit_pairwise_score(training).alias("score"))
     ranked = _rank_against_result(scored, F.desc("score"))
     means = (F.avg(name).alias(name) for name in RANKING_METRICS)
-    OutputFolder(spark, output_dir).report(ranker_quality=ranking_metrics(ranked).agg(F.count("*").alias("race_count"), *means))
+    quality = ranking_metrics(ranked).agg(F.count("*").alias("race_count"), *means)
+    OutputFolder(spark, output_dir).report(ranker_quality=quality)
     return ranked.drop("actual_rank")
 
 
@@ -91,14 +94,16 @@ def forecast_podium_probability(spark: SparkSession, source_dir: str) -> DataFra
     )
     training, test = split_by_time(entries)
     model = LogisticRegression(labelCol="on_podium", regParam=_RIDGE, tol=1e-4).fit(training_set(training, ENTRY_KEY))
-    return model.transform(test).select(*ENTRY_KEY, "on_podium", vector_to_array("probability")[1].alias("podium_probability"))
+    probability = vector_to_array("probability")[1]
+    return model.transform(test).select(*ENTRY_KEY, "on_podium", probability.alias("podium_probability"))
 
 
 def driver_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rate drivers from all their head-to-head finishes, allowing for the strength of the opponents."""
-    finishes = race_entries(SourceFolder(spark, source_dir)).select(*ENTRY_KEY, "finish_pos").dropna(subset="finish_pos")
-    return bradley_terry(materialize(finishes))
+    finishes = race_entries(SourceFolder(spark, source_dir)).where(present("finish_pos"))
+    return bradley_terry(materialize(finishes.select(*ENTRY_KEY, "finish_pos")))
 
 
 def _rank_against_result(entries: DataFrame, prediction: Column) -> DataFrame:
-    return place_by(entries, ["race_id"], predicted_rank=[prediction, "driver_id"], actual_rank=["position_order", "driver_id"])
+    orders = {"predicted_rank": [prediction, "driver_id"], "actual_rank": ["position_order", "driver_id"]}
+    return place_by(entries, ["race_id"], **orders)

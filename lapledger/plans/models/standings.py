@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.numbers import settled
 from lapledger.operators.joins import lookup
 from lapledger.operators.ranking import place_by
@@ -13,7 +14,7 @@ from lapledger.plans.calendar.ordering import season_calendar
 from lapledger.plans.features.entries import listed_races, weekend_entries
 from lapledger.plans.features.matrix import split_by_time
 from lapledger.plans.models.fitting import as_vector, training_set
-from lapledger.rules import SEASON_KEY, TEST_SEASON, UNPLACED_POSITION
+from lapledger.rules import SEASON_KEY, TEST_SEASON
 from lapledger.runtime import materialize
 from lapledger.sources.tables import SourceFolder, Tables
 
@@ -27,7 +28,8 @@ def forecast_constructor_standings(spark: SparkSession, source_dir: str) -> Data
     places so far, each scaled to the number of races that are left.
     """
     teams = materialize(_half_seasons(SourceFolder(spark, source_dir)))
-    projections = [F.col(name) * F.col("races_left_ratio") for name in ("points_so_far", "finish_credit", "grid_credit")]
+    known = ("points_so_far", "finish_credit", "grid_credit")
+    projections = [F.col(name) * F.col("races_left_ratio") for name in known]
     training, test = split_by_time(teams.withColumn("features", as_vector(projections)))
     regression = LinearRegression(labelCol="points_to_come", fitIntercept=False, regParam=0.001, solver="normal")
     forecast = regression.fit(training_set(training, _TEAM_SEASON_KEY)).transform(test.drop("points_to_come"))
@@ -44,7 +46,7 @@ def _half_seasons(tables: Tables) -> DataFrame:
 
     def credit(place: str) -> Column:
         # Places count for more the nearer they are to the front, as points do.
-        return F.coalesce(settled(F.sum(F.when(early & F.col(place).between(1, UNPLACED_POSITION), 1 / F.col(place)))), F.lit(0.0))
+        return settled(F.sum(F.when(early & (F.col(place) > 0), 1 / F.col(place)).otherwise(0.0)))
 
     return (
         weekend_entries(tables, lookup(season_calendar(races), lengths, SEASON_KEY).where(F.col("half") > 0))
@@ -55,5 +57,5 @@ def _half_seasons(tables: Tables) -> DataFrame:
             credit("finish_pos").alias("finish_credit"),
             credit("grid").alias("grid_credit"),
         )
-        .dropna(subset="points_so_far")
+        .where(present("points_so_far"))
     )

@@ -32,7 +32,8 @@ def field_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(race_seasons(tables), "race_id")
         .groupBy("dataset", "season", "field_size")
         .agg(F.count("*").alias("race_count"))
-        .withColumns({"smallest_field": F.min("field_size").over(season), "largest_field": F.max("field_size").over(season)})
+        .withColumn("smallest_field", F.min("field_size").over(season))
+        .withColumn("largest_field", F.max("field_size").over(season))
     )
 
 
@@ -66,7 +67,9 @@ def race_key_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show for each race whether results, qualifying or both cover it, and whether its season is aligned."""
     tables = SourceFolder(spark, source_dir)
     found_in = (
-        F.when(F.col("qualifying_rows") == 0, "results_only").when(F.col("result_rows") == 0, "qualifying_only").otherwise("both")
+        F.when(F.col("qualifying_rows") == 0, "results_only")
+        .when(F.col("result_rows") == 0, "qualifying_only")
+        .otherwise("both")
     )
     races = _rows_on_each_side(tables, "race_id").join(race_seasons(tables), "race_id").withColumn("found_in", found_in)
     races = materialize(races)

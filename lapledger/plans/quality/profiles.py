@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.lap_times import SEGMENTS, lap_seconds
+from lapledger.functions.nulls import present
 from lapledger.functions.numbers import position_from_text
 from lapledger.functions.outcomes import decode_outcome
 from lapledger.functions.text import light_key
@@ -48,12 +49,12 @@ def describe_result_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_lap_time_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the quartiles of the qualifying lap times at each track, as a yardstick for implausible ones."""
-    lines = sheet_lines(SourceFolder(spark, source_dir)["named_qualifying"].dropna(subset="track"), "track", *SEGMENTS)
+    lines = sheet_lines(SourceFolder(spark, source_dir)["named_qualifying"].where(present("track")), "track", *SEGMENTS)
     quartiles = F.percentile_approx("seconds", list(QUARTILES.values()), _QUARTILE_ACCURACY)
     return (
         lines.withColumns({segment: lap_seconds(segment) for segment in SEGMENTS})
         .select("track", F.explode(F.array(*SEGMENTS)).alias("seconds"))
-        .dropna(subset="seconds")
+        .where(present("seconds"))
         .groupBy("track")
         .agg(F.count("*").alias("time_count"), *(quartiles[place].alias(name) for place, name in enumerate(QUARTILES)))
     )
@@ -63,7 +64,7 @@ def approx_distinct_entrants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate how many different drivers and teams have raced at each track; only sketches are shuffled."""
     return (
         SourceFolder(spark, source_dir)["named_results"]
-        .dropna(subset="track")
+        .where(present("track"))
         .withColumn("driver_key", light_key("driver_name"))
         .groupBy("track")
         .agg(

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.numbers import position_from_text
 from lapledger.operators.dedupe import latest
 from lapledger.operators.joins import lookup
-from lapledger.plans.cleaning.keyed import race_seasons
+from lapledger.operators.race_ids import assign_by_fixed_blocks, assign_by_runs
+from lapledger.operators.sequence import label_runs
+from lapledger.plans.cleaning.keyed import apply_disqualifications, penalised_rows, race_seasons
+from lapledger.plans.cleaning.named import completed_race_sheets
 from lapledger.plans.features.entries import final_race_results
 from lapledger.plans.standard.dimensions import Dimensions
-from lapledger.plans.standard.results import identify_race_sheets
-from lapledger.rules import ENTRY_KEY, FIRST_SEASON, SHEET_KEY
+from lapledger.rules import ENTRY_KEY, FIRST_SEASON, RACE, SEASON_KEY, SHEET_KEY
 from lapledger.runtime import materialize
-from lapledger.sources.tables import SourceFolder, sheet_lines
+from lapledger.sources.tables import SourceFolder, of_session, sheet_lines
 
 
 def reconcile_source_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,11 +56,33 @@ def reconcile_source_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_source_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every driver on whom the rebuilt race results and the keyed source disagree, in races that both have."""
     dimensions = Dimensions(SourceFolder(spark, source_dir))
-    rebuilt = dimensions.drivers.resolve(identify_race_sheets(dimensions).rows).dropna(subset=list(ENTRY_KEY))
-    rebuilt = rebuilt.select(*ENTRY_KEY, "row_ord", position_from_text("position_text").alias("named_position"))
-    keyed = final_race_results(dimensions.tables["keyed_results"]).withColumnRenamed("finish_position", "keyed_position")
-    entries = latest(rebuilt, ENTRY_KEY, "row_ord").join(keyed, list(ENTRY_KEY), "full")
-    entries = materialize(entries.select(*ENTRY_KEY, "named_position", "keyed_position"))
+    sheets = dimensions.materialize_with(completed_race_sheets(dimensions.tables), "calendar", "drivers")
+    rebuilt = dimensions.drivers.resolve(assign_by_fixed_blocks(sheets, dimensions.calendar).rows)
+    return _disagreements(rebuilt, final_race_results(dimensions.tables["keyed_results"]), F.col("finish_position"))
+
+
+def reconcile_qualifying_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List every driver on whom the qualifying sheets and the corrected keyed qualifying disagree.
+
+    A row of drivers who are each one place apart points to a disqualification that only one source has.
+    """
+    tables = SourceFolder(spark, source_dir)
+    dimensions = Dimensions(tables)
+    lines = sheet_lines(of_session(tables["named_qualifying"], RACE), "track", "position_text", "driver_name")
+    sheets = dimensions.materialize_with(label_runs(lines, SEASON_KEY, "line_no", "track"), "calendar", "drivers")
+    rebuilt = dimensions.drivers.resolve(assign_by_runs(sheets, dimensions.calendar).rows)
+    keyed = apply_disqualifications(tables["keyed_qualifying"], penalised_rows(tables))
+    keyed = keyed.select("qualify_id", *ENTRY_KEY, position_from_text("position_text").alias("position"))
+    return _disagreements(rebuilt, latest(keyed, ENTRY_KEY, "qualify_id"), F.col("position"))
+
+
+def _disagreements(sheet_rows: DataFrame, keyed: DataFrame, keyed_position: Column) -> DataFrame:
+    """Compare each entry's last row on the sheets with its one keyed row."""
+    named_position = position_from_text("position_text").alias("named_position")
+    named = sheet_rows.where(present(*ENTRY_KEY)).select(*ENTRY_KEY, "row_ord", named_position)
+    named = latest(named, ENTRY_KEY, "row_ord")
+    keyed = keyed.select(*ENTRY_KEY, keyed_position.alias("keyed_position"))
+    entries = materialize(named.drop("row_ord").join(keyed, list(ENTRY_KEY), "full"))
 
     on_both_sides = F.least(F.count("named_position"), F.count("keyed_position")) > 0
     shared_races = entries.groupBy("race_id").agg(on_both_sides.alias("shared")).where("shared")
@@ -66,5 +91,5 @@ def reconcile_source_entries(spark: SparkSession, source_dir: str) -> DataFrame:
         .when(F.isnull("named_position"), "keyed_only")
         .when(F.col("named_position") != F.col("keyed_position"), "position")
     )
-    issues = entries.select(*ENTRY_KEY, issue.alias("issue"), "named_position", "keyed_position").dropna(subset="issue")
-    return lookup(issues, shared_races, ["race_id"], "left_semi")
+    compared = entries.select(*ENTRY_KEY, issue.alias("issue"), "named_position", "keyed_position")
+    return lookup(compared.where(present("issue")), shared_races, ["race_id"], "left_semi")

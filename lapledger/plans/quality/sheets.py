@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.functions.numbers import is_digits
 from lapledger.functions.outcomes import decode_outcome
 from lapledger.operators.conform import stack_labelled
@@ -29,14 +30,16 @@ def sheet_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             F.count("*").alias("row_count"),
             F.count_distinct("track").alias("track_count"),
         )
-        .withColumns({"remainder": remainder, "incomplete_block": F.when(remainder > 0, F.expr(f"row_count div {FIELD_SIZE}"))})
+        .withColumn("remainder", remainder)
+        .withColumn("incomplete_block", F.when(remainder > 0, F.expr(f"row_count div {FIELD_SIZE}")))
     )
 
 
 def track_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut every sheet into runs of lines with the same track, and flag the runs that are not a full field."""
     lines = _loaded_tracks(SourceFolder(spark, source_dir)).distinct()
-    return find_runs(lines, _TABLE_SHEET_KEY, "line_no", "track").withColumn("irregular", F.col("run_size") != FIELD_SIZE)
+    runs = find_runs(lines, _TABLE_SHEET_KEY, "line_no", "track")
+    return runs.withColumn("irregular", F.col("run_size") != FIELD_SIZE)
 
 
 def winner_marker_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +51,7 @@ def winner_marker_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = sheet_lines(SourceFolder(spark, source_dir)["named_results"], "track", "position_text")
     return (
         label_marker_blocks(lines, SHEET_KEY, "line_no", F.col("position_text") == "1")
-        .dropna(subset="block_no")
+        .where(present("block_no"))
         .groupBy(*SHEET_KEY, "block_no", "track")
         .agg(F.min("row_ord").alias("first_ord"), F.count("*").alias("lines"))
         .groupBy(*SHEET_KEY, "block_no")
@@ -61,7 +64,9 @@ def winner_marker_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def inspect_sheet_rows(spark: SparkSession, source_dir: str, *, edge: int = 5, start: int = 40, stop: int = 59) -> DataFrame:
+def inspect_sheet_rows(
+    spark: SparkSession, source_dir: str, *, edge: int = 5, start: int = 40, stop: int = 59
+) -> DataFrame:
     """Show the first and last ``edge`` lines of every result sheet, and those from ``start`` up to ``stop``."""
     lines = sheet_lines(SourceFolder(spark, source_dir)["named_results"], "track", "position_text", "driver_name")
     sizes = lines.groupBy(*SHEET_KEY).agg(F.count("*").alias("line_count"))
@@ -90,7 +95,7 @@ def position_outcome_conflicts(spark: SparkSession, source_dir: str) -> DataFram
         .when(position.isin("NC", "DQ") & finished, "unclassified_finisher")
         .when(is_digits(position) & ~finished, "classified_non_finisher")
     )
-    conflicts = SourceFolder(spark, source_dir)["named_results"].withColumn("issue", issue).dropna(subset="issue")
+    conflicts = SourceFolder(spark, source_dir)["named_results"].withColumn("issue", issue).where(present("issue"))
     return sheet_lines(conflicts, "position_text", "outcome", "issue")
 
 

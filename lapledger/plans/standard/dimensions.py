@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,11 @@ from lapledger.plans.identity.drivers import DriverIndex
 from lapledger.plans.identity.rosters import roster_lines, roster_teams, with_roster_team
 from lapledger.plans.weather.flags import WEATHER_FLAGS, race_weather
 from lapledger.rules import FIRST_SEASON, SEASON_KEY
-from lapledger.runtime import materialize
+from lapledger.runtime import concurrently, materialize
 from lapledger.sources.tables import Tables
 
+ENTRANT_KEY = (*SEASON_KEY, "driver_name")
+
 
 def _built_once(build: Callable[[Dimensions], Any]) -> property:
     """Like ``cached_property``, but a second thread waits for the first instead of building again."""
@@ -47,7 +49,7 @@ class Dimensions:
     @_built_once
     def drivers(self) -> DriverIndex:
         """Driver ids by name."""
-        return DriverIndex.of(self.tables)
+        return DriverIndex.of(self.tables).materialized()
 
     @_built_once
     def teams(self) -> DataFrame:
@@ -76,6 +78,15 @@ class Dimensions:
         """The rain and sun flags of each race."""
         return materialize(race_weather(self.tables).select("race_id", *WEATHER_FLAGS))
 
-    def with_driver_and_team(self, rows: DataFrame) -> DataFrame:
-        """Add ``driver_id`` and the roster's ``team`` to rows that have a series, a season and a driver name."""
-        return with_roster_team(self.drivers.resolve(rows), self.teams)
+    def materialize_with(self, rows: DataFrame, *lookups: str) -> DataFrame:
+        """Materialise ``rows`` and meanwhile build the named lookups, which they are about to need."""
+        builds = (partial(getattr, self, name) for name in lookups)
+        return concurrently(rows.sparkSession, lambda: materialize(rows), *builds)[0]
+
+    def entrants(self, sheets: DataFrame) -> DataFrame:
+        """The ``driver_id`` and the roster's ``team`` for each ``ENTRANT_KEY`` on the sheets.
+
+        Resolving each name once per season lets the lines take both in one join instead of three.
+        """
+        resolved = self.drivers.resolve(sheets.select(*ENTRANT_KEY).distinct())
+        return with_roster_team(resolved, self.teams).select(*ENTRANT_KEY, "driver_id", "team")

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.lap_times import SEGMENTS, decode_segments
+from lapledger.functions.nulls import present
 from lapledger.operators.dedupe import earliest, latest
 from lapledger.operators.joins import lacking_key, lookup
-from lapledger.operators.race_ids import Assignment, assign_by_runs
+from lapledger.operators.race_ids import Assignment, assign_by_fixed_blocks, assign_by_runs
+from lapledger.operators.sequence import label_runs
 from lapledger.plans.cleaning.keyed import race_seasons
+from lapledger.plans.cleaning.named import completed_race_sheets
 from lapledger.plans.identity.rosters import with_roster_team
-from lapledger.plans.standard.dimensions import Dimensions
-from lapledger.plans.standard.results import identify_race_sheets
+from lapledger.plans.standard.dimensions import ENTRANT_KEY, Dimensions
 from lapledger.plans.standard.schemas import QUALIFYING_VALUES
 from lapledger.plans.standard.storing import store_standard_table
 from lapledger.rules import ENTRY_KEY, FIRST_SEASON, RACE, ROW_KEY, SEASON_KEY, SPRINT
@@ -21,20 +23,18 @@ from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder, Tables, of_session, sheet_lines
 
 
-def identify_qualifying_sheets(dimensions: Dimensions, session_type: str) -> Assignment:
-    """The qualifying sheets with decoded times and race ids.
+def sheet_qualifying(dimensions: Dimensions, session_type: str) -> Assignment:
+    """The qualifying sheets of races or of sprints in the standard layout.
 
     Qualifying often has fewer cars than the race, so the next race starts wherever the track changes.
     """
     named = of_session(dimensions.tables["named_qualifying"], session_type)
     lines = sheet_lines(named, "track", "position_text", "driver_name", *SEGMENTS)
-    rows, misfits = assign_by_runs(lines, dimensions.calendar if session_type == RACE else dimensions.sprints)
-    return Assignment(rows.withColumns(decode_segments()), misfits)
-
-
-def standard_qualifying(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Bring the rows of :func:`identify_qualifying_sheets` to the standard layout."""
-    return dimensions.with_driver_and_team(rows).select(*ROW_KEY, *ENTRY_KEY, *QUALIFYING_VALUES)
+    calendar = "calendar" if session_type == RACE else "sprints"
+    sheets = dimensions.materialize_with(label_runs(lines, SEASON_KEY, "line_no", "track"), calendar, "teams")
+    rows, misfits = assign_by_runs(sheets, getattr(dimensions, calendar))
+    decoded = lookup(rows, dimensions.entrants(sheets), ENTRANT_KEY).withColumns(decode_segments())
+    return Assignment(decoded.select(*ROW_KEY, *ENTRY_KEY, *QUALIFYING_VALUES), misfits)
 
 
 def races_without_sheet(tables: Tables) -> DataFrame:
@@ -51,22 +51,33 @@ def keyed_qualifying_of(tables: Tables, races: DataFrame) -> DataFrame:
 
 def backfilled_race_qualifying(dimensions: Dimensions) -> DataFrame:
     """The keyed qualifying of the seasons that have no qualifying sheet, in the standard layout."""
-    races = lookup(races_without_sheet(dimensions.tables), dimensions.tracks, ["race_id"])
+    races = dimensions.materialize_with(races_without_sheet(dimensions.tables), "tracks", "teams")
+    races = lookup(races, dimensions.tracks, ["race_id"])
     rows = with_roster_team(keyed_qualifying_of(dimensions.tables, races), dimensions.teams)
     return rows.select("qualify_id", *SEASON_KEY, *ENTRY_KEY, *QUALIFYING_VALUES)
 
 
-def build_race_qualifying(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_race_qualifying(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Store the qualifying sheets of the main races in the standard layout."""
-    return _build_from_sheets(spark, source_dir, output_dir, RACE, "sheet_race_qualifying")
+    table, misfits = sheet_qualifying(Dimensions(SourceFolder(spark, source_dir)), RACE)
+    output = OutputFolder(spark, output_dir)
+    return store_standard_table(output, "sheet_race_qualifying", table, strict, misfit_sheets=misfits)
 
 
-def build_sprint_qualifying(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_sprint_qualifying(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Store the sprint qualifying sheets in the standard layout, with race ids from the keyed sprints."""
-    return _build_from_sheets(spark, source_dir, output_dir, SPRINT, "sprint_qualifying")
+    table, misfits = sheet_qualifying(Dimensions(SourceFolder(spark, source_dir)), SPRINT)
+    output = OutputFolder(spark, output_dir)
+    return store_standard_table(output, "sheet_sprint_qualifying", table, strict, misfit_sheets=misfits)
 
 
-def backfill_race_qualifying(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_race_qualifying(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Store the qualifying seasons that the named source lacks, rebuilt from the keyed source.
 
     Races that have no qualifying there either are reported.
@@ -76,6 +87,7 @@ def backfill_race_qualifying(spark: SparkSession, source_dir: str, output_dir: s
         OutputFolder(spark, output_dir),
         "backfilled_race_qualifying",
         backfilled_race_qualifying(Dimensions(tables)),
+        strict,
         uncovered_races=lacking_key(races_without_sheet(tables), tables["keyed_qualifying"], ["race_id"]),
     )
 
@@ -86,18 +98,14 @@ def rekey_qualifying_by_track(spark: SparkSession, source_dir: str, output_dir:
     A track that is visited twice points to its later race. Tracks that no race has are reported.
     """
     tables = SourceFolder(spark, source_dir)
+    dimensions = Dimensions(tables)
     track_key = [*SEASON_KEY, "track"]
-    results = identify_race_sheets(Dimensions(tables)).rows.dropna(subset="race_id").select(*ROW_KEY, "race_id", "track")
+    sheets = dimensions.materialize_with(completed_race_sheets(tables).select(*ROW_KEY, "track"), "calendar")
+    results = assign_by_fixed_blocks(sheets, dimensions.calendar).rows.where(present("race_id"))
     race_of_track = latest(earliest(results, ["race_id"], "row_ord"), track_key, "row_ord").drop("row_ord")
     lines = sheet_lines(of_session(tables["named_qualifying"], RACE), "track").drop("session_type")
     rekeyed = materialize(lookup(lines, race_of_track, track_key))
-    unknown = rekeyed.where("race_id IS NULL AND track IS NOT NULL").groupBy(*track_key).agg(F.count("*").alias("line_count"))
+    unknown = rekeyed.where(F.isnull("race_id") & present("track"))
+    unknown = unknown.groupBy(*track_key).agg(F.count("*").alias("line_count"))
     OutputFolder(spark, output_dir).report(unknown_qualifying_tracks=unknown)
     return rekeyed
-
-
-def _build_from_sheets(spark: SparkSession, source_dir: str, output_dir: str | None, session_type: str, name: str) -> DataFrame:
-    dimensions = Dimensions(SourceFolder(spark, source_dir))
-    rows, misfits = identify_qualifying_sheets(dimensions, session_type)
-    table = standard_qualifying(rows, dimensions)
-    return store_standard_table(OutputFolder(spark, output_dir), name, table, misfit_sheets=misfits)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import present
 from lapledger.operators.checks import require_schema
 from lapledger.operators.conform import stack_labelled
 from lapledger.plans.features.training import join_qualifying, to_model_table
@@ -94,7 +95,7 @@ def rebuild_dataset(spark: SparkSession, source_dir: str, output_dir: str | None
 
     def build_model_tables() -> dict[str, DataFrame]:
         results = sessions["race_results"].where(F.col("season").between(FIRST_SEASON, TEST_SEASON))
-        results = results.dropna(subset="race_id")
+        results = results.where(present("race_id"))
         training = run.table("training", lambda: join_qualifying(results, sessions["race_qualifying"]))
         return {"training": training, "model": run.table("model", lambda: to_model_table(training))}
 

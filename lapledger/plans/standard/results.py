@@ -15,43 +15,45 @@ from lapledger.operators.sequence import number_rows
 from lapledger.plans.cleaning.keyed import race_seasons, standing_sprint_results
 from lapledger.plans.cleaning.named import completed_race_sheets
 from lapledger.plans.identity.rosters import with_roster_team
-from lapledger.plans.standard.dimensions import Dimensions
+from lapledger.plans.standard.dimensions import ENTRANT_KEY, Dimensions
 from lapledger.plans.standard.schemas import RESULT_VALUES
 from lapledger.plans.standard.storing import store_standard_table
 from lapledger.rules import ENTRY_KEY, FIELD_SIZE, ROW_KEY, SEASON_KEY, SPRINT
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder, corrections_of, of_session, sheet_lines
 
+SHEET_RACE_RESULTS = "sheet_race_results"
 
-def identify_race_sheets(dimensions: Dimensions) -> Assignment:
-    """The completed race sheets with race ids: every block of a full field is the next race."""
-    return assign_by_fixed_blocks(completed_race_sheets(dimensions.tables), dimensions.calendar)
 
-
-def identify_sprint_sheets(dimensions: Dimensions) -> Assignment:
-    """The sprint sheets with race ids. A correction can say that a sprint has fewer or more lines."""
-    tables = dimensions.tables
-    sizes = corrections_of(tables, "block_size", "race_id", "block_size").where(F.col("block_size") > 0)
-    blocks = lookup(dimensions.sprints, latest(sizes, ["race_id"], "correction_id"), ["race_id"])
-    lines = sheet_lines(of_session(tables["named_results"], SPRINT), "track", "position_text", "driver_name", "grid", "outcome")
-    return assign_by_sized_blocks(number_rows(lines, SEASON_KEY, "line_no"), blocks.fillna({"block_size": FIELD_SIZE}))
-
-
-def standard_results(rows: DataFrame, dimensions: Dimensions, *kept: str) -> DataFrame:
+def standard_results(rows: DataFrame, entrants: DataFrame, *kept: str) -> DataFrame:
     """Bring sheet rows that have race ids to the standard layout, keeping the ``kept`` columns too."""
-    decoded = dimensions.with_driver_and_team(rows.withColumns(decode_outcome("outcome")))
+    decoded = lookup(rows, entrants, ENTRANT_KEY).withColumns(decode_outcome("outcome"))
     return decoded.select(*ROW_KEY, *kept, *ENTRY_KEY, *RESULT_VALUES)
 
 
-def race_results(dimensions: Dimensions) -> DataFrame:
-    """The race sheets of the named source in the standard layout."""
-    return standard_results(identify_race_sheets(dimensions).rows, dimensions)
+def race_sheet_results(dimensions: Dimensions) -> Assignment:
+    """The completed race sheets in the standard layout: every block of a full field is the next race."""
+    sheets = dimensions.materialize_with(completed_race_sheets(dimensions.tables), "calendar", "teams")
+    rows, misfits = assign_by_fixed_blocks(sheets, dimensions.calendar)
+    return Assignment(standard_results(rows, dimensions.entrants(sheets)), misfits)
+
+
+def sprint_sheet_results(dimensions: Dimensions) -> Assignment:
+    """The sprint sheets in the standard layout. A correction can say that a sprint has fewer or more lines."""
+    named = of_session(dimensions.tables["named_results"], SPRINT)
+    lines = sheet_lines(named, "track", "position_text", "driver_name", "grid", "outcome")
+    sheets = dimensions.materialize_with(number_rows(lines, SEASON_KEY, "line_no"), "sprints", "teams")
+    sizes = corrections_of(dimensions.tables, "block_size", "race_id", "block_size").where(F.col("block_size") > 0)
+    blocks = lookup(dimensions.sprints, latest(sizes, ["race_id"], "correction_id"), ["race_id"])
+    rows, misfits = assign_by_sized_blocks(sheets, blocks.fillna({"block_size": FIELD_SIZE}))
+    return Assignment(standard_results(rows, dimensions.entrants(sheets)), misfits)
 
 
 def backfilled_sprint_results(dimensions: Dimensions) -> DataFrame:
     """The keyed sprints of the seasons that have no sprint sheet, in the standard layout."""
     tables = dimensions.tables
     races = lacking_key(race_seasons(tables), of_session(tables["named_results"], SPRINT), SEASON_KEY)
+    races = dimensions.materialize_with(races, "tracks", "teams")
     names = tables["drivers"].select("driver_id", full_name().alias("driver_name"))
     rows = (
         standing_sprint_results(tables)
@@ -59,31 +61,35 @@ def backfilled_sprint_results(dimensions: Dimensions) -> DataFrame:
         .join(lookup(races, dimensions.tracks, ["race_id"]), "race_id")
         .join(names, "driver_id", "left")
     )
-    return with_roster_team(rows, dimensions.teams).select("result_id", *SEASON_KEY, *ENTRY_KEY, "driver_name", *RESULT_VALUES)
+    rows = with_roster_team(rows, dimensions.teams)
+    return rows.select("result_id", *SEASON_KEY, *ENTRY_KEY, "driver_name", *RESULT_VALUES)
 
 
-def build_race_results(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_race_results(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Store the race sheets as the standard result table, with race, driver, team and decoded outcome.
 
-    Rows that cannot be fully identified stay, with nulls, and are reported.
+    Rows that cannot be fully identified stay, with nulls, and are reported. With ``strict`` they fail the job.
     """
-    dimensions = Dimensions(SourceFolder(spark, source_dir))
-    rows, misfits = identify_race_sheets(dimensions)
-    results = guard(
-        standard_results(rows, dimensions), F.col("finished") + F.col("dnf") == 1, "A car must either finish or retire"
-    )
-    return store_standard_table(OutputFolder(spark, output_dir), "race_results", results, misfit_sheets=misfits)
+    results, misfits = race_sheet_results(Dimensions(SourceFolder(spark, source_dir)))
+    results = guard(results, F.col("finished") + F.col("dnf") == 1, "A car must either finish or retire")
+    output = OutputFolder(spark, output_dir)
+    return store_standard_table(output, SHEET_RACE_RESULTS, results, strict, misfit_sheets=misfits)
 
 
-def build_sprint_results(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_sprint_results(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Store the sprint sheets in the standard result layout, with race ids from the keyed sprints."""
-    dimensions = Dimensions(SourceFolder(spark, source_dir))
-    rows, misfits = identify_sprint_sheets(dimensions)
-    results = standard_results(rows, dimensions)
-    return store_standard_table(OutputFolder(spark, output_dir), "sheet_sprint_results", results, misfit_sheets=misfits)
+    results, misfits = sprint_sheet_results(Dimensions(SourceFolder(spark, source_dir)))
+    output = OutputFolder(spark, output_dir)
+    return store_standard_table(output, "sheet_sprint_results", results, strict, misfit_sheets=misfits)
 
 
-def backfill_sprint_results(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_sprint_results(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Store the sprint seasons that the named source lacks, rebuilt from the keyed source."""
     results = backfilled_sprint_results(Dimensions(SourceFolder(spark, source_dir)))
-    return store_standard_table(OutputFolder(spark, output_dir), "backfilled_sprint_results", results)
+    return store_standard_table(OutputFolder(spark, output_dir), "backfilled_sprint_results", results, strict)

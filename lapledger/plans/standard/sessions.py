@@ -9,13 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapledger.operators.conform import stack, stack_labelled
 from lapledger.plans.standard.dimensions import Dimensions
-from lapledger.plans.standard.qualifying import backfilled_race_qualifying, identify_qualifying_sheets, standard_qualifying
-from lapledger.plans.standard.results import (
-    backfilled_sprint_results,
-    identify_sprint_sheets,
-    race_results,
-    standard_results,
-)
+from lapledger.plans.standard.qualifying import backfilled_race_qualifying, sheet_qualifying
+from lapledger.plans.standard.results import backfilled_sprint_results, race_sheet_results, sprint_sheet_results
 from lapledger.plans.weather.flags import WEATHER_FLAGS, with_weather
 from lapledger.rules import ENTRY_KEY, RACE, SEASON_KEY, SPRINT
 from lapledger.runtime import concurrently
@@ -23,21 +18,24 @@ from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
 
 
+def race_results(dimensions: Dimensions) -> DataFrame:
+    """Race results, which all come from the sheets."""
+    return race_sheet_results(dimensions).rows
+
+
 def sprint_results(dimensions: Dimensions) -> DataFrame:
     """Sprint results from the sheets, and from the keyed source for seasons without one."""
-    from_sheets = standard_results(identify_sprint_sheets(dimensions).rows, dimensions)
-    return stack(from_sheets, backfilled_sprint_results(dimensions))
+    return stack(sprint_sheet_results(dimensions).rows, backfilled_sprint_results(dimensions))
 
 
 def race_qualifying(dimensions: Dimensions) -> DataFrame:
     """Race qualifying from the sheets, and from the keyed source for seasons without one."""
-    from_sheets = standard_qualifying(identify_qualifying_sheets(dimensions, RACE).rows, dimensions)
-    return stack(from_sheets, backfilled_race_qualifying(dimensions))
+    return stack(sheet_qualifying(dimensions, RACE).rows, backfilled_race_qualifying(dimensions))
 
 
 def sprint_qualifying(dimensions: Dimensions) -> DataFrame:
     """Sprint qualifying, which only the sheets have."""
-    return standard_qualifying(identify_qualifying_sheets(dimensions, SPRINT).rows, dimensions)
+    return sheet_qualifying(dimensions, SPRINT).rows
 
 
 SESSION_TABLES: dict[str, Callable[[Dimensions], DataFrame]] = {

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from lapledger.functions.nulls import any_null, present
+from lapledger.operators.checks import guard
+from lapledger.plans.standard.schemas import CRITICAL_COLUMNS
 from lapledger.runtime import concurrently
 from lapledger.sources.output import OutputFolder
 
 
-def any_null(*columns: str) -> Column:
-    """Whether at least one of the columns is null."""
-    return F.array_contains(F.array(*map(F.isnull, columns)), True)
-
-
 def incomplete_rows(table: DataFrame) -> DataFrame:
     """The rows for which no driver, team or track was found."""
     return table.where(any_null("driver_id", "team", "track"))
 
 
-def store_standard_table(output: OutputFolder, name: str, rows: DataFrame, **reports: DataFrame) -> DataFrame:
-    """Replace the table's seasons, and report its incomplete rows and ``reports`` as ``<name>_<report>``."""
+def store_standard_table(
+    output: OutputFolder, name: str, rows: DataFrame, strict: bool = False, **reports: DataFrame
+) -> DataFrame:
+    """Replace the table's seasons, and report its incomplete rows and ``reports`` as ``<name>_<report>``.
+
+    With ``strict``, a row without its race, driver, team or track fails the write and leaves the table as it was.
+    """
+    if strict:
+        rows = guard(rows, present(*CRITICAL_COLUMNS), f"A row of {name} lacks its race, driver, team or track")
 
     def store() -> DataFrame:
         stored = output.write_seasons(name, rows)

@@ -7,67 +7,57 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import any_null, present
 from lapledger.operators.checks import require_none, require_schema
 from lapledger.operators.conform import stack_labelled
 from lapledger.operators.joins import lookup
 from lapledger.plans.standard.dimensions import Dimensions
-from lapledger.plans.standard.results import race_results
 from lapledger.plans.standard.schemas import CRITICAL_COLUMNS, session_schema
-from lapledger.plans.standard.sessions import SESSION_TABLES, for_each_session_table
-from lapledger.plans.standard.storing import any_null
+from lapledger.plans.standard.sessions import SESSION_TABLES, for_each_session_table, race_results
 from lapledger.rules import ENTRY_KEY, FIELD_SIZE, SEASON_KEY, SMALLEST_FIELD
 from lapledger.runtime import concurrently, materialize
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
 
+_NULL_COUNTS = {f"null_{column}": column for column in CRITICAL_COLUMNS}
+
 
 def validation_report(sessions: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the faults in each season of the session tables; a wrong schema fails at once.
+    """Count the faults in each season of the session tables; a wrong schema fails at once."""
+    return _season_faults(sessions).drop("race_count")
+
+
+def validate_standard_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every season of the four session tables for missing keys, repeats, field size and broken logic."""
+    report = validation_report(_session_tables(spark, source_dir))
+    return OutputFolder(spark, output_dir).write("reports/validation", report)
+
+
+def dataset_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum up each session table in one row: what it covers, and how complete, unique and valid it is.
 
-    The counts roll up from entries to races to seasons, so the tables are read only once.
+    ``completeness`` is the share of critical values that are present. ``uniqueness`` and ``validity`` are
+    the shares of rows that repeat no entry and that break no rule of qualifying.
     """
-    for name, table in sessions.items():
-        require_schema(name, table.schema, session_schema(name))
-    season = ["dataset", *SEASON_KEY]
-    null_counts = {f"null_{name}": F.col(name).isNull() for name in CRITICAL_COLUMNS}
-    row_counts = {
-        "row_count": F.lit(True),
-        **null_counts,
-        "q3_without_q2": (F.col("participated_q3") == 1) & (F.col("participated_q2") == 0),
-    }
-    roll_up = [F.sum(name).alias(name) for name in (*row_counts, "duplicate_rows")]
-    faultless = F.greatest(*null_counts, "duplicate_rows", "q3_without_q2") == 0
-    full_fields = (F.col("min_drivers") >= SMALLEST_FIELD) & (F.col("max_drivers") <= FIELD_SIZE)
+    rows = F.sum("row_count")
     return (
-        stack_labelled("dataset", sessions)
-        .groupBy(*season, *ENTRY_KEY)
-        .agg(*(F.count_if(counted).alias(name) for name, counted in row_counts.items()))
-        .withColumn("duplicate_rows", F.when(any_null(*ENTRY_KEY), 0).otherwise(F.col("row_count") - 1))
-        .groupBy(*season, "race_id")
-        .agg(*roll_up, F.when(F.col("race_id").isNotNull(), F.count("driver_id")).alias("drivers"))
-        .groupBy(*season)
-        .agg(*roll_up, F.min("drivers").alias("min_drivers"), F.max("drivers").alias("max_drivers"))
-        .select(
-            *season,
-            "row_count",
-            *null_counts,
-            "duplicate_rows",
-            "min_drivers",
-            "max_drivers",
-            "q3_without_q2",
-            (faultless & full_fields).alias("passed"),
+        _season_faults(_session_tables(spark, source_dir))
+        .groupBy("dataset")
+        .agg(
+            F.min("season").alias("first_season"),
+            F.max("season").alias("last_season"),
+            F.count("*").alias("season_count"),
+            F.count_if("passed").alias("passed_seasons"),
+            F.sum("race_count").alias("race_count"),
+            rows.alias("row_count"),
+            (1 - sum(map(F.sum, _NULL_COUNTS)) / (rows * len(_NULL_COUNTS))).alias("completeness"),
+            (1 - F.sum("duplicate_rows") / rows).alias("uniqueness"),
+            (1 - F.sum("q3_without_q2") / rows).alias("validity"),
         )
     )
 
 
-def validate_standard_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check every season of the four session tables for missing keys, repeats, field size and broken logic."""
-    dimensions = Dimensions(SourceFolder(spark, source_dir))
-    sessions = for_each_session_table(spark, lambda name: SESSION_TABLES[name](dimensions))
-    return OutputFolder(spark, output_dir).write("reports/validation", validation_report(sessions))
-
-
 def published_race_results(output: OutputFolder) -> KeyedTable:
     """The table that :func:`publish_behind_quality_gate` keeps."""
     return KeyedTable(output, "published_race_results", SEASON_KEY, session_schema("race_results"), ["season"])
@@ -90,7 +80,7 @@ def publish_behind_quality_gate(
             F.coalesce(*(F.when(F.bool_or(F.isnull(name)), name) for name in CRITICAL_COLUMNS)).alias("reason"),
         )
     )
-    blocked = verdicts.dropna(subset="reason").select(*SEASON_KEY, "reason")
+    blocked = verdicts.where(present("reason")).select(*SEASON_KEY, "reason")
     if strict:
         require_none(blocked, "Some seasons have nulls in critical columns")
     published = published_race_results(output)
@@ -108,3 +98,36 @@ def publish_behind_quality_gate(
         "reason",
         F.coalesce("published_rows", F.lit(0)).alias("published_rows"),
     )
+
+
+def _session_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    dimensions = Dimensions(SourceFolder(spark, source_dir))
+    return for_each_session_table(spark, lambda name: SESSION_TABLES[name](dimensions))
+
+
+def _season_faults(sessions: Mapping[str, DataFrame]) -> DataFrame:
+    """The counts roll up from entries to races to seasons, so the tables are read only once."""
+    for name, table in sessions.items():
+        require_schema(name, table.schema, session_schema(name))
+    season = ["dataset", *SEASON_KEY]
+    row_counts = {
+        "row_count": F.lit(True),
+        **{name: F.isnull(column) for name, column in _NULL_COUNTS.items()},
+        "q3_without_q2": (F.col("participated_q3") == 1) & (F.col("participated_q2") == 0),
+    }
+    roll_up = [F.sum(name).alias(name) for name in (*row_counts, "duplicate_rows")]
+    field_sizes = {"min_drivers": F.min("drivers"), "max_drivers": F.max("drivers"), "race_count": F.count("drivers")}
+    faultless = F.greatest(*_NULL_COUNTS, "duplicate_rows", "q3_without_q2") == 0
+    full_fields = (F.col("min_drivers") >= SMALLEST_FIELD) & (F.col("max_drivers") <= FIELD_SIZE)
+    return (
+        stack_labelled("dataset", sessions)
+        .groupBy(*season, *ENTRY_KEY)
+        .agg(*(F.count_if(counted).alias(name) for name, counted in row_counts.items()))
+        .withColumn("duplicate_rows", F.when(any_null(*ENTRY_KEY), 0).otherwise(F.col("row_count") - 1))
+        .groupBy(*season, "race_id")
+        .agg(*roll_up, F.when(present("race_id"), F.count("driver_id")).alias("drivers"))
+        .groupBy(*season)
+        .agg(*roll_up, *(size.alias(name) for name, size in field_sizes.items()))
+        .select(*season, "row_count", *_NULL_COUNTS, "duplicate_rows", *field_sizes, "q3_without_q2")
+        .withColumn("passed", faultless & full_fields)
+    )

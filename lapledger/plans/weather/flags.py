@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.weather import WeatherRules, race_flags, start_hour
+from lapledger.functions.nulls import present
+from lapledger.functions.weather import WeatherRules, race_samples, start_hour, weather_flags
 from lapledger.operators.joins import lookup
 from lapledger.plans.weather.payloads import PLACE_DAY_KEY, current_payloads
 from lapledger.rules import FIRST_SEASON, SEASON_KEY
@@ -28,7 +29,9 @@ def race_places(tables: Tables, rules: WeatherRules = WeatherRules()) -> DataFra
     )
 
 
-def flag_races(places: DataFrame, payloads: DataFrame, rules: WeatherRules = WeatherRules(), how: str = "left") -> DataFrame:
+def flag_races(
+    places: DataFrame, payloads: DataFrame, rules: WeatherRules = WeatherRules(), how: str = "left"
+) -> DataFrame:
     """Add the flags from one payload per place and day, and the ``issue`` if they are missing or in doubt.
 
     The race's hours are cut out of the day's arrays in place, so hourly rows are never shuffled.
@@ -39,8 +42,12 @@ def flag_races(places: DataFrame, payloads: DataFrame, rules: WeatherRules = Wea
         .when(F.col("start_hour").isNull(), "unreadable_start_time")
         .when(F.col("null_samples") > 0, "null_samples")
     )
-    flagged = lookup(places, payloads, PLACE_DAY_KEY, how).withColumns(race_flags("hourly", "start_hour", rules))
-    return flagged.select(*RACE_WEATHER_COLUMNS, "payload_id", issue.alias("issue"))
+    return (
+        lookup(places, payloads, PLACE_DAY_KEY, how)
+        .withColumn("samples", race_samples("hourly", "start_hour", rules))
+        .withColumns(weather_flags("samples", rules))
+        .select(*RACE_WEATHER_COLUMNS, "payload_id", issue.alias("issue"))
+    )
 
 
 def race_weather(tables: Tables, rules: WeatherRules = WeatherRules()) -> DataFrame:
@@ -62,6 +69,6 @@ def build_race_weather(
     stored, _ = concurrently(
         spark,
         lambda: output.write_seasons("race_weather", weather.select(*RACE_WEATHER_COLUMNS)),
-        lambda: output.report(race_weather_issues=weather.dropna(subset="issue")),
+        lambda: output.report(race_weather_issues=weather.where(present("issue"))),
     )
     return stored

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.nulls import any_null, present
 from lapledger.functions.weather import hourly_arrays, parse_answers, sample_time
 from lapledger.operators.dedupe import latest
 from lapledger.sources.output import OutputFolder
@@ -18,12 +19,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the ``hourly`` arrays and the ``reason`` why a payload is unusable, null if it is usable."""
     # A generator keeps later filters from being pushed below it, where each would parse the JSON again.
     parsed = payloads.withColumn("answers", F.explode_outer(F.array(parse_answers("response"))))
-    hourly = F.col("hourly")
     reason = (
         F.when(F.col("http_status").isNull(), "timeout")
         .when(F.col("http_status") != 200, "http_error")
         .when(~F.array_size("answers").eqNullSafe(1), "malformed_response")
-        .when(hourly["time"].isNull() | hourly["precipitation"].isNull() | hourly["cloudcover"].isNull(), "no_hourly_arrays")
+        .when(any_null("hourly.time", "hourly.precipitation", "hourly.cloudcover"), "no_hourly_arrays")
     )
     return parsed.withColumn("hourly", hourly_arrays("answers")).withColumn("reason", reason).drop("answers")
 
@@ -36,7 +36,7 @@ def usable_payloads(payloads: DataFrame) -> DataFrame:
 
 def unusable_payloads(payloads: DataFrame) -> DataFrame:
     """All other payloads, unchanged, with their ``reason``."""
-    return parse_payloads(payloads).where(F.col("reason").isNotNull()).drop("hourly")
+    return parse_payloads(payloads).where(present("reason")).drop("hourly")
 
 
 def current_payloads(payloads: DataFrame) -> DataFrame:

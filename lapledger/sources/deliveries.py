@@ -68,7 +68,8 @@ def season_of(file_name: Column | str) -> Column:
 
 def header_line(csv_text: Column | str) -> Column:
     """The first non-empty line of a file held as text; null if it has none."""
-    return F.get(_lines(csv_text), 0)
+    first_line = F.regexp_extract(csv_text, r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
+    return F.nullif(first_line, F.lit(""))
 
 
 def parse_stored_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -134,7 +135,7 @@ def over_long(records: DataFrame) -> DataFrame:
 
 
 def _lines(csv_text: Column | str) -> Column:
-    without_byte_order_mark = F.regexp_replace(csv_text, r"^\ufeff", "")
+    without_byte_order_mark = F.regexp_replace(csv_text, r"^\x{FEFF}", "")
     return F.array_remove(F.split(without_byte_order_mark, r"\r?\n|\r\z"), "")
 
 
@@ -153,13 +154,11 @@ def _describe_header(files: DataFrame, header: Column, layout: Layout) -> DataFr
 
 
 def _pick_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    def value(place: int, field: Field) -> Column:
-        text = unquoted(F.get("_fields", F.col("_indexes")[place]))
-        return read_as(null_if_marker(text, NULL_MARKERS), field.data_type)
-
-    columns = {name: value(place, field) for place, (name, field) in enumerate(layout.items())}
+    texts = {name: unquoted(F.get("_fields", F.col("_indexes")[place])) for place, name in enumerate(layout)}
+    values = {name: read_as(null_if_marker(name, NULL_MARKERS), field.data_type) for name, field in layout.items()}
     return (
         records.withColumns({"_fields": raw_fields("line"), "row_ord": F.col("row_ord").cast("long")})
-        .withColumns(columns | {"surplus_fields": F.array_size("_fields") - F.col("_width")})
+        .withColumns(texts | {"surplus_fields": F.array_size("_fields") - F.col("_width")})
+        .withColumns(values)
         .drop("_fields", "_indexes", "_width")
     )

@@ -75,7 +75,8 @@ class KeyedTable:
         versions = self._versions.finished()
         snapshot = max((version.number for version in versions if version.label == _SNAPSHOT), default=0)
         reader = self._spark.read.schema(self.schema)
-        return [reader.parquet(version.path).select(*self.schema.names) for version in versions if version.number >= snapshot]
+        live = (version.path for version in versions if version.number >= snapshot)
+        return [reader.parquet(path).select(*self.schema.names) for path in live]
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapledger.functions.nulls import present
 from lapledger.operators.checks import require_schema
 from lapledger.rules import LINE_KEY
 
@@ -56,7 +57,8 @@ SOURCE_SCHEMAS = {
         correction_id bigint, fix_kind string, driver_name string, driver_id bigint, series_id bigint, season int,
         line_no bigint, track string, position_text string, qualify_id bigint, result_id bigint, race_id bigint,
         block_size int""",
-    "venues": "race_name string, circuit_id bigint, circuit_name string, country string, lat double, lng double, alt int",
+    "venues": """
+        race_name string, circuit_id bigint, circuit_name string, country string, lat double, lng double, alt int""",
     "track_aliases": "track_key string, race_key string",
 }
 
@@ -106,7 +108,7 @@ def of_session(rows: DataFrame, session_type: str) -> DataFrame:
 
 def sheet_lines(named: DataFrame, *columns: str) -> DataFrame:
     """The key and the given columns of each line of a named table; a line loaded twice counts once."""
-    return named.select(*LINE_KEY, *columns).distinct()
+    return named.where(present(*LINE_KEY)).select(*LINE_KEY, *columns).distinct()
 
 
 def corrections_of(tables: Tables, fix_kind: str, *columns: str) -> DataFrame:

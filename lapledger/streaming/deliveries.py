@@ -36,10 +36,13 @@ def delivery_ledger(output: OutputFolder) -> KeyedTable:
 
 def rejected_files(output: OutputFolder) -> KeyedTable:
     """The files that name no season or hold no rows, with the ``reason``."""
-    return KeyedTable(output, "quarantine/season_files", ["file_id"], SOURCE_SCHEMAS["season_files"] + ", reason string")
+    schema = SOURCE_SCHEMAS["season_files"] + ", reason string"
+    return KeyedTable(output, "quarantine/season_files", ["file_id"], schema)
 
 
-def stream_season_files(spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_season_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Replace a sheet's stored rows with each newer delivery, and return the ledger of deliveries.
 
     An older draft that arrives late is counted but replaces nothing.
@@ -68,7 +71,8 @@ def _store_rows(files: DataFrame, file_kind: str, output: OutputFolder, batch_id
     rows = materialize(delivered_rows(files, file_kind))
     sheets = live_sheets(output, file_kind)
     sheets.upsert(superseding_rows(rows, sheets), batch_id)
-    return rows.groupBy(*SHEET_KEY, *DELIVERY_ORDER).agg(F.count("*").alias("row_count"), F.lit(1).alias("delivery_count"))
+    deliveries = rows.groupBy(*SHEET_KEY, *DELIVERY_ORDER).agg(F.count("*").alias("row_count"))
+    return deliveries.withColumn("delivery_count", F.lit(1))
 
 
 def _updated_entries(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:

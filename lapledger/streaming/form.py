@@ -28,7 +28,9 @@ def live_driver_form(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output, "live_driver_form", _CAREER, _SCHEMA)
 
 
-def stream_driver_form(spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_driver_form(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Keep each driver's mean finish over their latest five races, by the calendar and not by arrival.
 
     An entry that has dropped out of the latest five can never return, so those five are all the state.

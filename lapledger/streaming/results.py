@@ -18,7 +18,9 @@ from lapledger.streaming.runner import Pace, append_to, run_streams, source_stre
 _NULL_COUNTS = {"null_driver": "driver_name", "null_team": "team", "null_track": "track"}
 
 
-def stream_clean_results(spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_clean_results(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Store each result line once as it arrives, with its driver id and decoded outcome.
 
     The state holds only the keys of the lines seen, so a repeat is dropped however late it comes.

@@ -15,7 +15,9 @@ from lapledger.sources.tables import SOURCE_SCHEMAS, SourceFolder
 
 # State that never expires must not live on the heap. A session's own choice takes precedence.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapledger.functions.nulls import present
 from lapledger.plans.weather.flags import flag_races, race_places
 from lapledger.plans.weather.payloads import current_payloads, unusable_payloads
 from lapledger.runtime import materialize
@@ -15,10 +16,13 @@ from lapledger.streaming.runner import Pace, append_to, run_streams, source_stre
 
 def live_race_weather(output: OutputFolder) -> KeyedTable:
     """The table that :func:`stream_race_weather` keeps."""
-    return KeyedTable(output, "live_race_weather", ["race_id"], "race_id bigint, payload_id bigint, rain int, sunny int")
+    schema = "race_id bigint, payload_id bigint, rain int, sunny int"
+    return KeyedTable(output, "live_race_weather", ["race_id"], schema)
 
 
-def stream_race_weather(spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()) -> DataFrame:
+def stream_race_weather(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+) -> DataFrame:
     """Update each race's rain and sun flags from the latest usable payload, and quarantine unusable ones.
 
     The state is the best payload of each place and day, so an older one that comes late changes nothing.
@@ -28,7 +32,7 @@ def stream_race_weather(spark: SparkSession, source_dir: str, output_dir: str |
     table = live_race_weather(output)
 
     def store(changed_days: DataFrame, batch_id: int) -> None:
-        places = race_places(tables).dropna(subset="start_hour")
+        places = race_places(tables).where(present("start_hour"))
         table.upsert(flag_races(places, materialize(changed_days), how="inner"), batch_id)
 
     run_streams(

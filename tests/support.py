@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
+from itertools import starmap
 from pathlib import Path
 
 import duckdb
@@ -76,7 +77,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
             return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
         return one == other
 
-    differences = [pair for pair in zip(actual, expected) if not all(same(*values) for values in zip(*pair, strict=True))]
+    differences = [pair for pair in zip(actual, expected) if not all(starmap(same, zip(*pair, strict=True)))]
     assert not differences, f"{len(differences)} rows differ; the first, as (actual, expected): {differences[0]}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
