@@ -32,3 +32,8 @@ def all_jobs() -> dict[str, Job]:
 def summary_of(job: Job) -> str:
     """The first line of the job's documentation."""
     return inspect.getdoc(job).splitlines()[0]
+
+
+def options_of(job: Job) -> dict[str, object]:
+    """The job's optional arguments with their defaults."""
+    return {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
-import inspect
 import json
 import sys
 from collections.abc import Sequence
 
-from lapledger.catalog import all_jobs, summary_of
+from lapledger.catalog import all_jobs, options_of, summary_of
 from lapledger.crosscheck import statement, statement_files
 from lapledger.operators.checks import QualityError
 from lapledger.runtime import build_session
@@ -40,7 +39,7 @@ def _run(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None
     if job is None:
         parser.error(f"there is no job {arguments.job}; see 'lapledger list'")
     options = dict(arguments.option) | ({"output_dir": arguments.output} if arguments.output else {})
-    accepted = {name: parameter.default for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
+    accepted = options_of(job)
     if unknown := [name for name in options if name not in accepted]:
         parser.error(f"{arguments.job} takes no {', '.join(unknown)}; it takes {', '.join(accepted) or 'nothing'}")
     for name, value in options.items():

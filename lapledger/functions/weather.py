@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.numbers import matching
 from lapledger.functions.text import as_column, null_if_marker, trimmed
 
-_ANSWERS = "array<struct<hourly: struct<time: array<string>, precipitation: array<string>, cloudcover: array<string>>>>"
+_ANSWER = "struct<hourly: struct<time: array<string>, precipitation: array<string>, cloudcover: array<string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _HOURLY = "struct<time: array<string>, precipitation: array<double>, cloudcover: array<double>>"
 _LAST_HOUR = 23
@@ -27,17 +27,23 @@ class WeatherRules:
     default_start: str = "13:00:00"
 
 
-def parse_answers(response: Column | str) -> Column:
-    """The JSON values in a response, as an array; valid JSON gives exactly one element.
+def parse_response(response: Column | str) -> Column:
+    """Parse a response for :func:`is_valid_json` and :func:`hourly_arrays`.
 
-    The text is bracketed first because ``from_json`` would overlook anything after the first value.
+    ``from_json`` overlooks anything after the first value. So the text is parsed as the first element
+    of an array, whose second element is reached only if nothing else follows.
     """
-    return F.from_json(F.concat(F.lit("["), response, F.lit("]")), _ANSWERS, _STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), response, F.lit(",{}]")), f"array<{_ANSWER}>", _STRICT_JSON)
 
 
-def hourly_arrays(answers: Column | str) -> Column:
+def is_valid_json(parsed: Column | str) -> Column:
+    """Whether the response was exactly one JSON object."""
+    return F.array_size(parsed).eqNullSafe(2)
+
+
+def hourly_arrays(parsed: Column | str) -> Column:
     """The parallel arrays of a parsed response; a sample that is no number becomes null."""
-    return F.get(answers, 0)["hourly"].try_cast(_HOURLY)
+    return F.get(parsed, 0)["hourly"].try_cast(_HOURLY)
 
 
 def sample_time(text: Column | str) -> Column:

@@ -53,8 +53,9 @@ def superseding_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
     versions = [*table.key, *DELIVERY_ORDER]
     offered = rows.select(*versions, F.lit(False).alias("stored"))
     held = table.read().where(present("file_id")).select(*versions, F.lit(True).alias("stored"))
-    winners = latest(offered.unionByName(held).distinct(), table.key, *DELIVERY_ORDER, "stored").where(~F.col("stored"))
-    return lookup(rows, winners.select("file_id"), ["file_id"], "left_semi")
+    newest = latest(offered.unionByName(held).distinct(), table.key, *DELIVERY_ORDER, "stored")
+    winners = materialize(newest.where(~F.col("stored")).select("file_id"))
+    return lookup(rows, winners, ["file_id"], "left_semi")
 
 
 def upsert_delivered_seasons(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +74,9 @@ def upsert_delivered_seasons(spark: SparkSession, source_dir: str, output_dir: s
     _, delivered = concurrently(
         spark, store_loaded_sheets, lambda: materialize(delivered_rows(tables["season_files"], "results"))
     )
-    sheets.upsert(superseding_rows(delivered, sheets))
+    newer = superseding_rows(delivered, sheets)
+    if not newer.isEmpty():
+        sheets.upsert(newer)
     return sheets.read().drop("modified_at")
 
 
@@ -89,10 +92,13 @@ def standardize_delivered_results(spark: SparkSession, source_dir: str, output_d
         results.upsert(output.read(SHEET_RACE_RESULTS, session_schema("race_results")))
 
     delivered = delivered_rows(of_session(tables["season_files"], RACE), "results")
-    sheets = materialize(superseding_rows(dimensions.materialize_with(delivered, "calendar", "teams"), results))
-    rows, misfits = assign_by_fixed_blocks(sheets, dimensions.calendar)
-    results.upsert(standard_results(rows, dimensions.entrants(sheets), *DELIVERY_ORDER))
+    sheets = superseding_rows(dimensions.materialize_with(delivered, "calendar", "teams"), results)
+    if not sheets.isEmpty():
+        rows = assign_by_fixed_blocks(sheets, dimensions.calendar).rows
+        results.upsert(standard_results(rows, dimensions.entrants(sheets), *DELIVERY_ORDER))
 
+    # The reports are made from the stored rows, so they keep the findings of earlier deliveries.
     standardized = results.read().where(present("file_id")).select(*ROW_KEY, "file_id", *ENTRY_KEY, *RESULT_VALUES)
+    misfits = assign_by_fixed_blocks(standardized.where(F.isnull("race_id")), dimensions.calendar).misfits
     output.report(delivered_misfit_sheets=misfits, delivered_incomplete_rows=incomplete_rows(standardized))
     return standardized

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.nulls import any_null, present
-from lapledger.functions.weather import hourly_arrays, parse_answers, sample_time
+from lapledger.functions.weather import hourly_arrays, is_valid_json, parse_response, sample_time
 from lapledger.operators.dedupe import latest
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
@@ -18,14 +18,14 @@ PLACE_DAY_KEY = ("lat", "lng", "obs_date")
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the ``hourly`` arrays and the ``reason`` why a payload is unusable, null if it is usable."""
     # A generator keeps later filters from being pushed below it, where each would parse the JSON again.
-    parsed = payloads.withColumn("answers", F.explode_outer(F.array(parse_answers("response"))))
+    parsed = payloads.withColumn("parsed", F.explode_outer(F.array(parse_response("response"))))
     reason = (
         F.when(F.col("http_status").isNull(), "timeout")
         .when(F.col("http_status") != 200, "http_error")
-        .when(~F.array_size("answers").eqNullSafe(1), "malformed_response")
+        .when(~is_valid_json("parsed"), "malformed_response")
         .when(any_null("hourly.time", "hourly.precipitation", "hourly.cloudcover"), "no_hourly_arrays")
     )
-    return parsed.withColumn("hourly", hourly_arrays("answers")).withColumn("reason", reason).drop("answers")
+    return parsed.withColumn("hourly", hourly_arrays("parsed")).withColumn("reason", reason).drop("parsed")
 
 
 def usable_payloads(payloads: DataFrame) -> DataFrame:

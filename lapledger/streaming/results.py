@@ -13,7 +13,7 @@ from lapledger.runtime import materialize
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
-from lapledger.streaming.runner import Pace, append_to, run_streams, source_stream
+from lapledger.streaming.runner import Pace, append_to, once_per_key, run_streams, source_stream
 
 _NULL_COUNTS = {"null_driver": "driver_name", "null_team": "team", "null_track": "track"}
 
@@ -21,15 +21,12 @@ _NULL_COUNTS = {"null_driver": "driver_name", "null_team": "team", "null_track":
 def stream_clean_results(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Store each result line once as it arrives, with its driver id and decoded outcome.
-
-    The state holds only the keys of the lines seen, so a repeat is dropped however late it comes.
-    """
+    """Store each result line once as it arrives, with its driver id and decoded outcome."""
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
     lines = source_stream(tables, "named_results", pace).select(*LINE_KEY, "published_at", "driver_name", "outcome")
     cleaned = (
         DriverIndex.of(tables)
-        .resolve(lines.dropDuplicates(list(LINE_KEY)))
+        .resolve(once_per_key(lines, LINE_KEY))
         .withColumns(decode_outcome("outcome"))
         .select(*LINE_KEY, "published_at", "driver_id", *OUTCOME_COLUMNS)
     )
@@ -55,7 +52,7 @@ def stream_daily_feed_quality(
     )
     is_line = F.col("is_line")
     days = (
-        stack_labelled("is_line", {False: rows, True: rows.dropDuplicates(list(LINE_KEY))})
+        stack_labelled("is_line", {False: rows, True: once_per_key(rows, LINE_KEY)})
         .groupBy("published_day")
         .agg(
             F.count_if(~is_line).alias("loaded_rows"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lapledger.sources.filesystem import escape_glob
+from lapledger.sources.filesystem import escape_glob, exists
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SOURCE_SCHEMAS, SourceFolder
 
@@ -36,12 +37,29 @@ class Pace:
 
 def source_stream(tables: SourceFolder, name: str, pace: Pace) -> DataFrame:
     """The files of a source table as they arrive, read with the declared schema."""
+    if not exists(tables.spark, tables.path_of(name)):
+        raise FileNotFoundError(f"There is no table at {tables.path_of(name)}")
     # A file stream refuses the path of a single file but accepts a pattern, which suits a directory too.
     pattern = f"{escape_glob(tables.folder)}/{{{name}.parquet}}"
     reader = tables.spark.readStream.schema(SOURCE_SCHEMAS[name])
     return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(pattern)
 
 
+def once_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass on the first copy of each row, however late the others come. The state holds only the keys.
+
+    Streaming deduplication shuffles every copy to its key's task. Copies are therefore thinned out within
+    each Arrow batch first, so that a line that is sent over and over cannot swamp that task.
+    """
+
+    def without_copies(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            rows = pyarrow.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
+
+
 def append_to(rows: DataFrame, output: OutputFolder, name: str, *split_by: str) -> DataStreamWriter:
     """A sink that adds every row to a Parquet table exactly once."""
     return rows.writeStream.format("parquet").option("path", output.path_of(name)).partitionBy(*split_by)

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lapledger.runtime import WINDOW_ROWS_SETTING, build_session
+from tests.league import League
 from tests.support import settings
 
 
@@ -34,3 +35,14 @@ def any_window_size(request, spark):
     """Run a test once as it is, and once with windows so small that every group is split."""
     with settings(spark, {WINDOW_ROWS_SETTING: request.param} if request.param else {}):
         yield
+
+
+@pytest.fixture
+def league(spark, tmp_path) -> League:
+    return League(tmp_path / "sources")
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    """An output folder that does not exist yet."""
+    return str(tmp_path / "output")

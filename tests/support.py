@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager, redirect_stdout
 from itertools import starmap
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapledger.crosscheck import statement
@@ -89,3 +91,27 @@ def assert_matches_statement(result: DataFrame, folder: Path, name: str) -> None
         types = [_SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in stated.types]
         assert result.dtypes == list(zip(stated.columns, types)), (result.dtypes, list(zip(stated.columns, types)))
         assert_same_rows(rows_of(result), in_order(stated.fetchall()))
+
+
+def applied_to(spark: SparkSession, function: Callable[[str], Column | dict], texts: Iterable[str | None]) -> dict:
+    """What a column function gives for each text; several columns come back as a tuple."""
+    result = function("text")
+    value = F.struct(*result.values()) if isinstance(result, dict) else result
+    return dict(table(spark, "text string", zip(texts)).select("text", value).collect())
+
+
+def stored_rows(spark: SparkSession, path: str, *columns: str) -> list[tuple]:
+    """The rows of a stored Parquet table as sorted tuples."""
+    return rows_of(spark.read.parquet(path), *columns)
+
+
+def data_files(path: str) -> set[Path]:
+    """The data files below a folder. Their names change whenever Spark writes them again."""
+    return set(Path(path).rglob("part-*"))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text; the final adaptive one if the DataFrame has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
