@@ -18,9 +18,7 @@ from lapledger.runtime import materialize
 _LEVELS_PER_UNIT = 512
 _TOP_LEVEL = 100 * _LEVELS_PER_UNIT
 
-# All drivers step at once, so two who only meet each other would overshoot for ever. Momentum damps
-# that, and speeds up the slow drift between groups of drivers who rarely meet.
-_MOMENTUM = 0.2
+# The most that a log-strength may change in one iteration.
 _LONGEST_STEP = 2.0
 
 
@@ -34,26 +32,35 @@ def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations:
     duellists = materialize(_count_duels(finishes))
     memberships = materialize(_memberships(duellists))
     record = duellists.groupBy("driver_id").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
-    won, fought = F.col("wins") + 1, F.col("duels") + 2
-    ratings = materialize(record.withColumns({"next_level": _on_grid(_log_odds(won, fought)), "step": F.lit(0.0)}))
-
-    # A Newton step on the log-odds of a driver's win rate, which is close to linear in the level.
-    expected = F.col("expected")
-    slope = F.col("variance") * fought / (expected * (fought - expected))
-    step = (_log_odds(won, fought) - _log_odds(expected, fought)) / slope + _MOMENTUM * F.col("step")
-    step = _within(step, _LONGEST_STEP)
-    update = {"step": step, "next_level": _on_grid(F.col("level") / _LEVELS_PER_UNIT + step)}
-    is_off = F.abs(expected / won - 1) > tolerance
-
-    for _ in range(max_iterations):
-        current = ratings.select("driver_id", "duels", "wins", "step", F.col("next_level").alias("level"))
-        ratings = materialize(_with_expected_wins(current, memberships).withColumns(update))
-        if ratings.where(is_off).isEmpty():
+    first_guess = _on_grid(_log_odds(F.col("wins") + 1))
+    ratings = materialize(record.withColumns({"level": first_guess, "step": F.lit(0.0)}))
+    is_off = F.abs(F.col("expected") / (F.col("wins") + 1) - 1) > tolerance
+    for iteration in range(1, max_iterations + 1):
+        judged = materialize(_with_expected_wins(ratings, memberships))
+        if judged.where(is_off).isEmpty():
             strength = F.exp(F.col("level") / _LEVELS_PER_UNIT)
-            return ratings.select("driver_id", "duels", "wins", strength.alias("strength"))
+            return judged.select("driver_id", "duels", "wins", strength.alias("strength"))
+        ratings = _improved(judged, iteration)
     raise RuntimeError(f"The ratings did not converge in {max_iterations} iterations")
 
 
+def _improved(judged: DataFrame, iteration: int) -> DataFrame:
+    """Take a Newton step on the log-odds of each driver's win rate, which is close to linear in the level.
+
+    All drivers step at once, so two who only meet each other would overshoot for ever. Momentum damps
+    that. It grows over the iterations, as what is left then is a slow drift along chains of drivers.
+    """
+    momentum = min(0.9, max(0.2, iteration / (iteration + 15)))
+    expected, fought = F.col("expected"), F.col("duels") + 2
+    slope = F.col("variance") * fought / (expected * (fought - expected))
+    newton = (_log_odds(F.col("wins") + 1) - _log_odds(expected)) / slope
+    return (
+        judged.withColumn("step", _within(newton + momentum * F.col("step"), _LONGEST_STEP))
+        .withColumn("level", _on_grid(F.col("level") / _LEVELS_PER_UNIT + F.col("step")))
+        .drop("expected", "variance")
+    )
+
+
 def _count_duels(finishes: DataFrame) -> DataFrame:
     """The finishes that have a duel, with their ``duels``, ``wins`` and the number of cars ``tied`` with them."""
     places = finishes.groupBy("race_id", "finish_pos").agg(F.count("*").alias("tied"))
@@ -75,19 +82,27 @@ def _with_expected_wins(ratings: DataFrame, memberships: DataFrame) -> DataFrame
     """Add the ``expected`` wins at the current levels and their ``variance``, imaginary duels included."""
     group = ["race_id", "sign", "finish_pos"]
     levelled = lookup(memberships, ratings.select("driver_id", "level"), ["driver_id"], "inner")
-    histograms = levelled.groupBy(*group, "level").count().groupBy(*group)
-    histograms = histograms.agg(F.collect_list(F.struct(F.col("level").alias("rival_level"), "count")).alias("rivals"))
-    rivals = F.col("sign") * (F.col("count") - (F.col("rival_level") == F.col("level")).cast("int"))
-    chance = _win_chance(F.col("level") - F.col("rival_level"))
-    real = (
-        lookup(levelled, histograms, group, "inner")
-        .select("driver_id", "level", "sign", F.inline("rivals"))
-        .groupBy("driver_id")
+    rivals = F.col("sign") * (F.col("holders") - (F.col("rival_level") == F.col("level")).cast("int"))
+    chance = F.col("chance")
+    by_level = (
+        levelled.groupBy(*group, F.col("level").alias("rival_level"))
+        .agg(F.count("*").alias("holders"))
+        .groupBy(*group)
+        .agg(F.collect_list(F.struct("rival_level", "holders")).alias("histogram"))
+        .withColumn("level", F.explode("histogram.rival_level"))
+        .select(*group, "level", F.inline("histogram"))
+        .withColumn("chance", _win_chance(F.col("level") - F.col("rival_level")))
+        .groupBy(*group, "level")
         .agg(F.sum(rivals * chance).alias("expected"), F.sum(rivals * chance * (1 - chance)).alias("variance"))
     )
     imaginary = _win_chance(F.col("level"))
-    return ratings.join(real, "driver_id").withColumns(
-        {"expected": F.col("expected") + 2 * imaginary, "variance": F.col("variance") + 2 * imaginary * (1 - imaginary)}
+    return (
+        lookup(levelled, by_level, [*group, "level"], "inner")
+        .groupBy("driver_id")
+        .agg(F.sum("expected").alias("expected"), F.sum("variance").alias("variance"))
+        .join(ratings, "driver_id")
+        .withColumn("expected", F.col("expected") + 2 * imaginary)
+        .withColumn("variance", F.col("variance") + 2 * imaginary * (1 - imaginary))
     )
 
 
@@ -95,8 +110,9 @@ def _win_chance(level_lead: Column) -> Column:
     return 1 / (1 + F.exp(-level_lead / _LEVELS_PER_UNIT))
 
 
-def _log_odds(wins: Column, duels: Column) -> Column:
-    return F.log(wins / (duels - wins))
+def _log_odds(wins: Column) -> Column:
+    """Of that many wins in a driver's real and imaginary duels."""
+    return F.log(wins / (F.col("duels") + 2 - wins))
 
 
 def _on_grid(log_strength: Column) -> Column:

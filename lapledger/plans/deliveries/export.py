@@ -20,6 +20,6 @@ def export_season_csv(
     lines = SourceFolder(spark, source_dir)["named_results"].drop("published_at")
     if season is not None:
         lines = lines.where(F.col("season") == season)
-    path = OutputFolder(spark, output_dir).path_of("results_csv")
-    write_csv(lines.distinct(), path, ["season", "session_type"])
-    return read_csv(spark, path, lines.schema)
+    output = OutputFolder(spark, output_dir)
+    write_csv(output, "results_csv", lines.distinct(), ["season", "session_type"])
+    return read_csv(output, "results_csv", lines.schema)

@@ -18,11 +18,11 @@ def files_of_kind(season_files: DataFrame, file_kind: str) -> DataFrame:
     return season_files.where(F.col("file_kind") == file_kind).withColumn("season", season_of("file_name"))
 
 
-def land_files(files: DataFrame, folder: str) -> None:
-    """Lay the deliveries out as plain files, each in a folder ``file_id=<id>``, as the raw archive."""
+def land_files(files: DataFrame, output: OutputFolder, name: str) -> str:
+    """Lay the deliveries out as plain files, each in a folder ``file_id=<id>``, and return that raw archive's path."""
     texts = files.select("file_id", "csv_text").where(F.col("csv_text") != "")
-    writer = spread(texts, "file_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file_id").text(folder)
+    output.writer(name, spread(texts, "file_id"), ["file_id"]).format("text").save()
+    return output.path_of(name)
 
 
 def ingest_folder(folder: str, manifest: DataFrame, file_kind: str, output: OutputFolder) -> DataFrame:
@@ -56,9 +56,7 @@ def ingest_qualifying_files(spark: SparkSession, source_dir: str, output_dir: st
 def _land_and_ingest(spark: SparkSession, source_dir: str, output_dir: str | None, file_kind: str) -> DataFrame:
     output = OutputFolder(spark, output_dir)
     files = files_of_kind(SourceFolder(spark, source_dir)["season_files"], file_kind)
-    folder = output.path_of(f"landing/{file_kind}")
-    land_files(files, folder)
-    return ingest_folder(folder, files, file_kind, output)
+    return ingest_folder(land_files(files, output, f"landing/{file_kind}"), files, file_kind, output)
 
 
 def _landed_file_id(path: Column) -> Column:

@@ -33,7 +33,7 @@ def tag_files_with_driver_ids(spark: SparkSession, source_dir: str, output_dir:
 
     header = F.concat(header_line("csv_text"), F.lit(",driver_id"))
     headers = texts.select("file_id", F.lit(-1).alias("row_ord"), header.alias("line")).where(present("line"))
-    _write_files(headers.unionByName(tagged.drop("driver_id")), OutputFolder(spark, output_dir).path_of("tagged_files"))
+    _write_files(headers.unionByName(tagged.drop("driver_id")), OutputFolder(spark, output_dir))
 
     counts = tagged.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
@@ -44,8 +44,7 @@ def tag_files_with_driver_ids(spark: SparkSession, source_dir: str, output_dir:
     return files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
 
 
-def _write_files(lines: DataFrame, folder: str) -> None:
+def _write_files(lines: DataFrame, output: OutputFolder) -> None:
     """Each file has columns of its own, so the finished CSV lines are written as text."""
     ordered = spread(lines, "file_id").sortWithinPartitions("file_id", "row_ord").drop("row_ord")
-    writer = ordered.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=0)
-    writer.partitionBy("file_id").text(folder)
+    output.writer("tagged_files", ordered, ["file_id"]).format("text").option("maxRecordsPerFile", 0).save()

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lapledger.sources.output import OutputFolder
+
 # Standard CSV quoting. Spark's defaults would escape with backslashes and trim outer white space.
 _DIALECT = {
     "header": "true",
@@ -21,21 +23,16 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, path: str, split_by: Sequence[str]) -> None:
+def write_csv(output: OutputFolder, name: str, rows: DataFrame, split_by: Sequence[str]) -> None:
     """Write one folder per value of ``split_by``, replacing only the folders that ``rows`` has.
 
     Null and the empty string are both written as an empty field.
     """
-    (
-        rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(*split_by)
-        .csv(path)
-    )
+    writer = output.writer(name, rows, split_by, whole=False).format("csv")
+    writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).save()
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(output: OutputFolder, name: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote; a header or a record that does not fit the schema is an error."""
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
-    return reader.csv(path).select(*schema.names)
+    reader = output.spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
+    return reader.csv(output.path_of(name), schema).select(*schema.names)

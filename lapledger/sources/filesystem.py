@@ -27,6 +27,12 @@ def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def signature(spark: SparkSession, path: str) -> str:
     """Size, file count and modification time of a file or folder: text that changes when it does."""
     system, location = _locate(spark, path)

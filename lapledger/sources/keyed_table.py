@@ -15,19 +15,23 @@ from pyspark.sql.types import StructType
 
 from lapledger.operators.conform import conform, stack_labelled
 from lapledger.operators.joins import lookup
+from lapledger.sources.filesystem import size_of
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import inline_table
-from lapledger.sources.versions import Versions
+from lapledger.sources.versions import Version, Versions
 
+# A version holds the whole table, all changes since the last snapshot, or a single change.
 _SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_MERGED = "merged"
+_CHANGE = "change"
 
 
 class KeyedTable:
     """A stored table with upserts by key, for one writer at a time.
 
-    After ``max_changes`` upserts the next one writes a full snapshot, which keeps reads short.
-    Nothing is ever deleted; folders numbered below the latest snapshot may be expired.
+    To keep reads short, the changes are merged once there are more than ``max_changes``. The whole table
+    is rewritten only when they have outgrown it. Nothing is ever deleted; folders numbered below the
+    latest snapshot may be expired.
     """
 
     def __init__(
@@ -52,7 +56,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        layers = self._layers()
+        layers = [self._read(version) for version in self._live_versions()]
         return self._newest(layers) if layers else inline_table(self._spark, [], self.schema)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
@@ -63,20 +67,31 @@ class KeyedTable:
         """
         if version is not None and version <= self._versions.last_number():
             return
-        layers = self._layers()
-        rows, label = conform(rows, self.schema), _CHANGES
-        if not layers or len(layers) > self._max_changes:
-            rows, label = self._newest([*layers, rows]), _SNAPSHOT
+        label, absorbed = self._next_version()
+        stored = self._newest([*map(self._read, absorbed), conform(rows, self.schema)])
         with self._versions.writing(version, label) as path:
-            rows.write.partitionBy(*self._split_by).parquet(path)
-
-    def _layers(self) -> list[DataFrame]:
-        """The latest snapshot and the changes after it, oldest first."""
-        versions = self._versions.finished()
-        snapshot = max((version.number for version in versions if version.label == _SNAPSHOT), default=0)
-        reader = self._spark.read.schema(self.schema)
-        live = (version.path for version in versions if version.number >= snapshot)
-        return [reader.parquet(path).select(*self.schema.names) for path in live]
+            stored.write.partitionBy(*self._split_by).parquet(path)
+
+    def _next_version(self) -> tuple[str, list[Version]]:
+        """The kind of version to write next, and the stored versions whose rows it takes in."""
+        live = self._live_versions()
+        if not live:
+            return _SNAPSHOT, []
+        if len(live) <= self._max_changes:
+            return _CHANGE, []
+        snapshot_size, *change_sizes = (size_of(self._spark, version.path) for version in live)
+        return (_SNAPSHOT, live) if sum(change_sizes) > snapshot_size else (_MERGED, live[1:])
+
+    def _live_versions(self) -> list[Version]:
+        """The latest snapshot and the changes that are still needed, oldest first."""
+        live = []
+        for version in self._versions.finished():
+            kept = {_SNAPSHOT: [], _MERGED: live[:1], _CHANGE: live}[version.label]
+            live = [*kept, version]
+        return live
+
+    def _read(self, version: Version) -> DataFrame:
+        return self._spark.read.schema(self.schema).parquet(version.path).select(*self.schema.names)
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:

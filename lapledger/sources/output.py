@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lapledger.runtime import concurrently, new_shared_path
@@ -31,22 +30,24 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table and return it as stored."""
-        self._save(name, rows, split_by, "static")
+        self.writer(name, rows, split_by).save()
         return self.read(name, rows.schema)
 
     def write_seasons(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the seasons that ``rows`` holds in a table split by season, and return the table."""
-        self._save(name, rows, ["season"], "dynamic")
+        self.writer(name, rows, ["season"], whole=False).save()
         return self.read(name, rows.schema)
 
     def report(self, **reports: DataFrame) -> None:
         """Store findings that someone should look at but that do not stop the job."""
-        concurrently(self.spark, *(partial(self._save, f"reports/{name}", rows) for name, rows in reports.items()))
+        concurrently(self.spark, *(self.writer(f"reports/{name}", rows).save for name, rows in reports.items()))
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Store input that was left out of the result."""
-        self._save(f"quarantine/{name}", rows)
+        self.writer(f"quarantine/{name}", rows).save()
 
-    def _save(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), replace: str = "static") -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", replace)
-        writer.partitionBy(*split_by).parquet(self.path_of(name))
+    def writer(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), whole: bool = True) -> DataFrameWriter:
+        """A writer, ready for ``save``, that replaces the named output: ``whole``, or only the splits in ``rows``."""
+        replaced = "static" if whole else "dynamic"
+        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*split_by)
+        return writer.options(path=self.path_of(name), partitionOverwriteMode=replaced)

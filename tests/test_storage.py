@@ -1,6 +1,5 @@
 """Output folders, keyed tables and the shared working folder."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.runtime import concurrently, materialize, shared_folder
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
+from lapledger.sources.versions import Versions
 from tests.support import in_order, rows_of, settings, table
 
 SCHEMA = "k int, season int, value string"
@@ -31,15 +31,18 @@ def test_writing_a_table_leaves_the_rest_of_the_folder(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
-def test_upserts_replace_whole_keys_across_snapshots(spark, out):
+@pytest.mark.parametrize(("untouched_keys", "compacted_as"), [(0, "snapshot"), (5_000, "merged")])
+def test_upserts_replace_whole_keys_and_spare_a_large_table(spark, out, untouched_keys, compacted_as):
     keyed = KeyedTable(OutputFolder(spark, out), "t", ["k"], SCHEMA, ["season"], max_changes=2)
     assert not keyed.exists() and keyed.read().isEmpty()
+    first = {1: "ab", None: "d"} | dict.fromkeys(range(10, 10 + untouched_keys), "z")
     expected = {}
-    for changes in [{1: "ab", 2: "c", None: "d"}, {1: "e"}, {}, {3: "fg", None: "h"}, {1: "ij"}]:
+    for changes in [first, {1: "e", 2: "cklm"}, {}, {3: "fg", None: "h"}, {1: "ij"}]:
         keyed.upsert(table(spark, SCHEMA, [(key, 2024, value) for key in changes for value in changes[key]]))
         expected |= changes
         assert rows_of(keyed.read()) == in_order((key, 2024, value) for key in expected for value in expected[key])
-    assert len(list(Path(out, "t").glob("*snapshot*"))) == 2
+    labels = [version.label for version in Versions(spark, f"{out}/t").finished()]
+    assert labels == ["snapshot", "change", "change", compacted_as, "change"]
 
 
 def test_an_upsert_that_stops_half_way_is_not_seen(spark, out, monkeypatch):
