@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import count_by_side, lookup
-from lapledger.runtime import materialize
+from lapledger.runtime import iteration_store
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    edges = materialize(edges.distinct())
+    store = iteration_store(links.sparkSession)
+    edges = store(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = store(_small_star(store(_large_star(edges))))
     return edges
 
 

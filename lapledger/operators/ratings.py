@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
 from lapledger.operators.sequence import totals_before
-from lapledger.runtime import materialize
+from lapledger.runtime import iteration_store, materialize
 
 # A strength is exp(level / _LEVELS_PER_UNIT) for a whole level between -_TOP_LEVEL and _TOP_LEVEL.
 _LEVELS_PER_UNIT = 512
@@ -33,10 +33,11 @@ def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations:
     memberships = materialize(_memberships(duellists))
     record = duellists.groupBy("driver_id").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
     first_guess = _on_grid(_log_odds(F.col("wins") + 1))
-    ratings = materialize(record.withColumns({"level": first_guess, "step": F.lit(0.0)}))
+    store = iteration_store(finishes.sparkSession)
+    ratings = store(record.withColumns({"level": first_guess, "step": F.lit(0.0)}))
     is_off = F.abs(F.col("expected") / (F.col("wins") + 1) - 1) > tolerance
     for iteration in range(1, max_iterations + 1):
-        judged = materialize(_with_expected_wins(ratings, memberships))
+        judged = store(_with_expected_wins(ratings, memberships))
         if judged.where(is_off).isEmpty():
             strength = F.exp(F.col("level") / _LEVELS_PER_UNIT)
             return judged.select("driver_id", "duels", "wins", strength.alias("strength"))

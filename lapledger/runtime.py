@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -73,6 +74,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def iteration_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A stand-in for :func:`materialize` in a loop whose next state depends only on the current one.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply that from one iteration to the next
+    until planning stalls on the number alone, whereas a written table has its true size. The states are
+    written in turn to two new folders in the shared folder.
+    """
+    paths = cycle([new_shared_path(spark, "iteration") for _ in range(2)])
+
+    def store(state: DataFrame) -> DataFrame:
+        path = next(paths)
+        state.write.mode("overwrite").parquet(path)
+        return spark.read.schema(state.schema).parquet(path)
+
+    return store
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash the rows over all shuffle partitions, ahead of work that is large for so few bytes.
 

@@ -48,10 +48,10 @@ def test_near_matches_read_long_texts_to_the_end(spark):
 
 
 def test_components_follow_long_chains_and_rings(spark):
-    chain = random.Random(1).sample(range(100), 100)
+    chain = random.Random(1).sample(range(-5_000, 100), 5_100)
     links = [*zip(chain, chain[1:]), (200, 201), (201, 202), (202, 200), (201, 200), (300, 300)]
     roots = smallest_connected(table(spark, "a int, b int", links))
-    assert rows_of(roots) == [*((node, 0) for node in range(1, 100)), (201, 200), (202, 200)]
+    assert rows_of(roots) == [*((node, -5_000) for node in range(-4_999, 100)), (201, 200), (202, 200)]
 
 
 def test_a_placeholder_name_links_no_teams(spark, league):
@@ -98,6 +98,12 @@ def test_ratings_cope_with_ties_an_unbeaten_driver_and_lone_cars(spark):
     assert_ratings_fit(rows_of(ratings), one_sided + tied)
 
 
+def test_ratings_converge_on_a_field_that_never_changes_order(spark):
+    finishes = [(race, driver, driver) for race in range(30) for driver in range(9)]
+    ratings = bradley_terry(table(spark, "race_id bigint, driver_id bigint, finish_pos int", finishes))
+    assert_ratings_fit(rows_of(ratings), finishes)
+
+
 def test_ratings_on_the_sample_tables(spark, data_dir):
     folder = data_dir / "sf0.001"
     entries = stated_rows(folder, "race_entries", "race_id", "driver_id", "finish_pos")
