@@ -5,26 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.text import as_column
+from lapledger.functions.columns import as_column
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
-def raw_fields(line: Column | str) -> Column:
-    """The fields of a line with their quotes still on. Lines without quotes take a plain split."""
+def field_values(line: Column | str) -> Column:
+    """The values of the fields of a line. Lines without quotes take a plain split."""
     line = as_column(line)
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"))
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquoted(field: Column) -> Column:
-    """The value of a raw field: outer quotes removed and doubled inner quotes undone."""
+def _unquoted(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(is_quoted, inner).otherwise(field)
-
-
-def field_values(line: Column | str) -> Column:
-    """The values of all fields of a line."""
-    return F.transform(raw_fields(line), unquoted)

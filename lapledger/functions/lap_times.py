@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.text import KEYED_NULL, null_if_marker, trimmed
+from lapledger.functions.text import KEYED_NULL, null_if_marker, spelled
 
 SEGMENTS = ("q1", "q2", "q3")
 SEGMENT_COLUMNS = ("participated_q2", "participated_q3", "q1_time_sec", "q2_time_sec", "q3_time_sec")
@@ -16,15 +16,15 @@ def lap_seconds(text: Column | str, strict: bool = False) -> Column:
 
     A typo such as ``1:27340`` is taken at face value unless ``strict`` is set, which makes it null.
     """
-    clock = F.concat(F.lit("0:"), trimmed(text))
-    hours, minutes, seconds = (_field_from_right(clock, place) for place in (3, 2, 1))
-    readable = _is_clock(text) & (seconds < 60) if strict else _is_clock(text)
-    return F.when(readable, hours * 3600 + minutes * 60 + seconds)
+    hours, minutes, seconds = _clock_fields(text)
+    total = hours * 3600 + minutes * 60 + seconds
+    return F.when(seconds < 60, total) if strict else total
 
 
 def is_suspect_time(text: Column | str) -> Column:
     """Whether the text reads as a time but has 60 or more in its seconds field."""
-    return F.when(_is_clock(text), _field_from_right(trimmed(text), 1) >= 60).otherwise(False)
+    *_, seconds = _clock_fields(text)
+    return F.coalesce(seconds >= 60, F.lit(False))
 
 
 def took_part(text: Column | str) -> Column:
@@ -38,9 +38,7 @@ def decode_segments(strict: bool = False) -> dict[str, Column]:
     return flags | {f"{segment}_time_sec": lap_seconds(segment, strict) for segment in SEGMENTS}
 
 
-def _is_clock(text: Column | str) -> Column:
-    return trimmed(text).rlike(r"^([0-9]+:){1,2}[0-9]+(\.[0-9]+)?\z")
-
-
-def _field_from_right(clock: Column, place: int) -> Column:
-    return F.substring_index(F.substring_index(clock, ":", -place), ":", 1).try_cast("double")
+def _clock_fields(text: Column | str) -> list[Column]:
+    """Hours, minutes and seconds, counted from the right so that the hours may be absent."""
+    clock = F.concat(F.lit("0:"), spelled(text, r"((?:[0-9]+:){1,2}[0-9]+(?:\.[0-9]+)?)"))
+    return [F.substring_index(F.substring_index(clock, ":", -place), ":", 1).cast("double") for place in (3, 2, 1)]

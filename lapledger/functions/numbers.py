@@ -9,16 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.text import as_column, trimmed
+from lapledger.functions.columns import as_column
+from lapledger.functions.text import spelled
 from lapledger.rules import UNPLACED_POSITION
 
 
-def matching(text: Column | str, pattern: str) -> Column:
-    """The first stretch of ``text`` that matches ``pattern``, or null."""
-    # regexp_substr means the same, but expands to an expression that runs the pattern twice.
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
-
-
 def is_digits(text: Column | str) -> Column:
     """Whether the text consists only of the digits 0 to 9."""
     return as_column(text).rlike(r"^[0-9]+\z")
@@ -26,12 +21,12 @@ def is_digits(text: Column | str) -> Column:
 
 def whole_number(text: Column | str, data_type: str = "int") -> Column:
     """The integer that the text spells, as ``12`` or ``12.0``; null for anything else."""
-    return matching(trimmed(text), r"^[+-]?[0-9]+(?=(\.0*)?\z)").try_cast(data_type)
+    return spelled(text, r"([+-]?[0-9]+)(?:\.0*)?").try_cast(data_type)
 
 
 def decimal_number(text: Column | str) -> Column:
     """The decimal number that the text spells; null for anything else."""
-    return matching(trimmed(text), r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z").cast("double")
+    return spelled(text, r"([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)").cast("double")
 
 
 def position_or_unplaced(position: Column | str, unplaced: int = UNPLACED_POSITION) -> Column:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import matching
-from lapledger.functions.text import as_column, trimmed
+from lapledger.functions.columns import as_column
+from lapledger.functions.text import matching, spelled, trimmed
 
 OUTCOME_COLUMNS = ("finished", "dnf", "laps_down", "time_gap_sec")
 
-_FINAL_SECONDS = r"[0-9]+(\.[0-9]+)?(?=[sS]?\z)"
+_SECONDS = r"[0-9]+(?:\.[0-9]+)?"
 
 
 def decode_outcome(outcome: Column | str, minute_gaps: bool = False) -> dict[str, Column]:
@@ -26,16 +26,17 @@ def decode_outcome(outcome: Column | str, minute_gaps: bool = False) -> dict[str
     The first rule also catches gaps of a minute or more, such as ``+1:04.950``. Set
     ``minute_gaps`` to read those as 64.95 seconds instead.
     """
-    text = trimmed(outcome)
-    timed, lapped, behind = as_column(outcome).contains(":"), F.lower(outcome).contains("lap"), text.startswith("+")
+    timed = as_column(outcome).contains(":")
+    lapped = F.lower(outcome).contains("lap")
+    behind = trimmed(outcome).startswith("+")
     finished = F.when(behind | timed | lapped, 1).otherwise(0)
-    gap = F.when(timed, 0.0).otherwise(matching(text, rf"(?<=^\+){_FINAL_SECONDS}").cast("double"))
+    gap = F.when(timed, 0.0).otherwise(spelled(outcome, rf"\+({_SECONDS})[sS]?").cast("double"))
     if minute_gaps:
-        clock = F.split(matching(text, rf"(?<=^\+)[0-9]+:{_FINAL_SECONDS}"), ":").cast("array<double>")
+        clock = F.split(spelled(outcome, rf"\+([0-9]+:{_SECONDS})[sS]?"), ":").cast("array<double>")
         gap = F.coalesce(clock[0] * 60 + clock[1], gap)
     return {
         "finished": finished,
         "dnf": 1 - finished,
-        "laps_down": F.when(timed, 0).when(lapped, matching(text, "[0-9]+").try_cast("int")).when(behind, 0),
+        "laps_down": F.when(timed, 0).when(lapped, matching(outcome, "[0-9]+").try_cast("int")).when(behind, 0),
         "time_gap_sec": gap,
     }

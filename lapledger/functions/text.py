@@ -11,6 +11,8 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapledger.functions.columns import as_column
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -21,19 +23,20 @@ WHITE_SPACE = (
 KEYED_NULL = "\\N"
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or the name of one."""
-    return F.col(value) if isinstance(value, str) else value
+def trimmed(text: Column | str) -> Column:
+    """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def quoted(name: str) -> str:
-    """A column name that is safe to refer to, whatever dots or spaces a header put in it."""
-    return "`" + name.replace("`", "``") + "`"
+def matching(text: Column | str, pattern: str, group: int = 0) -> Column:
+    """A group of the first match of ``pattern``, by default the whole match; null if there is none."""
+    # regexp_substr means the same, but expands to an expression that runs the pattern twice.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
-def trimmed(text: Column | str) -> Column:
-    """Remove outer white space, including the tabs and no-break spaces that ``trim`` leaves."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def spelled(text: Column | str, pattern: str) -> Column:
+    """The first group of ``pattern`` if it matches the whole text but for outer white space; else null."""
+    return matching(text, rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z", 1)
 
 
 def null_if_marker(text: Column | str, markers: Sequence[str] = (KEYED_NULL,)) -> Column:

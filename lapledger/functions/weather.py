@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapledger.functions.numbers import matching
-from lapledger.functions.text import as_column, null_if_marker, trimmed
+from lapledger.functions.columns import as_column
+from lapledger.functions.text import matching, null_if_marker, spelled
 
 _ANSWER = "struct<hourly: struct<time: array<string>, precipitation: array<string>, cloudcover: array<string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -54,7 +54,7 @@ def sample_time(text: Column | str) -> Column:
 def start_hour(start_time: Column | str, rules: WeatherRules = WeatherRules()) -> Column:
     """The hour of the start: the default if none is given, null for text such as ``TBC``."""
     clock = F.coalesce(null_if_marker(start_time), F.lit(rules.default_start))
-    return matching(trimmed(F.substring_index(clock, ":", 1)), r"^[+-]?[0-9]+\z").try_cast("int")
+    return spelled(F.substring_index(clock, ":", 1), "([+-]?[0-9]+)").try_cast("int")
 
 
 def race_samples(hourly: Column | str, first_hour: Column | str, rules: WeatherRules = WeatherRules()) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType
 
+from lapledger.functions.columns import quoted
 from lapledger.functions.numbers import decimal_number, whole_number
-from lapledger.functions.text import quoted
 
 
 def stack(*tables: DataFrame) -> DataFrame:

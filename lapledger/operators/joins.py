@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 
 
 def lookup(

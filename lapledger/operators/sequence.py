@@ -4,7 +4,9 @@ A plain window would hand a whole group to one task, and one sheet can hold a la
 rows. These operators therefore cut each group into chunks of ``spark.lapledger.windowRows``
 positions, run the window inside the chunks, and pass only a summary from one chunk to the next.
 
-Positions may have gaps. A row with a null group or position has no place in any order and is left out.
+Positions may have gaps of any size, but the summaries are small only if most gaps are; for scattered
+keys such as hashes use :mod:`lapledger.operators.ranking`. A row with a null group or position has
+no place in any order and is left out.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.runtime import window_rows
 
 _CHUNK = "_chunk"

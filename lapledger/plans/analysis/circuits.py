@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.plans.features.entries import listed_races, race_entries
 from lapledger.plans.weather.flags import race_weather
 from lapledger.sources.tables import SourceFolder

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.functions.numbers import settled
 from lapledger.operators.pairs import pair_members
 from lapledger.operators.ranking import rank_by

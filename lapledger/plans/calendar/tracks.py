@@ -21,7 +21,7 @@ def pair_races_with_tracks(calendar: DataFrame, named_results: DataFrame) -> Dat
     If ``race_count`` and ``track_count`` differ, as when a track is visited twice, the pairing cannot be
     trusted: ``counts_agree`` is false and the whole season gets no tracks.
     """
-    tracks = first_appearances(of_session(named_results, RACE), SEASON_KEY, "line_no", "track")
+    tracks = materialize(first_appearances(of_session(named_results, RACE), SEASON_KEY, "line_no", "track"))
     lengths = count_by_side(SEASON_KEY, race_count=calendar, track_count=tracks)
     ordered = number_rows(tracks, SEASON_KEY, "line_no", "season_ord").drop("line_no")
     paired = lookup(lookup(calendar, lengths, SEASON_KEY), ordered, [*SEASON_KEY, "season_ord"])

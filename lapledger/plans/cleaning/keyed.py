@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapledger.functions.columns import present
 from lapledger.functions.lap_times import SEGMENTS
-from lapledger.functions.nulls import present
 from lapledger.functions.text import null_if_marker
 from lapledger.operators.conform import update_where
 from lapledger.operators.joins import count_by_side, having_key, lacking_key, lookup

@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.columns import present
 from lapledger.functions.lap_times import SEGMENTS, SEGMENT_COLUMNS, decode_segments, is_suspect_time
-from lapledger.functions.nulls import present
 from lapledger.functions.outcomes import OUTCOME_COLUMNS, decode_outcome
 from lapledger.operators.conform import stack_labelled
 from lapledger.operators.joins import having_key

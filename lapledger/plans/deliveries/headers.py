@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.columns import present
 from lapledger.functions.csv_fields import field_values
-from lapledger.functions.nulls import present
 from lapledger.functions.text import light_key, trimmed
 from lapledger.operators.checks import STRAY_COLUMN_PATTERN
 from lapledger.operators.joins import lookup
+from lapledger.runtime import materialize
 from lapledger.sources.deliveries import header_line
 from lapledger.sources.tables import SourceFolder
 
@@ -18,8 +19,9 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag the files whose header differs from the first of their kind, lacks the track or has stray columns."""
     family = ["file_kind", "session_type"]
     files = SourceFolder(spark, source_dir)["season_files"]
-    headers = files.select("file_id", *family, field_values(header_line("csv_text")).alias("names"))
-    first = headers.where(present("names")).groupBy(*family).agg(F.min_by("names", "file_id").alias("first_names"))
+    headers = materialize(files.select("file_id", *family, header_line("csv_text").alias("header")))
+    headers = headers.withColumn("names", field_values("header"))
+    first = headers.where(present("header")).groupBy(*family).agg(F.min_by("names", "file_id").alias("first_names"))
     names = F.coalesce("names", F.array())
     strays = F.filter(F.transform(names, trimmed), lambda name: name.rlike(STRAY_COLUMN_PATTERN))
     return lookup(headers, first, family).select(

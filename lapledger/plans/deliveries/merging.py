@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.operators.dedupe import latest
 from lapledger.operators.joins import lookup
 from lapledger.operators.race_ids import assign_by_fixed_blocks

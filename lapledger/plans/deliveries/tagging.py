@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.functions.text import folded_key
 from lapledger.plans.identity.drivers import drivers_by_key, match_names
 from lapledger.runtime import materialize, spread

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.functions.text import ascii_key, folded_key, full_name, light_key
 from lapledger.operators.conform import stack
 from lapledger.operators.dedupe import latest

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.operators.joins import lookup
 from lapledger.operators.metrics import RANKING_METRICS, ranking_metrics
 from lapledger.operators.ranking import place_by, rank_by

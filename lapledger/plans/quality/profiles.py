@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.columns import present
 from lapledger.functions.lap_times import SEGMENTS, lap_seconds
-from lapledger.functions.nulls import present
 from lapledger.functions.numbers import position_from_text
 from lapledger.functions.outcomes import decode_outcome
 from lapledger.functions.text import light_key

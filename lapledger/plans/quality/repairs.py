@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.functions.text import full_name
 from lapledger.operators.joins import having_key
 from lapledger.operators.race_ids import assign_by_runs
@@ -37,12 +37,12 @@ def suggest_missing_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     listed = materialize(dimensions.drivers.resolve(having_key(rows, short_races, ["race_id"])))
 
-    absent = final_race_results(tables["keyed_results"].join(short_races, "race_id", "left_semi"))
-    absent = absent.join(listed, list(ENTRY_KEY), "left_anti")
+    keyed = materialize(having_key(tables["keyed_results"], short_races, ["race_id"]))
+    absent = final_race_results(keyed).join(listed, list(ENTRY_KEY), "left_anti")
     only_one = absent.groupBy("race_id").count().where(F.col("count") == 1)
     position_text = F.when(F.col("position_text") == "D", "DQ").otherwise("NC")
     return (
-        absent.join(only_one, "race_id", "left_semi")
+        having_key(absent, only_one, ["race_id"])
         .join(short_races, "race_id")
         .withColumn("row_ord", F.col("first_ord") + F.col("position_order") - 1)
         .join(listed.select("race_id", "row_ord", "line_no"), ["race_id", "row_ord"], "left")

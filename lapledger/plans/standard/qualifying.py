@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.columns import present
 from lapledger.functions.lap_times import SEGMENTS, decode_segments
-from lapledger.functions.nulls import present
 from lapledger.operators.dedupe import earliest, latest
 from lapledger.operators.joins import lacking_key, lookup
 from lapledger.operators.race_ids import Assignment, assign_by_fixed_blocks, assign_by_runs

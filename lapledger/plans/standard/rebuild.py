@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.operators.checks import require_schema
 from lapledger.operators.conform import stack_labelled
 from lapledger.plans.features.training import join_qualifying, to_model_table

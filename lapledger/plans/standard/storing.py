@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lapledger.functions.nulls import any_null, present
+from lapledger.functions.columns import any_null, present
 from lapledger.operators.checks import guard
 from lapledger.plans.standard.schemas import CRITICAL_COLUMNS
 from lapledger.runtime import concurrently

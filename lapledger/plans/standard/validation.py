@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import any_null, present
+from lapledger.functions.columns import any_null, present
 from lapledger.operators.checks import require_none, require_schema
 from lapledger.operators.conform import stack_labelled
 from lapledger.operators.joins import lookup

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.nulls import any_null, present
+from lapledger.functions.columns import any_null, evaluated_once, present
 from lapledger.functions.weather import hourly_arrays, is_valid_json, parse_response, sample_time
 from lapledger.operators.dedupe import latest
 from lapledger.sources.output import OutputFolder
@@ -17,8 +17,7 @@ PLACE_DAY_KEY = ("lat", "lng", "obs_date")
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add the ``hourly`` arrays and the ``reason`` why a payload is unusable, null if it is usable."""
-    # A generator keeps later filters from being pushed below it, where each would parse the JSON again.
-    parsed = payloads.withColumn("parsed", F.explode_outer(F.array(parse_response("response"))))
+    parsed = payloads.withColumn("parsed", evaluated_once(parse_response("response")))
     reason = (
         F.when(F.col("http_status").isNull(), "timeout")
         .when(F.col("http_status") != 200, "http_error")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lapledger.functions.nulls import present
-from lapledger.functions.text import KEYED_NULL, null_if_marker, quoted
+from lapledger.functions.columns import present, quoted
+from lapledger.functions.text import KEYED_NULL, null_if_marker
 from lapledger.operators.checks import guard
 from lapledger.operators.conform import conform
 from lapledger.sources.deliveries import LAYOUTS, NULL_MARKERS, Field, Layout, parse_folder, season_of

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType
 
-from lapledger.functions.csv_fields import field_values, raw_fields, unquoted
-from lapledger.functions.numbers import matching
-from lapledger.functions.text import light_key, null_if_marker
+from lapledger.functions.columns import evaluated_once
+from lapledger.functions.csv_fields import field_values
+from lapledger.functions.text import light_key, matching, null_if_marker
 from lapledger.operators.conform import read_as
 from lapledger.runtime import materialize
 
@@ -68,8 +68,7 @@ def season_of(file_name: Column | str) -> Column:
 
 def header_line(csv_text: Column | str) -> Column:
     """The first non-empty line of a file held as text; null if it has none."""
-    first_line = F.regexp_extract(csv_text, r"\A\x{FEFF}?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)", 1)
-    return F.nullif(first_line, F.lit(""))
+    return matching(csv_text, r"\A\x{FEFF}?+(?:\r?\n|\r\z)*+([^\n]+?)\r?(?:\n|\z)", 1)
 
 
 def parse_stored_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -78,7 +77,7 @@ def parse_stored_files(files: DataFrame, layout: Layout) -> DataFrame:
     A record has the file's other columns, ``row_ord``, the layout's columns, its ``line``, and
     ``surplus_fields``: how many more fields it has than the header, negative for a short line.
     """
-    described = files.withColumn("_lines", _lines("csv_text")).drop("csv_text")
+    described = files.withColumn("_lines", evaluated_once(_lines("csv_text"))).drop("csv_text")
     described = _describe_header(described, F.get("_lines", 0), layout)
     body = F.slice("_lines", 2, F.greatest(F.array_size("_lines"), F.lit(1)))
     return _pick_fields(described.select("*", F.posexplode(body).alias("row_ord", "line")).drop("_lines"), layout)
@@ -154,11 +153,13 @@ def _describe_header(files: DataFrame, header: Column, layout: Layout) -> DataFr
 
 
 def _pick_fields(records: DataFrame, layout: Layout) -> DataFrame:
-    texts = {name: unquoted(F.get("_fields", F.col("_indexes")[place])) for place, name in enumerate(layout)}
-    values = {name: read_as(null_if_marker(name, NULL_MARKERS), field.data_type) for name, field in layout.items()}
+    def value(place: int, field: Field) -> Column:
+        return read_as(null_if_marker(F.get("_fields", F.col("_indexes")[place]), NULL_MARKERS), field.data_type)
+
     return (
-        records.withColumns({"_fields": raw_fields("line"), "row_ord": F.col("row_ord").cast("long")})
-        .withColumns(texts | {"surplus_fields": F.array_size("_fields") - F.col("_width")})
-        .withColumns(values)
+        records.withColumn("_fields", evaluated_once(field_values("line")))
+        .withColumns({name: value(place, field) for place, (name, field) in enumerate(layout.items())})
+        .withColumn("surplus_fields", F.array_size("_fields") - F.col("_width"))
+        .withColumn("row_ord", F.col("row_ord").cast("long"))
         .drop("_fields", "_indexes", "_width")
     )

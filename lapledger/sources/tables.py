@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.operators.checks import require_schema
 from lapledger.rules import LINE_KEY
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lapledger.functions.outcomes import OUTCOME_COLUMNS, decode_outcome
+from lapledger.functions.outcomes import decode_outcome
 from lapledger.operators.conform import stack_labelled
 from lapledger.plans.identity.drivers import DriverIndex
 from lapledger.rules import LINE_KEY
@@ -13,25 +14,33 @@ from lapledger.runtime import materialize
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
-from lapledger.streaming.runner import Pace, append_to, once_per_key, run_streams, source_stream
+from lapledger.streaming.runner import Pace, once_per_key, run_streams, source_stream
 
+_CLEAN_RESULTS = """
+    series_id bigint, season int, session_type string, line_no bigint, published_at timestamp_ntz, driver_id bigint,
+    finished int, dnf int, laps_down int, time_gap_sec double"""
 _NULL_COUNTS = {"null_driver": "driver_name", "null_team": "team", "null_track": "track"}
 
 
 def stream_clean_results(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Store each result line once as it arrives, with its driver id and decoded outcome."""
+    """Store each result line once as it arrives, with its driver id and decoded outcome.
+
+    Every batch has folders of its own in the table, so a replay replaces its rows instead of repeating them.
+    """
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
     lines = source_stream(tables, "named_results", pace).select(*LINE_KEY, "published_at", "driver_name", "outcome")
-    cleaned = (
-        DriverIndex.of(tables)
-        .resolve(once_per_key(lines, LINE_KEY))
-        .withColumns(decode_outcome("outcome"))
-        .select(*LINE_KEY, "published_at", "driver_id", *OUTCOME_COLUMNS)
-    )
-    run_streams(output, pace, clean_results=append_to(cleaned, output, "clean_results", "season"))
-    return output.read("clean_results", cleaned.schema)
+    schema = StructType.fromDDL(_CLEAN_RESULTS)
+
+    def store(new_lines: DataFrame, batch_id: int) -> None:
+        # Adaptive execution can split a hot name only here, outside the stateful part of the query.
+        cleaned = DriverIndex.of(tables).resolve(new_lines).withColumns(decode_outcome("outcome"))
+        batch = cleaned.select(*schema.names, F.lit(batch_id).alias("batch_id"))
+        output.writer("clean_results", batch, ["season", "batch_id"], whole=False).save()
+
+    run_streams(output, pace, clean_results=once_per_key(lines, LINE_KEY).writeStream.foreachBatch(store))
+    return output.read("clean_results", schema)
 
 
 def daily_feed_quality(output: OutputFolder) -> KeyedTable:

@@ -60,9 +60,9 @@ def once_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
-def append_to(rows: DataFrame, output: OutputFolder, name: str, *split_by: str) -> DataStreamWriter:
+def append_to(rows: DataFrame, output: OutputFolder, name: str) -> DataStreamWriter:
     """A sink that adds every row to a Parquet table exactly once."""
-    return rows.writeStream.format("parquet").option("path", output.path_of(name)).partitionBy(*split_by)
+    return rows.writeStream.format("parquet").option("path", output.path_of(name))
 
 
 def run_streams(output: OutputFolder, pace: Pace, **writers: DataStreamWriter) -> None:

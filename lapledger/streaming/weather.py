@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.plans.weather.flags import flag_races, race_places
 from lapledger.plans.weather.payloads import current_payloads, unusable_payloads
 from lapledger.runtime import materialize

@@ -134,5 +134,7 @@ class League:
             if self.pending[table] or not path.exists():
                 path.mkdir(parents=True, exist_ok=True)
                 rows = pyarrow.Table.from_pylist(self.pending.pop(table), to_arrow_schema(StructType.fromDDL(columns)))
-                pyarrow.parquet.write_table(rows, path / f"{uuid.uuid4().hex}.parquet")
+                # A running stream must not see the file before it is complete.
+                pyarrow.parquet.write_table(rows, path / "_unfinished")
+                (path / "_unfinished").rename(path / f"{uuid.uuid4().hex}.parquet")
         return str(self.folder)

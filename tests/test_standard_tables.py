@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
-from lapledger.functions.nulls import present
+from lapledger.functions.columns import present
 from lapledger.operators.checks import QualityError, guard
 from lapledger.plans.features.training import to_model_table
 from lapledger.plans.standard.qualifying import (

@@ -1,6 +1,8 @@
 """Streams give the same result however their input is cut, ordered or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet
@@ -77,6 +79,23 @@ def test_a_late_draft_is_counted_but_replaces_no_rows(spark, league, out):
     assert rows_of(rejected_files(output).read(), "file_id", "reason") == [(undated, "no_season"), (empty, "no_rows")]
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, league, out):
+    race_id = league.add_race(1, 2024, 1)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_driver_form, spark, league.save(), out, pace=Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            league.add_result(race_id, driver_id=7, finish_pos=4)
+            league.save()
+            query.processAllAvailable()
+            assert not running.done()
+        finally:
+            query.stop()
+    assert rows_of(running.result()) == [(1, 7, race_id, 1, 4.0)]
+
+
 def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path, out):
     with pytest.raises(FileNotFoundError, match="keyed_results"):
         stream_driver_form(spark, str(tmp_path), out)
