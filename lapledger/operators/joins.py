@@ -1,4 +1,4 @@
-"""Lookups, key comparisons and pairings.
+"""Lookups and key comparisons.
 
 Nothing here forces a broadcast. Spark broadcasts a side only when its size is under the session's
 threshold, and shuffles otherwise.
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
+from lapledger.operators.conform import stack_labelled
 
 
 def lookup(
@@ -39,7 +40,8 @@ def lookup(
     if where is not None:
         condition.append(where)
     dimension = dimension.withColumnsRenamed(aliases)
-    return rows.drop(*dimension.columns).join(dimension, condition, how).drop(*aliases.values())
+    replaced = [] if how in ("left_semi", "left_anti") else dimension.columns
+    return rows.drop(*replaced).join(dimension, condition, how).drop(*aliases.values())
 
 
 def having_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -70,8 +72,5 @@ def count_by_side(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
     This answers set differences in both directions, and what a join would produce, in one shuffle
     of pre-aggregated keys.
     """
-    stacked = None
-    for name, side in sides.items():
-        flagged = side.select(*keys, *(F.lit(int(other == name)).alias(other) for other in sides))
-        stacked = flagged if stacked is None else stacked.unionByName(flagged)
-    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sides))
+    stacked = stack_labelled("_side", {name: side.select(*keys) for name, side in sides.items()})
+    return stacked.groupBy(*keys).agg(*(F.count_if(F.col("_side") == name).alias(name) for name in sides))

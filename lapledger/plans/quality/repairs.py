@@ -1,19 +1,21 @@
-"""Proposing the corrections that would otherwise be searched for by hand."""
+"""Finding what needs a correction, and proposing it, instead of searching by hand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.functions.columns import present
+from lapledger.functions.columns import evaluated_once, present
+from lapledger.functions.lap_times import SEGMENTS, lap_seconds
 from lapledger.functions.text import full_name
-from lapledger.operators.joins import having_key
+from lapledger.operators.joins import having_key, lookup
+from lapledger.operators.profile import describe
 from lapledger.operators.race_ids import assign_by_runs
 from lapledger.operators.sequence import label_runs
 from lapledger.plans.calendar.tracks import mismatched_labels
 from lapledger.plans.features.entries import final_race_results
 from lapledger.plans.standard.dimensions import Dimensions
-from lapledger.rules import ENTRY_KEY, FIELD_SIZE, RACE, SEASON_KEY
+from lapledger.rules import ENTRY_KEY, FIELD_SIZE, LINE_KEY, RACE, SEASON_KEY, SHEET_KEY
 from lapledger.runtime import materialize
 from lapledger.sources.tables import SourceFolder, of_session, sheet_lines
 
@@ -75,3 +77,18 @@ def suggest_track_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
             F.sum("count").alias("mismatches"),
         )
     )
+
+
+def implausible_lap_times(spark: SparkSession, source_dir: str, *, factor: float = 1.5) -> DataFrame:
+    """List the qualifying times that differ from the median at their track on their sheet by more than ``factor``.
+
+    Lap times are parsed without a range check, so a misplaced separator becomes a number that would
+    reach the model. The median is exact, and the typos themselves barely move it.
+    """
+    session = [*SHEET_KEY, "track"]
+    lines = sheet_lines(SourceFolder(spark, source_dir)["named_qualifying"].where(present("track")), "track", *SEGMENTS)
+    times = lines.unpivot([*LINE_KEY, "track"], list(SEGMENTS), "segment", "lap_text")
+    times = materialize(times.withColumn("lap_sec", evaluated_once(lap_seconds("lap_text"))).where(present("lap_sec")))
+    medians = describe(times, session, "lap_sec").select(*session, F.col("p50").alias("median_sec"))
+    seconds, median = F.col("lap_sec"), F.col("median_sec")
+    return lookup(times, medians, session).where((seconds > median * factor) | (seconds * factor < median))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.columns import present
 from lapledger.functions.weather import WeatherRules, race_samples, start_hour, weather_flags
 from lapledger.operators.joins import lookup
-from lapledger.plans.weather.payloads import PLACE_DAY_KEY, current_payloads
+from lapledger.plans.weather.payloads import PLACE_DAY_KEY, current_payloads, parse_payloads
 from lapledger.rules import FIRST_SEASON, SEASON_KEY
 from lapledger.runtime import concurrently, materialize
 from lapledger.sources.output import OutputFolder
@@ -72,3 +72,20 @@ def build_race_weather(
         lambda: output.report(race_weather_issues=weather.where(present("issue"))),
     )
     return stored
+
+
+def missing_weather_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the places and days that still have to be fetched from the weather archive, each once.
+
+    ``race_count`` is the number of races waiting for the answer, and ``failed_attempts`` the number of
+    unusable payloads so far, by which a fetcher can back off.
+    """
+    tables = SourceFolder(spark, source_dir)
+    needed = race_places(tables).where(present("lat")).groupBy(*PLACE_DAY_KEY).agg(F.count("*").alias("race_count"))
+    attempts = (
+        parse_payloads(tables["weather_payloads"])
+        .groupBy(*PLACE_DAY_KEY)
+        .agg(F.count("reason").alias("failed_attempts"), F.bool_or(F.isnull("reason")).alias("answered"))
+    )
+    known = needed.join(attempts, list(PLACE_DAY_KEY), "left").fillna({"failed_attempts": 0, "answered": False})
+    return known.where(~F.col("answered")).drop("answered")
