@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
 from lapledger.operators.dedupe import latest
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import count_by_side, having_key, lookup
 from lapledger.operators.race_ids import assign_by_fixed_blocks
 from lapledger.operators.sequence import number_rows
 from lapledger.plans.deliveries.ingest import files_of_kind
@@ -41,21 +44,28 @@ def current_race_results(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output, "current_race_results", SEASON_KEY, schema, ["season"])
 
 
-def delivered_rows(season_files: DataFrame, file_kind: str) -> DataFrame:
-    """The rows of all files of a kind that name a season."""
+def dated_files(season_files: DataFrame, file_kind: str) -> DataFrame:
+    """The files of a kind that name a season, and so a sheet."""
     files = files_of_kind(season_files, file_kind).where(present("season"))
-    files = files.select(*SHEET_KEY, *DELIVERY_ORDER, "csv_text")
-    return well_formed(parse_stored_files(files, LAYOUTS[file_kind])).drop("line", "surplus_fields")
+    return files.select(*SHEET_KEY, *DELIVERY_ORDER, "csv_text")
+
+
+def delivered_rows(files: DataFrame, file_kind: str) -> DataFrame:
+    """The materialised rows of :func:`dated_files`. A file without rows is no delivery."""
+    return materialize(well_formed(parse_stored_files(files, LAYOUTS[file_kind])).drop("line", "surplus_fields"))
+
+
+def newer_than_stored(deliveries: DataFrame, table: KeyedTable) -> DataFrame:
+    """The files, or rows of files, that are newer than what the table holds for their sheet."""
+    version = F.struct(*DELIVERY_ORDER)
+    stored = table.read().where(present("file_id")).select(*table.key, version.alias("stored")).distinct()
+    return lookup(deliveries, stored, table.key, "left_anti", where=version <= F.col("stored"))
 
 
-def superseding_rows(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """The rows of each sheet's newest delivery, unless the table already holds that one or a newer one."""
-    versions = [*table.key, *DELIVERY_ORDER]
-    offered = rows.select(*versions, F.lit(False).alias("stored"))
-    held = table.read().where(present("file_id")).select(*versions, F.lit(True).alias("stored"))
-    newest = latest(offered.unionByName(held).distinct(), table.key, *DELIVERY_ORDER, "stored")
-    winners = materialize(newest.where(~F.col("stored")).select("file_id"))
-    return lookup(rows, winners, ["file_id"], "left_semi")
+def newest_only(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
+    """The rows of each sheet's newest delivery."""
+    newest = latest(rows.select(*sheet, *DELIVERY_ORDER).distinct(), sheet, *DELIVERY_ORDER)
+    return lookup(rows, newest.select("file_id"), ["file_id"], "left_semi")
 
 
 def upsert_delivered_seasons(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,12 +81,10 @@ def upsert_delivered_seasons(spark: SparkSession, source_dir: str, output_dir: s
         if not sheets.exists():
             sheets.upsert(number_rows(sheet_lines(tables["named_results"], *LAYOUTS["results"]), SHEET_KEY, "line_no"))
 
-    _, delivered = concurrently(
-        spark, store_loaded_sheets, lambda: materialize(delivered_rows(tables["season_files"], "results"))
-    )
-    newer = superseding_rows(delivered, sheets)
-    if not newer.isEmpty():
-        sheets.upsert(newer)
+    files = newer_than_stored(dated_files(tables["season_files"], "results"), sheets)
+    _, delivered = concurrently(spark, store_loaded_sheets, lambda: delivered_rows(files, "results"))
+    if not delivered.isEmpty():
+        sheets.upsert(newest_only(delivered, SHEET_KEY))
     return sheets.read().drop("modified_at")
 
 
@@ -87,18 +95,22 @@ def standardize_delivered_results(spark: SparkSession, source_dir: str, output_d
     seasons that come from deliveries.
     """
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
-    dimensions, results = Dimensions(tables), current_race_results(output)
+    results = current_race_results(output)
     if not results.exists() and filesystem.exists(spark, output.path_of(SHEET_RACE_RESULTS)):
         results.upsert(output.read(SHEET_RACE_RESULTS, session_schema("race_results")))
 
-    delivered = delivered_rows(of_session(tables["season_files"], RACE), "results")
-    sheets = superseding_rows(dimensions.materialize_with(delivered, "calendar", "teams"), results)
-    if not sheets.isEmpty():
+    files = newer_than_stored(dated_files(of_session(tables["season_files"], RACE), "results"), results)
+    delivered = delivered_rows(files, "results")
+    if not delivered.isEmpty():
+        touched = {name: having_key(tables[name], delivered, SEASON_KEY) for name in ("races", "season_drivers")}
+        dimensions = Dimensions(ChainMap(touched, tables))
+        sheets = dimensions.materialize_with(newest_only(delivered, SEASON_KEY), "calendar", "teams")
         rows = assign_by_fixed_blocks(sheets, dimensions.calendar).rows
         results.upsert(standard_results(rows, dimensions.entrants(sheets), *DELIVERY_ORDER))
 
     # The reports are made from the stored rows, so they keep the findings of earlier deliveries.
     standardized = results.read().where(present("file_id")).select(*ROW_KEY, "file_id", *ENTRY_KEY, *RESULT_VALUES)
-    misfits = assign_by_fixed_blocks(standardized.where(F.isnull("race_id")), dimensions.calendar).misfits
+    without_ids = standardized.where(F.isnull("race_id"))
+    misfits = count_by_side(SEASON_KEY, row_count=without_ids, race_count=tables["races"]).where("row_count > 0")
     output.report(delivered_misfit_sheets=misfits, delivered_incomplete_rows=incomplete_rows(standardized))
     return standardized

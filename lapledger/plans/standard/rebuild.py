@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from lapledger.sources import filesystem
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
 
+_log = logging.getLogger(__name__)
+
 _INPUTS = (
     "races",
     "drivers",
@@ -47,8 +49,7 @@ class _ResumableRun:
     """
 
     def __init__(self, tables: SourceFolder, output: OutputFolder) -> None:
-        inputs = " ".join(filesystem.signature(tables.spark, tables.path_of(name)) for name in _INPUTS)
-        self._marker = f"_FINISHED_{hashlib.sha256(inputs.encode()).hexdigest()[:16]}"
+        self._marker = f"_FINISHED_{tables.fingerprint(_INPUTS)}"
         self._output = output
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -68,9 +69,11 @@ class _ResumableRun:
 
     def _write_once(self, name: str, build: Callable[[], DataFrame], split_by: list[str]) -> None:
         spark, marker = self._output.spark, self._output.path_of(f"{name}/{self._marker}")
-        if not filesystem.exists(spark, marker):
-            self._output.write(name, build(), split_by)
-            filesystem.touch(spark, marker)
+        if filesystem.exists(spark, marker):
+            _log.info("Keeping %s, which an earlier run finished", name)
+            return
+        self._output.write(name, build(), split_by)
+        filesystem.touch(spark, marker)
 
 
 def rebuild_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from itertools import cycle
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -91,7 +91,7 @@ def iteration_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     return store
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash the rows over all shuffle partitions, ahead of work that is large for so few bytes.
 
     Naming the number keeps adaptive execution from merging the partitions again because they are small.

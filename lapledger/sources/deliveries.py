@@ -18,7 +18,7 @@ from lapledger.functions.columns import evaluated_once
 from lapledger.functions.csv_fields import field_values
 from lapledger.functions.text import light_key, matching, null_if_marker
 from lapledger.operators.conform import read_as
-from lapledger.runtime import materialize
+from lapledger.runtime import materialize, spread, window_rows
 
 # Field values that stand for a missing value.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "null", "None")
@@ -72,15 +72,17 @@ def header_line(csv_text: Column | str) -> Column:
 
 
 def parse_stored_files(files: DataFrame, layout: Layout) -> DataFrame:
-    """The records of files held whole in the column ``csv_text``, without a shuffle.
+    """The records of files that have a ``file_id`` and are held whole in the column ``csv_text``.
 
     A record has the file's other columns, ``row_ord``, the layout's columns, its ``line``, and
-    ``surplus_fields``: how many more fields it has than the header, negative for a short line.
+    ``surplus_fields``: how many more fields it has than the header, negative for a short line. The lines
+    are spread over the cluster before their fields are read, so a long file does not hold up one task.
     """
     described = files.withColumn("_lines", evaluated_once(_lines("csv_text"))).drop("csv_text")
     described = _describe_header(described, F.get("_lines", 0), layout)
     body = F.slice("_lines", 2, F.greatest(F.array_size("_lines"), F.lit(1)))
-    return _pick_fields(described.select("*", F.posexplode(body).alias("row_ord", "line")).drop("_lines"), layout)
+    lines = described.select("*", F.posexplode(body).alias("row_ord", "line")).drop("_lines")
+    return _pick_fields(spread(lines, "file_id", F.expr(f"row_ord div {window_rows(files.sparkSession)}")), layout)
 
 
 def parse_folder(

@@ -33,13 +33,6 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """Size, file count and modification time of a file or folder: text that changes when it does."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    return f"{content.getLength()}:{content.getFileCount()}:{system.getFileStatus(location).getModificationTime()}"
-
-
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

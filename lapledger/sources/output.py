@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from lapledger.runtime import concurrently, new_shared_path
 
+_log = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """A folder of Parquet tables, with reports under ``reports/`` and rejects under ``quarantine/``.
@@ -48,6 +51,7 @@ class OutputFolder:
 
     def writer(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), whole: bool = True) -> DataFrameWriter:
         """A writer, ready for ``save``, that replaces the named output: ``whole``, or only the splits in ``rows``."""
+        _log.info("Writing %s", self.path_of(name))
         replaced = "static" if whole else "dynamic"
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*split_by)
         return writer.options(path=self.path_of(name), partitionOverwriteMode=replaced)

@@ -82,6 +82,11 @@ class SourceFolder(Mapping[str, DataFrame]):
     def path_of(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """Text that changes when a file of these tables is added, removed or rewritten. No content is read."""
+        files = self.spark.read.load(list(map(self.path_of, names)), "binaryFile", recursiveFileLookup="true")
+        return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "EMPTY"
+
     def check_schemas(self, names: Iterable[str]) -> None:
         """Fail if a stored table lacks a declared column, which would otherwise be read as nulls."""
         for name in names:

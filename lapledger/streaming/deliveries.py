@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from lapledger.operators.conform import stack_labelled
 from lapledger.operators.joins import having_key
-from lapledger.plans.deliveries.merging import DELIVERY_ORDER, delivered_rows, stored_sheets, superseding_rows
+from lapledger.plans.deliveries.merging import (
+    DELIVERY_ORDER,
+    dated_files,
+    delivered_rows,
+    newer_than_stored,
+    newest_only,
+    stored_sheets,
+)
 from lapledger.rules import SEASON_KEY, SHEET_KEY
-from lapledger.runtime import concurrently, materialize
+from lapledger.runtime import concurrently
 from lapledger.sources.deliveries import LAYOUTS, season_of
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
@@ -68,9 +75,9 @@ def stream_season_files(
 
 def _store_rows(files: DataFrame, file_kind: str, output: OutputFolder, batch_id: int) -> DataFrame:
     """Store the batch's newer sheets of one kind, and return all its deliveries with their row counts."""
-    rows = materialize(delivered_rows(files, file_kind))
+    rows = delivered_rows(dated_files(files, file_kind), file_kind)
     sheets = live_sheets(output, file_kind)
-    sheets.upsert(superseding_rows(rows, sheets), batch_id)
+    sheets.upsert(newer_than_stored(newest_only(rows, SHEET_KEY), sheets), batch_id)
     deliveries = rows.groupBy(*SHEET_KEY, *DELIVERY_ORDER).agg(F.count("*").alias("row_count"))
     return deliveries.withColumn("delivery_count", F.lit(1))
 
