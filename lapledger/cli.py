@@ -13,7 +13,7 @@ from lapledger.catalog import all_jobs, options_of, summary_of
 from lapledger.crosscheck import statement, statement_files
 from lapledger.operators.checks import QualityError
 from lapledger.runtime import build_session
-from lapledger.sources.csv_import import import_csv
+from lapledger.sources.csv_import import append_csv
 from lapledger.sources.tables import SOURCE_SCHEMAS, SourceFolder
 
 
@@ -62,9 +62,8 @@ def _sql(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None
 
 
 def _import(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
-    spark = build_session(arguments.master)
-    rows = import_csv(spark, arguments.table, arguments.files, dict(arguments.constant))
-    rows.write.mode("append").parquet(SourceFolder(spark, arguments.source).path_of(arguments.table))
+    tables = SourceFolder(build_session(arguments.master), arguments.source)
+    append_csv(tables, arguments.table, arguments.files, dict(arguments.constant))
 
 
 def _assignment(text: str) -> tuple[str, object]:

@@ -37,15 +37,15 @@ def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations:
     ratings = store(record.withColumns({"level": first_guess, "step": F.lit(0.0)}))
     is_off = F.abs(F.col("expected") / (F.col("wins") + 1) - 1) > tolerance
     for iteration in range(1, max_iterations + 1):
-        judged = store(_with_expected_wins(ratings, memberships))
-        if judged.where(is_off).isEmpty():
+        assessed = store(_with_expected_wins(ratings, memberships))
+        if assessed.where(is_off).isEmpty():
             strength = F.exp(F.col("level") / _LEVELS_PER_UNIT)
-            return judged.select("driver_id", "duels", "wins", strength.alias("strength"))
-        ratings = _improved(judged, iteration)
+            return assessed.select("driver_id", "duels", "wins", strength.alias("strength"))
+        ratings = _improved(assessed, iteration)
     raise RuntimeError(f"The ratings did not converge in {max_iterations} iterations")
 
 
-def _improved(judged: DataFrame, iteration: int) -> DataFrame:
+def _improved(assessed: DataFrame, iteration: int) -> DataFrame:
     """Take a Newton step on the log-odds of each driver's win rate, which is close to linear in the level.
 
     All drivers step at once, so two who only meet each other would overshoot for ever. Momentum damps
@@ -56,7 +56,7 @@ def _improved(judged: DataFrame, iteration: int) -> DataFrame:
     slope = F.col("variance") * fought / (expected * (fought - expected))
     newton = (_log_odds(F.col("wins") + 1) - _log_odds(expected)) / slope
     return (
-        judged.withColumn("step", _within(newton + momentum * F.col("step"), _LONGEST_STEP))
+        assessed.withColumn("step", _within(newton + momentum * F.col("step"), _LONGEST_STEP))
         .withColumn("level", _on_grid(F.col("level") / _LEVELS_PER_UNIT + F.col("step")))
         .drop("expected", "variance")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.operators.joins import lookup
 from lapledger.rules import SHEET_KEY
 from lapledger.runtime import concurrently, materialize, spread
-from lapledger.sources.deliveries import LAYOUTS, over_long, parse_folder, season_of, well_formed
+from lapledger.sources.deliveries import LAYOUTS, over_long, parse_folder, parse_stored_files, season_of, well_formed
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
 
@@ -25,38 +25,51 @@ def land_files(files: DataFrame, output: OutputFolder, name: str) -> str:
     return output.path_of(name)
 
 
-def ingest_folder(folder: str, manifest: DataFrame, file_kind: str, output: OutputFolder) -> DataFrame:
-    """Store the CSV files of a landing folder as one table split by season, keeping their line order.
+def store_records(records: DataFrame, files: DataFrame, file_kind: str, output: OutputFolder) -> DataFrame:
+    """Store parsed records as one table split by season, with the series, season and session type of their file.
 
-    ``manifest`` gives each ``file_id`` its series, season and session type. Records with more fields
-    than their header are quarantined; their ``row_ord`` stays unused, so the gap remains visible.
+    Records with more fields than their header are quarantined. Their ``row_ord`` stays unused, so the gap
+    remains visible.
     """
-    layout = LAYOUTS[file_kind]
-    records = materialize(parse_folder(output.spark, folder, layout, _landed_file_id))
-    rows = lookup(well_formed(records), manifest.select("file_id", *SHEET_KEY), ["file_id"], "inner")
+    records = materialize(records)
+    rows = lookup(well_formed(records), files.select("file_id", *SHEET_KEY), ["file_id"], "inner")
     name = f"delivered_{file_kind}"
     stored, _ = concurrently(
         output.spark,
-        lambda: output.write(name, rows.select("file_id", "row_ord", *SHEET_KEY, *layout), ["season"]),
+        lambda: output.write(name, rows.select("file_id", "row_ord", *SHEET_KEY, *LAYOUTS[file_kind]), ["season"]),
         lambda: output.quarantine(name, over_long(records)),
     )
     return stored
 
 
-def ingest_result_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the delivered race and sprint result files and load them, whatever their headers."""
-    return _land_and_ingest(spark, source_dir, output_dir, "results")
+def ingest_result_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, archive: bool = True
+) -> DataFrame:
+    """Load the delivered race and sprint result files into one table in line order, whatever their headers.
+
+    The deliveries are archived as plain files under ``landing`` and read from there. With millions of them,
+    turn ``archive`` off to parse them straight from their table.
+    """
+    return _ingest(SourceFolder(spark, source_dir), OutputFolder(spark, output_dir), "results", archive)
 
 
-def ingest_qualifying_files(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive the delivered qualifying files and load them, whether they call the segments Q or SQ."""
-    return _land_and_ingest(spark, source_dir, output_dir, "qualifying")
+def ingest_qualifying_files(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, archive: bool = True
+) -> DataFrame:
+    """Load the delivered qualifying files into one table in line order, whether they call the segments Q or SQ.
+
+    ``archive`` is as in :func:`ingest_result_files`.
+    """
+    return _ingest(SourceFolder(spark, source_dir), OutputFolder(spark, output_dir), "qualifying", archive)
 
 
-def _land_and_ingest(spark: SparkSession, source_dir: str, output_dir: str | None, file_kind: str) -> DataFrame:
-    output = OutputFolder(spark, output_dir)
-    files = files_of_kind(SourceFolder(spark, source_dir)["season_files"], file_kind)
-    return ingest_folder(land_files(files, output, f"landing/{file_kind}"), files, file_kind, output)
+def _ingest(tables: SourceFolder, output: OutputFolder, file_kind: str, archive: bool) -> DataFrame:
+    files, layout = files_of_kind(tables["season_files"], file_kind), LAYOUTS[file_kind]
+    if archive:
+        records = parse_folder(tables.spark, land_files(files, output, f"landing/{file_kind}"), layout, _landed_file_id)
+    else:
+        records = parse_stored_files(files.select("file_id", "csv_text"), layout)
+    return store_records(records, files, file_kind, output)
 
 
 def _landed_file_id(path: Column) -> Column:

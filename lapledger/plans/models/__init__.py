@@ -1 +1 @@
-"""Fitting, scoring and judging prediction models."""
+"""Fitting, scoring and evaluating prediction models."""

@@ -12,7 +12,7 @@ FORM_RACES = 5
 DEFAULT_FORM = 10.0
 
 # The standard tables start in FIRST_SEASON. Models learn from the seasons before TEST_SEASON,
-# are judged on it, and score NEW_SEASON.
+# are tested on it, and score NEW_SEASON.
 FIRST_SEASON = 2019
 TEST_SEASON = 2024
 NEW_SEASON = 2025

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from lapledger.functions.columns import present, quoted
+from lapledger.functions.columns import any_null, present, quoted
 from lapledger.functions.text import KEYED_NULL, null_if_marker
-from lapledger.operators.checks import guard
-from lapledger.operators.conform import conform
+from lapledger.operators.checks import guard, require_none, require_unique
+from lapledger.operators.conform import conform, keep_allowed, stack
+from lapledger.rules import LINE_KEY, SEASON_KEY, SHEET_KEY
+from lapledger.runtime import materialize
 from lapledger.sources.deliveries import LAYOUTS, NULL_MARKERS, Field, Layout, parse_folder, season_of
-from lapledger.sources.tables import SOURCE_SCHEMAS
+from lapledger.sources.filesystem import exists
+from lapledger.sources.tables import SOURCE_SCHEMAS, SourceFolder
 
 # The headers of the keyed source's files that differ from our column names.
 _SHARED_HEADERS = {"raceId": "race_id", "driverId": "driver_id", "constructorId": "constructor_id", "number": "car_no"}
@@ -49,6 +52,14 @@ _NAMED_LAYOUTS = {
     "season_drivers": {name: LAYOUTS["results"][name] for name in ("driver_name", "car_no", "team")},
 }
 
+# The other tables are keyed by their first column. Races and sprints may number their results separately.
+_COMPOUND_KEYS = {
+    "named_results": LINE_KEY,
+    "named_qualifying": LINE_KEY,
+    "season_drivers": (*SEASON_KEY, "line_no"),
+    "keyed_results": ("result_id", "session_type"),
+}
+
 
 def import_csv(spark: SparkSession, table: str, path: str, constants: Mapping[str, object] | None = None) -> DataFrame:
     """Read CSV files as rows of a source table; ``path`` is a file, a folder or a pattern.
@@ -66,6 +77,21 @@ def import_csv(spark: SparkSession, table: str, path: str, constants: Mapping[st
     return conform(rows.withColumns(given), schema, KEYED_HEADERS.get(table))
 
 
+def append_csv(tables: SourceFolder, table: str, path: str, constants: Mapping[str, object] | None = None) -> None:
+    """Add the rows of :func:`import_csv` to a stored source table, unless their keys are missing or taken.
+
+    The jobs rely on unique ids and on one version of every line. A revised sheet belongs in ``season_files``.
+    """
+    spark = tables.spark
+    rows = materialize(import_csv(spark, table, path, constants))
+    key = _COMPOUND_KEYS.get(table, rows.columns[:1])
+    required = keep_allowed(rows, {*key, *SHEET_KEY})
+    require_none(required.where(any_null(*required.columns)), f"Rows for {table} lack a key; supply it as a constant")
+    stored = [tables[table]] if exists(spark, tables.path_of(table)) else []
+    require_unique(stack(rows.select(*key), *(earlier.select(*key).distinct() for earlier in stored)), key)
+    rows.write.mode("append").parquet(tables.path_of(table))
+
+
 def _read_season_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     records = parse_folder(spark, path, layout).withColumn("season", season_of(F.substring_index("file_id", "/", -1)))
     records = guard(records, present("season"), "A file name holds no season")

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds the columns of all files by position, so it silently swaps values when the
 header order drifts, and it keeps no line order. Deliveries are therefore read as *records*: lines of
-text with their ``row_ord`` and their file's ``header``. Fields are then picked by header name.
+text with their ``row_ord``, whose fields are picked by the names in their own file's header.
 """
 
 from __future__ import annotations

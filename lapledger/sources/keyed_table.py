@@ -62,11 +62,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Replace the stored rows of every key that occurs in ``rows``: of all those keys, or of none.
 
-        A ``version`` that is already stored is skipped, so a stream can pass its batch id and be
-        replayed safely.
+        A stream passes its batch id as ``version``, so that a replay of its last batch is skipped.
         """
-        if version is not None and version <= self._versions.last_number():
+        last = self._versions.last_number()
+        if version == last:
             return
+        if version is not None and version < last:
+            raise ValueError(f"Version {version} is behind the stored version {last}; was a stream's checkpoint lost?")
         label, absorbed = self._next_version()
         stored = self._newest([*map(self._read, absorbed), conform(rows, self.schema)])
         with self._versions.writing(version, label) as path:

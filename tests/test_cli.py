@@ -36,6 +36,15 @@ def test_csv_files_become_a_standard_table(spark, league, tmp_path, out):
     ]
 
 
+def test_an_import_needs_keys_that_are_present_and_new(spark, tmp_path, out, capsys):
+    (tmp_path / "results_2024.csv").write_text(result_csv("Alder"), encoding="utf-8")
+    command = ["import", "named_results", str(tmp_path / "*.csv"), "--source", out, "--constant", "session_type=race"]
+    assert main(command) == 1 and "lack a key" in capsys.readouterr().err
+    assert main([*command, "--constant", "series_id=1"]) == 0
+    assert main([*command, "--constant", "series_id=1"]) == 1 and "are repeated" in capsys.readouterr().err
+    assert stored_rows(spark, f"{out}/named_results.parquet", "line_no") == [(line_no,) for line_no in range(2, 22)]
+
+
 def test_a_failed_check_gives_status_1(league, out, capsys):
     league.add_line(1, driver_name="Nobody Known")
     arguments = ["--source", league.save(), "--output", out, "--option", "strict=true"]

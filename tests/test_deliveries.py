@@ -3,6 +3,7 @@
 import csv
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lapledger.plans.deliveries.export import export_season_csv
@@ -29,12 +30,13 @@ DRIFTED_FILE = (
 )
 
 
-def test_ingest_absorbs_drift_and_quarantines_long_records(spark, league, out):
+@pytest.mark.parametrize("archive", [True, False])
+def test_ingest_absorbs_drift_and_quarantines_long_records(spark, league, out, archive):
     drifted = league.add_file(DRIFTED_FILE)
     undated = league.add_file("Points,Driver\n1,Ann", file_name="latest.csv")
     for text in (None, "", "\n", RESULT_HEADER):
         league.add_file(text)
-    rows = ingest_result_files(spark, league.save(), out)
+    rows = ingest_result_files(spark, league.save(), out, archive=archive)
     assert rows_of(rows, "file_id", "row_ord", "season", "track", "driver_name", "outcome", "car_no", "points") == [
         (drifted, 0, 2024, None, 'Zoë "Z" Number1, Jr.', "+1.5", 12, 0.5),
         (drifted, 2, 2024, None, None, "\\N", None, None),
@@ -42,7 +44,7 @@ def test_ingest_absorbs_drift_and_quarantines_long_records(spark, league, out):
         (undated, 0, None, None, "Ann", None, None, 1.0),
     ]
     assert stored_rows(spark, f"{out}/quarantine/delivered_results", "file_id", "row_ord") == [(drifted, 1)]
-    assert Path(out, "delivered_results", "season=2024").is_dir()
+    assert Path(out, "delivered_results", "season=2024").is_dir() and Path(out, "landing").is_dir() == archive
 
 
 def test_a_file_read_in_many_splits_keeps_its_order(spark, tmp_path):

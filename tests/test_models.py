@@ -1,4 +1,4 @@
-"""The models, judged on the held-out season."""
+"""The models, tested on the held-out season."""
 
 import shutil
 from collections import defaultdict

@@ -59,6 +59,8 @@ def test_an_upsert_that_stops_half_way_is_not_seen(spark, out, monkeypatch):
 
     keyed.upsert(table(spark, SCHEMA, [(1, 2024, "new")]), version=1)
     keyed.upsert(table(spark, SCHEMA, [(1, 2024, "replayed")]), version=1)
+    with pytest.raises(ValueError, match="behind the stored version"):
+        keyed.upsert(table(spark, SCHEMA, [(1, 2024, "restarted")]), version=0)
     assert rows_of(keyed.read(), "value") == [("new",)]
 
 
