@@ -21,5 +21,5 @@ def export_season_csv(
     if season is not None:
         lines = lines.where(F.col("season") == season)
     output = OutputFolder(spark, output_dir)
-    write_csv(output, "results_csv", lines.distinct(), ["season", "session_type"])
+    write_csv(output, "results_csv", lines.distinct(), ["season", "session_type"], whole=False)
     return read_csv(output, "results_csv", lines.schema)

@@ -42,6 +42,7 @@ class Dimensions:
 
     def __init__(self, tables: Tables, roster: DataFrame | None = None) -> None:
         self.tables = tables
+        self.spark = tables["races"].sparkSession
         self._roster = roster
         self._built = {}
         self._locks = {}
@@ -81,7 +82,7 @@ class Dimensions:
     def materialize_with(self, rows: DataFrame, *lookups: str) -> DataFrame:
         """Materialise ``rows`` and meanwhile build the named lookups, which they are about to need."""
         builds = (partial(getattr, self, name) for name in lookups)
-        return concurrently(rows.sparkSession, lambda: materialize(rows), *builds)[0]
+        return concurrently(self.spark, lambda: materialize(rows), *builds)[0]
 
     def entrants(self, sheets: DataFrame) -> DataFrame:
         """The ``driver_id`` and the roster's ``team`` for each ``ENTRANT_KEY`` on the sheets.

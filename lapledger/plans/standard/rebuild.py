@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from lapledger.plans.weather.flags import RACE_WEATHER_COLUMNS, WEATHER_FLAGS, r
 from lapledger.rules import FIRST_SEASON, TEST_SEASON
 from lapledger.runtime import concurrently
 from lapledger.sources import filesystem
+from lapledger.sources.csv_tables import read_csv, write_csv
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
 
@@ -76,15 +78,14 @@ class _ResumableRun:
         filesystem.touch(spark, marker)
 
 
-def rebuild_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build rosters, weather, the four session tables, the training table and the model table, and validate.
+def build_dataset(tables: SourceFolder, output: OutputFolder) -> dict[str, DataFrame]:
+    """Bring the eight tables of the dataset and its validation report up to date, and return the tables.
 
     Each table is built from the stored ones before it, so a run that was stopped resumes where it was.
-    Returns a manifest with the rows, series and races of every table and season.
     """
-    tables = SourceFolder(spark, source_dir)
+    spark = tables.spark
     tables.check_schemas(_INPUTS)
-    run = _ResumableRun(tables, OutputFolder(spark, output_dir))
+    run = _ResumableRun(tables, output)
 
     rosters, weather = concurrently(
         spark,
@@ -106,7 +107,31 @@ def rebuild_dataset(spark: SparkSession, source_dir: str, output_dir: str | None
         return validation_report({name: table.drop(*WEATHER_FLAGS) for name, table in sessions.items()})
 
     model_tables, _ = concurrently(spark, build_model_tables, lambda: run.report("validation", validate))
-    return _manifest({"rosters": rosters, "race_weather": weather, **sessions, **model_tables})
+    return {"rosters": rosters, "race_weather": weather, **sessions, **model_tables}
+
+
+def rebuild_dataset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build rosters, weather, the four session tables, the training table and the model table, and validate.
+
+    Run again with the same output folder, it does only what is left to do. Returns a manifest with the
+    rows, series and races of every table and season.
+    """
+    return _manifest(build_dataset(SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)))
+
+
+def export_dataset_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the tables of the dataset as CSV, one folder per table and season, for readers without Spark.
+
+    Tables that the output folder lacks are built first. Returns the manifest of the files as read back.
+    """
+    output = OutputFolder(spark, output_dir)
+    dataset = build_dataset(SourceFolder(spark, source_dir), output)
+
+    def export(name: str) -> DataFrame:
+        write_csv(output, f"csv/{name}", dataset[name], ["season"])
+        return read_csv(output, f"csv/{name}", dataset[name].schema)
+
+    return _manifest(dict(zip(dataset, concurrently(spark, *(partial(export, name) for name in dataset)))))
 
 
 def _manifest(tables: dict[str, DataFrame]) -> DataFrame:

@@ -25,12 +25,14 @@ def race_results(dimensions: Dimensions) -> DataFrame:
 
 def sprint_results(dimensions: Dimensions) -> DataFrame:
     """Sprint results from the sheets, and from the keyed source for seasons without one."""
-    return stack(sprint_sheet_results(dimensions).rows, backfilled_sprint_results(dimensions))
+    parts = (lambda: sprint_sheet_results(dimensions).rows, lambda: backfilled_sprint_results(dimensions))
+    return stack(*concurrently(dimensions.spark, *parts))
 
 
 def race_qualifying(dimensions: Dimensions) -> DataFrame:
     """Race qualifying from the sheets, and from the keyed source for seasons without one."""
-    return stack(sheet_qualifying(dimensions, RACE).rows, backfilled_race_qualifying(dimensions))
+    parts = (lambda: sheet_qualifying(dimensions, RACE).rows, lambda: backfilled_race_qualifying(dimensions))
+    return stack(*concurrently(dimensions.spark, *parts))
 
 
 def sprint_qualifying(dimensions: Dimensions) -> DataFrame:

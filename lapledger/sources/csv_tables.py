@@ -23,12 +23,12 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def write_csv(output: OutputFolder, name: str, rows: DataFrame, split_by: Sequence[str]) -> None:
-    """Write one folder per value of ``split_by``, replacing only the folders that ``rows`` has.
+def write_csv(output: OutputFolder, name: str, rows: DataFrame, split_by: Sequence[str], whole: bool = True) -> None:
+    """Write one folder per value of ``split_by``, replacing the ``whole`` export or only the folders in ``rows``.
 
     Null and the empty string are both written as an empty field.
     """
-    writer = output.writer(name, rows, split_by, whole=False).format("csv")
+    writer = output.writer(name, rows, split_by, whole).format("csv")
     writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_RECORDS_PER_FILE).save()
 
 

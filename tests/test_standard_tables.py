@@ -1,5 +1,6 @@
 """Storing, gating and rebuilding the standard tables."""
 
+import csv
 from pathlib import Path
 
 import pyarrow.parquet
@@ -13,7 +14,7 @@ from lapledger.plans.standard.qualifying import (
     build_race_qualifying,
     rekey_qualifying_by_track,
 )
-from lapledger.plans.standard.rebuild import rebuild_dataset
+from lapledger.plans.standard.rebuild import export_dataset_csv, rebuild_dataset
 from lapledger.plans.standard.results import build_race_results
 from lapledger.plans.standard.schemas import table_schema
 from lapledger.plans.standard.sessions import attach_weather_to_sessions
@@ -118,6 +119,17 @@ def test_rebuild_resumes_after_a_stop_and_notices_new_input(spark, league, flawe
     assert rows_of(rebuild_dataset(spark, league.save(), out)) == stated_rows(league.folder, "rebuild_dataset")
 
 
+def test_the_exported_dataset_reads_the_same_without_spark(spark, flawed, out):
+    export_dataset_csv(spark, flawed, out)
+    stored = OutputFolder(spark, out).read("training", table_schema("training")).drop("season")
+    exported = []
+    for path in data_files(f"{out}/csv/training/season=2024"):
+        header, *records = csv.reader(path.read_text(encoding="utf-8").splitlines())
+        assert header == stored.columns
+        exported += records
+    assert sorted(exported) == sorted(["" if value is None else str(value) for value in row] for row in rows_of(stored))
+
+
 def test_rebuild_checks_the_input_schemas_first(spark, league, out):
     source = league.save()
     (races,) = Path(source, "races.parquet").iterdir()
