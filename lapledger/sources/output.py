@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lapledger.runtime import concurrently, new_shared_path
+from lapledger.sources.filesystem import exists, touch
 
 _log = logging.getLogger(__name__)
 
@@ -16,8 +17,8 @@ _log = logging.getLogger(__name__)
 class OutputFolder:
     """A folder of Parquet tables, with reports under ``reports/`` and rejects under ``quarantine/``.
 
-    Writing replaces only the named table; nothing else in the folder is touched. Without a path, the
-    job gets a new folder under ``spark.checkpoint.dir``.
+    A rerun replaces a table only if it was written here before; anything else in the folder is left alone,
+    even if it has a table's name. Without a path, the job gets a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
@@ -51,7 +52,17 @@ class OutputFolder:
 
     def writer(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), whole: bool = True) -> DataFrameWriter:
         """A writer, ready for ``save``, that replaces the named output: ``whole``, or only the splits in ``rows``."""
+        self._claim(name)
         _log.info("Writing %s", self.path_of(name))
         replaced = "static" if whole else "dynamic"
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*split_by)
         return writer.options(path=self.path_of(name), partitionOverwriteMode=replaced)
+
+    def _claim(self, name: str) -> None:
+        """Record that the output is ours before its first write, and refuse a path that someone else uses."""
+        claim = self.path_of(f"_lapledger/{name}.claimed")
+        if exists(self.spark, claim):
+            return
+        if exists(self.spark, self.path_of(name)):
+            raise FileExistsError(f"{self.path_of(name)} was not written by lapledger and will not be replaced")
+        touch(self.spark, claim)

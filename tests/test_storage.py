@@ -31,6 +31,14 @@ def test_writing_a_table_leaves_the_rest_of_the_folder(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_someone_elses_folder_is_never_replaced(spark, tmp_path):
+    (tmp_path / "model").mkdir()
+    (tmp_path / "model" / "weights.bin").write_text("mine")
+    with pytest.raises(FileExistsError, match="will not be replaced"):
+        OutputFolder(spark, str(tmp_path)).write("model", table(spark, SCHEMA, []))
+    assert (tmp_path / "model" / "weights.bin").read_text() == "mine"
+
+
 @pytest.mark.parametrize(("untouched_keys", "compacted_as"), [(0, "snapshot"), (5_000, "merged")])
 def test_upserts_replace_whole_keys_and_spare_a_large_table(spark, out, untouched_keys, compacted_as):
     keyed = KeyedTable(OutputFolder(spark, out), "t", ["k"], SCHEMA, ["season"], max_changes=2)
