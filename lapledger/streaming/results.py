@@ -14,7 +14,7 @@ from lapledger.runtime import materialize
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
-from lapledger.streaming.runner import Pace, once_per_key, run_streams, source_stream
+from lapledger.streaming.runner import Pace, adopted_by, once_per_key, run_streams, source_stream
 
 _CLEAN_RESULTS = """
     series_id bigint, season int, session_type string, line_no bigint, published_at timestamp_ntz, driver_id bigint,
@@ -34,8 +34,7 @@ def stream_clean_results(
     schema = StructType.fromDDL(_CLEAN_RESULTS)
 
     def store(new_lines: DataFrame, batch_id: int) -> None:
-        # Adaptive execution can split a hot name only here, outside the stateful part of the query.
-        cleaned = DriverIndex.of(tables).resolve(new_lines).withColumns(decode_outcome("outcome"))
+        cleaned = DriverIndex.of(tables).resolve(adopted_by(spark, new_lines)).withColumns(decode_outcome("outcome"))
         batch = cleaned.select(*schema.names, F.lit(batch_id).alias("batch_id"))
         output.writer("clean_results", batch, ["season", "batch_id"], whole=False).save()
 

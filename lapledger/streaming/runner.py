@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lapledger.sources.filesystem import escape_glob, exists
 from lapledger.sources.output import OutputFolder
-from lapledger.sources.tables import SOURCE_SCHEMAS, SourceFolder
+from lapledger.sources.tables import SOURCE_SCHEMAS, SourceFolder, inline_table
 
 # State that never expires must not live on the heap. A session's own choice takes precedence.
 _STATE_DEFAULTS = {
@@ -60,6 +60,14 @@ def once_per_key(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
 
 
+def adopted_by(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch as a DataFrame of ``spark``, so that further joins can split hot keys.
+
+    The session of a stateful query has adaptive execution turned off, even inside ``foreachBatch``.
+    """
+    return inline_table(spark, [], batch.schema).union(batch)
+
+
 def append_to(rows: DataFrame, output: OutputFolder, name: str) -> DataStreamWriter:
     """A sink that adds every row to a Parquet table exactly once."""
     return rows.writeStream.format("parquet").option("path", output.path_of(name))

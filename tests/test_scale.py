@@ -10,7 +10,9 @@ from lapledger.plans.cleaning.named import completed_race_sheets
 from lapledger.plans.features.entries import qualify_start_finish
 from lapledger.rules import SHEET_KEY
 from lapledger.runtime import WINDOW_ROWS_SETTING
+from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder, sheet_lines, within_seasons
+from lapledger.streaming.runner import Pace, adopted_by, once_per_key, run_streams
 from tests.support import plan_of, settings
 
 SMALL_SKEW_LIMITS = {
@@ -42,6 +44,19 @@ def test_a_hot_key_is_split_when_looked_up_in_a_fresh_aggregate(spark, skewed):
         assert largest_task_share(lookup(skewed, sizes, ["k"])) < 0.1
 
 
+def test_a_hot_key_is_split_in_the_batches_of_a_stateful_stream(spark, skewed, tmp_path, out):
+    skewed.write.parquet(str(tmp_path / "feed"))
+    stream = once_per_key(spark.readStream.schema(skewed.schema).parquet(str(tmp_path / "feed")), ["id"])
+    shares = []
+
+    def measure(batch, _):
+        shares.append(largest_task_share(lookup(adopted_by(spark, batch), skewed.groupBy("k").count(), ["k"])))
+
+    with settings(spark, SMALL_SKEW_LIMITS):
+        run_streams(OutputFolder(spark, out), Pace(), measured=stream.writeStream.foreachBatch(measure))
+    assert len(shares) == 1 and shares[0] < 0.1
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
     with settings(spark, {**SMALL_SKEW_LIMITS, WINDOW_ROWS_SETTING: 1_000}):
         assert largest_task_share(number_rows(skewed, ["k"], "id")) < 0.1
