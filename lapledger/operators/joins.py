@@ -31,7 +31,8 @@ def lookup(
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
     straight from a shuffle. A dimension that was just aggregated on the keys would skip its
-    shuffle; comparing null-safely gives it one, at no cost when it is broadcast.
+    shuffle; comparing null-safely gives it one, at no cost when it is broadcast. It also keeps a later
+    aggregate from relying on the join's partitioning, which would forbid the split.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     if not match_nulls:

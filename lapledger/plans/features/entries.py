@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.numbers import grid_delta, position_or_unplaced
 from lapledger.operators.dedupe import latest
+from lapledger.operators.joins import lookup
 from lapledger.plans.calendar.ordering import series_calendar
 from lapledger.rules import ENTRY_KEY, RACE, SEASON_KEY
 from lapledger.sources.tables import SourceFolder, Tables, of_session
@@ -39,7 +40,7 @@ def race_entries(tables: Tables, races: DataFrame | None = None, qualifying: boo
         positions = tables["keyed_qualifying"].select("qualify_id", *ENTRY_KEY, "quali_pos")
         positions = positions.withColumnRenamed("quali_pos", "quali_position")
         entries = entries.join(latest(positions, ENTRY_KEY, "qualify_id"), list(ENTRY_KEY), "left")
-    return entries.join(listed_races(tables) if races is None else races, "race_id")
+    return lookup(entries, listed_races(tables) if races is None else races, ["race_id"], "inner")
 
 
 def weekend_entries(tables: Tables, races: DataFrame | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def weekend_entries(tables: Tables, races: DataFrame | None = None) -> DataFrame
     entries = latest(tables["keyed_results"], [*ENTRY_KEY, "session_type"], "result_id")
     finish = F.when(F.col("session_type") == RACE, position_or_unplaced("finish_pos"))
     entries = entries.withColumn("finish_position", finish)
-    return entries.join(listed_races(tables) if races is None else races, "race_id")
+    return lookup(entries, listed_races(tables) if races is None else races, ["race_id"], "inner")
 
 
 def qualify_start_finish(spark: SparkSession, source_dir: str) -> DataFrame:
