@@ -11,9 +11,10 @@ from lapledger.operators.conform import stack_labelled
 from lapledger.plans.identity.drivers import DriverIndex
 from lapledger.rules import LINE_KEY
 from lapledger.runtime import materialize
+from lapledger.sources.filesystem import exists
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
-from lapledger.sources.tables import SourceFolder
+from lapledger.sources.tables import SourceFolder, inline_table
 from lapledger.streaming.runner import Pace, adopted_by, once_per_key, run_streams, source_stream
 
 _CLEAN_RESULTS = """
@@ -39,7 +40,8 @@ def stream_clean_results(
         output.writer("clean_results", batch, ["season", "batch_id"], whole=False).save()
 
     run_streams(output, pace, clean_results=once_per_key(lines, LINE_KEY).writeStream.foreachBatch(store))
-    return output.read("clean_results", schema)
+    has_run = exists(spark, output.path_of("clean_results"))
+    return output.read("clean_results", schema) if has_run else inline_table(spark, [], schema)
 
 
 def daily_feed_quality(output: OutputFolder) -> KeyedTable:

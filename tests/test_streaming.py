@@ -13,6 +13,7 @@ from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SOURCE_SCHEMAS
 from lapledger.streaming.deliveries import live_sheets, rejected_files, stream_season_files
 from lapledger.streaming.form import stream_driver_form
+from lapledger.streaming.results import stream_clean_results, stream_daily_feed_quality
 from lapledger.streaming.runner import Pace
 from lapledger.streaming.weather import stream_race_weather
 from tests.league import RESULT_HEADER, result_csv, weather_json
@@ -96,6 +97,12 @@ def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, league, out):
     assert rows_of(running.result()) == [(1, 7, race_id, 1, 4.0)]
 
 
+def test_a_feed_that_has_no_files_yet_gives_an_empty_table(spark, tmp_path, out):
+    (tmp_path / "named_results.parquet").mkdir()
+    for job in (stream_clean_results, stream_daily_feed_quality):
+        assert job(spark, str(tmp_path), out).isEmpty()
+
+
 def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path, out):
     with pytest.raises(FileNotFoundError, match="keyed_results"):
         stream_driver_form(spark, str(tmp_path), out)
