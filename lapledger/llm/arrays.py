@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,17 @@ def slices_within(offsets: np.ndarray, budget: int) -> Iterator[tuple[int, int]]
         first = last
 
 
+def distinct_per_row(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort every row, in place, and drop its repeats."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    staying = np.flatnonzero(is_new[:-1])
+    return values[staying], np.searchsorted(staying, offsets)
+
+
 def to_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The Arrow form of a ragged array."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapledger.functions.columns import quoted
 from lapledger.llm.blocks import BLOCK_BYTES, Texts, text_blocks
+from lapledger.operators.joins import lookup
 from lapledger.runtime import new_shared_path
 
 CORPUS_SCHEMAS = {
@@ -52,10 +54,31 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str = "doc_id") -> D
     Use it ahead of an exact join, so that most unwanted rows stay where they are. The filter is a bitmap
     of fixed size; once tens of millions of keys fill it, it lets everything through.
     """
+    return _filter_by_bitmap(rows, wanted, key, "left_semi")
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join a stored table with at most one row per ``doc_id``; documents without one are not shuffled."""
+    spared = _filter_by_bitmap(docs, findings, "doc_id", "left_anti")
+    return lookup(probably_among(docs, findings), findings, ["doc_id"]).unionByName(spared, allowMissingColumns=True)
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is null or not in ``unwanted``, with all their columns."""
+    findings = stored(unwanted.select("doc_id", F.lit(True).alias("unwanted")).distinct(), "unwanted")
+    return with_findings(packed(docs), findings).where("unwanted IS NULL").select("doc.*")
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` beside the whole row as the struct ``doc``, where its columns cannot clash with any other."""
+    return docs.select(F.col("doc_id").cast("long"), F.struct(*map(quoted, docs.columns)).alias("doc"))
+
+
+def _filter_by_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word = F.pmod(F.shiftright(key, 6), F.lit(_FILTER_WORDS))
     bit = F.expr(f"shiftleft(1L, int({key} & 63))")
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
 
 
 def map_batches(

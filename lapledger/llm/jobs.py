@@ -7,9 +7,73 @@ from pyspark.sql import functions as F
 
 from lapledger.llm.bpe import decode_tokens, encode_texts
 from lapledger.llm.corpus import read_table
+from lapledger.llm.decontamination import find_contamination
 from lapledger.llm.html_text import extract_main_text
 from lapledger.llm.line_dedup import remove_repeated_lines
+from lapledger.llm.near_dedup import near_duplicate_groups
+from lapledger.llm.neighbour_graph import build_neighbour_graph
+from lapledger.llm.neighbour_search import nearest_neighbours
 from lapledger.llm.secret_scan import BASE_RULES, find_secrets
+from lapledger.llm.suffix_dedup import remove_repeated_strings
+from lapledger.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model
+from lapledger.operators.joins import lookup
+
+_QUERY_EVERY = 20
+_FOLDS = 5
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every document its group of near duplicates, and mark the one of each group to keep."""
+    return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def search_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index all embeddings, and find the twenty nearest for each one whose id is divisible by twenty."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    return nearest_neighbours(build_neighbour_graph(vectors), vectors.where(F.col("vec_id") % _QUERY_EVERY == 0))
+
+
+def cut_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Remove all repeated strings of 200 bytes; return what each document loses and a digest of the rest."""
+    return remove_repeated_strings(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % _FOLDS == 0
+
+
+def fit_on_training_labels(spark: SparkSession, source_dir: str) -> ToxicityModel:
+    """The toxicity model of the labelled documents that are not held out."""
+    labels = read_table(spark, source_dir, "labels").where(~is_held_out())
+    return fit_toxicity_model(read_table(spark, source_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of the held-out ones."""
+    score = fit_on_training_labels(spark, source_dir).score(spark)
+    docs = read_table(spark, source_dir, "documents")
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def flag_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tell for every document whether it holds benchmark items, which ones, and the highest similarity."""
+    docs = read_table(spark, source_dir, "documents")
+    matches = find_contamination(docs, read_table(spark, source_dir, "benchmark")).groupBy("doc_id")
+    found = matches.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("best"))
+    return lookup(docs.select("doc_id"), found, ["doc_id"]).select(
+        "doc_id",
+        F.isnotnull("best").alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("best", F.lit(0.0)).alias("similarity"),
+    )
 
 
 def extract_page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
