@@ -5,7 +5,7 @@ window. Otherwise the rows are range-partitioned, which spreads a large group ov
 finished by the chunked operators of :mod:`lapledger.operators.sequence`. The count is a Spark
 action, so materialise an expensive input first.
 
-Group columns must not be null.
+Both ways give the same rows; null is a group like any other.
 """
 
 from __future__ import annotations
@@ -73,4 +73,6 @@ def _spread_sum_ahead(rows: DataFrame, groups: Sequence[str], order: Order, weig
         .sortWithinPartitions(*groups, *order)
         .withColumn("_position", F.monotonically_increasing_id())
     )
-    return totals_before(positioned, groups, "_position", {name: weight}).drop("_position")
+    # A struct is never null and compares its null fields as equal, so no group is left out.
+    grouped = positioned.withColumn("_group", F.struct(*groups) if groups else F.lit(0))
+    return totals_before(grouped, ["_group"], "_position", {name: weight}).drop("_position", "_group")

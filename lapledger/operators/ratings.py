@@ -2,27 +2,32 @@
 
 Every two cars of a race with different positions fight a duel. Wins and duels follow from ranks.
 The expected wins need the opponents' strengths, which are kept on a fine logarithmic grid: a field
-of any size is then summed up exactly by a histogram that cannot outgrow the grid.
+of any size is then summed up exactly by a histogram that cannot outgrow the grid. The histogram of a
+large field is compared with itself tile by tile, on many tasks.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
 from lapledger.operators.sequence import totals_before
-from lapledger.runtime import iteration_store, materialize
+from lapledger.runtime import iteration_store, materialize, spread
 
-# A strength is exp(level / _LEVELS_PER_UNIT) for a whole level between -_TOP_LEVEL and _TOP_LEVEL.
+# A strength is exp(level / _LEVELS_PER_UNIT) for a whole level, as far as a double can hold it and its inverse.
 _LEVELS_PER_UNIT = 512
-_TOP_LEVEL = 100 * _LEVELS_PER_UNIT
+_TOP_LEVEL = int(-math.log(sys.float_info.min)) * _LEVELS_PER_UNIT
+_TILE_LEVELS = 256
 
 # The most that a log-strength may change in one iteration.
 _LONGEST_STEP = 2.0
 
 
-def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations: int = 500) -> DataFrame:
+def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations: int = 2_000) -> DataFrame:
     """Rate each ``driver_id`` from rows of ``race_id``, ``driver_id`` and a non-null ``finish_pos``.
 
     A driver of strength s is expected to win s / (s + t) of a duel against strength t. Everyone also
@@ -31,13 +36,14 @@ def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations:
     """
     duellists = materialize(_count_duels(finishes))
     memberships = materialize(_memberships(duellists))
+    has_large_field = not duellists.where(F.col("duels") + F.col("tied") > _TILE_LEVELS).isEmpty()
     record = duellists.groupBy("driver_id").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
     first_guess = _on_grid(_log_odds(F.col("wins") + 1))
     store = iteration_store(finishes.sparkSession)
     ratings = store(record.withColumns({"level": first_guess, "step": F.lit(0.0)}))
     is_off = F.abs(F.col("expected") / (F.col("wins") + 1) - 1) > tolerance
     for iteration in range(1, max_iterations + 1):
-        assessed = store(_with_expected_wins(ratings, memberships))
+        assessed = store(_with_expected_wins(ratings, memberships, has_large_field))
         if assessed.where(is_off).isEmpty():
             strength = F.exp(F.col("level") / _LEVELS_PER_UNIT)
             return assessed.select("driver_id", "duels", "wins", strength.alias("strength"))
@@ -79,19 +85,14 @@ def _memberships(duellists: DataFrame) -> DataFrame:
     return whole_field.unionByName(ties)
 
 
-def _with_expected_wins(ratings: DataFrame, memberships: DataFrame) -> DataFrame:
+def _with_expected_wins(ratings: DataFrame, memberships: DataFrame, tiled: bool) -> DataFrame:
     """Add the ``expected`` wins at the current levels and their ``variance``, imaginary duels included."""
     group = ["race_id", "sign", "finish_pos"]
     levelled = lookup(memberships, ratings.select("driver_id", "level"), ["driver_id"], "inner")
     rivals = F.col("sign") * (F.col("holders") - (F.col("rival_level") == F.col("level")).cast("int"))
     chance = F.col("chance")
     by_level = (
-        levelled.groupBy(*group, F.col("level").alias("rival_level"))
-        .agg(F.count("*").alias("holders"))
-        .groupBy(*group)
-        .agg(F.collect_list(F.struct("rival_level", "holders")).alias("histogram"))
-        .withColumn("level", F.explode("histogram.rival_level"))
-        .select(*group, "level", F.inline("histogram"))
+        meeting_levels(levelled, group, tiled)
         .withColumn("chance", _win_chance(F.col("level") - F.col("rival_level")))
         .groupBy(*group, "level")
         .agg(F.sum(rivals * chance).alias("expected"), F.sum(rivals * chance * (1 - chance)).alias("variance"))
@@ -107,6 +108,24 @@ def _with_expected_wins(ratings: DataFrame, memberships: DataFrame) -> DataFrame
     )
 
 
+def meeting_levels(levelled: DataFrame, group: list[str], tiled: bool) -> DataFrame:
+    """Each ``level`` of a group with each ``rival_level`` and the number of its ``holders``."""
+    histograms = (
+        levelled.groupBy(*group, F.col("level").alias("rival_level"))
+        .agg(F.count("*").alias("holders"))
+        .groupBy(*group)
+        .agg(F.sort_array(F.collect_list(F.struct("rival_level", "holders"))).alias("rivals"))
+        .withColumn("levels", F.col("rivals.rival_level"))
+    )
+    if tiled:
+        for side in ("levels", "rivals"):
+            starts = F.explode(F.sequence(F.lit(1), F.size(side), F.lit(_TILE_LEVELS)))
+            histograms = histograms.withColumn(f"{side}_from", starts)
+            histograms = histograms.withColumn(side, F.slice(side, F.col(f"{side}_from"), _TILE_LEVELS))
+            histograms = spread(histograms, *group, *(name for name in histograms.columns if name.endswith("_from")))
+    return histograms.withColumn("level", F.explode("levels")).select(*group, "level", F.inline("rivals"))
+
+
 def _win_chance(level_lead: Column) -> Column:
     return 1 / (1 + F.exp(-level_lead / _LEVELS_PER_UNIT))
 

@@ -4,9 +4,10 @@ A plain window would hand a whole group to one task, and one sheet can hold a la
 rows. These operators therefore cut each group into chunks of ``spark.lapledger.windowRows``
 positions, run the window inside the chunks, and pass only a summary from one chunk to the next.
 
-Positions may have gaps of any size, but the summaries are small only if most gaps are; for scattered
-keys such as hashes use :mod:`lapledger.operators.ranking`. A row with a null group or position has
-no place in any order and is left out.
+Positions may have gaps of any size, but chunks of equal width are few only if most gaps are small.
+*Scattered* positions, such as ids, are cut into ranges of equal size instead, one per shuffle partition,
+at the price of storing the rows once. ``spark.lapledger.scatteredPositions`` does that for all positions.
+A row with a null group or position has no place in any order and is left out.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
-from lapledger.runtime import window_rows
+from lapledger.runtime import SCATTERED_SETTING, materialize, shuffle_partitions, window_rows
 
 _CHUNK = "_chunk"
 
@@ -103,7 +104,7 @@ def trailing_totals(
     return inner.unionByName(opening).select(*rows.columns, *sums)
 
 
-def label_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str) -> DataFrame:
+def label_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str, scattered: bool = False) -> DataFrame:
     """Add ``row_ord`` and ``run_no``, both from 0; a run ends wherever ``value`` changes.
 
     Null equals null, and a value that returns later starts a new run. Positions must be unique
@@ -112,7 +113,7 @@ def label_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str
     chunk_key = [*groups, _CHUNK]
     in_chunk = Window.partitionBy(*chunk_key).orderBy(position)
     place = F.row_number().over(in_chunk).cast("long") - 1
-    marked = _with_chunk(rows, groups, position).withColumns(
+    marked = _with_chunk(rows, groups, position, scattered).withColumns(
         {
             "_place": place,
             "_change": ((place > 0) & ~F.lag(value).over(in_chunk).eqNullSafe(F.col(value))).cast("long"),
@@ -147,10 +148,10 @@ def label_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str
     )
 
 
-def find_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str) -> DataFrame:
+def find_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str, scattered: bool = False) -> DataFrame:
     """One row per run of equal consecutive values, with ``start_ord``, ``end_ord`` and ``run_size``."""
     return (
-        label_runs(rows.select(*groups, position, value), groups, position, value)
+        label_runs(rows.select(*groups, position, value), groups, position, value, scattered)
         .groupBy(*groups, "run_no", value)
         .agg(F.min("row_ord").alias("start_ord"), F.max("row_ord").alias("end_ord"), F.count("*").alias("run_size"))
     )
@@ -171,11 +172,16 @@ def first_appearances(rows: DataFrame, groups: Sequence[str], position: str, val
     return rows.where(present(value)).groupBy(*groups, value).agg(F.min(position).alias(position))
 
 
-def _with_chunk(rows: DataFrame, groups: Sequence[str], position: str) -> DataFrame:
+def _with_chunk(rows: DataFrame, groups: Sequence[str], position: str, scattered: bool = False) -> DataFrame:
     # The join with the summaries would add this filter on their side only. With it on both sides, the
     # two stay identical and share the shuffles that come before.
     placed = rows.where(present(*groups, position))
-    return placed.withColumn(_CHUNK, F.expr(f"`{position}` div {window_rows(rows.sparkSession)}"))
+    spark = rows.sparkSession
+    if scattered or spark.conf.get(SCATTERED_SETTING, "false").lower() == "true":
+        # Range boundaries come from a sample, so the chunks are only stable once they are stored.
+        ranged = placed.repartitionByRange(shuffle_partitions(spark), *groups, position)
+        return materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
+    return placed.withColumn(_CHUNK, F.expr(f"`{position}` div {window_rows(spark)}"))
 
 
 def _after_first_chunk(summaries: DataFrame, groups: Sequence[str]) -> DataFrame:

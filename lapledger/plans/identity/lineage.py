@@ -16,6 +16,9 @@ from lapledger.sources.tables import SourceFolder
 _LINEUP_KEY = [*SEASON_KEY, "team"]
 _DRIVER_KEY = [*SEASON_KEY, "name_key"]
 
+# A name that is listed with more teams than this in a season, such as a placeholder, is common.
+_FEW_LISTINGS = 4
+
 
 def team_name_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the names under which one team raced, and call the group after its oldest name.
@@ -25,7 +28,7 @@ def team_name_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     listed = SourceFolder(spark, source_dir)["season_drivers"].where(present("team"))
     seats = listed.select(*_LINEUP_KEY, ascii_key("driver_name").alias("name_key")).where(F.col("name_key") != "")
-    links = _renamings(materialize(seats.distinct())).select(
+    links = renamings(materialize(seats.distinct())).select(
         F.struct("series_id", "team").alias("before"),
         F.struct("series_id", F.col("next_team").alias("team")).alias("after"),
     )
@@ -42,22 +45,34 @@ def team_name_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
     return lookup(names, lineages, ["series_id", "root"]).drop("root")
 
 
-def _renamings(seats: DataFrame) -> DataFrame:
-    """Each ``team`` and ``next_team`` that have at least two drivers in common in consecutive seasons.
+def renamings(seats: DataFrame) -> DataFrame:
+    """Links of ``team`` and ``next_team`` that connect all names with two drivers in common in consecutive seasons.
 
-    A placeholder name that is listed with every team would pair them all. As two drivers are needed,
-    each line-up can leave out its most often listed one when looking for candidates and miss no link.
+    Teams are only ever paired through a name with few listings, so the links grow linearly with the seats.
     """
     following = seats.withColumn("season", F.col("season") - 1).withColumnRenamed("team", "next_team")
-    listings = following.groupBy(*_DRIVER_KEY).agg(F.count("*").alias("listings"))
-    staying = lookup(seats, listings, _DRIVER_KEY, "inner")
-    busiest = staying.groupBy(*_LINEUP_KEY).agg(F.max_by("name_key", F.struct("listings", "name_key")).alias("busiest"))
-    candidates = (
-        lookup(staying, busiest, _LINEUP_KEY, "inner", where=F.col("name_key") != F.col("busiest"))
-        .join(following, _DRIVER_KEY)
-        .where(F.col("team") != F.col("next_team"))
-        .groupBy(*_LINEUP_KEY, "next_team", F.col("busiest").alias("name_key"))
-        .agg(F.count("*").alias("others_shared"))
-    )
-    checked = lookup(candidates, following.withColumn("busiest_shared", F.lit(True)), [*_DRIVER_KEY, "next_team"])
-    return checked.where((F.col("others_shared") >= 2) | F.col("busiest_shared"))
+    listings = following.groupBy(*_DRIVER_KEY).agg((F.count("*") > _FEW_LISTINGS).alias("is_common"))
+    staying = materialize(lookup(seats, listings, _DRIVER_KEY, "inner"))
+    common = staying.where("is_common")
+    common_following = lookup(following, listings.where("is_common"), _DRIVER_KEY, "left_semi")
+
+    pair = [*_LINEUP_KEY, "next_team"]
+    rare_shared = staying.where("NOT is_common").join(following, _DRIVER_KEY).where("team != next_team").select(*pair)
+    common_shared = rare_shared.distinct().join(common, _LINEUP_KEY).join(common_following, [*_DRIVER_KEY, "next_team"])
+    links = rare_shared.union(common_shared.select(*pair)).groupBy(*pair).count().where("count >= 2")
+    return links.select(*pair).unionByName(_links_through_hubs(common, common_following))
+
+
+def _links_through_hubs(seats: DataFrame, following: DataFrame) -> DataFrame:
+    """All teams that list the same two common names are connected, so each is linked to just one of them."""
+
+    def name_pairs(side: DataFrame, team: str) -> DataFrame:
+        first, second = (side.select(*SEASON_KEY, team, F.col("name_key").alias(name)) for name in ("first", "second"))
+        pairs = first.join(second, [*SEASON_KEY, team]).where("first < second")
+        return pairs.withColumnRenamed(team, "team").withColumn("is_next", F.lit(team == "next_team"))
+
+    hub_key = [*SEASON_KEY, "first", "second"]
+    spokes = name_pairs(seats, "team").unionByName(name_pairs(following, "next_team"))
+    both_seasons = F.bool_or("is_next") & ~F.bool_and("is_next")
+    hubs = spokes.groupBy(*hub_key).agg(F.when(both_seasons, F.min("team")).alias("next_team"))
+    return lookup(spokes, hubs, hub_key, "inner").where("team != next_team").select(*_LINEUP_KEY, "next_team")

@@ -16,7 +16,7 @@ from lapledger.sources.tables import SourceFolder, Tables, of_session
 
 def irregular_keyed_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the stretches of keyed qualifying, in id order, where a race's rows are not one full field."""
-    runs = find_runs(SourceFolder(spark, source_dir)["keyed_qualifying"], [], "qualify_id", "race_id")
+    runs = find_runs(SourceFolder(spark, source_dir)["keyed_qualifying"], [], "qualify_id", "race_id", scattered=True)
     return runs.where(F.col("run_size") != FIELD_SIZE).select("start_ord", "end_ord", "run_size", "race_id")
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from itertools import cycle
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WINDOW_ROWS_SETTING = "spark.lapledger.windowRows"
 DEFAULT_WINDOW_ROWS = 16_384
 
+# Whether line numbers and other positions lie far apart instead of mostly following each other.
+SCATTERED_SETTING = "spark.lapledger.scatteredPositions"
+
 # Results are the same without these settings; they help with skew, clean-up and planning time.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -45,6 +50,23 @@ def window_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(WINDOW_ROWS_SETTING, str(DEFAULT_WINDOW_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package from where the session did.
+
+    On a cluster the package is installed or passed with ``--py-files``.
+    """
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join([root, *known])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -96,7 +118,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Naming the number keeps adaptive execution from merging the partitions again because they are small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
