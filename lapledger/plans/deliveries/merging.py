@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
+from lapledger.operators.conform import stack
 from lapledger.operators.dedupe import latest
-from lapledger.operators.joins import count_by_side, having_key, lookup
+from lapledger.operators.joins import count_by_side, having_key, lacking_key, lookup
 from lapledger.operators.race_ids import assign_by_fixed_blocks
 from lapledger.operators.sequence import number_rows
 from lapledger.plans.deliveries.ingest import files_of_kind
@@ -71,44 +72,44 @@ def newest_only(rows: DataFrame, sheet: Sequence[str]) -> DataFrame:
 def upsert_delivered_seasons(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered result files into the stored sheets, and return the merged table.
 
-    The first run stores the sheets that are already loaded. After that only delivered sheets are
-    written, so applying deliveries twice or in another order changes nothing.
+    The first run stores the loaded sheets and then replaces the delivered ones. A later run writes only the
+    sheets that a delivery or a late line has changed, and always leaves what a fresh run would.
     """
     tables = SourceFolder(spark, source_dir)
     sheets = stored_sheets(OutputFolder(spark, output_dir), "results")
+    loaded = number_rows(sheet_lines(tables["named_results"], *LAYOUTS["results"]), SHEET_KEY, "line_no")
 
-    def store_loaded_sheets() -> None:
-        if not sheets.exists():
-            sheets.upsert(number_rows(sheet_lines(tables["named_results"], *LAYOUTS["results"]), SHEET_KEY, "line_no"))
+    def newest_deliveries() -> DataFrame:
+        return newest_only(delivered_rows(dated_files(tables["season_files"], "results"), "results"), SHEET_KEY)
 
-    files = newer_than_stored(dated_files(tables["season_files"], "results"), sheets)
-    _, delivered = concurrently(spark, store_loaded_sheets, lambda: delivered_rows(files, "results"))
-    if not delivered.isEmpty():
-        sheets.upsert(newest_only(delivered, SHEET_KEY))
+    if sheets.exists():
+        delivered = newest_deliveries()
+        sheets.synchronize(stack(lacking_key(loaded, delivered, SHEET_KEY), delivered))
+    else:
+        sheets.upsert(concurrently(spark, newest_deliveries, lambda: sheets.upsert(loaded))[0])
     return sheets.read().drop("modified_at")
 
 
 def standardize_delivered_results(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take delivered race files to the standard layout and replace just their seasons in the stored results.
 
-    The first run starts from the table of ``build_race_results``, if the output folder has it. Returns the
-    seasons that come from deliveries.
+    The other seasons are those of ``build_race_results``, if the output folder has its table. Every run resolves
+    the deliveries against the current races, drivers, rosters and corrections, so acting on the reports takes
+    effect, and writes only the seasons that this changes. Returns the seasons that come from deliveries.
     """
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
+    delivered = delivered_rows(dated_files(of_session(tables["season_files"], RACE), "results"), "results")
+    touched = {name: having_key(tables[name], delivered, SEASON_KEY) for name in ("races", "season_drivers")}
+    dimensions = Dimensions(ChainMap(touched, tables))
+    sheets = dimensions.materialize_with(newest_only(delivered, SEASON_KEY), "calendar", "teams")
+    rows = assign_by_fixed_blocks(sheets, dimensions.calendar).rows
+    current = standard_results(rows, dimensions.entrants(sheets), *DELIVERY_ORDER)
+    if filesystem.exists(spark, output.path_of(SHEET_RACE_RESULTS)):
+        built = output.read(SHEET_RACE_RESULTS, session_schema("race_results"))
+        current = stack(lacking_key(built, sheets, SEASON_KEY), current)
     results = current_race_results(output)
-    if not results.exists() and filesystem.exists(spark, output.path_of(SHEET_RACE_RESULTS)):
-        results.upsert(output.read(SHEET_RACE_RESULTS, session_schema("race_results")))
-
-    files = newer_than_stored(dated_files(of_session(tables["season_files"], RACE), "results"), results)
-    delivered = delivered_rows(files, "results")
-    if not delivered.isEmpty():
-        touched = {name: having_key(tables[name], delivered, SEASON_KEY) for name in ("races", "season_drivers")}
-        dimensions = Dimensions(ChainMap(touched, tables))
-        sheets = dimensions.materialize_with(newest_only(delivered, SEASON_KEY), "calendar", "teams")
-        rows = assign_by_fixed_blocks(sheets, dimensions.calendar).rows
-        results.upsert(standard_results(rows, dimensions.entrants(sheets), *DELIVERY_ORDER))
-
-    # The reports are made from the stored rows, so they keep the findings of earlier deliveries.
+    results.synchronize(current)
+
     standardized = results.read().where(present("file_id")).select(*ROW_KEY, "file_id", *ENTRY_KEY, *RESULT_VALUES)
     without_ids = standardized.where(F.isnull("race_id"))
     misfits = count_by_side(SEASON_KEY, row_count=without_ids, race_count=tables["races"]).where("row_count > 0")

@@ -41,7 +41,7 @@ def with_roster_team(rows: DataFrame, teams: DataFrame) -> DataFrame:
 def build_season_rosters(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the season driver lists with driver ids, and report the lines that have none."""
     tables, output = SourceFolder(spark, source_dir), OutputFolder(spark, output_dir)
-    roster = output.write_seasons("rosters", roster_lines(tables, DriverIndex.of(tables)))
+    roster = output.write("rosters", roster_lines(tables, DriverIndex.of(tables)), ["season"])
     output.report(rosters_unresolved=roster.where(F.col("driver_id").isNull()))
     return roster
 

@@ -47,11 +47,12 @@ class _ResumableRun:
     """Writes each output unless an earlier run finished it from the same inputs.
 
     An output is finished once it holds a marker, which is set after its write has committed. The marker
-    is named after the state of the input files, so changed inputs are never mistaken for done.
+    is named after the state of the input files and of the output's own, so neither changed inputs nor a
+    table that was rewritten or damaged since is mistaken for done.
     """
 
     def __init__(self, tables: SourceFolder, output: OutputFolder) -> None:
-        self._marker = f"_FINISHED_{tables.fingerprint(_INPUTS)}"
+        self._inputs = tables.fingerprint(_INPUTS)
         self._output = output
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -70,12 +71,16 @@ class _ResumableRun:
         self._write_once(f"reports/{name}", build, [])
 
     def _write_once(self, name: str, build: Callable[[], DataFrame], split_by: list[str]) -> None:
-        spark, marker = self._output.spark, self._output.path_of(f"{name}/{self._marker}")
-        if filesystem.exists(spark, marker):
+        spark, path = self._output.spark, self._output.path_of(name)
+
+        def marker() -> str:
+            return f"{path}/_FINISHED_{self._inputs}_{filesystem.listing_digest(spark, path)}"
+
+        if filesystem.exists(spark, path) and filesystem.exists(spark, marker()):
             _log.info("Keeping %s, which an earlier run finished", name)
             return
         self._output.write(name, build(), split_by)
-        filesystem.touch(spark, marker)
+        filesystem.touch(spark, marker())
 
 
 def build_dataset(tables: SourceFolder, output: OutputFolder) -> dict[str, DataFrame]:

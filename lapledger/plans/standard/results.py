@@ -71,11 +71,12 @@ def build_race_results(
     """Store the race sheets as the standard result table, with race, driver, team and decoded outcome.
 
     Rows that cannot be fully identified stay, with nulls, and are reported. With ``strict`` they fail the job.
+    Only the seasons that the sheets cover are replaced and returned.
     """
     results, misfits = race_sheet_results(Dimensions(SourceFolder(spark, source_dir)))
     results = guard(results, F.col("finished") + F.col("dnf") == 1, "A car must either finish or retire")
     output = OutputFolder(spark, output_dir)
-    return store_standard_table(output, SHEET_RACE_RESULTS, results, strict, misfit_sheets=misfits)
+    return store_standard_table(output, SHEET_RACE_RESULTS, results, strict, whole=False, misfit_sheets=misfits)
 
 
 def build_sprint_results(

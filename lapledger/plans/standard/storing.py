@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from lapledger.functions.columns import any_null, present
 from lapledger.operators.checks import guard
+from lapledger.operators.joins import having_key
 from lapledger.plans.standard.schemas import CRITICAL_COLUMNS
 from lapledger.runtime import concurrently
+from lapledger.sources.filesystem import exists
 from lapledger.sources.output import OutputFolder
 
 
@@ -17,19 +19,27 @@ def incomplete_rows(table: DataFrame) -> DataFrame:
 
 
 def store_standard_table(
-    output: OutputFolder, name: str, rows: DataFrame, strict: bool = False, **reports: DataFrame
+    output: OutputFolder, name: str, rows: DataFrame, strict: bool = False, whole: bool = True, **reports: DataFrame
 ) -> DataFrame:
-    """Replace the table's seasons, and report its incomplete rows and ``reports`` as ``<name>_<report>``.
+    """Replace the table, and report its incomplete rows and ``reports`` as ``<name>_<report>``.
 
+    Unless ``whole``, stored seasons that ``rows`` lacks stay in the table, but are neither reported nor returned.
     With ``strict``, a row without its race, driver, team or track fails the write and leaves the table as it was.
     """
     if strict:
         rows = guard(rows, present(*CRITICAL_COLUMNS), f"A row of {name} lacks its race, driver, team or track")
+        rows = materialize(rows)
 
     def store() -> DataFrame:
-        stored = output.write_seasons(name, rows)
+        stored = output.write(name, rows, ["season"]) if whole else _replace_seasons(output, name, rows)
         output.report(**{f"{name}_incomplete_rows": incomplete_rows(stored)})
         return stored
 
     named_reports = {f"{name}_{report}": findings for report, findings in reports.items()}
     return concurrently(output.spark, store, lambda: output.report(**named_reports))[0]
+
+
+def _replace_seasons(output: OutputFolder, name: str, rows: DataFrame) -> DataFrame:
+    has_earlier_run = exists(output.spark, output.path_of(name))
+    stored = output.write_seasons(name, rows)
+    return having_key(stored, rows, ["season"]) if has_earlier_run else stored

@@ -68,7 +68,7 @@ def build_race_weather(
     weather = materialize(race_weather(SourceFolder(spark, source_dir), rules))
     stored, _ = concurrently(
         spark,
-        lambda: output.write_seasons("race_weather", weather.select(*RACE_WEATHER_COLUMNS)),
+        lambda: output.write("race_weather", weather.select(*RACE_WEATHER_COLUMNS), ["season"]),
         lambda: output.report(race_weather_issues=weather.where(present("issue"))),
     )
     return stored

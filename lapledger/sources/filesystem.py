@@ -5,6 +5,7 @@ They go through the session's Hadoop configuration, so they work on any storage
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
-def folders_marked(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that hold the file ``marker``."""
-    system, pattern = _locate(spark, f"{escape_glob(parent)}/*/{marker}")
+def listing_digest(spark: SparkSession, folder: str) -> str:
+    """Text that changes with the names of a table's data files, which Spark never uses twice."""
+    names = sorted(path.rpartition("/")[2] for path in spark.read.load(folder, "binaryFile").inputFiles())
+    return hashlib.sha256("/".join(names).encode()).hexdigest()[:16]
+
+
+def folders_marked(spark: SparkSession, parent: str, marker: str, names: str = "*") -> list[str]:
+    """The sorted names of the folders in ``parent`` that match the glob ``names`` and hold the file ``marker``."""
+    system, pattern = _locate(spark, f"{escape_glob(parent)}/{names}/{marker}")
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(pattern) or ())
 
 

@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from lapledger.operators.conform import conform, stack_labelled
 from lapledger.operators.joins import lookup
+from lapledger.runtime import materialize
 from lapledger.sources.filesystem import size_of
-from lapledger.sources.output import OutputFolder
+from lapledger.sources.output import OutputFolder, rebalanced
 from lapledger.sources.tables import inline_table
 from lapledger.sources.versions import Version, Versions
 
@@ -52,7 +53,7 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
-        return bool(self._versions.finished())
+        return bool(self._live_versions())
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -64,19 +65,41 @@ class KeyedTable:
 
         A stream passes its batch id as ``version``, so that a replay of its last batch is skipped.
         """
-        last = self._versions.last_number()
+        live = self._live_versions()
+        last = live[-1].number if live else -1
         if version == last:
             return
         if version is not None and version < last:
             raise ValueError(f"Version {version} is behind the stored version {last}; was a stream's checkpoint lost?")
-        label, absorbed = self._next_version()
+        label, absorbed = self._next_version(live)
         stored = self._newest([*map(self._read, absorbed), conform(rows, self.schema)])
-        with self._versions.writing(version, label) as path:
-            stored.write.partitionBy(*self._split_by).parquet(path)
+        self._write(stored, last + 1 if version is None else version, label)
 
-    def _next_version(self) -> tuple[str, list[Version]]:
-        """The kind of version to write next, and the stored versions whose rows it takes in."""
+    def synchronize(self, rows: DataFrame) -> None:
+        """Make the table equal to ``rows``, writing only the keys whose rows differ, and nothing if none do.
+
+        Keys are compared by their row count and a sum of row hashes. Only the loss of a key rewrites the table.
+        """
         live = self._live_versions()
+        if not live:
+            self.upsert(rows)
+            return
+        rows = materialize(conform(rows, self.schema))
+        sign, digest = F.col("_sign"), F.xxhash64(F.to_json(F.struct(*self.schema.names))).cast("decimal(20)")
+        differs = (F.sum(sign) != 0) | (F.sum(sign * digest) != 0)
+        keys = stack_labelled("_sign", {1: rows, -1: self.read()}).groupBy(*self.key)
+        changed = materialize(keys.agg(differs.alias("_differs"), (F.max(sign) < 0).alias("_lost")).where("_differs"))
+        if not changed.where("_lost").isEmpty():
+            self._write(rows, live[-1].number + 1, _SNAPSHOT)
+        elif not changed.isEmpty():
+            self.upsert(lookup(rows, changed.select(*self.key), self.key, "left_semi", match_nulls=True))
+
+    def _write(self, rows: DataFrame, number: int, label: str) -> None:
+        with self._versions.writing(number, label) as path:
+            rebalanced(rows, self._split_by).write.partitionBy(*self._split_by).parquet(path)
+
+    def _next_version(self, live: list[Version]) -> tuple[str, list[Version]]:
+        """The kind of version to write next, and the stored versions whose rows it takes in."""
         if not live:
             return _SNAPSHOT, []
         if len(live) <= self._max_changes:
@@ -87,7 +110,7 @@ class KeyedTable:
     def _live_versions(self) -> list[Version]:
         """The latest snapshot and the changes that are still needed, oldest first."""
         live = []
-        for version in self._versions.finished():
+        for version in self._versions.since_last(_SNAPSHOT):
             kept = {_SNAPSHOT: [], _MERGED: live[:1], _CHANGE: live}[version.label]
             live = [*kept, version]
         return live

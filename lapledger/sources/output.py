@@ -14,6 +14,11 @@ from lapledger.sources.filesystem import exists, touch
 _log = logging.getLogger(__name__)
 
 
+def rebalanced(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+    """Gather each split in tasks of a good size, so that not every task writes a file to every split."""
+    return rows.hint("rebalance", *split_by) if split_by else rows
+
+
 class OutputFolder:
     """A folder of Parquet tables, with reports under ``reports/`` and rejects under ``quarantine/``.
 
@@ -34,12 +39,12 @@ class OutputFolder:
 
     def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table and return it as stored."""
-        self.writer(name, rows, split_by).save()
+        self.writer(name, rebalanced(rows, split_by), split_by).save()
         return self.read(name, rows.schema)
 
     def write_seasons(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the seasons that ``rows`` holds in a table split by season, and return the table."""
-        self.writer(name, rows, ["season"], whole=False).save()
+        """Replace the seasons that ``rows`` holds in a table split by season, and return it with all its seasons."""
+        self.writer(name, rebalanced(rows, ["season"]), ["season"], whole=False).save()
         return self.read(name, rows.schema)
 
     def report(self, **reports: DataFrame) -> None:
@@ -52,13 +57,13 @@ class OutputFolder:
 
     def writer(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), whole: bool = True) -> DataFrameWriter:
         """A writer, ready for ``save``, that replaces the named output: ``whole``, or only the splits in ``rows``."""
-        self._claim(name)
+        self.claim(name)
         _log.info("Writing %s", self.path_of(name))
         replaced = "static" if whole else "dynamic"
         writer = rows.write.format("parquet").mode("overwrite").partitionBy(*split_by)
         return writer.options(path=self.path_of(name), partitionOverwriteMode=replaced)
 
-    def _claim(self, name: str) -> None:
+    def claim(self, name: str) -> None:
         """Record that the output is ours before its first write, and refuse a path that someone else uses."""
         claim = self.path_of(f"_lapledger/{name}.claimed")
         if exists(self.spark, claim):
