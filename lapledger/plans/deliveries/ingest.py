@@ -5,24 +5,85 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapledger.operators.joins import lookup
-from lapledger.rules import SHEET_KEY
-from lapledger.runtime import concurrently, materialize, spread
-from lapledger.sources.deliveries import LAYOUTS, over_long, parse_folder, parse_stored_files, season_of, well_formed
+from lapledger.functions.columns import present
+from lapledger.functions.text import matching
+from lapledger.operators.joins import lacking_key, lookup
+from lapledger.operators.ranking import number_by
+from lapledger.rules import RACE, SHEET_KEY, SPRINT
+from lapledger.runtime import concurrently, materialize
+from lapledger.sources import filesystem
+from lapledger.sources.deliveries import (
+    LAYOUTS,
+    kind_of,
+    over_long,
+    parse_folder,
+    parse_stored_files,
+    season_of,
+    well_formed,
+)
 from lapledger.sources.output import OutputFolder
+from lapledger.sources.plain_files import read_files, write_files
 from lapledger.sources.tables import SourceFolder
 
+# What tells one file of a delivery folder from another.
+FILE_KEY = ("series_id", "file_name")
+
+_BUCKETS = 16
+
+
+def recognised_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The materialised files of a folder that has one subfolder per series, described as in ``season_files``.
+
+    The header gives ``file_kind``, the name ``session_type`` and the subfolder ``series_id``; the first and the
+    last are null if they cannot be told. There is no ``file_id`` yet.
+    """
+    files = read_files(spark, folder).withColumn("csv_text", F.col("content").cast("string")).drop("content")
+    described = {
+        "series_id": matching("subfolder", r"\A(?:0|-?[1-9][0-9]*)\z").try_cast("long"),
+        "file_kind": kind_of("csv_text"),
+        "session_type": F.when(F.lower("file_name").contains(SPRINT), SPRINT).otherwise(RACE),
+    }
+    return materialize(files.withColumns(described))
+
+
+def with_file_ids(files: DataFrame, first_id: int = 1) -> DataFrame:
+    """Number recognised files in the order of their arrival."""
+    numbered = number_by(files.select(*FILE_KEY, "modified_at"), [], first_id, file_id=["modified_at", *FILE_KEY])
+    return lookup(files, materialize(numbered.drop("modified_at")), FILE_KEY)
+
+
+def delivered_files(tables: SourceFolder, folder: str | None) -> DataFrame:
+    """The table ``season_files``, or in its place the files of ``folder`` that :func:`recognised_files` can tell."""
+    if folder is None:
+        return tables["season_files"]
+    return with_file_ids(recognised_files(tables.spark, folder).where(present("series_id", "file_kind")))
+
 
 def files_of_kind(season_files: DataFrame, file_kind: str) -> DataFrame:
     """The delivered files of one kind, with the ``season`` that their name gives."""
     return season_files.where(F.col("file_kind") == file_kind).withColumn("season", season_of("file_name"))
 
 
+def bucket_of(file_id: str) -> Column:
+    """Which of a fixed number of folders a file goes to."""
+    return F.hex(F.pmod(file_id, F.lit(_BUCKETS)))
+
+
 def land_files(files: DataFrame, output: OutputFolder, name: str) -> str:
-    """Lay the deliveries out as plain files, each in a folder ``file_id=<id>``, and return that raw archive's path."""
-    texts = files.select("file_id", "csv_text").where(F.col("csv_text") != "")
-    output.writer(name, spread(texts, "file_id"), ["file_id"]).format("text").save()
-    return output.path_of(name)
+    """Add the deliveries that it lacks to a raw archive of plain files, and return the archive's path.
+
+    A file is named after its id and its text, so one that was changed lands again.
+    """
+    output.claim(name)
+    spark, archive = output.spark, output.path_of(name)
+    texts = files.where(F.col("csv_text") != "").withColumn("landed_as", _landed_name())
+    if filesystem.exists(spark, archive):
+        listed = spark.read.load(archive, "binaryFile", recursiveFileLookup="true")
+        texts = lacking_key(texts, listed.select(_last_part(F.col("path")).alias("landed_as")), ["landed_as"])
+    path = F.concat_ws("/", bucket_of("file_id"), "landed_as").alias("path")
+    write_files(texts.select(path, F.lit(0).alias("piece_no"), F.col("csv_text").alias("text")), archive)
+    filesystem.touch(spark, f"{archive}/_SUCCESS")
+    return archive
 
 
 def store_records(records: DataFrame, files: DataFrame, file_kind: str, output: OutputFolder) -> DataFrame:
@@ -31,7 +92,6 @@ def store_records(records: DataFrame, files: DataFrame, file_kind: str, output:
     Records with more fields than their header are quarantined. Their ``row_ord`` stays unused, so the gap
     remains visible.
     """
-    records = materialize(records)
     rows = lookup(well_formed(records), files.select("file_id", *SHEET_KEY), ["file_id"], "inner")
     name = f"delivered_{file_kind}"
     stored, _ = concurrently(
@@ -43,34 +103,51 @@ def store_records(records: DataFrame, files: DataFrame, file_kind: str, output:
 
 
 def ingest_result_files(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, archive: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    archive: bool = True,
+    folder: str | None = None,
 ) -> DataFrame:
     """Load the delivered race and sprint result files into one table in line order, whatever their headers.
 
-    The deliveries are archived as plain files under ``landing`` and read from there. With millions of them,
-    turn ``archive`` off to parse them straight from their table.
+    New rows of ``season_files`` are archived as plain files under ``landing``, and all are read from there; turn
+    ``archive`` off to parse them straight from their table. With ``folder``, the deliveries are the files in its
+    subfolders, one per series, instead.
     """
-    return _ingest(SourceFolder(spark, source_dir), OutputFolder(spark, output_dir), "results", archive)
+    return _ingest(SourceFolder(spark, source_dir), OutputFolder(spark, output_dir), "results", archive, folder)
 
 
 def ingest_qualifying_files(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, archive: bool = True
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    archive: bool = True,
+    folder: str | None = None,
 ) -> DataFrame:
     """Load the delivered qualifying files into one table in line order, whether they call the segments Q or SQ.
 
-    ``archive`` is as in :func:`ingest_result_files`.
+    ``archive`` and ``folder`` are as in :func:`ingest_result_files`.
     """
-    return _ingest(SourceFolder(spark, source_dir), OutputFolder(spark, output_dir), "qualifying", archive)
+    return _ingest(SourceFolder(spark, source_dir), OutputFolder(spark, output_dir), "qualifying", archive, folder)
 
 
-def _ingest(tables: SourceFolder, output: OutputFolder, file_kind: str, archive: bool) -> DataFrame:
-    files, layout = files_of_kind(tables["season_files"], file_kind), LAYOUTS[file_kind]
-    if archive:
-        records = parse_folder(tables.spark, land_files(files, output, f"landing/{file_kind}"), layout, _landed_file_id)
+def _ingest(tables: SourceFolder, output: OutputFolder, file_kind: str, archive: bool, folder: str | None) -> DataFrame:
+    files, layout = files_of_kind(delivered_files(tables, folder), file_kind), LAYOUTS[file_kind]
+    if archive and folder is None:
+        landed = parse_folder(tables.spark, land_files(files, output, f"landing/{file_kind}"), layout, _last_part)
+        current = files.select(_landed_name().alias("landed_as"), "file_id")
+        records = lookup(landed.withColumnRenamed("file_id", "landed_as"), current, ["landed_as"], "inner")
     else:
-        records = parse_stored_files(files.select("file_id", "csv_text"), layout)
+        records = materialize(parse_stored_files(files.select("file_id", "csv_text"), layout))
     return store_records(records, files, file_kind, output)
 
 
-def _landed_file_id(path: Column) -> Column:
-    return F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).cast("long")
+def _landed_name() -> Column:
+    return F.format_string("%d-%016x.csv", "file_id", F.xxhash64("csv_text"))
+
+
+def _last_part(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)

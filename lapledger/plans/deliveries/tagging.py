@@ -2,49 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
 from lapledger.functions.text import folded_key
+from lapledger.plans.deliveries.ingest import bucket_of, delivered_files
 from lapledger.plans.identity.drivers import drivers_by_key, match_names
-from lapledger.runtime import materialize, spread
+from lapledger.runtime import materialize
 from lapledger.sources.deliveries import LAYOUTS, header_line, parse_stored_files, well_formed
 from lapledger.sources.output import OutputFolder
+from lapledger.sources.plain_files import write_files
 from lapledger.sources.tables import SourceFolder
 
 _DRIVER_LAYOUT = {"driver_name": LAYOUTS["results"]["driver_name"]}
+_LONGEST_STEM = 100
 
 
-def tag_files_with_driver_ids(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def tag_files_with_driver_ids(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, folder: str | None = None
+) -> DataFrame:
     """Write each delivered file again with a last column ``driver_id``, and count its matches.
 
-    A file keeps its own columns, quoting and row order, and goes to ``tagged_files/file_id=<id>``.
-    Names are matched without their accents, and overrides are not used.
+    A name can be delivered more than once, so a file goes to ``tagged_files/<bucket>/<file_id>_<name>.csv``.
+    With ``folder``, the deliveries are the files in its subfolders, one per series, instead of ``season_files``.
     """
     tables = SourceFolder(spark, source_dir)
-    files = tables["season_files"]
-    texts = files.where(F.col("file_kind").isin(*LAYOUTS)).select("file_id", "csv_text")
+    files = delivered_files(tables, folder)
+    stem = F.regexp_replace(F.regexp_replace("file_name", r"(?i)\.csv\z", ""), r"[/\\:\p{Cntrl}[^\x00-߿]]", "_")
+    path = F.format_string("%s/%d_%s.csv", bucket_of("file_id"), "file_id", F.substring(stem, 1, _LONGEST_STEM))
+    counts = write_tagged_copies(files, tables["drivers"], path, OutputFolder(spark, output_dir), "tagged_files")
+    return files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
+
+
+def write_tagged_copies(files: DataFrame, drivers: DataFrame, path: Column, output: OutputFolder, name: str) -> DataFrame:
+    """Replace the output ``name`` by a copy of each file under its ``path``, and count the rows by ``file_id``.
+
+    A copy keeps its file's columns, quoting and row order. Names are matched without their accents, and
+    overrides are not used.
+    """
+    texts = files.where(F.col("file_kind").isin(*LAYOUTS)).select("file_id", path.alias("path"), "csv_text")
     records = well_formed(parse_stored_files(texts, _DRIVER_LAYOUT))
-    tagged = match_names(records, drivers_by_key(tables["drivers"], folded_key), folded_key)
+    tagged = match_names(records, drivers_by_key(drivers, folded_key), folded_key)
     separators = F.repeat(F.lit(","), 1 - F.col("surplus_fields"))
-    line = F.concat_ws("", "line", separators, F.col("driver_id").cast("string"))
-    tagged = materialize(tagged.select("file_id", "row_ord", "driver_id", line.alias("line")))
+    line = F.concat_ws("", "line", separators, F.col("driver_id").cast("string"), F.lit("\n"))
+    tagged = materialize(tagged.select("file_id", "driver_id", "path", "row_ord", line.alias("text")))
 
-    header = F.concat(header_line("csv_text"), F.lit(",driver_id"))
-    headers = texts.select("file_id", F.lit(-1).alias("row_ord"), header.alias("line")).where(present("line"))
-    _write_files(headers.unionByName(tagged.drop("driver_id")), OutputFolder(spark, output_dir))
-
-    counts = tagged.groupBy("file_id").agg(
+    header = F.concat(header_line("csv_text"), F.lit(",driver_id\n"))
+    headers = texts.select("path", F.lit(-1).alias("piece_no"), header.alias("text")).where(present("text"))
+    write_files(headers.union(tagged.select("path", "row_ord", "text")), output.emptied(name))
+    return tagged.groupBy("file_id").agg(
         F.count("*").alias("row_count"),
         F.count("driver_id").alias("matched_rows"),
         F.count_if(F.isnull("driver_id")).alias("unmatched_rows"),
         F.count_distinct("driver_id").alias("distinct_drivers"),
     )
-    return files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
-
-
-def _write_files(lines: DataFrame, output: OutputFolder) -> None:
-    """Each file has columns of its own, so the finished CSV lines are written as text."""
-    ordered = spread(lines, "file_id").sortWithinPartitions("file_id", "row_ord").drop("row_ord")
-    output.writer("tagged_files", ordered, ["file_id"]).format("text").option("maxRecordsPerFile", 0).save()

@@ -71,6 +71,14 @@ def header_line(csv_text: Column | str) -> Column:
     return matching(csv_text, r"\A\x{FEFF}?+(?:\r?\n|\r\z)*+([^\n]+?)\r?(?:\n|\z)", 1)
 
 
+def kind_of(csv_text: Column | str) -> Column:
+    """The ``file_kind`` that a file's header shows; null if it has neither lap times nor outcomes."""
+    names = F.transform(field_values(header_line(csv_text)), light_key)
+    telling = {"qualifying": "q1", "results": "outcome"}
+    signs = {kind: F.lit(list(LAYOUTS[kind][column].headers)) for kind, column in telling.items()}
+    return F.coalesce(*(F.when(F.arrays_overlap(names, headers), kind) for kind, headers in signs.items()))
+
+
 def parse_stored_files(files: DataFrame, layout: Layout) -> DataFrame:
     """The records of files that have a ``file_id`` and are held whole in the column ``csv_text``.
 

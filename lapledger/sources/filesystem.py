@@ -40,6 +40,13 @@ def size_of(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, authority and absolute path that Spark takes ``path`` to mean."""
+    system, location = _locate(spark, str(path))
+    uri = system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

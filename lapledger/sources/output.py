@@ -55,6 +55,11 @@ class OutputFolder:
         """Store input that was left out of the result."""
         self.writer(f"quarantine/{name}", rows).save()
 
+    def emptied(self, name: str) -> str:
+        """Replace the named output by an empty one, for a job that writes files itself, and return its path."""
+        self.writer(name, self.spark.range(0, numPartitions=1).selectExpr("id", "id AS split"), ["split"]).save()
+        return self.path_of(name)
+
     def writer(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), whole: bool = True) -> DataFrameWriter:
         """A writer, ready for ``save``, that replaces the named output: ``whole``, or only the splits in ``rows``."""
         self.claim(name)
