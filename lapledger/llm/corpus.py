@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +11,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.columns import quoted
 from lapledger.llm.blocks import BLOCK_BYTES, Texts, text_blocks
 from lapledger.operators.joins import lookup
-from lapledger.runtime import new_shared_path
+from lapledger.runtime import new_shared_path, share_package
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -85,7 +83,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that needs this package on the workers."""
-    _share_package(rows.sparkSession)
+    share_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -93,7 +91,7 @@ def text_function(
     spark: SparkSession, function: Callable[[Texts], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
     """Turn a function that gives one value per text of a block into a column function."""
-    _share_package(spark)
+    share_package(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": texts})], block_bytes=block_bytes)
@@ -101,12 +99,3 @@ def text_function(
 
     # The result is repeatable, but the mark keeps Catalyst from copying the call into a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()
-
-
-def _share_package(spark: SparkSession) -> None:
-    """Let the workers of a local session import this package from where the session did."""
-    context = spark.sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in known:
-        context.environment["PYTHONPATH"] = os.pathsep.join([root, *known])

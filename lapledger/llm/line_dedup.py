@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.functions.columns import evaluated_once, quoted
-from lapledger.llm.corpus import id_and_text, probably_among, stored
+from lapledger.functions.columns import evaluated_once
+from lapledger.llm.corpus import id_and_text, packed, probably_among, stored
 from lapledger.operators.joins import having_key, lookup
 
 _PARTS = 16
@@ -31,8 +31,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars:
     text that loses none is unchanged, null included, and one that loses all is empty.
     """
     repeated = repeated_lines(docs, max_edits, min_fuzzy_chars)
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct(*map(quoted, docs.columns)).alias("doc"))
-    rows = lookup(rows, repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("cut")), ["doc_id"])
+    rows = lookup(packed(docs), repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("cut")), ["doc_id"])
     rows = rows.withColumn("lines", evaluated_once(F.split("doc.text", "\n")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
     text = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")

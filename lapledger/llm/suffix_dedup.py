@@ -42,7 +42,7 @@ from lapledger.llm.blocks import Texts, sorted_groups, text_blocks
 from lapledger.llm.corpus import id_and_text, map_batches, probably_among, stored, with_findings
 from lapledger.llm.suffix_merge import Run, front_code, merge_runs
 from lapledger.operators.joins import lookup
-from lapledger.runtime import spread
+from lapledger.runtime import shuffle_partitions, spread
 
 # A position within a slice shares a 32-bit integer with a 16-bit hash.
 _SLICE_BYTES = 1 << 16
@@ -92,7 +92,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int) -> Da
     wanted = stored(wanted.agg(F.collect_set("prefix").alias("prefixes"), F.collect_set(hot).alias("hot")), "suffix-picks")
 
     suffixes = repeated.agg(F.sum("total")).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), suffixes // bucket_suffixes)
+    buckets = max(shuffle_partitions(docs.sparkSession), suffixes // bucket_suffixes)
     texts = lookup(probably_among(docs, wanted), wanted, ["doc_id"], "inner")
     runs = map_batches(texts, partial(_sorted_runs, min_bytes, buckets), _RUN_SCHEMA)
     return map_batches(spread(runs, "bucket").sortWithinPartitions("bucket"), partial(_merge, min_bytes), _SPAN_SCHEMA)
