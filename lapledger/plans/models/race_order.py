@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,7 +45,17 @@ def pre_race_features(tables: Tables) -> DataFrame:
     return materialize(entries.select(*ENTRY_KEY, "season", "finish_position", "position_order", *PRE_RACE_FEATURES))
 
 
-def fit_pairwise_score(training: DataFrame, features: tuple[str, ...] = PRE_RACE_FEATURES) -> Column:
+def fit_pairwise_score(training: DataFrame, features: Sequence[str] = PRE_RACE_FEATURES) -> Column:
+    """The score with the weights of :func:`fit_pairwise_weights`."""
+    return weighted_sum(fit_pairwise_weights(training, features), {name: F.col(name) for name in features})
+
+
+def weighted_sum(weights: Mapping[str, float], values: Mapping[str, Column]) -> Column:
+    """A linear model as an expression."""
+    return sum(values[name] * weight for name, weight in weights.items())
+
+
+def fit_pairwise_weights(training: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """A linear score whose difference for two cars of a race best predicts, in least squares, which is ahead.
 
     Summed over all pairs of a race of n cars, that loss equals n times the squared error of regressing
@@ -62,18 +74,28 @@ def fit_pairwise_score(training: DataFrame, features: tuple[str, ...] = PRE_RACE
         as_vector([F.col(name) - F.col(f"mean_{name}") for name in features]).alias("features"),
     )
     regression = LinearRegression(weightCol="cars", fitIntercept=False, regParam=_RIDGE, solver="normal")
-    weights = regression.fit(training_set(examples, ENTRY_KEY)).coefficients
-    return sum(F.col(name) * float(weight) for name, weight in zip(features, weights))
+    weights = regression.fit(training_set(materialize(examples), ENTRY_KEY)).coefficients
+    return dict(zip(features, weights.toArray().tolist()))
+
+
+def fit_podium_model(training: DataFrame, features: Sequence[str]) -> LogisticRegressionModel:
+    """A logistic regression of whether the ``finish_position`` is on the podium."""
+    examples = training.select(*ENTRY_KEY, _on_podium(), as_vector(features).alias("features"))
+    return LogisticRegression(labelCol="on_podium", regParam=_RIDGE, tol=1e-4).fit(training_set(examples, ENTRY_KEY))
+
+
+def ranking_quality(ranked: DataFrame) -> DataFrame:
+    """One row with the number of races and the mean of each ranking metric over them."""
+    means = (F.avg(name).alias(name) for name in RANKING_METRICS)
+    return ranking_metrics(ranked).agg(F.count("*").alias("race_count"), *means)
 
 
 def train_race_ranker(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from pairwise comparisons to order a race, rank the held-out season, and report how well."""
     training, test = split_by_time(pre_race_features(SourceFolder(spark, source_dir)))
     scored = test.select(*ENTRY_KEY, "position_order", fit_pairwise_score(training).alias("score"))
-    ranked = _rank_against_result(scored, F.desc("score"))
-    means = (F.avg(name).alias(name) for name in RANKING_METRICS)
-    quality = ranking_metrics(ranked).agg(F.count("*").alias("race_count"), *means)
-    OutputFolder(spark, output_dir).report(ranker_quality=quality)
+    ranked = rank_against_result(scored, F.desc("score"))
+    OutputFolder(spark, output_dir).report(ranker_quality=ranking_quality(ranked))
     return ranked.drop("actual_rank")
 
 
@@ -81,21 +103,15 @@ def evaluate_race_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the qualifying order as a prediction of each race: the mark that any ranker has to reach."""
     entries = race_entries(SourceFolder(spark, source_dir), qualifying=True)
     entries = materialize(entries.select(*ENTRY_KEY, "position_order", "quali_position"))
-    return ranking_metrics(_rank_against_result(entries, F.asc_nulls_last("quali_position")))
+    return ranking_metrics(rank_against_result(entries, F.asc_nulls_last("quali_position")))
 
 
 def forecast_podium_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Give every entry of the held-out season its probability of a podium, by logistic regression."""
-    entries = pre_race_features(SourceFolder(spark, source_dir)).select(
-        *ENTRY_KEY,
-        "season",
-        F.col("finish_position").between(1, PODIUM_PLACES).cast("int").alias("on_podium"),
-        as_vector(PRE_RACE_FEATURES).alias("features"),
-    )
-    training, test = split_by_time(entries)
-    model = LogisticRegression(labelCol="on_podium", regParam=_RIDGE, tol=1e-4).fit(training_set(training, ENTRY_KEY))
-    probability = vector_to_array("probability")[1]
-    return model.transform(test).select(*ENTRY_KEY, "on_podium", probability.alias("podium_probability"))
+    training, test = split_by_time(pre_race_features(SourceFolder(spark, source_dir)))
+    model = fit_podium_model(training, PRE_RACE_FEATURES)
+    scored = model.transform(test.withColumn("features", as_vector(PRE_RACE_FEATURES)))
+    return scored.select(*ENTRY_KEY, _on_podium(), vector_to_array("probability")[1].alias("podium_probability"))
 
 
 def driver_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,6 +120,11 @@ def driver_strength_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return bradley_terry(materialize(finishes.select(*ENTRY_KEY, "finish_pos")))
 
 
-def _rank_against_result(entries: DataFrame, prediction: Column) -> DataFrame:
+def rank_against_result(entries: DataFrame, prediction: Column) -> DataFrame:
+    """Add each entry's ``predicted_rank`` in the order of ``prediction``, and its ``actual_rank``."""
     orders = {"predicted_rank": [prediction, "driver_id"], "actual_rank": ["position_order", "driver_id"]}
     return place_by(entries, ["race_id"], **orders)
+
+
+def _on_podium() -> Column:
+    return F.col("finish_position").between(1, PODIUM_PLACES).cast("int").alias("on_podium")

@@ -18,7 +18,7 @@ from lapledger.rules import ENTRY_KEY, FIELD_SIZE, SEASON_KEY, SMALLEST_FIELD
 from lapledger.runtime import concurrently, materialize
 from lapledger.sources.keyed_table import KeyedTable
 from lapledger.sources.output import OutputFolder
-from lapledger.sources.tables import SourceFolder
+from lapledger.sources.tables import SourceFolder, without_values
 
 _NULL_COUNTS = {f"null_{column}": column for column in CRITICAL_COLUMNS}
 
@@ -101,7 +101,8 @@ def publish_behind_quality_gate(
 
 
 def _session_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    dimensions = Dimensions(SourceFolder(spark, source_dir))
+    """The session tables as far as the checks look at them."""
+    dimensions = Dimensions(without_values(SourceFolder(spark, source_dir), "grid", "outcome", "position_text", "q1"))
     return for_each_session_table(spark, lambda name: SESSION_TABLES[name](dimensions))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapledger.functions.columns import any_null, evaluated_once, present
 from lapledger.functions.weather import hourly_arrays, is_valid_json, parse_response, sample_time
 from lapledger.operators.dedupe import latest
+from lapledger.runtime import materialize
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
 
@@ -45,9 +46,10 @@ def current_payloads(payloads: DataFrame) -> DataFrame:
 
 def explode_hourly_weather(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each usable payload into one observation per hour, and quarantine the others with the reason."""
-    payloads = SourceFolder(spark, source_dir)["weather_payloads"]
-    OutputFolder(spark, output_dir).quarantine("weather_payloads", unusable_payloads(payloads))
-    samples = usable_payloads(payloads).select("*", F.posexplode("hourly.time").alias("sample_no", "time"))
+    parsed = parse_payloads(SourceFolder(spark, source_dir)["weather_payloads"])
+    parsed = materialize(parsed.withColumn("response", F.when(present("reason"), F.col("response"))))
+    OutputFolder(spark, output_dir).quarantine("weather_payloads", parsed.where(present("reason")).drop("hourly"))
+    samples = parsed.where(F.isnull("reason")).select("*", F.posexplode("hourly.time").alias("sample_no", "time"))
     return samples.select(
         "payload_id",
         "sample_no",

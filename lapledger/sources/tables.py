@@ -57,6 +57,9 @@ SOURCE_SCHEMAS = {
         correction_id bigint, fix_kind string, driver_name string, driver_id bigint, series_id bigint, season int,
         line_no bigint, track string, position_text string, qualify_id bigint, result_id bigint, race_id bigint,
         block_size int""",
+    "tyre_stints": """
+        stint_id bigint, race_id bigint, driver_id bigint, stint_no int, compound string, first_lap int,
+        last_lap int""",
     "venues": """
         race_name string, circuit_id bigint, circuit_name string, country string, lat double, lng double, alt int""",
     "track_aliases": "track_key string, race_key string",
@@ -106,6 +109,15 @@ def within_seasons(tables: Tables, first: int, last: int) -> Tables:
     return ChainMap({name: tables[name].where(F.col("season").between(first, last)) for name in seasonal}, tables)
 
 
+def without_values(tables: Tables, *columns: str) -> Tables:
+    """The same tables with these columns of the sheets null, so that they are neither read, shuffled nor stored."""
+
+    def blanked(table: DataFrame) -> DataFrame:
+        return table.withColumns({name: F.lit(None).cast(kind) for name, kind in table.dtypes if name in columns})
+
+    return ChainMap({name: blanked(tables[name]) for name in ("named_results", "named_qualifying")}, tables)
+
+
 def of_session(rows: DataFrame, session_type: str) -> DataFrame:
     """The rows of races only, or of sprints only."""
     return rows.where(F.col("session_type") == session_type)
