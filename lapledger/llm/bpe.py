@@ -11,7 +11,6 @@ import heapq
 import os
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
