@@ -20,6 +20,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ class MatchSettings:
 
     threshold: float = 0.75
     shingle_words: int = 5
+    min_line_words: int = 13
     radius: int = 7
     size_step: float = 1.2
     part_bytes: int = 1 << 20
@@ -52,7 +54,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
 
     Case, punctuation and spacing are ignored. The similarity is the weighted Jaccard index of the item's shingles
     and those of its best window, which starts at word ``first_word`` (from 0). A shingle weighs its length in
-    bytes, each time it occurs, so runs of short function words count for little.
+    bytes, each time it occurs, so runs of short function words count for little. A line of at least
+    ``min_line_words`` words also stands for its item, as a question is often quoted without the rest.
 
     Null and empty texts match nothing, nor do items shorter than one shingle, which any text may hold by chance.
     A repeated benchmark row counts once; null and repeated ids pass through.
@@ -132,11 +135,17 @@ class HammingIndex:
 
 
 class _Benchmark:
-    """A part of the benchmark. Its lookup tables are built where they are used, so only the words travel."""
+    """A part of the benchmark as *passages*: its items and their long lines. Workers build the lookup tables."""
 
     def __init__(self, items: pa.Table, settings: MatchSettings) -> None:
         self._ids = items["item_id"].to_pylist()
-        self._words = plain_words(Texts.of(items["text"].combine_chunks()))
+        texts = items["text"].combine_chunks()
+        lines = pc.split_pattern(texts, "\n")
+        owners = lines.value_parent_indices().to_numpy()
+        is_long = np.diff(plain_words(Texts.of(lines.flatten())).offsets) >= settings.min_line_words
+        counts_alone = is_long & (lines.value_lengths().to_numpy()[owners] > 1)
+        self._items = [*range(len(texts)), *owners[counts_alone].tolist()]
+        self._words = plain_words(Texts.of(pa.concat_arrays([texts, lines.flatten().filter(counts_alone)])))
         self._bounds = self._words.offsets.tolist()
         self._settings = settings
 
@@ -144,10 +153,11 @@ class _Benchmark:
         """The text's number, the item's id, the first word and the similarity of each text's best windows."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
         bounds = words.offsets.tolist()
-        for text, item, start in self._alignments(words):
+        for text, passage, start in self._alignments(words):
+            item = self._items[passage]
             similarity_so_far = best.get((text, item), (0.0, 0))[0]
             if similarity_so_far < 1:
-                wanted = self._words.spelled(*self._bounds[item : item + 2])
+                wanted = self._words.spelled(*self._bounds[passage : passage + 2])
                 first, last = max(start, bounds[text]), min(start + len(wanted), bounds[text + 1])
                 similarity = weighted_similarity(wanted, words.spelled(first, last), self._settings.shingle_words)
                 if similarity >= self._settings.threshold and similarity > similarity_so_far:
@@ -155,21 +165,21 @@ class _Benchmark:
         return [(text, self._ids[item], first, similarity) for (text, item), (similarity, first) in best.items()]
 
     def _alignments(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """The text, the item and the word where the item would start, for all close windows, closest first."""
+        """The text, the passage and the word where that would start, for all close windows, closest first."""
         bounds = words.offsets.tolist()
         for begin in range(0, len(words.hashes), _SLICE_WORDS):
             windows = WindowFingerprints(words.hashes[begin : begin + _SLICE_WORDS + _LONGEST_WINDOW])
             hits = []
-            for size, index, items, shifts in self._size_classes:
+            for size, index, passages, shifts in self._size_classes:
                 for distance, probe, entry in index.search(windows.of_size(size)[:_SLICE_WORDS]):
                     text = bisect_right(bounds, begin + probe) - 1
                     if begin + probe + size <= bounds[text + 1]:
-                        hits.append((distance, (text, items[entry], begin + probe - shifts[entry])))
+                        hits.append((distance, (text, passages[entry], begin + probe - shifts[entry])))
             yield from dict.fromkeys(alignment for _, alignment in sorted(hits))
 
     @cached_property
     def _size_classes(self) -> list[tuple[int, HammingIndex, list[int], list[int]]]:
-        """For each window size in use: the index of the items' windows, with each one's item and place in it."""
+        """For each window size in use: the index of such windows, with each one's passage and place in it."""
         ladder = [self._settings.shingle_words]
         while (size := max(ladder[-1] + 1, int(ladder[-1] * self._settings.size_step))) <= _LONGEST_WINDOW:
             ladder.append(size)
@@ -178,9 +188,10 @@ class _Benchmark:
         windows, classes = WindowFingerprints(self._words.hashes), []
         for rung, size in enumerate(ladder):
             if len(members := np.flatnonzero(rungs == rung)):
-                items, shifts = np.repeat(members, lengths[members] - size + 1), ranges(0, lengths[members] - size + 1)
-                index = HammingIndex(windows.of_size(size)[firsts[items] + shifts], self._settings.radius)
-                classes.append((size, index, items.tolist(), shifts.tolist()))
+                counts = lengths[members] - size + 1
+                passages, shifts = np.repeat(members, counts), ranges(0, counts)
+                index = HammingIndex(windows.of_size(size)[firsts[passages] + shifts], self._settings.radius)
+                classes.append((size, index, passages.tolist(), shifts.tolist()))
         return classes
 
 

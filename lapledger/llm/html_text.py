@@ -105,6 +105,7 @@ class _Element:
     parent: _Element | None
     is_furniture: bool = False
     is_marked: bool = False
+    is_invisible: bool = False
     article: _Element | None = None
     form: _Element | None = None
     chars: int = 0
@@ -120,6 +121,12 @@ class _Element:
     def score(self) -> float:
         return (self.points + _ARTICLE_POINTS * self.is_marked) * (1 - self.link_density) if self.points else 0.0
 
+    def acquit(self) -> None:
+        """A wrapper around the page's main part is not furniture, even with a name such as ``sidebar-left``."""
+        element = self
+        while element.is_furniture and not element.is_invisible:
+            element.is_furniture, element = False, element.parent
+
 
 def _best_container(page: _Page) -> _Element | None:
     root = page.elements[0]
@@ -187,13 +194,17 @@ class _Page(HTMLParser):
             while self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self.handle_endtag(self._current.tag)
         parent = self._current
+        if tag == "main" or tag == "h1" and parent.article:
+            parent.acquit()
         self._open.append((tag, parent))
         self._open_counts[tag] += 1
-        is_furniture, is_marked = _read_attributes(dict(attrs)) if attrs else (False, False)
-        is_furniture = is_furniture or tag in _NEVER_TEXT or tag == "header" and not parent.article
+        is_hidden, is_furniture, is_marked = _read_attributes(dict(attrs)) if attrs else (False, False, False)
+        is_invisible = is_hidden or tag in _NEVER_TEXT
+        is_furniture = is_furniture or is_invisible or tag == "header" and not parent.article
         if tag in _BLOCKS or is_furniture:
             is_marked = is_marked or tag in ("article", "main")
             self._current = _Element(tag, parent, is_furniture or parent.is_furniture, is_marked)
+            self._current.is_invisible = is_invisible or parent.is_invisible
             self._current.article = self._current if tag == "article" else parent.article
             self._current.form = self._current if tag == "form" else parent.form
             self.elements.append(self._current)
@@ -230,10 +241,10 @@ class _Page(HTMLParser):
         self._link_chars = 0
 
 
-def _read_attributes(attributes: dict[str, str | None]) -> tuple[bool, bool]:
-    """Whether an element's attributes mark it as hidden or furniture, and whether as the article."""
+def _read_attributes(attributes: dict[str, str | None]) -> tuple[bool, bool, bool]:
+    """Whether an element's attributes mark it as hidden, as furniture, and as the article."""
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop")))).split()
     words = {word.lower() for name in names if not _LAYOUT_STATE.fullmatch(name) for word in _NAME_WORD.findall(name)}
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     is_hidden = is_hidden or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
-    return is_hidden or not words.isdisjoint(_FURNITURE_WORDS), not words.isdisjoint(_ARTICLE_WORDS)
+    return is_hidden, not words.isdisjoint(_FURNITURE_WORDS), not words.isdisjoint(_ARTICLE_WORDS)

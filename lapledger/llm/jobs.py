@@ -15,6 +15,7 @@ from lapledger.llm.neighbour_graph import build_neighbour_graph
 from lapledger.llm.neighbour_search import nearest_neighbours
 from lapledger.llm.secret_scan import BASE_RULES, find_secrets
 from lapledger.llm.suffix_dedup import remove_repeated_strings
+from lapledger.llm.token_trees import build_token_trees
 from lapledger.llm.toxicity import TOXIC_FROM, ToxicityModel, fit_toxicity_model
 from lapledger.operators.joins import lookup
 
@@ -92,6 +93,11 @@ def round_trip_tokens(spark: SparkSession, source_dir: str, rank_file: str | Non
     )
 
 
+def count_tokens(spark: SparkSession, source_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Count every document's tokens, and keep the tree from which later edits can update the count."""
+    return build_token_trees(read_table(spark, source_dir, "documents"), rank_file)
+
+
 def scan_for_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the secrets in every document; count and digest those of the base rules, and list all spans."""
 
@@ -114,3 +120,17 @@ def deduplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cut from every document the lines that are at most one edit away from an earlier line of the corpus."""
     cut = remove_repeated_lines(read_table(spark, source_dir, "documents").select("doc_id", "text"))
     return cut.select("doc.doc_id", "n_lines", "n_removed", "doc.text")
+
+
+JOBS = (
+    group_near_duplicates,
+    search_embeddings,
+    cut_repeated_passages,
+    score_toxicity,
+    flag_contamination,
+    extract_page_texts,
+    round_trip_tokens,
+    count_tokens,
+    scan_for_secrets,
+    deduplicate_lines,
+)

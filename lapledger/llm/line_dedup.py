@@ -6,9 +6,9 @@ lines under one key are within the bound of each other. Each is therefore verifi
 no pairs are formed within a group, however large it is.
 
 A line of n characters has 2n + 1 variants, which for a whole corpus would be many times its size. So the same
-join first runs with coarser deletions: of half the line, then of a sixteenth, a sixteenth of that, and so on. Lines that
-agree after deleting one character also agree after deleting any stretch around it. Only stretches whose key is
-shared by different lines are cut further, so no link is lost.
+join first runs with coarser deletions: of half the line, then of a sixteenth, a sixteenth of that, and so on.
+Lines that agree after deleting one character also agree after deleting any stretch around it. Only stretches
+whose key is shared by different lines are cut further, so no link is lost.
 """
 
 from __future__ import annotations

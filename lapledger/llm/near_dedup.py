@@ -98,8 +98,8 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
 
     rows = lookup(signed.select("doc_id", "n_shingles"), copies, ["doc_id"])
     rows = lookup(rows.withColumn("original", F.coalesce("original", "doc_id")), roots, ["original"])
-    component = F.coalesce("root", "original")
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(rows.doc_id).alias("kept"))
+    rows = rows.select("doc_id", "n_shingles", F.coalesce("root", "original").alias("component_id"))
+    return rows.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
 def _sign(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +162,9 @@ def _likely_clusters(small: DataFrame, signed: DataFrame, settings: JoinSettings
             matrix = Texts.of(sketches).data.reshape(-1, MINHASHES)
             labels = sketch_clusters(matrix, offsets_of(sizes), settings.min_matches)
             is_heavy = np.bincount(labels, loads.to_numpy())[labels] > _MERGED_LOAD
-            columns = {"first": ids[labels], "node": np.repeat(batch["node"].to_numpy(), sizes) * is_heavy, "doc_id": ids}
-            yield pa.record_batch(columns).filter(np.bincount(labels)[labels] > 1)
+            node = np.repeat(batch["node"].to_numpy(), sizes) * is_heavy
+            rows = pa.record_batch({"first": ids[labels], "node": node, "doc_id": ids})
+            yield rows.filter(np.bincount(labels)[labels] > 1)
 
     sketches = probably_among(signed, small).select("doc_id", "sketch").distinct()
     members = F.sort_array(F.collect_list(F.struct("doc_id", "load", "sketch"))).alias("members")
@@ -197,7 +198,8 @@ def _link_crowds(docs: DataFrame, dense: DataFrame, settings: JoinSettings) -> D
 
     rooted = lookup(members, met, ["cell", "doc_id"])
     central = met.select("cell", F.col("doc_id").alias("centre"), "root")
-    strays = _in_blocks(lookup(rooted, central, ["cell", "centre", "root"], "left_anti").select("centre", "doc_id", "load"))
+    strays = lookup(rooted, central, ["cell", "centre", "root"], "left_anti")
+    strays = _in_blocks(strays.select("centre", "doc_id", "load"))
 
     def against(side: DataFrame, other: DataFrame, *tile: str) -> DataFrame:
         counts = other.groupBy("centre").agg(F.max("block").alias("last"))

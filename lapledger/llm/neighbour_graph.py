@@ -24,6 +24,7 @@ from lapledger.llm.arrays import from_lists, owners_of, ranges, run_offsets, to_
 from lapledger.llm.blocks import sorted_groups
 from lapledger.llm.corpus import map_batches, stored
 from lapledger.operators.joins import lookup
+from lapledger.runtime import iteration_store
 
 _LIST_SCHEMA = "node bigint, others array<bigint>, scores array<double>"
 _MATRIX_CELLS = 1 << 20
@@ -61,21 +62,23 @@ def build_neighbour_graph(vectors: DataFrame, settings: GraphSettings = GraphSet
     parallelism = min(vectors.sparkSession.sparkContext.defaultParallelism, size // settings.first_circle)
     blocks = max(1, parallelism, round(size / settings.block_nodes))
 
-    def improve(members: DataFrame, known: DataFrame, graph: DataFrame | None) -> DataFrame:
+    store = iteration_store(vectors.sparkSession)
+
+    def improve(members: DataFrame, graph: DataFrame | None) -> DataFrame:
         circles = members.groupBy("node", block_of("circle", blocks)).agg(F.collect_set("circle").alias("circles"))
-        gathered = by_block(lookup(circles, known, ["node"], "inner"), blocks)
-        lists = map_batches(gathered, partial(_propose, settings.degree), _LIST_SCHEMA).withColumn("is_new", F.lit(True))
+        gathered = by_block(lookup(circles, _with_floor(nodes, graph, settings.degree), ["node"], "inner"), blocks)
+        lists = map_batches(gathered, partial(_propose, settings.degree), _LIST_SCHEMA)
+        lists = lists.withColumn("is_new", F.lit(True))
         if graph is not None:
             lists = lists.unionByName(graph.drop("changes").withColumn("is_new", F.lit(False)))
         lists = by_block(lists.select("*", block_of("node", blocks)), blocks)
-        return stored(map_batches(lists, partial(_keep_best, settings.degree), f"{_LIST_SCHEMA}, changes bigint"), "graph")
+        return store(map_batches(lists, partial(_keep_best, settings.degree), f"{_LIST_SCHEMA}, changes bigint"))
 
     count = 1 + size // settings.first_circle
     draws = (2 * F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(count)) + draw for draw in range(2))
-    graph = improve(nodes.select("node", F.explode(F.array(*draws)).alias("circle")), _with_floor(nodes, None, 0), None)
+    graph = improve(nodes.select("node", F.explode(F.array(*draws)).alias("circle")), None)
     for _ in range(settings.max_iterations if count > 1 else 0):
-        members = _both_ways(graph, settings.degree).toDF("circle", "node")
-        graph = improve(members, _with_floor(nodes, graph, settings.degree), graph)
+        graph = improve(_both_ways(graph, settings.degree).toDF("circle", "node"), graph)
         if (graph.agg(F.sum("changes")).first()[0] or 0) < settings.min_change * settings.degree * size:
             break
     return NeighbourGraph(nodes, rows, _both_ways(graph, 2 * settings.degree), size, blocks)
@@ -107,7 +110,7 @@ def by_block(rows: DataFrame, blocks: int, *order: Column) -> DataFrame:
 
 
 def best_per(rows: DataFrame, key: str, count: int, tie: str) -> DataFrame:
-    """The ``count`` rows of each ``key`` with the highest ``score``, with their ``rank``; cut before the shuffle too."""
+    """The ``count`` rows of each ``key`` with the highest ``score``, and their ``rank``. Map tasks cut early."""
     rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), tie))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
@@ -184,7 +187,9 @@ def _keep_best(degree: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield lists.append_column("changes", pa.array(changes))
 
 
-def _best_lists(nodes: np.ndarray, others: np.ndarray, scores: np.ndarray, degree: int) -> tuple[pa.RecordBatch, np.ndarray]:
+def _best_lists(
+    nodes: np.ndarray, others: np.ndarray, scores: np.ndarray, degree: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
     """One row per node with its best edges, and the places of those edges in the input."""
     chosen = top_per_owner(nodes, scores, degree)
     offsets = run_offsets(nodes[chosen])

@@ -27,6 +27,7 @@ from lapledger.llm.neighbour_graph import (
     top_per_owner,
 )
 from lapledger.operators.joins import lookup
+from lapledger.runtime import iteration_store
 
 _PAIRS_AT_ONCE = 1 << 13
 
@@ -34,7 +35,7 @@ _PAIRS_AT_ONCE = 1 << 13
 def nearest_neighbours(
     graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 160, min_change: float = 0.1
 ) -> DataFrame:
-    """The ``k`` rows found with the largest inner product for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` rows found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``; unusable rows are left out as they are from the graph. The row with
     the query's own id is never an answer. Scores are exact, in double precision, and ties go to the smaller id.
@@ -46,6 +47,7 @@ def nearest_neighbours(
     probes = probes.withColumnRenamed("node", "probe")
     edges = graph.edges.groupBy("node", block_of("other", graph.blocks)).agg(F.collect_set("other").alias("others"))
     edges = stored(edges, "graph-edges")
+    store = iteration_store(queries.sparkSession)
 
     def advance(wanted: DataFrame, searching: DataFrame, beams: DataFrame | None) -> DataFrame:
         found = _score(graph, wanted, searching, beam).withColumn("is_new", F.lit(True))
@@ -53,7 +55,7 @@ def nearest_neighbours(
             found = found.unionByName(beams.drop("rank").withColumn("is_new", F.lit(False)))
         seen = found.repartition("probe").groupBy("probe", "node")
         seen = seen.agg(F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
-        return stored(best_per(seen, "probe", beam, "node"), "beams")
+        return store(best_per(seen, "probe", beam, "node"))
 
     beams = advance(_entry_points(graph, probes, edges, beam), probes.withColumn("floor", F.lit(-np.inf)), None)
     while (beams.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > min_change:
@@ -102,7 +104,8 @@ def _serve_block(beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             scores = np.einsum("ij,ij->i", probes[owners, :width], vectors[np.searchsorted(ids, others), :width])
             high = np.flatnonzero(scores >= part["floor"].to_numpy()[owners])
             best = high[top_per_owner(owners[high], scores[high], beam)]
-            yield pa.record_batch({"probe": part["probe"].take(owners[best]), "node": others[best], "score": scores[best]})
+            columns = [part["probe"].take(owners[best]), others[best], scores[best]]
+            yield pa.record_batch(columns, ["probe", "node", "score"])
 
 
 def _answers(graph: NeighbourGraph, beams: DataFrame, askers: DataFrame, k: int) -> DataFrame:

@@ -6,7 +6,7 @@ lists, and the pattern then runs only on the documents that remain. A rule witho
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,8 +38,9 @@ class Rule:
 
 
 # Secrets by their general shape.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule("assign", _ASSIGNMENT, min_length=6, group=2),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -145,6 +146,6 @@ def _running_totals(values: Column) -> Column:
     return _with(_with(values, in_strides), totals)
 
 
-def _with(value: Column, use) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -47,6 +47,7 @@ from lapledger.runtime import shuffle_partitions, spread
 # A position within a slice shares a 32-bit integer with a 16-bit hash.
 _SLICE_BYTES = 1 << 16
 _RUN_SUFFIXES = 150_000
+_RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
 _SPAN_SCHEMA = "doc_id bigint, start bigint, end bigint"
 _RUN_SCHEMA = """
     bucket bigint, shared array<bigint>, tails array<binary>, leads array<binary>, doc_ids array<bigint>,
@@ -80,7 +81,7 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, bucket_suffix
     spans = _repeated_spans(docs.where("doc_id IS NOT NULL"), min_bytes, bucket_suffixes)
     by_document = spans.groupBy("doc_id").agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
     marked = with_findings(docs, stored(by_document, "repeated-spans"))
-    return map_batches(marked, _cut, "doc_id bigint, n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary")
+    return map_batches(marked, _cut, _RESULT_SCHEMA)
 
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int) -> DataFrame:
@@ -89,7 +90,8 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int) -> Da
     repeated = stored(prefixes.groupBy("prefix").agg(F.sum("times").alias("total")).where("total > 1"), "suffix-totals")
     wanted = lookup(probably_among(prefixes, repeated, "prefix"), repeated, ["prefix"], "inner").groupBy("doc_id")
     hot = F.when(F.col("total") > bucket_suffixes // 4, F.col("prefix"))
-    wanted = stored(wanted.agg(F.collect_set("prefix").alias("prefixes"), F.collect_set(hot).alias("hot")), "suffix-picks")
+    wanted = wanted.agg(F.collect_set("prefix").alias("prefixes"), F.collect_set(hot).alias("hot"))
+    wanted = stored(wanted, "suffix-picks")
 
     suffixes = repeated.agg(F.sum("total")).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), suffixes // bucket_suffixes)
@@ -127,8 +129,8 @@ def _sample(texts: Texts, min_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 def _count_prefixes(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_blocks(batches):
-        ids = rows["doc_id"].to_numpy()
-        found = [pa.table({"doc_id": ids[owners], "prefix": hashes}) for owners, *_, hashes in _sample(texts, min_bytes)]
+        ids, samples = rows["doc_id"].to_numpy(), _sample(texts, min_bytes)
+        found = [pa.table({"doc_id": ids[owners], "prefix": hashes}) for owners, *_, hashes in samples]
         if found:
             counts = pa.concat_tables(found).group_by(["doc_id", "prefix"], False).aggregate([([], "count_all")])
             yield from counts.rename_columns({"count_all": "times"}).to_batches()

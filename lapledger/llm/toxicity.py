@@ -119,7 +119,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: FtrlSetting
     shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(1 + (size or 0) // settings.shard_bytes)))
     shuffled = spread(shards, "shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "text")
     fitted = map_batches(shuffled, fit, "feature bigint, weight double")
-    return ToxicityModel.from_table(fitted.groupBy("feature").agg(F.sum("weight").alias("weight")), settings.max_weights)
+    averaged = fitted.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight"))
+    return ToxicityModel.from_table(averaged, settings.max_weights)
 
 
 def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

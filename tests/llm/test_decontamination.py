@@ -60,6 +60,13 @@ def test_matches_equal_those_of_comparing_every_window(spark, settings):
     assert "Exchange" not in plan_of(found)
 
 
+def test_a_long_line_stands_for_its_item_and_a_short_one_does_not(spark):
+    question, answer = prose(1, 13), prose(2, 12)
+    docs = documents(spark, [(1, f"so {question} then"), (2, f"so {answer} then"), (3, f"{question} {answer}")])
+    found = find_contamination(docs, benchmark(spark, [(7, f"{question}\n{answer}")]))
+    assert rows_of(found, "doc_id", "item_id") == [(1, 7), (3, 7)]
+
+
 def test_odd_rows_have_defined_results(spark):
     item = prose(1, 20)
     shouted = "“" + item.upper().replace(" ", ",\n") + "”"

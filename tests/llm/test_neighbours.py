@@ -22,7 +22,7 @@ def test_recall_against_brute_force_for_indexed_and_new_queries(spark):
     scores = points.astype(np.float64) @ points[:3000].astype(np.float64).T
     np.fill_diagonal(scores, -np.inf)
     assert [row[:2] for row in found] == [(query, rank) for query in range(2950, 3050) for rank in range(1, 11)]
-    assert [score for *_, score in found] == pytest.approx([scores[query, other] for query, _, other, _ in found], 1e-12)
+    assert all(score == pytest.approx(scores[query, other], 1e-12) for query, _, other, score in found)
     hits = [other in np.argsort(-scores[query])[:10] for query, _, other, _ in found]
     assert min(np.mean(hits[:500]), np.mean(hits[500:])) >= 0.9
 

@@ -32,7 +32,8 @@ def satisfies(text, query):
 
 
 @pytest.mark.parametrize(
-    "pattern", ["abc", "ab(c|d)+ab", "a[bc]d?ab", "(abc|d)a", "(?i)ABC.*cda", "(ab){2,}c", "ab(?=c)cd", "ab[^c]ab", "abc|"]
+    "pattern",
+    ["abc", "ab(c|d)+ab", "a[bc]d?ab", "(abc|d)a", "(?i)ABC.*cda", "(ab){2,}c", "ab(?=c)cd", "ab[^c]ab", "abc|"],
 )
 def test_a_text_with_a_match_always_satisfies_the_query(pattern):
     draw, query = random.Random(pattern), required_trigrams(pattern)

@@ -33,7 +33,8 @@ def test_the_loser_tree_merges_in_order_with_common_prefixes(runs):
     merged = list(merge_runs(list(map(front_code, runs))))
     strings = [runs[run][place] for run, place, _ in merged]
     assert strings == sorted(sum(runs, []))
-    assert [shared for *_, shared in merged] == [len(os.path.commonprefix(pair)) for pair in zip([b"", *strings], strings)]
+    prefixes = map(os.path.commonprefix, zip([b"", *strings], strings))
+    assert [shared for *_, shared in merged] == list(map(len, prefixes))
 
 
 def test_the_loser_tree_never_reads_a_known_prefix_again(monkeypatch):
@@ -66,5 +67,6 @@ def test_exactly_the_repeated_bytes_are_removed(spark, size, bucket_suffixes):
 def test_odd_rows_have_defined_results(spark):
     text, other = "a" + prose(3, 90), "b" + prose(4, 90)
     found = remove_repeated_strings(documents(spark, [(1, text), (1, text), (None, other), (2, other), (3, None)]))
-    assert rows_of(found, "doc_id", "kept") == [(None, other.encode()), (1, b""), (1, b""), (2, other.encode()), (3, b"")]
+    whole = other.encode()
+    assert rows_of(found, "doc_id", "kept") == [(None, whole), (1, b""), (1, b""), (2, whole), (3, b"")]
     assert remove_repeated_strings(documents(spark, [])).isEmpty()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from lapledger.llm.toxicity import FtrlSettings, ToxicityModel, fit_toxicity_model
-from tests.llm.corpora import documents, prose, with_clashing_columns, words
+from tests.llm.corpora import documents, prose, words
 from tests.support import plan_of, rows_of, table
 
 # Stand-ins for insults, made up for the tests. The two words of the phrase are harmless apart.
@@ -13,7 +13,7 @@ PHRASE = ("soggy", "walnut")
 
 
 def labels(spark, rows):
-    return with_clashing_columns(table(spark, "doc_id bigint, mark int", rows)).drop("toxic").withColumnRenamed("mark", "toxic")
+    return table(spark, "doc_id bigint, toxic int, text string", ((*row, "extra") for row in rows))
 
 
 def example(key):
