@@ -94,8 +94,7 @@ def main_text(html: str) -> str:
         if element is best or element.parent is best.parent and _continues(best, element, bar):
             element.kept = True
         elif element.parent and element.parent.kept:
-            is_link_list = element.tag in _CONTAINERS and element.link_density > _MAX_LINK_DENSITY
-            element.kept = not is_link_list and element.tag != "form"
+            element.kept = not element.is_link_list and element.tag != "form"
     return "\n".join(text for element, text in page.blocks if element.kept)
 
 
@@ -110,6 +109,8 @@ class _Element:
     form: _Element | None = None
     chars: int = 0
     link_chars: int = 0
+    chars_in_link_lists: int = 0
+    link_chars_in_link_lists: int = 0
     points: float = 0.0
     kept: bool = False
 
@@ -117,6 +118,12 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_link_list(self) -> bool:
+        """Whether this container is mostly links, even without the link lists inside it."""
+        links, chars = self.link_chars - self.link_chars_in_link_lists, self.chars - self.chars_in_link_lists
+        return self.tag in _CONTAINERS and links > _MAX_LINK_DENSITY * chars
+
     @property
     def score(self) -> float:
         return (self.points + _ARTICLE_POINTS * self.is_marked) * (1 - self.link_density) if self.points else 0.0
@@ -131,8 +138,11 @@ class _Element:
 def _best_container(page: _Page) -> _Element | None:
     root = page.elements[0]
     for element in reversed(page.elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
+        parent, is_list = element.parent, element.is_link_list
+        parent.chars += element.chars
+        parent.link_chars += element.link_chars
+        parent.chars_in_link_lists += element.chars if is_list else element.chars_in_link_lists
+        parent.link_chars_in_link_lists += element.link_chars if is_list else element.link_chars_in_link_lists
     for element, text in page.blocks:
         # Some sites wrap the whole page in a form; any smaller form is not the article.
         if element.form and 2 * element.form.chars <= root.chars:
