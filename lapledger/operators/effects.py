@@ -54,7 +54,8 @@ def ridge_effects(
     for _ in range(max_iterations):
         state = store(with_image(state))
         products = (residual * residual / scale, residual * image / scale, image * image / scale, direction * image)
-        worst, norm, cross, image_norm, curvature = state.agg(F.max(F.abs(residual) / scale), *map(F.sum, products)).first()
+        totals = state.agg(F.max(F.abs(residual) / scale), *map(F.sum, products))
+        worst, norm, cross, image_norm, curvature = totals.first()
         if worst is None or worst <= tolerance:
             return state.select("effect", "rows", "size")
         step = norm / curvature

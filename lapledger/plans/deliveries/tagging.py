@@ -16,7 +16,9 @@ from lapledger.sources.plain_files import write_files
 from lapledger.sources.tables import SourceFolder
 
 _DRIVER_LAYOUT = {"driver_name": LAYOUTS["results"]["driver_name"]}
-_LONGEST_STEM = 100
+
+# File systems allow a name 255 bytes, and a character may take four.
+_LONGEST_STEM = 57
 
 
 def tag_files_with_driver_ids(
@@ -29,13 +31,15 @@ def tag_files_with_driver_ids(
     """
     tables = SourceFolder(spark, source_dir)
     files = delivered_files(tables, folder)
-    stem = F.regexp_replace(F.regexp_replace("file_name", r"(?i)\.csv\z", ""), r"[/\\:\p{Cntrl}[^\x00-߿]]", "_")
+    stem = F.regexp_replace(F.regexp_replace("file_name", r"(?i)\.csv\z", ""), r"[/\\:\p{Cntrl}]", "_")
     path = F.format_string("%s/%d_%s.csv", bucket_of("file_id"), "file_id", F.substring(stem, 1, _LONGEST_STEM))
     counts = write_tagged_copies(files, tables["drivers"], path, OutputFolder(spark, output_dir), "tagged_files")
     return files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0)
 
 
-def write_tagged_copies(files: DataFrame, drivers: DataFrame, path: Column, output: OutputFolder, name: str) -> DataFrame:
+def write_tagged_copies(
+    files: DataFrame, drivers: DataFrame, path: Column, output: OutputFolder, name: str
+) -> DataFrame:
     """Replace the output ``name`` by a copy of each file under its ``path``, and count the rows by ``file_id``.
 
     A copy keeps its file's columns, quoting and row order. Names are matched without their accents, and

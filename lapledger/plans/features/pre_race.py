@@ -31,7 +31,8 @@ def ranker_features(tables: Tables) -> DataFrame:
     Only earlier races of the same series count as history, and only where the car has a result.
     """
     races = materialize(numbered_races(tables))
-    cars = materialize(lookup(_cars(tables), races, ["race_id"], "inner").select(*_OWN_COLUMNS, *_RESULT_COLUMNS, "race_ord"))
+    cars = lookup(_cars(tables), races, ["race_id"], "inner")
+    cars = materialize(cars.select(*_OWN_COLUMNS, *_RESULT_COLUMNS, "race_ord"))
     rows, driver_form, team_form, points = concurrently(
         races.sparkSession,
         lambda: _with_record(cars),
@@ -53,7 +54,8 @@ def _cars(tables: Tables) -> DataFrame:
     qualifying = tables["keyed_qualifying"].withColumns(decode_segments())
     qualifying = qualifying.withColumnsRenamed({"quali_pos": "quali_position", "constructor_id": "qualified_for"})
     qualifying = qualifying.select("qualify_id", *ENTRY_KEY, "qualified_for", "quali_position", *SEGMENT_COLUMNS)
-    cars = final_race_results(tables["keyed_results"]).join(latest(qualifying, ENTRY_KEY, "qualify_id"), [*ENTRY_KEY], "full")
+    results = final_race_results(tables["keyed_results"])
+    cars = results.join(latest(qualifying, ENTRY_KEY, "qualify_id"), [*ENTRY_KEY], "full")
     return cars.withColumn("constructor_id", F.coalesce("constructor_id", "qualified_for"))
 
 
@@ -66,6 +68,7 @@ def _with_record(cars: DataFrame) -> DataFrame:
 
 def _points_before(cars: DataFrame, weekends: DataFrame) -> DataFrame:
     key = (*ENTRY_KEY, *SEASON_KEY, "race_ord")
-    scored = stack(weekends.select(*key, "points"), cars.select(*key)).groupBy(*key).agg(F.sum("points").alias("points"))
+    scored = stack(weekends.select(*key, "points"), cars.select(*key))
+    scored = scored.groupBy(*key).agg(F.sum("points").alias("points"))
     before = totals_before(scored, [*SEASON_KEY, "driver_id"], "race_ord", {"points_before": F.col("points")})
     return before.select(*ENTRY_KEY, settled(F.col("points_before")).alias("points_before"))

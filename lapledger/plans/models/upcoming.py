@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ class RaceModels:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store both models and the fill values as one new version, a table with a row per input."""
-        columns = {"fill_value": self.fill_values, "ranker_weight": self.ranker_weights, "podium_weight": self.podium_weights}
+        columns = dict(zip(("fill_value", "ranker_weight", "podium_weight"), astuple(self)))
         records = [{"input": name} | {column: values[name] for column, values in columns.items()} for name in _INPUTS]
         records.append({"input": _INTERCEPT, "podium_weight": self.podium_intercept})
         with Versions(spark, folder).writing() as version:

@@ -124,6 +124,12 @@ class League:
         payload = {"obs_date": date(2024, 5, day), "fetched_at": datetime(2024, 6, fetched_day), "http_status": 200}
         return self.add("weather_payloads", response=response, **VENUE | payload | values)["payload_id"]
 
+    def change(self, table: str, changes: dict, **values) -> None:
+        """Change the unsaved records that have all these values."""
+        for record in self.pending[table]:
+            if values.items() <= record.items():
+                record.update(changes)
+
     def remove(self, table: str, **values) -> None:
         """Take back the unsaved records that have all these values."""
         self.pending[table] = [record for record in self.pending[table] if not values.items() <= record.items()]

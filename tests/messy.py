@@ -30,6 +30,7 @@ _ODD_VALUES = {
     "named_results": {**_ENTRANT, "position_text": _POSITIONS, "outcome": _OUTCOMES, "grid": [None, 0]},
     "named_qualifying": {**_ENTRANT, "position_text": _POSITIONS, **_LAP_TIMES},
     "season_drivers": _ENTRANT,
+    "tyre_stints": {"stint_no": [0, 2, 99], "first_lap": [None, 0], "compound": [None, "ULTRA"]},
     "corrections": dict.fromkeys(("driver_name", "driver_id", "line_no", "qualify_id", "result_id"), [None]),
 }
 _DAMAGE = {

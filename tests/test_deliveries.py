@@ -61,17 +61,18 @@ def test_tagged_files_keep_their_columns_and_order(spark, league, out):
     for _ in range(2):
         tag_files_with_driver_ids(spark, league.save(), out)
 
-    files = data_files(f"{out}/tagged_files")
-    tagged = {path.parent.name: list(csv.reader(path.read_text(encoding="utf-8").splitlines())) for path in files}
+    files = list(Path(out, "tagged_files").glob("*/*"))
+    tagged = {path.name: list(csv.reader(path.read_text(encoding="utf-8").splitlines())) for path in files}
+    name = "League_2024season_results.csv"
     assert len(files) == 3
-    assert tagged[f"file_id={drifted}"] == [
+    assert tagged[f"{drifted}_{name}"] == [
         ["Unnamed: 0", " DRIVER ", "Total Time/Gap/Retirement", "No", "Points", "driver_id"],
         ["0", 'Zoë "Z" Number1, Jr.', "+1.5", "12.0", "0.5", ""],
         ["2", "N/A", "\\N", "x", "None", ""],
         ["3", " Zoë Number2", "", "", "", "2"],
     ]
-    assert [record[-1] for record in tagged[f"file_id={full}"]] == ["driver_id", *map(str, range(1, 21))]
-    assert tagged[f"file_id={header_only}"] == [["Driver", "driver_id"]]
+    assert [record[-1] for record in tagged[f"{full}_{name}"]] == ["driver_id", *map(str, range(1, 21))]
+    assert tagged[f"{header_only}_{name}"] == [["Driver", "driver_id"]]
 
 
 def test_only_a_newer_delivery_replaces_a_sheet(spark, league, out):

@@ -4,16 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
-from lapledger.operators.ranking import number_by
-from lapledger.operators.sequence import number_rows
+from lapledger.operators.ranking import number_by, rank_by, sum_ahead
+from lapledger.operators.ratings import meeting_levels
+from lapledger.operators.sequence import label_runs, number_rows
 from lapledger.plans.cleaning.named import completed_race_sheets
 from lapledger.plans.features.entries import qualify_start_finish
+from lapledger.plans.identity.lineage import renamings, team_name_lineage
+from lapledger.plans.quality.keyed import irregular_keyed_runs
 from lapledger.rules import SHEET_KEY
-from lapledger.runtime import WINDOW_ROWS_SETTING
+from lapledger.runtime import SCATTERED_SETTING, WINDOW_ROWS_SETTING
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder, sheet_lines, within_seasons
 from lapledger.streaming.runner import Pace, adopted_by, once_per_key, run_streams
-from tests.support import plan_of, settings
+from tests.support import assert_matches_statement, plan_of, rows_of, settings
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -38,6 +41,19 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def rows_sent_to_one_task(frame):
+    """How many rows the plan of a collected DataFrame passed through shuffles with a single partition."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange" and node.outputPartitioning().numPartitions() == 1:
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        for child in [node.plan()] if node.nodeName().endswith("QueryStage") else children:
+            yield from walk(child)
+
+    return sum(walk(frame._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def test_a_hot_key_is_split_when_looked_up_in_a_fresh_aggregate(spark, skewed):
     with settings(spark, SMALL_SKEW_LIMITS):
         sizes = skewed.groupBy("k").count()
@@ -64,6 +80,47 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, skewed):
         assert largest_task_share(number_by(skewed, ["k"], place=[F.col("id").cast("string")])) < 0.1
 
 
+def test_a_null_group_is_ranked_alike_beside_small_and_large_groups(spark):
+    rows = spark.range(30).selectExpr("id", "nullif(id % 3, 0) AS k", "id % 4 AS score")
+
+    def ranked():
+        results = number_by(rows, ["k"], n=["id"]), rank_by(rows, ["k"], "score", "n")
+        return list(map(rows_of, (*results, sum_ahead(rows, ["k"], ["id"], F.col("score"), "n"))))
+
+    with settings(spark, {WINDOW_ROWS_SETTING: 4}):
+        split = ranked()
+    assert split == ranked() and list(map(len, split)) == [30, 30, 30]
+
+
+def test_ids_a_million_apart_do_not_meet_in_one_task(spark, tmp_path):
+    rows = spark.range(60_001, numPartitions=16).selectExpr("id * 1000000 AS qualify_id", "id div 20 AS race_id")
+    rows.write.parquet(str(tmp_path / "keyed_qualifying.parquet"))
+    with settings(spark, SMALL_SKEW_LIMITS):
+        runs = irregular_keyed_runs(spark, str(tmp_path))
+        assert rows_of(runs) == [(60_000, 60_000, 1, 3_000)]
+        assert 0 < rows_sent_to_one_task(runs) <= 32
+        with settings(spark, {SCATTERED_SETTING: True}):
+            assert largest_task_share(label_runs(rows, [], "qualify_id", "race_id")) < 0.1
+
+
+def test_the_levels_of_a_giant_race_meet_in_many_tasks(spark):
+    levelled = spark.range(5_000).select(F.lit(1).alias("race_id"), F.col("id").alias("level"))
+    with settings(spark, SMALL_SKEW_LIMITS):
+        meetings = meeting_levels(levelled, ["race_id"], tiled=True)
+        assert largest_task_share(meetings) < 0.1
+        assert meetings.agg(F.sum(F.col("level") * F.col("rival_level"))).first()[0] == sum(range(5_000)) ** 2
+
+
+def test_two_placeholder_names_link_their_teams_with_few_links(spark, league):
+    seats = [(season, f"Team {season} {n}", name) for season in (2023, 2024) for n in range(100) for name in "xy"]
+    seats += [(2023, "Old", "x"), (2023, "Old", "ann"), (2024, "New", "x"), (2024, "New", "ann"), (2024, "Lone", "y")]
+    for line_no, (season, team, name) in enumerate(seats):
+        league.add("season_drivers", series_id=1, season=season, line_no=line_no, team=team, driver_name=name)
+    listed = SourceFolder(spark, league.save())["season_drivers"]
+    assert renamings(listed.select("series_id", "season", "team", listed.driver_name.alias("name_key"))).count() == 200
+    assert_matches_statement(team_name_lineage(spark, league.save()), league.folder, "team_name_lineage")
+
+
 def test_numbering_scans_and_deduplicates_its_input_once(spark, data_dir):
     lines = sheet_lines(SourceFolder(spark, data_dir / "sf0.001")["named_results"], "track")
     with settings(spark, {WINDOW_ROWS_SETTING: 7}):
