@@ -3,7 +3,9 @@
 The join is that of Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join" (2018). A node of a
 tree picks two MinHash functions at random and sends each of its documents to one child per function, that of its
 minwise token. Similar documents are likely to stay together on some path, and independent trees raise that chance
-to the target recall. Equal sets are collapsed beforehand. A node stops branching in one of two ways:
+to the target recall. Equal sets are collapsed beforehand. Nodes branch by shuffles until they fit in a task, and
+within that task from then on. Below the first level, one byte of each token, the *sketch*, is enough to tell a
+node's documents apart. A node stops branching in one of two ways:
 
 * A **small** node is compared exhaustively: first on sketches, and what these cannot rule out on full sets.
 * A **dense** node, one that kept most of its parent, is a crowd of near copies that branching would hardly shrink.
@@ -19,7 +21,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -27,31 +29,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.arrays import offsets_of, to_binary
+from lapledger.llm.arrays import run_offsets, to_binary, to_lists
 from lapledger.llm.blocks import Texts, sorted_groups, text_blocks
-from lapledger.llm.corpus import id_and_text, map_batches, probably_among, stored, with_findings
-from lapledger.llm.set_similarity import MINHASHES, shingle_sets, signatures, similar_clusters, sketch_clusters
+from lapledger.llm.corpus import id_and_text, map_batches, probably_among, stored
+from lapledger.llm.set_similarity import (
+    BRANCHES,
+    MINHASHES,
+    children_of,
+    connect,
+    shingle_sets,
+    signatures,
+    similar_clusters,
+    sketch_clusters,
+)
 from lapledger.operators.components import smallest_connected
-from lapledger.operators.joins import lookup
-from lapledger.runtime import spread
+from lapledger.operators.conform import stack
+from lapledger.operators.joins import having_key, lookup
+from lapledger.runtime import concurrently, spread
 
-_BRANCHES = 2
+_LINKS_PER_TASK = 1_000_000
 # Clusters up to this share of a task's load are merged with their likes from other nodes, to be compared once.
 _MERGED_LOAD = 0.5
 
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """What is similar, how surely a pair right at the threshold is found, and how much one task compares."""
+    """What is similar, how surely a pair right at the threshold is found, and how much one task holds."""
 
     threshold: float = 0.75
     shingle_words: int = 5
     recall: float = 0.99999
     leaf_documents: int = 1024
     leaf_shingles: int = 1_000_000
+    subtree_documents: int = 16_384
 
     def __post_init__(self) -> None:
-        if not (1 / _BRANCHES < self.threshold <= 1 and 0 < self.recall < 1):
+        if not (1 / BRANCHES < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be above 0.5 and at most 1, and recall between 0 and 1")
 
     @property
@@ -63,6 +76,11 @@ class JoinSettings:
         lost = ((1 - self.threshold) / self.threshold) ** 2
         return math.ceil(math.log((1 - self.recall) / 2, lost)) if lost else 1
 
+    @property
+    def dense_share(self) -> float:
+        """The share of its parent from which a node is dense. Others shrink fast, so the depth is logarithmic."""
+        return min(self.threshold, 0.9)
+
     @property
     def min_matches(self) -> int:
         """The most agreeing sketch bytes that can be demanded at the other half of that probability."""
@@ -80,25 +98,22 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     with that id is ``kept``.
 
     A text that is null or has no words is linked with nothing, and so is a row without an id; both are kept.
-    Rows that repeat an id are one document and share their component.
+    A repeated row gets the same result each time; if an id has several texts, the links of all count for it.
     """
     docs = id_and_text(docs)
-    schema = "doc_id bigint, n_shingles bigint, digest binary, tokens binary, sketch binary"
+    schema = "doc_id bigint, n_shingles bigint, digest binary, sketch binary, children array<bigint>"
     signed = stored(map_batches(docs, partial(_sign, settings), schema), "signatures")
-    filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    copies = stored(_copies(filled), "equal-sets")
-    load = F.greatest(F.lit(1 / settings.leaf_documents), F.col("n_shingles") / settings.leaf_shingles)
-    sets = with_findings(filled, copies).where("original IS NULL").withColumn("load", load)
-
-    small, dense = _grow_trees(sets, settings)
-    links = _compare(docs, _likely_clusters(small, filled, settings), settings).drop("cell")
-    if dense is not None:
-        links = links.union(_link_crowds(docs, dense, settings))
-    roots = smallest_connected(links).toDF("original", "root")
-
-    rows = lookup(signed.select("doc_id", "n_shingles"), copies, ["doc_id"])
-    rows = lookup(rows.withColumn("original", F.coalesce("original", "doc_id")), roots, ["original"])
-    rows = rows.select("doc_id", "n_shingles", F.coalesce("root", "original").alias("component_id"))
+    load = F.greatest(F.lit(1 / settings.leaf_documents), F.first("n_shingles") / settings.leaf_shingles).alias("load")
+    classes = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest")
+    shared = (F.first(name).alias(name) for name in ("sketch", "children"))
+    sets = stored(classes.agg(F.min("doc_id").alias("doc_id"), load, *shared), "sets")
+
+    links = _confirmed_links(docs, stored(_grow_trees(sets, settings), "candidates"), settings)
+    roots = smallest_connected(_contracted(links)).toDF("original", "root")
+    originals = sets.select("digest", F.col("doc_id").alias("original"))
+    rows = lookup(signed.select("doc_id", "n_shingles", "digest"), originals, ["digest"], where=F.isnotnull("doc_id"))
+    component = F.coalesce("root", "original", "doc_id").alias("component_id")
+    rows = lookup(rows, roots, ["original"]).select("doc_id", "n_shingles", component)
     return rows.withColumn("kept", F.equal_null("doc_id", "component_id"))
 
 
@@ -109,96 +124,93 @@ def _sign(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator
     for rows, texts in text_blocks(batches):
         shingles, offsets = shingle_sets(texts, settings.shingle_words)
         digests, tokens = signatures(shingles, offsets)
-        columns = [rows["doc_id"], np.diff(offsets), *map(by_row, (digests, tokens, tokens.astype(np.uint8)))]
-        yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "tokens", "sketch"])
+        children = _children(np.tile(np.arange(settings.trees), (len(tokens), 1)), tokens)
+        columns = [rows["doc_id"], np.diff(offsets), by_row(digests), by_row(tokens.astype(np.uint8)), children]
+        yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "sketch", "children"])
 
 
-def _copies(signed: DataFrame) -> DataFrame:
-    """The documents whose set is that of a smaller id, their ``original``."""
-    classes = signed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.max("doc_id").alias("last"))
-    members = lookup(signed.select("doc_id", "digest"), classes.where("last > original"), ["digest"], "inner")
-    return members.where("doc_id > original").groupBy("doc_id").agg(F.min("original").alias("original"))
+def _children(nodes: np.ndarray, tokens: np.ndarray) -> pa.ListArray:
+    children = children_of(nodes, tokens)
+    return to_lists(children.ravel(), np.arange(len(children) + 1) * children.shape[1])
 
 
-def _grow_trees(sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame | None]:
-    """The members of the small nodes and of the dense ones, if any. All trees grow by one level per round.
+def _as_matrix(sketches: pa.Array) -> np.ndarray:
+    return Texts.of(sketches).data.reshape(-1, MINHASHES)
 
-    A node that goes on is smaller than its parent by a constant factor, so the depth is logarithmic.
-    """
-    roots = {"node": F.explode(F.sequence(F.lit(1), F.lit(settings.trees))), "parent_size": F.lit(None).cast("long")}
-    members, found = sets.withColumns(roots), {"small": [], "dense": []}
-    is_dense = F.count("*") >= min(settings.threshold, 0.9) * F.max("parent_size")
-    state = F.when(F.sum("load") <= 1, "small").when(is_dense, "dense").otherwise("open")
-    while True:
-        children = stored(_branch(members), "paths")
-        nodes = children.groupBy("node").agg(F.count("*").alias("size"), state.alias("state")).where("size > 1")
-        nodes = stored(nodes, "path-nodes")
-        placed = stored(lookup(probably_among(children, nodes, "node"), nodes, ["node"], "inner"), "path-members")
-        states = nodes.agg(F.collect_set("state")).first()[0]
-        for name in {"small", *states} - {"open"}:
-            found[name].append(placed.where(F.col("state") == name).select("node", "doc_id", "load"))
-        if "open" not in states:
-            return tuple(reduce(DataFrame.union, levels) if levels else None for levels in found.values())
-        members = placed.where("state = 'open'").select("node", "doc_id", F.col("size").alias("parent_size"))
-        tokens = probably_among(sets, members).select("doc_id", "load", "tokens").dropDuplicates(["doc_id"])
-        members = lookup(members, tokens, ["doc_id"], "inner")
-
-
-def _branch(members: DataFrame) -> DataFrame:
-    share = MINHASHES // _BRANCHES
-    members = members.withColumn("branch", F.explode(F.lit(list(range(_BRANCHES)))))
-    function = (F.col("branch") * share + F.pmod(F.xxhash64("node", "branch"), F.lit(share))).cast("int")
-    child = F.xxhash64("node", function, F.substring("tokens", 4 * function + 1, 4))
-    return members.select(child.alias("node"), "doc_id", "load", "parent_size")
-
-
-def _likely_clusters(small: DataFrame, signed: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The documents of small nodes that their sketches connect, as members of cells to compare exactly."""
-
-    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, loads, sketches = batch["members"].flatten().flatten()
-            ids, sizes = ids.to_numpy(), batch["members"].value_lengths().to_numpy()
-            matrix = Texts.of(sketches).data.reshape(-1, MINHASHES)
-            labels = sketch_clusters(matrix, offsets_of(sizes), settings.min_matches)
-            is_heavy = np.bincount(labels, loads.to_numpy())[labels] > _MERGED_LOAD
-            node = np.repeat(batch["node"].to_numpy(), sizes) * is_heavy
-            rows = pa.record_batch({"first": ids[labels], "node": node, "doc_id": ids})
-            yield rows.filter(np.bincount(labels)[labels] > 1)
-
-    sketches = probably_among(signed, small).select("doc_id", "sketch").distinct()
-    members = F.sort_array(F.collect_list(F.struct("doc_id", "load", "sketch"))).alias("members")
-    nodes = spread(lookup(small, sketches, ["doc_id"], "inner"), "node").groupBy("node").agg(members)
-    clusters = map_batches(nodes, cluster, "first bigint, node bigint, doc_id bigint")
-    return clusters.select(F.xxhash64("first", "node").alias("cell"), "doc_id").distinct()
-
-
-def _compare(docs: DataFrame, cells: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Give each member of a cell the smallest id, ``root``, that exact links within the cell lead to."""
-    threshold = Fraction(settings.threshold).limit_denominator(1_000_000)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in sorted_groups(batches, "cell"):
-            labels = similar_clusters(*shingle_sets(Texts.of(cell["text"]), settings.shingle_words), threshold)
-            yield cell.select(["cell", "doc_id"]).append_column("root", cell["doc_id"].take(labels))
-
-    cells = stored(cells, "cells")
-    texts = spread(lookup(cells, probably_among(docs, cells).distinct(), ["doc_id"], "inner"), "cell")
-    return map_batches(texts.sortWithinPartitions("cell", "doc_id"), compare, "cell bigint, doc_id bigint, root bigint")
+def _grow_trees(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``doc_id`` and ``load`` of the members of each ``cell``: a likely cluster, or a node that ``is_dense``."""
 
+    def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            children = _children(batch["node"].to_numpy()[:, None], _as_matrix(batch["sketch"]))
+            yield pa.record_batch([batch["key"], batch["size"], children], ["key", "parent_size", "children"])
 
-def _link_crowds(docs: DataFrame, dense: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links that connect all similar members of dense nodes. Nodes with the same central member are one crowd."""
-    ranked = lookup(dense, dense.groupBy("doc_id").count(), ["doc_id"])
-    centres = ranked.groupBy("node").agg(F.max_by("doc_id", F.struct("count", "doc_id")).alias("centre"))
-    members = _in_blocks(lookup(dense, centres, ["node"]).select("centre", "doc_id", "load").distinct())
+    sets = sets.withColumn("key", F.xxhash64("digest"))
+    parents, subtrees, dense = sets.withColumn("parent_size", F.lit(None).cast("long")), [], []
+    fits = F.col("size") <= settings.subtree_documents
+    is_dense = F.coalesce(F.count("*") >= settings.dense_share * F.max("parent_size"), F.lit(False))
+    while True:
+        members = parents.select(F.explode("children").alias("node"), "key", "parent_size")
+        nodes = members.groupBy("node").agg(F.count("*").alias("size"), is_dense.alias("is_dense"))
+        nodes = stored(nodes.where("size > 1"), "nodes")
+        members = lookup(lookup(members, nodes, ["node"], "inner"), sets.drop("children"), ["key"], "inner")
+        subtrees.append(members.where(fits))
+        if nodes.where(~fits).isEmpty():
+            break
+        dense.append(members.where(~fits & F.col("is_dense")).selectExpr("node AS cell", "doc_id", "load", "is_dense"))
+        schema = "key bigint, parent_size bigint, children array<bigint>"
+        parents = stored(map_batches(members.where(~fits & ~F.col("is_dense")), branch, schema), "paths")
+
+    gathered = F.sort_array(F.collect_list(F.struct("doc_id", "load", "sketch"))).alias("members")
+    tasks = spread(stack(*subtrees), "node").groupBy("node").agg(gathered)
+    schema = "cell bigint, doc_id bigint, load double, is_dense boolean"
+    return stack(map_batches(tasks, partial(_finish_subtrees, settings), schema), *dense)
+
+
+def _finish_subtrees(settings: JoinSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Grow all subtrees of a batch level by level, and cluster their small nodes by sketches."""
+    for batch in batches:
+        ids, loads, sketches = batch["members"].flatten().flatten()
+        ids, loads, sketches = ids.to_numpy(), loads.to_numpy(), _as_matrix(sketches)
+        nodes = np.repeat(batch["node"].to_numpy(), batch["members"].value_lengths())
+        rows, parent_sizes = np.arange(len(ids)), np.inf
+        while len(rows):
+            owners = np.unique(nodes, return_inverse=True)[1]
+            sizes = np.bincount(owners)[owners]
+            is_small = (np.bincount(owners, loads[rows])[owners] <= 1) | (sizes <= 2)
+            is_dense = ~is_small & (sizes >= settings.dense_share * parent_sizes)
+
+            small = rows[is_small]
+            labels = sketch_clusters(sketches[small], run_offsets(nodes[is_small]), settings.min_matches)
+            is_heavy = np.bincount(labels, loads[small])[labels] > _MERGED_LOAD
+            has_company = np.bincount(labels)[labels] > 1
+            clusters = (ids[small[labels]] + nodes[is_small] * is_heavy)[has_company], small[has_company], False
+            for cells, found, kind in (clusters, (nodes[is_dense], rows[is_dense], True)):
+                columns = [cells, ids[found], loads[found], np.full(len(found), kind)]
+                yield pa.record_batch(columns, ["cell", "doc_id", "load", "is_dense"])
+
+            branching = np.flatnonzero(~is_small & ~is_dense)
+            children = children_of(nodes[branching, None], sketches[rows[branching]]).ravel()
+            order = np.argsort(children, kind="stable")
+            sources = branching[order // BRANCHES]
+            nodes, rows, parent_sizes = children[order], rows[sources], sizes[sources]
+
+
+def _confirmed_links(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Stored links from a ``doc_id`` to a ``root`` that connect all candidates whose full sets are similar."""
+    texts = having_key(probably_among(docs, candidates), candidates, ["doc_id"]).distinct()
+    clusters, dense = candidates.where("NOT is_dense").select("cell", "doc_id"), candidates.where("is_dense")
+    if dense.isEmpty():
+        return _compare(texts, clusters, settings)
+
+    texts, members = concurrently(docs.sparkSession, partial(stored, texts, "texts"), partial(_crowds, dense))
     members = members.withColumn("cell", F.xxhash64("centre", "block"))
-    cells = members.select("cell", F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
-    met = stored(_compare(docs, cells, settings), "crowd-links")
+    blocks = members.select("cell", F.explode(F.array("doc_id", "centre")).alias("doc_id"))
+    met = _compare(texts, clusters.union(blocks), settings)
 
-    rooted = lookup(members, met, ["cell", "doc_id"])
     central = met.select("cell", F.col("doc_id").alias("centre"), "root")
-    strays = lookup(rooted, central, ["cell", "centre", "root"], "left_anti")
+    strays = lookup(lookup(members, met, ["cell", "doc_id"]), central, ["cell", "centre", "root"], "left_anti")
     strays = _in_blocks(strays.select("centre", "doc_id", "load"))
 
     def against(side: DataFrame, other: DataFrame, *tile: str) -> DataFrame:
@@ -206,12 +218,45 @@ def _link_crowds(docs: DataFrame, dense: DataFrame, settings: JoinSettings) -> D
         tiles = lookup(side, counts, ["centre"], "inner").withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
         return tiles.select(F.xxhash64("centre", *tile).alias("cell"), "doc_id")
 
-    tiles = against(strays, members, "block", "other").union(against(members, strays, "other", "block")).distinct()
-    return met.union(_compare(docs, tiles, settings)).drop("cell")
+    tiles = against(strays, members, "block", "other").union(against(members, strays, "other", "block"))
+    return met.union(_compare(texts, tiles, settings))
+
+
+def _crowds(dense: DataFrame) -> DataFrame:
+    """Merge the dense nodes that have the same ``centre``: their member that is in the most dense nodes."""
+    ranked = lookup(dense, dense.groupBy("doc_id").count(), ["doc_id"])
+    centres = ranked.groupBy("cell").agg(F.max_by("doc_id", F.struct("count", "doc_id")).alias("centre"))
+    return _in_blocks(lookup(dense, centres, ["cell"]).select("centre", "doc_id", "load").distinct())
 
 
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Deal each crowd's members into as many blocks as their load needs."""
     counts = members.groupBy("centre").agg(F.ceil(F.sum("load")).alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return stored(lookup(members, counts, ["centre"]).withColumn("block", block).drop("blocks"), "crowd-blocks")
+    return stored(lookup(members, counts, ["centre"]).withColumn("block", block).drop("blocks"), "blocks")
+
+
+def _compare(texts: DataFrame, cells: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Store for each member of a cell the smallest id, ``root``, that exact links within the cell lead to."""
+    threshold = Fraction(settings.threshold).limit_denominator(1_000_000)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in sorted_groups(batches, "cell"):
+            labels = similar_clusters(*shingle_sets(Texts.of(cell["text"]), settings.shingle_words), threshold)
+            yield cell.select(["cell", "doc_id"]).append_column("root", cell["doc_id"].take(labels))
+
+    members = lookup(cells.distinct(), texts, ["doc_id"], "inner")
+    members = spread(members, "cell").sortWithinPartitions("cell", "doc_id")
+    return stored(map_batches(members, compare, "cell bigint, doc_id bigint, root bigint"), "links")
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    """Equivalent links with shorter chains, which saves rounds: each task turns a bounded share into stars."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.concatenate([np.zeros((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)], axis=1)
+        ids, numbered = np.unique(ends, return_inverse=True)
+        yield pa.record_batch({"doc_id": ids, "root": ids[connect(np.arange(len(ids)), *numbered)]})
+
+    links = links.where("doc_id != root").select("doc_id", "root")
+    return map_batches(links.repartition(1 + links.count() // _LINKS_PER_TASK), contract, "doc_id bigint, root bigint")

@@ -11,6 +11,7 @@ from lapledger.llm.blocks import Texts
 from lapledger.llm.words import shingle_hashes, spaced_words
 
 MINHASHES = 128
+BRANCHES = 2
 
 _PERMUTATIONS = mix(np.arange(MINHASHES, dtype=np.uint64)) | np.uint64(1)
 _PAIRS_AT_ONCE = 1 << 14
@@ -35,6 +36,19 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return digests, tokens
 
 
+def children_of(nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The children that a set with these ``tokens`` goes to from each node in its row of ``nodes``.
+
+    A node's id selects its MinHash functions, one from each share of the signature.
+    """
+    nodes, share, children = nodes.view(np.uint64), MINHASHES // BRANCHES, []
+    for branch in range(BRANCHES):
+        choice = mix(mix(nodes) + np.uint64(branch))
+        functions = branch * share + (choice % np.uint64(share)).astype(np.intp)
+        children.append(mix(choice + np.take_along_axis(tokens, functions, axis=1)))
+    return np.concatenate(children, axis=1).view(np.int64)
+
+
 def sketch_clusters(sketches: np.ndarray, offsets: np.ndarray, min_matches: int) -> np.ndarray:
     """Label each sketch with the first of its group that pairs agreeing in ``min_matches`` bytes connect it to."""
     labels = np.arange(len(sketches))
@@ -45,7 +59,7 @@ def sketch_clusters(sketches: np.ndarray, offsets: np.ndarray, min_matches: int)
         apart = labels[one] != labels[other]
         one, other = one[apart], other[apart]
         close = (sketches[one] == sketches[other]).view(np.uint8).sum(axis=1, dtype=np.uint8) >= min_matches
-        labels = _connect(labels, one[close], other[close])
+        labels = connect(labels, one[close], other[close])
     return labels
 
 
@@ -69,11 +83,11 @@ def similar_clusters(shingles: np.ndarray, offsets: np.ndarray, threshold: Fract
             common += (incidence[top : top + step] @ incidence.T).astype(np.int64)
         union = sizes[top : top + step, None] + sizes - common
         one, other = np.nonzero((common * threshold.denominator >= union * threshold.numerator) & (common > 0))
-        labels = _connect(labels, top + one, other)
+        labels = connect(labels, top + one, other)
     return labels
 
 
-def _connect(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def connect(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Merge the clusters of linked rows, keeping the smallest label of each."""
     while (apart := labels[one] != labels[other]).any():
         one, other = labels[one[apart]], labels[other[apart]]

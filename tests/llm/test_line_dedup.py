@@ -1,31 +1,14 @@
-import os
 import random
 import re
 
 import pytest
 
 from lapledger.llm.line_dedup import remove_repeated_lines, repeated_lines
+from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import plan_of, rows_of
 
 
-def within_one_edit(one, other):
-    same = len(os.path.commonprefix([one, other]))
-    return any(one[same + a :] == other[same + b :] for a, b in ((0, 1), (1, 0), (1, 1)))
-
-
-def brute_force(rows, min_fuzzy_chars):
-    lines = sorted((key, no, line) for key, text in rows for no, line in enumerate(text.split("\n")) if line.strip())
-    return [
-        (key, no)
-        for place, (key, no, line) in enumerate(lines)
-        if any(
-            line == earlier or min(len(line), len(earlier)) >= min_fuzzy_chars and within_one_edit(line, earlier)
-            for *_, earlier in lines[:place]
-        )
-    ]
-
-
 def test_the_join_finds_what_comparing_all_pairs_finds(spark):
     draw = random.Random(1)
 
@@ -38,7 +21,7 @@ def test_the_join_finds_what_comparing_all_pairs_finds(spark):
     sizes = [3, 4, 5, 6, 9, 16, 17, 31, 32, 33, 34, 64, 255, 513, 9001]
     originals = ["".join(draw.choices("abé ", k=size)) for size in sizes] + ["a" * 70]
     rows = [(key, "\n".join(mutated(draw.choice(originals)) for _ in range(5))) for key in range(60)]
-    assert rows_of(repeated_lines(documents(spark, rows), min_fuzzy_chars=5)) == brute_force(rows, 5)
+    assert rows_of(repeated_lines(documents(spark, rows), min_fuzzy_chars=5)) == brute_force.repeated_lines(rows, 5)
 
 
 def test_odd_rows_have_defined_results(spark):

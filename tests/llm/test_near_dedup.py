@@ -1,28 +1,19 @@
 import random
-from itertools import combinations
 
 import pytest
 
 from lapledger.llm.near_dedup import JoinSettings, near_duplicate_groups
+from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, reworded, words
 from tests.support import rows_of
 
 
-def brute_force(rows):
-    sets = {}
-    for key, text in rows:
-        parts = text.encode().lower().split()
-        sets[key] = {tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, bool(parts)))}
-    groups = {key: key for key in sets}
-    for one, other in combinations(sets, 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other]):
-            low, high = sorted((groups[one], groups[other]))
-            groups = {key: low if group == high else group for key, group in groups.items()}
-    return [(key, len(sets[key]), groups[key], key == groups[key]) for key in sorted(sets)]
-
-
-@pytest.mark.parametrize("leaf_documents", [1024, 12], ids=["small_nodes", "deep_and_dense_nodes"])
-def test_groups_equal_those_of_comparing_all_pairs(spark, leaf_documents):
+@pytest.mark.parametrize(
+    "settings",
+    [JoinSettings(), JoinSettings(leaf_documents=12), JoinSettings(leaf_documents=6, subtree_documents=12)],
+    ids=["small_nodes", "branching_in_tasks", "branching_by_shuffles"],
+)
+def test_groups_equal_those_of_comparing_all_pairs(spark, settings):
     draw = random.Random(1)
     texts = [reworded(prose(1, 150), draw.choice([0, 1, 1, 2, 3, 4, 5, 8]), seed) for seed in range(90)]
     # A chain, pairs right at and just under the threshold, and strangers with a passage in common.
@@ -32,8 +23,8 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, leaf_documents):
     texts += ["One two", "one\tTWO\n", "one two three", "É a", "é a", prose(4, 60_000), prose(4, 59_000)]
     draw.shuffle(texts)
     rows = list(enumerate(texts, start=-5))
-    found = near_duplicate_groups(documents(spark, rows), JoinSettings(leaf_documents=leaf_documents))
-    assert rows_of(found) == brute_force(rows)
+    found = near_duplicate_groups(documents(spark, rows), settings)
+    assert rows_of(found) == brute_force.near_duplicate_groups(rows)
 
 
 def test_odd_rows_have_defined_results(spark):

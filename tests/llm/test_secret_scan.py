@@ -3,8 +3,9 @@ import re
 
 import pytest
 
-from lapledger.llm.secret_scan import DEFAULT_RULES, Rule, find_secrets, trigram_index
+from lapledger.llm.secret_scan import Rule, find_secrets, trigram_index
 from lapledger.llm.trigram_queries import ANY_TEXT, required_trigrams
+from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import in_order, plan_of, rows_of
 
@@ -15,16 +16,6 @@ FRAGMENTS = [
 ]
 
 
-def scanned(text, rules=DEFAULT_RULES):
-    found = [
-        (match.start(), number, rule.kind, match.end())
-        for number, rule in enumerate(rules)
-        for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
-    ]
-    return [(kind, start, end) for start, _, kind, end in sorted(found)]
-
-
 def satisfies(text, query):
     if isinstance(query, str):
         return query in text.lower()
@@ -55,7 +46,7 @@ def test_spans_equal_those_of_a_full_scan(spark):
     rows += [(4, prose(1, 50_000) + " passwd = 'é🙂 token=abcdef " * 700)]
     found = find_secrets(documents(spark, rows))
     assert in_order((key, list(map(tuple, spans))) for key, spans in found.collect()) == in_order(
-        (key, scanned(text)) for key, text in rows
+        (key, brute_force.secret_spans(text)) for key, text in rows
     )
     assert not re.search("Python|Pandas|Arrow", plan_of(found))
     assert find_secrets(documents(spark, [])).isEmpty()

@@ -1,7 +1,5 @@
 import os
 import random
-import re
-from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -10,23 +8,11 @@ from hypothesis import strategies as st
 from lapledger.llm import suffix_merge
 from lapledger.llm.suffix_dedup import remove_repeated_strings
 from lapledger.llm.suffix_merge import common_prefix, front_code, merge_runs
+from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 from tests.support import rows_of
 
 
-def brute_force(rows, size):
-    texts = {key: text.encode() for key, text in rows}
-    counts = Counter(text[at : at + size] for text in texts.values() for at in range(len(text) - size + 1))
-    for key, text in sorted(texts.items()):
-        gone = bytearray(len(text))
-        for at in range(len(text) - size + 1):
-            if counts[text[at : at + size]] > 1:
-                gone[at : at + size] = b"\1" * size
-        runs = list(re.finditer(b"\1+", gone))
-        kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
-        yield key, len(text), [run.start() for run in runs], [run.end() for run in runs], kept
-
-
 @settings(deadline=None)
 @given(st.lists(st.lists(st.text("ab\0", max_size=6).map(str.encode)).map(sorted), max_size=9))
 def test_the_loser_tree_merges_in_order_with_common_prefixes(runs):
@@ -61,7 +47,7 @@ def test_exactly_the_repeated_bytes_are_removed(spark, size, bucket_suffixes):
     long = prose(2, 30_000)
     rows += [(60, "é-" * 3000), (61, long), (62, long[60_000:70_000]), (63, "")]
     found = remove_repeated_strings(documents(spark, rows), size, bucket_suffixes)
-    assert rows_of(found) == list(brute_force(rows, size))
+    assert rows_of(found) == list(brute_force.repeated_strings(rows, size))
 
 
 def test_odd_rows_have_defined_results(spark):
