@@ -33,7 +33,7 @@ _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 # Votes are counted in one byte per bit, so no window is longer; longer items are found through their parts.
 _LONGEST_WINDOW = 255
-_SLICE_WORDS = 1 << 13
+_SLICE_WORDS = 1 << 15
 _MATCH_COLUMNS = {"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()}
 
 
@@ -121,8 +121,8 @@ class HammingIndex:
     def search(self, probes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The distance, the probe's number and the stored one's for every close pair, some more than once."""
         for block, (is_used, offsets, entries) in zip(self._blocks(probes), self._tables):
-            hits = np.flatnonzero(is_used.take(block))
-            keys = block[hits].astype(np.intp)
+            hits = np.flatnonzero(is_used.take(block, mode="wrap"))
+            keys = block[hits]
             sizes = offsets[keys + 1] - offsets[keys]
             asked, found = np.repeat(hits, sizes), entries[ranges(offsets[keys], sizes)]
             distances = np.bitwise_count(probes[asked] ^ self._fingerprints[found])
@@ -131,7 +131,7 @@ class HammingIndex:
 
     @staticmethod
     def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+        return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
 
 
 class _Benchmark:
@@ -156,14 +156,23 @@ class _Benchmark:
         for text, passage, start in self._alignments(words):
             item = self._items[passage]
             similarity_so_far = best.get((text, item), (0.0, 0))[0]
-            if similarity_so_far < 1:
-                wanted = self._words.spelled(*self._bounds[passage : passage + 2])
-                first, last = max(start, bounds[text]), min(start + len(wanted), bounds[text + 1])
+            begin, end = self._bounds[passage : passage + 2]
+            first, last = max(start, bounds[text]), min(start + end - begin, bounds[text + 1])
+            if similarity_so_far < 1 and self._shares_a_shingle(words.hashes[first:last]):
+                wanted = self._words.spelled(begin, end)
                 similarity = weighted_similarity(wanted, words.spelled(first, last), self._settings.shingle_words)
                 if similarity >= self._settings.threshold and similarity > similarity_so_far:
                     best[text, item] = similarity, first - bounds[text]
         return [(text, self._ids[item], first, similarity) for (text, item), (similarity, first) in best.items()]
 
+    def _shares_a_shingle(self, window: np.ndarray) -> bool:
+        """A quick test that most windows fail whose fingerprint is close by chance."""
+        return not self._known_shingles.isdisjoint(map(hash, _shingles(window.tolist(), self._settings.shingle_words)))
+
+    @cached_property
+    def _known_shingles(self) -> set[int]:
+        return set(map(hash, _shingles(self._words.hashes.tolist(), self._settings.shingle_words)))
+
     def _alignments(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """The text, the passage and the word where that would start, for all close windows, closest first."""
         bounds = words.offsets.tolist()
@@ -197,6 +206,10 @@ class _Benchmark:
 
 def weighted_similarity(one: list[bytes], other: list[bytes], width: int) -> float:
     """The weighted Jaccard index of the shingles of two word sequences."""
-    ours, theirs = (Counter(map(b" ".join, zip(*(words[at:] for at in range(width))))) for words in (one, other))
+    ours, theirs = (Counter(map(b" ".join, _shingles(words, width))) for words in (one, other))
     common, total = (sum(map(len, counts.elements())) for counts in (ours & theirs, ours | theirs))
     return common / total if total else 0.0
+
+
+def _shingles(words: list, width: int) -> Iterator[tuple]:
+    return zip(*(words[at:] for at in range(width)))
