@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
@@ -10,6 +10,7 @@ from lapledger.functions.lap_times import SEGMENTS
 from lapledger.functions.text import null_if_marker
 from lapledger.operators.conform import update_where
 from lapledger.operators.joins import count_by_side, having_key, lacking_key, lookup
+from lapledger.operators.sequence import totals_before
 from lapledger.rules import ENTRY_KEY, FIRST_SEASON, NEW_SEASON, RACE, SEASON_KEY, SPRINT
 from lapledger.runtime import concurrently, materialize
 from lapledger.sources.output import OutputFolder
@@ -87,25 +88,16 @@ def penalised_rows(tables: Tables) -> DataFrame:
 def apply_disqualifications(qualifying: DataFrame, penalised: DataFrame) -> DataFrame:
     """Mark the penalised rows that have a position ``DQ``, clear their times, and move the rest of their race up.
 
-    The excluded positions cut a race into stretches that all move up by the same number of places.
-    Each row looks up its stretch, so only the few excluded rows are ever sorted.
+    A position moves up by the number of excluded rows ahead of it, which is a running total over the race's
+    distinct positions. Races without a disqualification are never sorted.
     """
     excluded = penalised.where(present("quali_pos"))
-    in_race = Window.partitionBy("race_id").orderBy("quali_pos")
-    stretches = (
-        excluded.groupBy("race_id", "quali_pos")
-        .count()
-        .select(
-            "race_id",
-            F.col("quali_pos").alias("after"),
-            F.lead("quali_pos").over(in_race).alias("through"),
-            F.sum("count").over(in_race).alias("places_up"),
-        )
-    )
+    place = ["race_id", "quali_pos"]
+    positions = count_by_side(place, cars=having_key(qualifying, excluded, ["race_id"]), excluded=excluded)
+    positions = totals_before(positions, ["race_id"], "quali_pos", {"places_up": F.col("excluded")})
     position = F.col("quali_pos")
-    in_stretch = (position > F.col("after")) & (position <= F.coalesce("through", position))
     moved = (
-        lookup(qualifying, stretches, ["race_id"], where=in_stretch)
+        lookup(qualifying, positions.select(*place, "places_up"), place)
         .withColumn("position_text", (position - F.coalesce("places_up", F.lit(0))).cast("string"))
         .join(excluded.select("qualify_id", F.lit(True).alias("is_excluded")), "qualify_id", "left")
     )

@@ -78,11 +78,16 @@ class DriverIndex:
             .drop("spelling", "namesakes", "override_id")
         )
 
+    def resolve_by_spelling(self, rows: DataFrame, source: DataFrame) -> DataFrame:
+        """As :meth:`resolve` for rows taken from ``source``, normalising each spelling once instead of on every row."""
+        return lookup(rows, self.resolve(source.select("driver_name").distinct()), ["driver_name"], match_nulls=True)
+
 
 def resolve_driver_ids(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every result line its driver id, and report the names that are ambiguous or unknown."""
     tables = SourceFolder(spark, source_dir)
-    resolved = DriverIndex.of(tables).resolve(sheet_lines(tables["named_results"], "driver_name"))
+    named = tables["named_results"]
+    resolved = DriverIndex.of(tables).resolve_by_spelling(sheet_lines(named, "driver_name"), named)
     resolved = materialize(resolved.select(*LINE_KEY, "driver_name", "driver_id", "match_kind"))
     misses = resolved.where(F.col("driver_id").isNull()).groupBy("driver_name", "match_kind")
     OutputFolder(spark, output_dir).report(unresolved_names=misses.agg(F.count("*").alias("line_count")))

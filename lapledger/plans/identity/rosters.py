@@ -51,7 +51,8 @@ def standardize_teams(spark: SparkSession, source_dir: str, output_dir: str | No
     tables = SourceFolder(spark, source_dir)
     index = DriverIndex.of(tables)
     lines = sheet_lines(tables["named_results"], "driver_name", "team").withColumnRenamed("team", "entered_team")
-    lines = with_roster_team(index.resolve(lines), roster_teams(roster_lines(tables, index)))
+    lines = index.resolve_by_spelling(lines, tables["named_results"])
+    lines = with_roster_team(lines, roster_teams(roster_lines(tables, index)))
     lines = materialize(lines.select(*LINE_KEY, "driver_id", "entered_team", "team"))
     without_team = lines.where(F.col("team").isNull()).groupBy(*SEASON_KEY).agg(F.count("*").alias("line_count"))
     OutputFolder(spark, output_dir).report(lines_without_team=without_team)
