@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import evaluated_once
-from lapledger.llm.corpus import id_and_text
+from lapledger.llm.corpus import id_and_text, stored, with_findings
 from lapledger.llm.trigram_queries import ANY_TEXT, Query, required_trigrams
-from lapledger.operators.joins import lookup
 
 # A posting list covers 2 ** _SHARD_BITS consecutive ids, so even a trigram in every text has short lists.
 _SHARD_BITS = 12
@@ -47,7 +46,7 @@ BASE_RULES = (
 # Secrets in widely published formats.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("prefixed_token", r"\b(?:gh[opsu]_|xox[abp]-|[rs]k_live_)[A-Za-z0-9-]{20,}"),
+    Rule("prefixed_token", r"(?<!\w)(?:gh[opsu]_|xox[abp]-|[rs]k_live_)[A-Za-z0-9-]{20,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
 )
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES
@@ -69,7 +68,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index:
     if queries:
         trigrams = sorted(frozenset().union(*(query.trigrams for query in queries.values())))
         postings = trigram_index(docs, trigrams) if index is None else index.where(F.col("trigram").isin(trigrams))
-        docs = lookup(docs, _candidates(postings, queries), ["doc_id"])
+        docs = with_findings(docs, stored(_candidates(postings, queries), "secret-candidates"))
 
     found = []
     for number, rule in enumerate(rules):
