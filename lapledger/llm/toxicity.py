@@ -23,7 +23,6 @@ from lapledger.llm.blocks import Texts, sorted_groups, text_blocks
 from lapledger.llm.corpus import id_and_text, map_batches, stored, text_function
 from lapledger.llm.words import plain_words
 from lapledger.operators.joins import having_key
-from lapledger.runtime import spread
 
 # A text counts as toxic from this score on.
 TOXIC_FROM = 0.5
@@ -116,8 +115,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, settings: FtrlSetting
             features, weights = _fit_shard(shard, settings)
             yield pa.record_batch({"feature": features, "weight": weights * len(shard) / rows})
 
-    shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(1 + (size or 0) // settings.shard_bytes)))
-    shuffled = spread(shards, "shard").sortWithinPartitions("shard", F.xxhash64("doc_id"), "text")
+    count = 1 + (size or 0) // settings.shard_bytes
+    shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(count))).repartitionById(count, "shard")
+    shuffled = shards.sortWithinPartitions("shard", F.xxhash64("doc_id"), "text")
     fitted = map_batches(shuffled, fit, "feature bigint, weight double")
     averaged = fitted.groupBy("feature").agg(F.round(F.sum("weight"), 9).alias("weight"))
     return ToxicityModel.from_table(averaged, settings.max_weights)
