@@ -170,7 +170,9 @@ def _continues(best: _Element, sibling: _Element, bar: float) -> bool:
         return sibling.tag == "h1" and best.parent.parent is not None and not sibling.link_chars
     if sibling.tag in _ARTICLE_PARTS:
         return sibling.link_density < _MAX_LINK_DENSITY / 2
-    return sibling.tag != "form" and sibling.link_density <= _MAX_LINK_DENSITY and sibling.score >= bar
+    # An article beside the article is usually a teaser, so its tag earns it nothing here.
+    score = sibling.score - _ARTICLE_POINTS * (sibling.tag == "article")
+    return sibling.tag != "form" and sibling.link_density <= _MAX_LINK_DENSITY and score >= bar
 
 
 class _Page(HTMLParser):
@@ -210,7 +212,8 @@ class _Page(HTMLParser):
         self._open_counts[tag] += 1
         is_hidden, is_furniture, is_marked = _read_attributes(dict(attrs)) if attrs else (False, False, False)
         is_invisible = is_hidden or tag in _NEVER_TEXT
-        is_furniture = is_furniture or is_invisible or tag == "header" and not parent.article
+        # A header outside any article belongs to the site, and an article inside another is a comment on it.
+        is_furniture = is_furniture or is_invisible or tag == ("article" if parent.article else "header")
         if tag in _BLOCKS or is_furniture:
             is_marked = is_marked or tag in ("article", "main")
             self._current = _Element(tag, parent, is_furniture or parent.is_furniture, is_marked)

@@ -20,6 +20,7 @@ LINKS = "".join(f'<li><a href="/{n}">Another page about something, number {n}</a
         f"<nav><ul>{LINKS}</ul></nav><div class='ad'>{CHATTER}</div><article>{STORY}</article><footer>{FIRST}</footer>",
         f"<header><h1>Site</h1><p>{CHATTER}</p></header><main>{STORY}</main><aside><p>{CHATTER}</p></aside>",
         f"<div class='page sidebar-left'><div class='sidebar'>{CHATTER}</div><article>{STORY}</article></div>",
+        f"<article>{STORY}<article><p>{CHATTER}</p></article></article><article><p>Next: more, soon</p></article>",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>All rights reserved</div>",
         f"<div class='has-sidebar'><div id='post'>{STORY}</div><div id='userComments'><p>{CHATTER}</p></div></div>",
         f"<div class='cookie-notice'><p>{CHATTER}</p></div><div>{STORY}<form><p>Join, now</p><input></form></div>",
