@@ -39,6 +39,13 @@ def any_window_size(request, spark):
         yield
 
 
+@pytest.fixture(scope="module")
+def few_partitions(spark):
+    """Three shuffle partitions, for modules that run many jobs on a handful of rows."""
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        yield
+
+
 @pytest.fixture
 def league(spark, tmp_path) -> League:
     return League(tmp_path / "sources")

@@ -12,6 +12,8 @@ from lapledger.plans.deliveries.tagging import tag_files_with_driver_ids
 from tests.league import RESULT_HEADER, name_of, result_csv
 from tests.support import data_files, rows_of, stored_rows
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 QUALIFYING = f"\N{BYTE ORDER MARK}Driver, sq1 \r\n{name_of(2)},1:20.0\r\nNobody\r\nToo,many,fields\r\n"
 ODD_NAME = "_SPRINT 2023 [50%]: é.csv"
 

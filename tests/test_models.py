@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapledger.plans.features.matrix import BASE_FEATURES
+from lapledger.plans.features.training import build_model_table
 from lapledger.plans.models.baseline import (
     MODEL_FOLDER,
     compare_feature_sets,
@@ -17,8 +18,9 @@ from lapledger.plans.models.baseline import (
     forest_feature_importances,
     score_new_season,
     train_baseline_forest,
+    tune_forest_settings,
 )
-from lapledger.plans.models.forest import FinishForest
+from lapledger.plans.models.forest import FinishForest, ForestSettings
 from lapledger.plans.models.race_order import fit_pairwise_score, forecast_podium_probability, train_race_ranker
 from lapledger.plans.models.standings import forecast_constructor_standings
 from lapledger.rules import ENTRY_KEY, ROW_KEY
@@ -130,6 +132,18 @@ def test_every_feature_set_beats_the_mean_label(spark, sample, baseline, out):
     assert len(stored_rows(spark, f"{out}/reports/feature_importances")) == 12 + 13 + 15
 
 
+def test_sizes_are_compared_on_the_last_training_season_and_a_stored_table_needs_no_sources(spark, league, out):
+    league.add_drivers()
+    for season, tracks in ((2022, "ABC"), (2023, "AB"), (2024, "A")):
+        league.add_season(1, season, tracks)
+    tuned = tune_forest_settings(spark, league.save(), depths=(1, 4), leaf_rows=(1,), trees=5)
+    shallow, deep = rows_of(tuned, "max_depth", "train_rows", "test_rows", "mae")
+    assert (shallow[:3], deep[:3]) == ((1, 60, 40), (4, 60, 40)) and deep[3] < shallow[3]
+
+    build_model_table(spark, league.save(), out)
+    assert train_baseline_forest(spark, "nowhere", settings=ForestSettings(trees=2), dataset_dir=out).count() == 20
+
+
 def test_the_ranker_keeps_up_with_qualifying_order(spark, sample, out):
     ranked = train_race_ranker(spark, str(sample), out)
     entries = stated_rows(sample, "race_entries", *ENTRY_KEY, "position_order", "season")

@@ -11,6 +11,8 @@ from lapledger.plans.weather.flags import build_race_weather
 from tests.league import League, name_of, race_id_of, result_csv, weather_json
 from tests.support import data_files, rows_of, stored_rows
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 MERGING_JOBS = ("upsert_delivered_seasons", "standardize_delivered_results")
 STORING_JOBS = (
     *MERGING_JOBS,

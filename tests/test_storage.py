@@ -96,3 +96,21 @@ def test_concurrent_steps_return_in_order_and_pass_failures_on(spark):
     assert concurrently(spark, lambda: spark.range(5).count(), lambda: "quick") == [5, "quick"]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_synchronizing_writes_only_the_keys_that_differ(spark, out):
+    keyed, versions = KeyedTable(OutputFolder(spark, out), "t", ["k"], SCHEMA), Versions(spark, f"{out}/t")
+    first, changed = [(None, 2024, "a"), (1, 2024, "b")], [(None, 2024, None), (1, 2024, "b")]
+    for rows in (first, first, changed, changed[1:]):
+        keyed.synchronize(table(spark, SCHEMA, rows))
+        assert rows_of(keyed.read()) == rows
+    written = [(version.label, spark.read.parquet(version.path).count()) for version in versions.finished()]
+    assert written == [("snapshot", 2), ("change", 1), ("snapshot", 1)]
+
+
+def test_versions_are_listed_from_the_last_with_a_label(spark, out):
+    versions = Versions(spark, out)
+    for number in (0, 9, 18, 19, 20, 100, 1_000):
+        with versions.writing(number, "snapshot" if number in (0, 19) else "change"):
+            pass
+    assert [version.number for version in versions.since_last("snapshot")] == [19, 20, 100, 1_000]

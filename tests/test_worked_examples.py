@@ -8,6 +8,8 @@ from lapledger.catalog import all_jobs
 from tests.league import League, name_of, race_id_of, weather_json
 from tests.support import assert_same_rows, in_order, rows_of
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 ALDER, BIRCHWOOD, CEDAR = (race_id_of(1, 2024, round_no) for round_no in (1, 2, 3))
 
 
@@ -122,6 +124,7 @@ TWO_SOURCE_CASES = {
         "driver_id driver_name team track position_text finished dnf",
         [(1, "Zoe Number1", "Team 1", "Alder", "2", 1, 0), (99, None, None, "Alder", "20", 0, 1)],
     ),
+    "clean_keyed_sprints": ("driver_id series_id season time_text", [(1, 1, 2024, "+1.5"), (99, 1, 2024, None)]),
     "schema_drift_report": (
         "",
         [(1, 5, True, True, ""), (2, 4, False, False, "Unnamed: 0|Team_y"), (3, 0, False, False, "")],
