@@ -34,10 +34,10 @@ _MATRIX_CELLS = 1 << 20
 class GraphSettings:
     """The graph's size and when to stop: once less than ``min_change`` of the edges are new in an iteration."""
 
-    degree: int = 24
+    degree: int = 32
     first_circle: int = 1024
     max_iterations: int = 12
-    min_change: float = 0.2
+    min_change: float = 0.25
     block_nodes: int = 8192
 
 

@@ -3,11 +3,16 @@
 Each query keeps a beam of the best nodes that it has seen. A round joins the nodes that are new in a beam to their
 edges, sends the query to the blocks that hold those neighbours, and merges the scores that come back. The graph
 stays distributed, and equal queries are searched once.
+
+The beam that a given recall needs depends on the data and grows with it. So a bounded sample of the queries is also
+answered by brute force, only as a yardstick, and all beams are widened until the search agrees with it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -26,44 +31,92 @@ from lapledger.llm.neighbour_graph import (
     distinct_vectors,
     top_per_owner,
 )
+from lapledger.operators.conform import stack
 from lapledger.operators.joins import lookup
-from lapledger.runtime import iteration_store
+from lapledger.runtime import concurrently, iteration_store
+
+_log = logging.getLogger(__name__)
 
 _PAIRS_AT_ONCE = 1 << 13
+_SCORE_SCHEMA = "probe bigint, node bigint, score double"
+
+
+@dataclass(frozen=True)
+class SearchSettings:
+    """How hard to search. A search at one width ends when less than ``min_change`` of all beams is new.
+
+    The width starts at ``beam`` and doubles, up to ``max_beam``, while ``sampled_queries`` of the queries have found
+    less than the share ``recall`` of their true neighbours.
+    """
+
+    beam: int = 256
+    max_beam: int = 8192
+    min_change: float = 0.15
+    recall: float = 0.93
+    sampled_queries: int = 200
 
 
 def nearest_neighbours(
-    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam: int = 160, min_change: float = 0.1
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
     """Each query's ``k`` rows found with the largest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``; unusable rows are left out as they are from the graph. The row with
     the query's own id is never an answer. Scores are exact, in double precision, and ties go to the smaller id.
-    The search starts at random nodes, and at the query's own if it is indexed. It ends when less than
-    ``min_change`` of all beams is new; a wider ``beam`` finds more of the true neighbours.
+    The search starts at random nodes, and at the query's own if it is indexed. The recall reached is logged.
     """
-    beam = max(beam, k + 1)
     probes, askers = distinct_vectors(queries)
     probes = probes.withColumnRenamed("node", "probe")
     edges = graph.edges.groupBy("node", block_of("other", graph.blocks)).agg(F.collect_set("other").alias("others"))
-    edges = stored(edges, "graph-edges")
+    edges, truth = concurrently(
+        queries.sparkSession,
+        partial(stored, edges, "graph-edges"),
+        lambda: _true_neighbours(graph, probes.orderBy(F.xxhash64("probe")).limit(settings.sampled_queries), k + 1),
+    )
     store = iteration_store(queries.sparkSession)
-
-    def advance(wanted: DataFrame, searching: DataFrame, beams: DataFrame | None) -> DataFrame:
-        found = _score(graph, wanted, searching, beam).withColumn("is_new", F.lit(True))
-        if beams is not None:
-            found = found.unionByName(beams.drop("rank").withColumn("is_new", F.lit(False)))
+    beam = max(settings.beam, k + 1)
+    wanted, searching, known = _entry_points(graph, probes, edges, beam), probes, []
+    while True:
+        found = stack(_score(graph, wanted, searching, beam).withColumn("is_new", F.lit(True)), *known)
         seen = found.repartition("probe").groupBy("probe", "node")
         seen = seen.agg(F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
-        return store(best_per(seen, "probe", beam, "node"))
-
-    beams = advance(_entry_points(graph, probes, edges, beam), probes.withColumn("floor", F.lit(-np.inf)), None)
-    while (beams.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > min_change:
+        beams = store(best_per(seen, "probe", beam, "node"))
+        frontier, entries = beams.where("is_new"), []
+        if (beams.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) <= settings.min_change:
+            recall = _recall(beams, truth)
+            _log.info("A beam of %d finds %.3f of the sampled queries' neighbours", beam, recall)
+            if recall >= settings.recall or beam >= min(settings.max_beam, graph.size):
+                return _answers(graph, beams, askers, k)
+            beam *= 2
+            frontier, entries = beams, [_entry_points(graph, probes, edges, beam)]
+        wanted = stack(lookup(frontier.select("probe", "node"), edges, ["node"], "inner").drop("node"), *entries)
         floors = beams.where(F.col("rank") == beam).select("probe", F.col("score").alias("floor"))
-        searching = lookup(probes, floors, ["probe"]).withColumn("floor", F.coalesce("floor", F.lit(-np.inf)))
-        wanted = lookup(beams.where("is_new").select("probe", "node"), edges, ["node"], "inner")
-        beams = advance(wanted, searching, beams)
-    return _answers(graph, beams, askers, k)
+        searching, known = lookup(probes, floors, ["probe"]), [beams.withColumn("is_new", F.lit(False))]
+
+
+def _true_neighbours(graph: NeighbourGraph, sample: DataFrame, count: int) -> DataFrame:
+    """For each probe of a bounded sample, the number of true neighbours and the ``bar``, the score of the last."""
+    probes = sample.toArrow()
+    ids, vectors = probes["probe"].to_numpy(), as_matrix(probes["vector"]).astype(np.float64)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = as_matrix(batch["vector"])
+            width = min(nodes.shape[1], vectors.shape[1])
+            scores = vectors[:, :width] @ nodes[:, :width].T
+            best = np.argpartition(-scores, min(count, len(nodes)) - 1)[:, :count]
+            found = np.repeat(ids, best.shape[1]), batch["node"].take(best.ravel()), np.take_along_axis(scores, best, 1)
+            yield pa.record_batch(list(map(np.ravel, found)), ["probe", "node", "score"])
+
+    nearest = best_per(map_batches(graph.nodes, scan, _SCORE_SCHEMA), "probe", count, "node").groupBy("probe")
+    return stored(nearest.agg(F.count("*").alias("wanted"), F.min("score").alias("bar")), "true-neighbours")
+
+
+def _recall(beams: DataFrame, truth: DataFrame) -> float:
+    """The share of true neighbours found. A tie with the last one, within rounding, is as good as that one."""
+    is_true = "rank <= wanted AND score >= bar - 1e-12 * abs(bar)"
+    wanted = truth.agg(F.sum("wanted")).first()[0]
+    return lookup(beams, truth, ["probe"], "inner").where(is_true).count() / wanted if wanted else 1.0
 
 
 def _entry_points(graph: NeighbourGraph, probes: DataFrame, edges: DataFrame, beam: int) -> DataFrame:
@@ -78,12 +131,12 @@ def _entry_points(graph: NeighbourGraph, probes: DataFrame, edges: DataFrame, be
 
 
 def _score(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, beam: int) -> DataFrame:
-    """The scores of the nodes ``others`` that each ``probe`` wants from a ``block``, as far as they can matter."""
+    """The scores of the nodes ``others`` that each ``probe`` wants from a ``block``, from its ``floor`` up."""
     requests = wanted.groupBy("probe", "block").agg(F.flatten(F.collect_list("others")).alias("others"))
-    holdings = graph.nodes.select("*", block_of("node", graph.blocks))
+    holdings = graph.nodes.select("*", block_of("node", graph.blocks), F.lit(None).cast("double").alias("floor"))
     rows = holdings.unionByName(lookup(requests, probes, ["probe"], "inner"), allowMissingColumns=True)
     nodes_first = by_block(rows, graph.blocks, F.asc_nulls_last("node"))
-    return map_batches(nodes_first, partial(_serve_block, beam), "probe bigint, node bigint, score double")
+    return map_batches(nodes_first, partial(_serve_block, beam), _SCORE_SCHEMA)
 
 
 def _serve_block(beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +155,7 @@ def _serve_block(beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             owners, probes = owners_of(offsets), as_matrix(part["vector"]).astype(np.float64)
             width = min(probes.shape[1], vectors.shape[1])
             scores = np.einsum("ij,ij->i", probes[owners, :width], vectors[np.searchsorted(ids, others), :width])
-            high = np.flatnonzero(scores >= part["floor"].to_numpy()[owners])
+            high = np.flatnonzero(scores >= part["floor"].fill_null(-np.inf).to_numpy()[owners])
             best = high[top_per_owner(owners[high], scores[high], beam)]
             columns = [part["probe"].take(owners[best]), others[best], scores[best]]
             yield pa.record_batch(columns, ["probe", "node", "score"])

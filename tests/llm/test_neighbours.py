@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from lapledger.llm.neighbour_graph import GraphSettings, build_neighbour_graph
-from lapledger.llm.neighbour_search import nearest_neighbours
+from lapledger.llm.neighbour_search import SearchSettings, nearest_neighbours
 from tests.llm.corpora import with_clashing_columns
 from tests.support import rows_of, table
 
@@ -17,7 +17,7 @@ def test_recall_against_brute_force_for_indexed_and_new_queries(spark):
     rows = vectors(spark, enumerate(points.tolist()))
     settings = GraphSettings(degree=12, first_circle=64, block_nodes=1000)
     graph = build_neighbour_graph(rows.where("vec_id < 3000"), settings)
-    found = rows_of(nearest_neighbours(graph, rows.where("vec_id >= 2950"), k=10, beam=40))
+    found = rows_of(nearest_neighbours(graph, rows.where("vec_id >= 2950"), 10, SearchSettings(beam=40)))
 
     scores = points.astype(np.float64) @ points[:3000].astype(np.float64).T
     np.fill_diagonal(scores, -np.inf)
@@ -27,6 +27,18 @@ def test_recall_against_brute_force_for_indexed_and_new_queries(spark):
     assert min(np.mean(hits[:500]), np.mean(hits[500:])) >= 0.9
 
 
+def test_the_beam_widens_until_the_measured_recall_is_reached(spark, caplog):
+    points = np.random.default_rng(2).normal(size=(600, 48)).astype(np.float32)
+    rows = vectors(spark, enumerate(points.tolist()))
+    graph = build_neighbour_graph(rows, GraphSettings(degree=6))
+    with caplog.at_level("INFO", "lapledger.llm"):
+        found = rows_of(nearest_neighbours(graph, rows.where("vec_id < 40"), settings=SearchSettings(beam=21)))
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert len(caplog.records) > 1
+    assert np.mean([other in np.argsort(-scores[query])[:20] for query, _, other, _ in found]) >= 0.9
+
+
 def test_ties_copies_and_unusable_rows(spark):
     rows = [(key, [1.0, 0.0]) for key in range(10, 500)]
     rows += [(1, [1.0, 5.0]), (1, [1.0, 5.0]), (2, [-1.0, 0.0]), (3, [2.0]), (None, [9.0, 9.0])]
