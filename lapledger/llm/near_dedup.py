@@ -44,8 +44,8 @@ from lapledger.llm.set_similarity import (
 )
 from lapledger.operators.components import smallest_connected
 from lapledger.operators.conform import stack
-from lapledger.operators.joins import having_key, lookup
-from lapledger.runtime import concurrently, spread
+from lapledger.operators.joins import lookup
+from lapledger.runtime import spread
 
 _LINKS_PER_TASK = 1_000_000
 # Clusters up to this share of a task's load are merged with their likes from other nodes, to be compared once.
@@ -199,13 +199,12 @@ def _finish_subtrees(settings: JoinSettings, batches: Iterator[pa.RecordBatch])
 
 def _confirmed_links(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:
     """Stored links from a ``doc_id`` to a ``root`` that connect all candidates whose full sets are similar."""
-    texts = having_key(probably_among(docs, candidates), candidates, ["doc_id"]).distinct()
+    texts = probably_among(docs, candidates)
     clusters, dense = candidates.where("NOT is_dense").select("cell", "doc_id"), candidates.where("is_dense")
     if dense.isEmpty():
         return _compare(texts, clusters, settings)
 
-    texts, members = concurrently(docs.sparkSession, partial(stored, texts, "texts"), partial(_crowds, dense))
-    members = members.withColumn("cell", F.xxhash64("centre", "block"))
+    members = _crowds(dense).withColumn("cell", F.xxhash64("centre", "block"))
     blocks = members.select("cell", F.explode(F.array("doc_id", "centre")).alias("doc_id"))
     met = _compare(texts, clusters.union(blocks), settings)
 
@@ -219,7 +218,7 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, settings: JoinSetti
         return tiles.select(F.xxhash64("centre", *tile).alias("cell"), "doc_id")
 
     tiles = against(strays, members, "block", "other").union(against(members, strays, "other", "block"))
-    return met.union(_compare(texts, tiles, settings))
+    return met.union(_compare(probably_among(docs, members), tiles, settings))
 
 
 def _crowds(dense: DataFrame) -> DataFrame:
@@ -245,7 +244,10 @@ def _compare(texts: DataFrame, cells: DataFrame, settings: JoinSettings) -> Data
             labels = similar_clusters(*shingle_sets(Texts.of(cell["text"]), settings.shingle_words), threshold)
             yield cell.select(["cell", "doc_id"]).append_column("root", cell["doc_id"].take(labels))
 
-    members = lookup(cells.distinct(), texts, ["doc_id"], "inner")
+    # A document is in few cells, so one shuffle by its id can both drop repeated rows and serve the join.
+    versions = texts.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
+    members = cells.groupBy("doc_id").agg(F.collect_set("cell").alias("cells")).join(versions, "doc_id")
+    members = members.select("doc_id", F.explode("cells").alias("cell"), F.explode("texts").alias("text"))
     members = spread(members, "cell").sortWithinPartitions("cell", "doc_id")
     return stored(map_batches(members, compare, "cell bigint, doc_id bigint, root bigint"), "links")
 
