@@ -8,7 +8,7 @@ within that task from then on. Below the first level, one byte of each token, th
 node's documents apart. A node stops branching in one of two ways:
 
 * A **small** node is compared exhaustively: first on sketches, and what these cannot rule out on full sets.
-* A **dense** node, one that kept most of its parent, is a crowd of near copies that branching would hardly shrink.
+* A **dense** node, with a high mean similarity, is a crowd of near copies that branching would hardly shrink.
   It is cut into blocks that each meet its most central member, which connects most of the crowd in linear work.
   Only the strays that this leaves are compared with all the rest, tile by tile.
 
@@ -37,6 +37,7 @@ from lapledger.llm.set_similarity import (
     MINHASHES,
     children_of,
     connect,
+    mean_similarity,
     shingle_sets,
     signatures,
     similar_clusters,
@@ -77,9 +78,9 @@ class JoinSettings:
         return math.ceil(math.log((1 - self.recall) / 2, lost)) if lost else 1
 
     @property
-    def dense_share(self) -> float:
-        """The share of its parent from which a node is dense. Others shrink fast, so the depth is logarithmic."""
-        return min(self.threshold, 0.9)
+    def dense_similarity(self) -> float:
+        """The mean similarity from which a node is dense. Others shrink fast, so the depth is logarithmic."""
+        return 2 / 3 * self.threshold
 
     @property
     def min_matches(self) -> int:
@@ -143,15 +144,18 @@ def _grow_trees(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            children = _children(batch["node"].to_numpy()[:, None], _as_matrix(batch["sketch"]))
-            yield pa.record_batch([batch["key"], batch["size"], children], ["key", "parent_size", "children"])
+            nodes, sketches = batch["node"].to_numpy(), _as_matrix(batch["sketch"])
+            similarity = mean_similarity(nodes, sketches)
+            columns = [batch["key"], pa.array(similarity, mask=similarity == 0), _children(nodes[:, None], sketches)]
+            yield pa.record_batch(columns, ["key", "similarity", "children"])
 
     sets = sets.withColumn("key", F.xxhash64("digest"))
-    parents, subtrees, dense = sets.withColumn("parent_size", F.lit(None).cast("long")), [], []
+    parents, subtrees, dense = sets.withColumn("similarity", F.lit(0.0)), [], []
     fits = F.col("size") <= settings.subtree_documents
-    is_dense = F.coalesce(F.count("*") >= settings.dense_share * F.max("parent_size"), F.lit(False))
+    # No task sees all of a large node, so it is judged by what the tasks saw of its parent.
+    is_dense = F.coalesce(F.avg("similarity") >= settings.dense_similarity, F.lit(False))
     while True:
-        members = parents.select(F.explode("children").alias("node"), "key", "parent_size")
+        members = parents.select(F.explode("children").alias("node"), "key", "similarity")
         nodes = members.groupBy("node").agg(F.count("*").alias("size"), is_dense.alias("is_dense"))
         nodes = stored(nodes.where("size > 1"), "nodes")
         members = lookup(lookup(members, nodes, ["node"], "inner"), sets.drop("children"), ["key"], "inner")
@@ -159,7 +163,7 @@ def _grow_trees(sets: DataFrame, settings: JoinSettings) -> DataFrame:
         if nodes.where(~fits).isEmpty():
             break
         dense.append(members.where(~fits & F.col("is_dense")).selectExpr("node AS cell", "doc_id", "load", "is_dense"))
-        schema = "key bigint, parent_size bigint, children array<bigint>"
+        schema = "key bigint, similarity double, children array<bigint>"
         parents = stored(map_batches(members.where(~fits & ~F.col("is_dense")), branch, schema), "paths")
 
     gathered = F.sort_array(F.collect_list(F.struct("doc_id", "load", "sketch"))).alias("members")
@@ -174,12 +178,12 @@ def _finish_subtrees(settings: JoinSettings, batches: Iterator[pa.RecordBatch])
         ids, loads, sketches = batch["members"].flatten().flatten()
         ids, loads, sketches = ids.to_numpy(), loads.to_numpy(), _as_matrix(sketches)
         nodes = np.repeat(batch["node"].to_numpy(), batch["members"].value_lengths())
-        rows, parent_sizes = np.arange(len(ids)), np.inf
+        rows = np.arange(len(ids))
         while len(rows):
             owners = np.unique(nodes, return_inverse=True)[1]
             sizes = np.bincount(owners)[owners]
             is_small = (np.bincount(owners, loads[rows])[owners] <= 1) | (sizes <= 2)
-            is_dense = ~is_small & (sizes >= settings.dense_share * parent_sizes)
+            is_dense = ~is_small & (mean_similarity(nodes, sketches[rows]) >= settings.dense_similarity)
 
             small = rows[is_small]
             labels = sketch_clusters(sketches[small], run_offsets(nodes[is_small]), settings.min_matches)
@@ -193,8 +197,7 @@ def _finish_subtrees(settings: JoinSettings, batches: Iterator[pa.RecordBatch])
             branching = np.flatnonzero(~is_small & ~is_dense)
             children = children_of(nodes[branching, None], sketches[rows[branching]]).ravel()
             order = np.argsort(children, kind="stable")
-            sources = branching[order // BRANCHES]
-            nodes, rows, parent_sizes = children[order], rows[sources], sizes[sources]
+            nodes, rows = children[order], rows[branching[order // BRANCHES]]
 
 
 def _confirmed_links(docs: DataFrame, candidates: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -49,6 +49,21 @@ def children_of(nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.concatenate(children, axis=1).view(np.int64)
 
 
+def mean_similarity(nodes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """For each row, an estimate of how similar two sets of its node are; 0 if it is alone there.
+
+    Every row is compared with just one other, halfway round its node.
+    """
+    order = np.argsort(nodes, kind="stable")
+    offsets = run_offsets(nodes[order])
+    owners, sizes = owners_of(offsets), np.diff(offsets)
+    partners = order[offsets[owners] + ranges(sizes // 2, sizes) % sizes[owners]]
+    matches = (sketches[order] == sketches[partners]).view(np.uint8).sum(axis=1, dtype=np.uint8)
+    means = np.empty(len(nodes))
+    means[order] = (np.bincount(owners, matches) / (sizes * MINHASHES) * (sizes > 1))[owners]
+    return means
+
+
 def sketch_clusters(sketches: np.ndarray, offsets: np.ndarray, min_matches: int) -> np.ndarray:
     """Label each sketch with the first of its group that pairs agreeing in ``min_matches`` bytes connect it to."""
     labels = np.arange(len(sketches))

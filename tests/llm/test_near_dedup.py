@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from lapledger.llm import near_dedup
 from lapledger.llm.near_dedup import JoinSettings, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, reworded, words
@@ -27,6 +28,12 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, settings):
     assert rows_of(found) == brute_force.near_duplicate_groups(rows)
 
 
+def test_strangers_with_a_common_passage_are_never_taken_for_a_crowd(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_crowds", lambda _: pytest.fail("All members would be compared"))
+    rows = [(key, f"{prose(3, 40)} {prose(100 + key, 60)}") for key in range(600)]
+    assert near_duplicate_groups(documents(spark, rows), JoinSettings(leaf_documents=12)).where("kept").count() == 600
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "a b"), (5, "a b"), (6, "a b"), (None, "a b")]
     assert rows_of(near_duplicate_groups(documents(spark, rows))) == [
