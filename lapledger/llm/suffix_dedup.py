@@ -49,13 +49,13 @@ _SLICE_BYTES = 1 << 16
 _RUN_SUFFIXES = 150_000
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
 _SPAN_SCHEMA = "doc_id bigint, start bigint, end bigint"
+# A run's tails and then its leads are compressed together in ``packed``, and cut apart again by ``sizes``.
 _RUN_SCHEMA = """
-    bucket bigint, shared array<bigint>, tails array<binary>, leads array<binary>, doc_ids array<bigint>,
-    anchors array<bigint>, settled array<bigint>"""
+    bucket bigint, packed binary, sizes array<int>, shared array<int>, doc_ids array<bigint>, anchors array<bigint>,
+    settled array<bigint>"""
 _RUN_TYPES = pa.schema(
-    {"bucket": pa.int64()}
-    | {"shared": pa.list_(pa.int64())}
-    | dict.fromkeys(("tails", "leads"), pa.list_(pa.binary()))
+    {"bucket": pa.int64(), "packed": pa.binary()}
+    | dict.fromkeys(("sizes", "shared"), pa.list_(pa.int32()))
     | dict.fromkeys(("doc_ids", "anchors", "settled"), pa.list_(pa.int64()))
 )
 
@@ -193,21 +193,36 @@ def _runs_of(suffixes: list[_Suffix], routing_bytes: int, buckets: int) -> pa.Re
         by_bucket[zlib.crc32(suffix[0][:routing_bytes]) % buckets].append(suffix)
     rows = []
     for bucket, run in by_bucket.items():
-        strings, *others = zip(*run)
-        rows.append(dict(zip(_RUN_TYPES.names, (bucket, *front_code(strings), *others))))
+        strings, leads, doc_ids, anchors = zip(*run)
+        shared, tails = front_code(strings)
+        parts = [*tails, *leads]
+        packed = pa.compress(b"".join(parts), "zstd", asbytes=True)
+        rows.append(dict(zip(_RUN_TYPES.names, (bucket, packed, list(map(len, parts)), shared, doc_ids, anchors))))
     return pa.RecordBatch.from_pylist(rows, _RUN_TYPES)
 
 
+def _unpacked(rows: pa.RecordBatch) -> tuple[list[Run], list[bytes]]:
+    """The runs, and the leads of all their suffixes."""
+    runs, leads = [], []
+    for packed, sizes, shared in zip(rows["packed"].to_pylist(), rows["sizes"], rows["shared"]):
+        bounds = offsets_of(sizes.values.to_numpy()).tolist()
+        data = pa.decompress(packed, bounds[-1], "zstd", asbytes=True)
+        parts = [data[start:end] for start, end in pairwise(bounds)]
+        runs.append(Run(shared.values.to_numpy().tolist(), parts[: len(shared)]))
+        leads += parts[len(shared) :]
+    return runs, leads
+
+
 def _merge(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in sorted_groups(batches, "bucket"):
         spans = [from_lists(bucket["settled"])[0].reshape(-1, 3).T]
-        if len(runs := bucket.filter(bucket["shared"].is_valid())):
-            doc_ids, offsets = from_lists(runs["doc_ids"])
-            merged = merge_runs(list(map(Run, runs["shared"].to_pylist(), runs["tails"].to_pylist())))
-            run_numbers, places, shared = np.array(list(merged)).T
+        if len(rows := bucket.filter(bucket["shared"].is_valid())):
+            runs, leads = _unpacked(rows)
+            doc_ids, offsets = from_lists(rows["doc_ids"])
+            run_numbers, places, shared = np.array(list(merge_runs(runs))).T
             order = offsets[run_numbers] + places
-            shortest, longest = _repeated_leads(shared, from_lists(runs["leads"])[0][order].tolist(), min_bytes)
-            anchors = from_lists(runs["anchors"])[0][order]
+            shortest, longest = _repeated_leads(shared, [leads[index] for index in order.tolist()], min_bytes)
+            anchors = from_lists(rows["anchors"])[0][order]
             spans.append(np.stack([doc_ids[order], anchors - longest, anchors - shortest + min_bytes])[:, longest >= 0])
         yield pa.record_batch(list(_unite(*np.concatenate(spans, axis=1))), ["doc_id", "start", "end"])
 
