@@ -6,8 +6,8 @@
 2. **Prune.** A suffix whose short prefix is unique in the corpus shares no window. Hashes of the prefixes tell,
    as in Bingmann, Sanders and Schimek, "Communication-Efficient String Sorting" (2020).
 3. **Sort runs.** Each task sorts its remaining suffixes and sends them to buckets as front-coded runs. Equal
-   neighbours are repeats already, and only one of them travels. A prefix that is too frequent for one bucket is
-   dealt out window by window instead.
+   neighbours are repeats already, and only one of them travels. Suffixes whose prefix is too frequent for one
+   bucket first meet their equals from other tasks, and those that remain are dealt out window by window.
 4. **Merge.** A loser tree merges the runs of a bucket into its part of the suffix array, with the common prefixes
    of neighbours. A window is repeated if another suffix agrees far enough both ahead of and behind the anchor.
 
@@ -18,9 +18,9 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -89,15 +89,22 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int) -> Da
     prefixes = stored(prefixes, "suffix-prefixes")
     repeated = stored(prefixes.groupBy("prefix").agg(F.sum("times").alias("total")).where("total > 1"), "suffix-totals")
     wanted = lookup(probably_among(prefixes, repeated, "prefix"), repeated, ["prefix"], "inner").groupBy("doc_id")
-    hot = F.when(F.col("total") > bucket_suffixes // 4, F.col("prefix"))
+    is_hot = F.col("total") > bucket_suffixes // 4
+    hot = F.when(is_hot, F.col("prefix"))
     wanted = wanted.agg(F.collect_set("prefix").alias("prefixes"), F.collect_set(hot).alias("hot"))
     wanted = stored(wanted, "suffix-picks")
 
-    suffixes = repeated.agg(F.sum("total")).first()[0] or 0
-    buckets = max(shuffle_partitions(docs.sparkSession), suffixes // bucket_suffixes)
+    suffixes, has_hot = repeated.agg(F.sum("total"), F.bool_or(is_hot)).first()
+    buckets = max(shuffle_partitions(docs.sparkSession), (suffixes or 0) // bucket_suffixes)
     texts = lookup(probably_among(docs, wanted), wanted, ["doc_id"], "inner")
     runs = map_batches(texts, partial(_sorted_runs, min_bytes, buckets), _RUN_SCHEMA)
-    return map_batches(spread(runs, "bucket").sortWithinPartitions("bucket"), partial(_merge, min_bytes), _SPAN_SCHEMA)
+    if has_hot:
+        runs = map_batches(_exchanged(runs), partial(_merge_or_split, min_bytes, buckets), _RUN_SCHEMA)
+    return map_batches(_exchanged(runs), partial(_merge, min_bytes), _SPAN_SCHEMA)
+
+
+def _exchanged(runs: DataFrame) -> DataFrame:
+    return spread(runs, "bucket").sortWithinPartitions("bucket")
 
 
 def _prefix_bytes(min_bytes: int) -> int:
@@ -155,22 +162,40 @@ def _sorted_runs(min_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]
 
 
 def _deal(usual: list[_Suffix], hot: list[_Suffix], min_bytes: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Route usual suffixes by their prefix, and the windows of hot ones by all their bytes."""
+    """Route usual suffixes by their prefix, and hot ones by all their bytes to buckets with negative numbers."""
     settled: list[_Span] = []
-    yield _runs_of(_sort_and_settle(usual, settled), _prefix_bytes(min_bytes), buckets)
-    hot = _sort_and_settle(hot, settled)
-    step = max(1, _RUN_SUFFIXES // min_bytes)
-    for first in range(0, len(hot), step):
-        windows = [
-            (whole[at : at + min_bytes], b"", doc_id, anchor - len(lead) + at)
-            for suffix, lead, doc_id, anchor in hot[first : first + step]
-            for whole in [lead[::-1] + suffix]
-            for at in range(len(whole) - min_bytes + 1)
-        ]
-        yield _runs_of(_sort_and_settle(windows, settled), min_bytes, buckets)
-    if settled:
-        row = {"bucket": settled[0][0] % buckets, "settled": np.ravel(settled)}
-        yield pa.RecordBatch.from_pylist([row], _RUN_TYPES)
+    prefix = _prefix_bytes(min_bytes)
+    yield _runs_of(_sort_and_settle(usual, settled), lambda string, _: zlib.crc32(string[:prefix]) % buckets)
+    yield _runs_of(_sort_and_settle(hot, settled), lambda string, lead: ~(zlib.crc32(string + lead) % buckets))
+    yield _settled_row(np.array(settled), buckets)
+
+
+def _merge_or_split(min_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Finish the usual buckets, and send on the windows of the distinct hot suffixes, each by all its bytes."""
+    for bucket in sorted_groups(batches, "bucket"):
+        if bucket["bucket"][0].as_py() >= 0:
+            yield _settled_row(np.stack(_spans_of(bucket, min_bytes), axis=1), buckets)
+            continue
+        runs, leads = _unpacked(bucket)
+        places = (from_lists(bucket[name])[0].tolist() for name in ("doc_ids", "anchors"))
+        settled: list[_Span] = []
+        hot = _sort_and_settle(list(zip(chain.from_iterable(map(Run.strings, runs)), leads, *places)), settled)
+        step = max(1, _RUN_SUFFIXES // min_bytes)
+        for first in range(0, len(hot), step):
+            windows = [
+                (whole[at : at + min_bytes], b"", doc_id, anchor - len(lead) + at)
+                for suffix, lead, doc_id, anchor in hot[first : first + step]
+                for whole in [lead[::-1] + suffix]
+                for at in range(len(whole) - min_bytes + 1)
+            ]
+            yield _runs_of(_sort_and_settle(windows, settled), lambda string, _: zlib.crc32(string) % buckets)
+        yield _settled_row(np.array(settled), buckets)
+
+
+def _settled_row(spans: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Spans that are known to be repeated travel with the runs, to any bucket."""
+    rows = [{"bucket": spans[0, 0] % buckets, "settled": spans.ravel()}] if len(spans) else []
+    return pa.RecordBatch.from_pylist(rows, _RUN_TYPES)
 
 
 def _sort_and_settle(suffixes: list[_Suffix], settled: list[_Span]) -> list[_Suffix]:
@@ -187,10 +212,10 @@ def _sort_and_settle(suffixes: list[_Suffix], settled: list[_Span]) -> list[_Suf
     return distinct
 
 
-def _runs_of(suffixes: list[_Suffix], routing_bytes: int, buckets: int) -> pa.RecordBatch:
+def _runs_of(suffixes: list[_Suffix], bucket_of: Callable[[bytes, bytes], int]) -> pa.RecordBatch:
     by_bucket = defaultdict(list)
     for suffix in suffixes:
-        by_bucket[zlib.crc32(suffix[0][:routing_bytes]) % buckets].append(suffix)
+        by_bucket[bucket_of(*suffix[:2])].append(suffix)
     rows = []
     for bucket, run in by_bucket.items():
         strings, leads, doc_ids, anchors = zip(*run)
@@ -215,16 +240,21 @@ def _unpacked(rows: pa.RecordBatch) -> tuple[list[Run], list[bytes]]:
 
 def _merge(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in sorted_groups(batches, "bucket"):
-        spans = [from_lists(bucket["settled"])[0].reshape(-1, 3).T]
-        if len(rows := bucket.filter(bucket["shared"].is_valid())):
-            runs, leads = _unpacked(rows)
-            doc_ids, offsets = from_lists(rows["doc_ids"])
-            run_numbers, places, shared = np.array(list(merge_runs(runs))).T
-            order = offsets[run_numbers] + places
-            shortest, longest = _repeated_leads(shared, [leads[index] for index in order.tolist()], min_bytes)
-            anchors = from_lists(rows["anchors"])[0][order]
-            spans.append(np.stack([doc_ids[order], anchors - longest, anchors - shortest + min_bytes])[:, longest >= 0])
-        yield pa.record_batch(list(_unite(*np.concatenate(spans, axis=1))), ["doc_id", "start", "end"])
+        yield pa.record_batch(list(_spans_of(bucket, min_bytes)), ["doc_id", "start", "end"])
+
+
+def _spans_of(bucket: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The repeated spans that merging a bucket's runs shows, together with those it was sent."""
+    spans = [from_lists(bucket["settled"])[0].reshape(-1, 3).T]
+    if len(rows := bucket.filter(bucket["shared"].is_valid())):
+        runs, leads = _unpacked(rows)
+        doc_ids, offsets = from_lists(rows["doc_ids"])
+        run_numbers, places, shared = np.array(list(merge_runs(runs))).T
+        order = offsets[run_numbers] + places
+        shortest, longest = _repeated_leads(shared, [leads[index] for index in order.tolist()], min_bytes)
+        anchors = from_lists(rows["anchors"])[0][order]
+        spans.append(np.stack([doc_ids[order], anchors - longest, anchors - shortest + min_bytes])[:, longest >= 0])
+    return _unite(*np.concatenate(spans, axis=1))
 
 
 def _repeated_leads(shared: np.ndarray, leads: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray]:

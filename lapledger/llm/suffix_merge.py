@@ -17,6 +17,13 @@ class Run(NamedTuple):
     shared: Sequence[int]
     tails: Sequence[bytes]
 
+    def strings(self) -> Iterator[bytes]:
+        """The strings in full."""
+        string = b""
+        for size, tail in zip(self.shared, self.tails):
+            string = string[:size] + tail
+            yield string
+
 
 def common_prefix(one: bytes, other: bytes, known: int = 0) -> int:
     """The length of the common prefix, given that it is at least ``known``; those bytes are not read."""
