@@ -31,6 +31,7 @@ from lapledger.llm.arrays import (
     GOLDEN,
     from_lists,
     hash_slices,
+    mix,
     octets_at,
     offsets_of,
     owners_of,
@@ -48,7 +49,7 @@ from lapledger.runtime import shuffle_partitions, spread
 _SLICE_BYTES = 1 << 16
 _RUN_SUFFIXES = 150_000
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, starts array<bigint>, ends array<bigint>, kept binary"
-_SPAN_SCHEMA = "doc_id bigint, start bigint, end bigint"
+_SPAN_SCHEMA = "doc_id bigint, spans array<bigint>"
 # A run's tails and then its leads are compressed together in ``packed``, and cut apart again by ``sizes``.
 _RUN_SCHEMA = """
     bucket bigint, packed binary, sizes array<int>, shared array<int>, doc_ids array<bigint>, anchors array<bigint>,
@@ -79,12 +80,12 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 200, bucket_suffix
         raise ValueError(f"min_bytes must be between 1 and {_SLICE_BYTES // 4}")
     docs = id_and_text(docs)
     spans = _repeated_spans(docs.where("doc_id IS NOT NULL"), min_bytes, bucket_suffixes)
-    by_document = spans.groupBy("doc_id").agg(F.collect_set(F.shiftleft("start", 32) + F.col("end")).alias("spans"))
-    marked = with_findings(docs, stored(by_document, "repeated-spans"))
+    marked = with_findings(docs, stored(spans, "repeated-spans"))
     return map_batches(marked, _cut, _RESULT_SCHEMA)
 
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int) -> DataFrame:
+    """The ``spans`` of each document that has any, as a start and an end in the halves of one integer."""
     prefixes = map_batches(docs, partial(_count_prefixes, min_bytes), "doc_id bigint, prefix bigint, times bigint")
     prefixes = stored(prefixes, "suffix-prefixes")
     repeated = stored(prefixes.groupBy("prefix").agg(F.sum("times").alias("total")).where("total > 1"), "suffix-totals")
@@ -98,9 +99,9 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_suffixes: int) -> Da
     buckets = max(shuffle_partitions(docs.sparkSession), (suffixes or 0) // bucket_suffixes)
     texts = lookup(probably_among(docs, wanted), wanted, ["doc_id"], "inner")
     runs = map_batches(texts, partial(_sorted_runs, min_bytes, buckets), _RUN_SCHEMA)
-    if has_hot:
+    for _ in range(2 if has_hot else 1):
         runs = map_batches(_exchanged(runs), partial(_merge_or_split, min_bytes, buckets), _RUN_SCHEMA)
-    return map_batches(_exchanged(runs), partial(_merge, min_bytes), _SPAN_SCHEMA)
+    return map_batches(_exchanged(runs), partial(_by_document, min_bytes), _SPAN_SCHEMA)
 
 
 def _exchanged(runs: DataFrame) -> DataFrame:
@@ -167,14 +168,14 @@ def _deal(usual: list[_Suffix], hot: list[_Suffix], min_bytes: int, buckets: int
     prefix = _prefix_bytes(min_bytes)
     yield _runs_of(_sort_and_settle(usual, settled), lambda string, _: zlib.crc32(string[:prefix]) % buckets)
     yield _runs_of(_sort_and_settle(hot, settled), lambda string, lead: ~(zlib.crc32(string + lead) % buckets))
-    yield _settled_row(np.array(settled), buckets)
+    yield _settled_rows(np.array(settled), buckets)
 
 
 def _merge_or_split(min_bytes: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Finish the usual buckets, and send on the windows of the distinct hot suffixes, each by all its bytes."""
     for bucket in sorted_groups(batches, "bucket"):
         if bucket["bucket"][0].as_py() >= 0:
-            yield _settled_row(np.stack(_spans_of(bucket, min_bytes), axis=1), buckets)
+            yield _settled_rows(np.stack(_spans_of(bucket, min_bytes), axis=1), buckets)
             continue
         runs, leads = _unpacked(bucket)
         places = (from_lists(bucket[name])[0].tolist() for name in ("doc_ids", "anchors"))
@@ -189,12 +190,16 @@ def _merge_or_split(min_bytes: int, buckets: int, batches: Iterator[pa.RecordBat
                 for at in range(len(whole) - min_bytes + 1)
             ]
             yield _runs_of(_sort_and_settle(windows, settled), lambda string, _: zlib.crc32(string) % buckets)
-        yield _settled_row(np.array(settled), buckets)
+        yield _settled_rows(np.array(settled), buckets)
 
 
-def _settled_row(spans: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Spans that are known to be repeated travel with the runs, to any bucket."""
-    rows = [{"bucket": spans[0, 0] % buckets, "settled": spans.ravel()}] if len(spans) else []
+def _settled_rows(spans: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Spans that are known to be repeated travel with the runs, to the bucket of their document."""
+    spans = spans.reshape(-1, 3).astype(np.int64)
+    targets = (mix(spans[:, 0].astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(targets, kind="stable")
+    shares = (order[start:end] for start, end in pairwise(run_offsets(targets[order])))
+    rows = [{"bucket": targets[share[0]], "settled": spans[share].ravel()} for share in shares]
     return pa.RecordBatch.from_pylist(rows, _RUN_TYPES)
 
 
@@ -238,9 +243,11 @@ def _unpacked(rows: pa.RecordBatch) -> tuple[list[Run], list[bytes]]:
     return runs, leads
 
 
-def _merge(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_document(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in sorted_groups(batches, "bucket"):
-        yield pa.record_batch(list(_spans_of(bucket, min_bytes)), ["doc_id", "start", "end"])
+        doc_ids, starts, ends = _spans_of(bucket, min_bytes)
+        offsets = run_offsets(doc_ids)
+        yield pa.record_batch({"doc_id": doc_ids[offsets[:-1]], "spans": to_lists(starts << 32 | ends, offsets)})
 
 
 def _spans_of(bucket: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
