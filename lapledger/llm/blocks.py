@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -51,14 +52,17 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
 
     Many small groups share a transfer this way, whereas ``applyInArrow`` opens a stream for each.
     """
-    pending, pending_key = [], None
-    for batch in batches:
-        keys = batch[key].to_numpy()
-        for start, end in pairwise(run_offsets(keys).tolist()):
-            if pending and keys[start] != pending_key:
-                yield pending[0] if len(pending) == 1 else pa.concat_batches(pending)
-                pending = []
-            pending.append(batch.slice(start, end - start))
-            pending_key = keys[start]
-    if pending:
-        yield pa.concat_batches(pending)
+    for pieces in map(list, streamed_groups(batches, key)):
+        yield pieces[0] if len(pieces) == 1 else pa.concat_batches(pieces)
+
+
+def streamed_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Like :func:`sorted_groups`, but each group comes piece by piece and need not fit in memory."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            for start, end in pairwise(run_offsets(keys).tolist()):
+                yield keys[start], batch.slice(start, end - start)
+
+    return (map(itemgetter(1), group) for _, group in groupby(pieces(), itemgetter(0)))

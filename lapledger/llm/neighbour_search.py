@@ -2,7 +2,8 @@
 
 Each query keeps a beam of the best nodes that it has seen. A round joins the nodes that are new in a beam to their
 edges, sends the query to the blocks that hold those neighbours, and merges the scores that come back. The graph
-stays distributed, and equal queries are searched once.
+stays distributed, and equal queries are searched once. Under the inner product nearly all queries visit the same few
+long vectors, so a block in high demand is copied to as many tasks as its requests need.
 
 The beam that a given recall needs depends on the data and grows with it. So a bounded sample of the queries is also
 answered by brute force, only as a yardstick, and all beams are widened until the search agrees with it.
@@ -21,16 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import distinct_per_row, from_lists, owners_of, slices_within
+from lapledger.llm.blocks import streamed_groups
 from lapledger.llm.corpus import map_batches, stored
-from lapledger.llm.neighbour_graph import (
-    NeighbourGraph,
-    as_matrix,
-    best_per,
-    block_of,
-    by_block,
-    distinct_vectors,
-    top_per_owner,
-)
+from lapledger.llm.neighbour_graph import NeighbourGraph, as_matrix, best_per, block_of, distinct_vectors, top_per_owner
 from lapledger.operators.conform import stack
 from lapledger.operators.joins import lookup
 from lapledger.runtime import concurrently, iteration_store
@@ -46,7 +40,8 @@ class SearchSettings:
     """How hard to search. A search at one width ends when less than ``min_change`` of all beams is new.
 
     The width starts at ``beam`` and doubles, up to ``max_beam``, while ``sampled_queries`` of the queries have found
-    less than the share ``recall`` of their true neighbours.
+    less than the share ``recall`` of their true neighbours. One copy of a block is asked for about ``task_pairs``
+    scores at most; that setting does not change the answers.
     """
 
     beam: int = 256
@@ -54,6 +49,7 @@ class SearchSettings:
     min_change: float = 0.15
     recall: float = 0.93
     sampled_queries: int = 200
+    task_pairs: int = 1 << 24
 
 
 def nearest_neighbours(
@@ -77,7 +73,8 @@ def nearest_neighbours(
     beam = max(settings.beam, k + 1)
     wanted, searching, known = _entry_points(graph, probes, edges, beam), probes, []
     while True:
-        found = stack(_score(graph, wanted, searching, beam).withColumn("is_new", F.lit(True)), *known)
+        scored = _score(graph, wanted, searching, beam, settings.task_pairs)
+        found = stack(scored.withColumn("is_new", F.lit(True)), *known)
         seen = found.repartition("probe").groupBy("probe", "node")
         seen = seen.agg(F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
         beams = store(best_per(seen, "probe", beam, "node"))
@@ -130,13 +127,36 @@ def _entry_points(graph: NeighbourGraph, probes: DataFrame, edges: DataFrame, be
     return itself.unionByName(random.drop("lot")).unionByName(own.join(edges, "node").drop("node"))
 
 
-def _score(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, beam: int) -> DataFrame:
+def _score(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, beam: int, task_pairs: int) -> DataFrame:
     """The scores of the nodes ``others`` that each ``probe`` wants from a ``block``, from its ``floor`` up."""
-    requests = wanted.groupBy("probe", "block").agg(F.flatten(F.collect_list("others")).alias("others"))
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for copy in streamed_groups(batches, "copy"):
+            yield from _serve_block(beam, copy)
+
+    return map_batches(route_requests(graph, wanted, probes, task_pairs), serve, _SCORE_SCHEMA)
+
+
+def route_requests(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, task_pairs: int) -> DataFrame:
+    """Lay out each ``copy`` of a block in one partition: first all its nodes, then its share of the requests.
+
+    The first copy has the block's own partition. The spare ones are hashed over as many further partitions.
+    """
+    demand = wanted.groupBy("block").agg(F.floor(F.sum(F.size("others")) / task_pairs).alias("spares"))
+    busy = stored(demand.where("spares > 0"), "busy-blocks")
+    spare_tasks = busy.agg(F.sum("spares")).first()[0] or 0
+    spares = F.coalesce("spares", F.lit(0))
+
     holdings = graph.nodes.select("*", block_of("node", graph.blocks), F.lit(None).cast("double").alias("floor"))
+    holdings = lookup(holdings, busy, ["block"]).withColumn("turn", F.explode(F.sequence(F.lit(0), spares)))
+    requests = wanted.groupBy("probe", "block").agg(F.flatten(F.collect_list("others")).alias("others"))
+    requests = lookup(requests, busy, ["block"]).withColumn("turn", F.pmod(F.xxhash64("block", "probe"), spares + 1))
     rows = holdings.unionByName(lookup(requests, probes, ["probe"], "inner"), allowMissingColumns=True)
-    nodes_first = by_block(rows, graph.blocks, F.asc_nulls_last("node"))
-    return map_batches(nodes_first, partial(_serve_block, beam), _SCORE_SCHEMA)
+    rows = rows.withColumn("copy", F.col("turn") * graph.blocks + F.col("block")).drop("block", "spares", "turn")
+
+    spare_task = graph.blocks + F.pmod(F.xxhash64("copy"), F.lit(max(spare_tasks, 1)))
+    task = F.when(F.col("copy") < graph.blocks, F.col("copy")).otherwise(spare_task).cast("int")
+    return rows.repartitionById(graph.blocks + spare_tasks, task).sortWithinPartitions("copy", F.asc_nulls_last("node"))
 
 
 def _serve_block(beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapledger.llm.neighbour_graph import GraphSettings, build_neighbour_graph
-from lapledger.llm.neighbour_search import SearchSettings, nearest_neighbours
+from lapledger.llm.neighbour_search import SearchSettings, nearest_neighbours, route_requests
 from tests.llm.corpora import with_clashing_columns
 from tests.support import rows_of, table
 
@@ -39,6 +40,23 @@ def test_the_beam_widens_until_the_measured_recall_is_reached(spark, caplog):
     assert np.mean([other in np.argsort(-scores[query])[:20] for query, _, other, _ in found]) >= 0.9
 
 
+def test_a_node_that_every_query_visits_is_served_by_many_tasks_with_the_same_answers(spark):
+    points = np.abs(np.random.default_rng(3).normal(size=(200, 6))).astype(np.float32)
+    points[0] *= 100
+    rows = vectors(spark, enumerate(points.tolist()))
+    graph = build_neighbour_graph(rows, GraphSettings(degree=6, block_nodes=100))
+    found = rows_of(nearest_neighbours(graph, rows, 3, SearchSettings(task_pairs=20_000)))
+    scores = points.astype(np.float64) @ points.astype(np.float64).T
+    np.fill_diagonal(scores, -np.inf)
+    assert [row[2] for row in found] == np.argsort(-scores)[:, :3].ravel().tolist()
+
+    probes = spark.range(6000).selectExpr("id AS probe", "array(1F) AS vector")
+    routed = route_requests(graph, probes.selectExpr("probe", "0 AS block", "array(0L) AS others"), probes, 100)
+    loads = routed.groupBy(F.spark_partition_id()).agg(F.count("probe").alias("requests"))
+    total, heaviest = loads.agg(F.sum("requests"), F.max("requests")).first()
+    assert total == 6000 and heaviest < 600
+
+
 def test_ties_copies_and_unusable_rows(spark):
     rows = [(key, [1.0, 0.0]) for key in range(10, 500)]
     rows += [(1, [1.0, 5.0]), (1, [1.0, 5.0]), (2, [-1.0, 0.0]), (3, [2.0]), (None, [9.0, 9.0])]
