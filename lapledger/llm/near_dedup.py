@@ -10,7 +10,7 @@ node's documents apart. A node stops branching in one of two ways:
 * A **small** node is compared exhaustively: first on sketches, and what these cannot rule out on full sets.
 * A **dense** node, with a high mean similarity, is a crowd of near copies that branching would hardly shrink.
   It is cut into blocks that each meet its most central member, which connects most of the crowd in linear work.
-  Only the strays that this leaves are compared with all the rest, tile by tile.
+  Only the strays that this leaves are compared with the rest, tile by tile, as far as an exact bound allows a link.
 
 A comparison returns one link per document and never the pairs, and each task holds a bounded group.
 """
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.arrays import run_offsets, to_binary, to_lists
+from lapledger.llm.arrays import owners_of, run_offsets, to_binary, to_lists
 from lapledger.llm.blocks import Texts, sorted_groups, text_blocks
 from lapledger.llm.corpus import id_and_text, map_batches, probably_among, stored
 from lapledger.llm.set_similarity import (
@@ -45,12 +45,14 @@ from lapledger.llm.set_similarity import (
 )
 from lapledger.operators.components import smallest_connected
 from lapledger.operators.conform import stack
-from lapledger.operators.joins import lookup
+from lapledger.operators.joins import having_key, lookup
 from lapledger.runtime import spread
 
 _LINKS_PER_TASK = 1_000_000
 # Clusters up to this share of a task's load are merged with their likes from other nodes, to be compared once.
 _MERGED_LOAD = 0.5
+_NOVELTY_BANDS = 4
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -214,6 +216,9 @@ def _confirmed_links(docs: DataFrame, candidates: DataFrame, settings: JoinSetti
     central = met.select("cell", F.col("doc_id").alias("centre"), "root")
     strays = lookup(lookup(members, met, ["cell", "doc_id"]), central, ["cell", "centre", "root"], "left_anti")
     strays = _in_blocks(strays.select("centre", "doc_id", "load"))
+    # A single block of strays meets each member once, which is no more work than the bound would be.
+    if not strays.where("block > 0").isEmpty():
+        strays, members = _within_reach(strays, members, _novelties(docs, members, settings), settings.threshold)
 
     def against(side: DataFrame, other: DataFrame, *tile: str) -> DataFrame:
         counts = other.groupBy("centre").agg(F.max("block").alias("last"))
@@ -238,6 +243,48 @@ def _in_blocks(members: DataFrame) -> DataFrame:
     return stored(lookup(members, counts, ["centre"]).withColumn("block", block).drop("blocks"), "blocks")
 
 
+def _novelties(docs: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``novelty`` of members: the number of shingles that no other member has, divided by that of the rest.
+
+    Members without such shingles get no row, nor do ids with several texts.
+    """
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in text_blocks(batches):
+            shingles, offsets = shingle_sets(texts, settings.shingle_words)
+            distinct, firsts, counts = np.unique(shingles, return_index=True, return_counts=True)
+            owners = owners_of(offsets)[firsts]
+            holders = counts * rows["versions"].to_numpy()[owners]
+            columns = [distinct.view(np.int64), holders, rows["doc_id"].take(owners), np.diff(offsets)[owners]]
+            yield pa.record_batch(columns, ["shingle", "holders", "doc_id", "size"])
+
+    texts = having_key(probably_among(docs, members), members, ["doc_id"])
+    versions = texts.groupBy("doc_id").agg(F.collect_set("text").alias("texts"))
+    texts = versions.select("doc_id", F.size("texts").alias("versions"), F.explode("texts").alias("text"))
+    held = map_batches(texts, count_holders, "shingle bigint, holders bigint, doc_id bigint, size bigint")
+    holder = (F.min(name).alias(name) for name in ("doc_id", "size"))
+    own = held.groupBy("shingle").agg(F.sum("holders").alias("holders"), *holder).where("holders = 1")
+    novelty = F.count("*") / F.greatest(F.col("size") - F.count("*"), F.lit(1))
+    return stored(own.groupBy("doc_id", "size").agg(novelty.alias("novelty")).drop("size"), "novelties")
+
+
+def _within_reach(
+    strays: DataFrame, members: DataFrame, novelties: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """Split each crowd's strays into bands of novelty, each with only the members that it may be linked with.
+
+    A shingle of one document adds to a pair's union but not to its intersection, so the Jaccard index is at most
+    1 / (1 + the sum of both novelties). Pages that have just a template in common therefore never meet.
+    """
+    allowed, novelty = 1 / threshold - 1 + _ROUNDING, F.coalesce("novelty", F.lit(0.0))
+    strays = lookup(strays, novelties, ["doc_id"]).where(novelty <= allowed)
+    strays = strays.withColumn("band", F.floor(novelty / allowed * _NOVELTY_BANDS))
+    bands = strays.groupBy("centre", "band").agg(F.min(novelty).alias("least"))
+    members = lookup(members, novelties, ["doc_id"]).join(bands, "centre").where(novelty + F.col("least") <= allowed)
+    by_band = F.xxhash64("centre", "band").alias("centre"), "doc_id", "load"
+    return _in_blocks(strays.select(*by_band)), _in_blocks(members.select(*by_band))
+
+
 def _compare(texts: DataFrame, cells: DataFrame, settings: JoinSettings) -> DataFrame:
     """Store for each member of a cell the smallest id, ``root``, that exact links within the cell lead to."""
     threshold = Fraction(settings.threshold).limit_denominator(1_000_000)

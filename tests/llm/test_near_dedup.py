@@ -34,6 +34,26 @@ def test_strangers_with_a_common_passage_are_never_taken_for_a_crowd(spark, monk
     assert near_duplicate_groups(documents(spark, rows), JoinSettings(leaf_documents=12)).where("kept").count() == 600
 
 
+def test_pages_of_one_template_are_not_all_compared_and_lose_no_link(spark, monkeypatch):
+    compare, compared = near_dedup._compare, []
+
+    def counting(texts, cells, settings):
+        compared.append(cells.count())
+        return compare(texts, cells, settings)
+
+    def page(key, own_words):
+        return " ".join([prose(3, 100), *(f"page{key}word{at}" for at in range(own_words))])
+
+    monkeypatch.setattr(near_dedup, "_compare", counting)
+    rows = [(key, page(key, 19 + key % 12)) for key in range(600)]
+    # Right at the threshold through the template alone, a near copy of one page, and a repeated row.
+    rows += [(600, page(600, 16)), (601, page(601, 16)), (602, page(5, 23))]
+    found = near_duplicate_groups(documents(spark, [*rows, rows[600]]), JoinSettings(leaf_documents=12))
+    assert rows_of(found.distinct()) == brute_force.near_duplicate_groups(rows)
+    assert rows_of(found.where("NOT kept"), "doc_id", "component_id") == [(601, 600), (602, 5)]
+    assert compared[-1] < 15 * len(rows)
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "a b"), (5, "a b"), (6, "a b"), (None, "a b")]
     assert rows_of(near_duplicate_groups(documents(spark, rows))) == [
