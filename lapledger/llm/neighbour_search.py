@@ -40,8 +40,8 @@ class SearchSettings:
     """How hard to search. A search at one width ends when less than ``min_change`` of all beams is new.
 
     The width starts at ``beam`` and doubles, up to ``max_beam``, while ``sampled_queries`` of the queries have found
-    less than the share ``recall`` of their true neighbours. One copy of a block is asked for about ``task_pairs``
-    scores at most; that setting does not change the answers.
+    less than the share ``recall`` of their true neighbours. One copy of a block serves up to about ``task_probes``
+    queries; that setting does not change the answers.
     """
 
     beam: int = 256
@@ -49,7 +49,7 @@ class SearchSettings:
     min_change: float = 0.15
     recall: float = 0.93
     sampled_queries: int = 200
-    task_pairs: int = 1 << 24
+    task_probes: int = 1 << 18
 
 
 def nearest_neighbours(
@@ -70,10 +70,11 @@ def nearest_neighbours(
         lambda: _true_neighbours(graph, probes.orderBy(F.xxhash64("probe")).limit(settings.sampled_queries), k + 1),
     )
     store = iteration_store(queries.sparkSession)
+    task_probes = settings.task_probes if probes.count() > settings.task_probes else None
     beam = max(settings.beam, k + 1)
     wanted, searching, known = _entry_points(graph, probes, edges, beam), probes, []
     while True:
-        scored = _score(graph, wanted, searching, beam, settings.task_pairs)
+        scored = _score(route_requests(graph, wanted, searching, task_probes), beam)
         found = stack(scored.withColumn("is_new", F.lit(True)), *known)
         seen = found.repartition("probe").groupBy("probe", "node")
         seen = seen.agg(F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
@@ -127,24 +128,16 @@ def _entry_points(graph: NeighbourGraph, probes: DataFrame, edges: DataFrame, be
     return itself.unionByName(random.drop("lot")).unionByName(own.join(edges, "node").drop("node"))
 
 
-def _score(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, beam: int, task_pairs: int) -> DataFrame:
-    """The scores of the nodes ``others`` that each ``probe`` wants from a ``block``, from its ``floor`` up."""
+def route_requests(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, task_probes: int | None) -> DataFrame:
+    """Bring each ``probe`` to a ``copy`` of every ``block`` from which it wants the nodes ``others``.
 
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for copy in streamed_groups(batches, "copy"):
-            yield from _serve_block(beam, copy)
-
-    return map_batches(route_requests(graph, wanted, probes, task_pairs), serve, _SCORE_SCHEMA)
-
-
-def route_requests(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, task_pairs: int) -> DataFrame:
-    """Lay out each ``copy`` of a block in one partition: first all its nodes, then its share of the requests.
-
-    The first copy has the block's own partition. The spare ones are hashed over as many further partitions.
+    A copy lies in one partition: first all its nodes, then its share of the requests. The first copy has the block's
+    own partition, and spare ones take consecutive further partitions. Without ``task_probes`` there are no spares.
     """
-    demand = wanted.groupBy("block").agg(F.floor(F.sum(F.size("others")) / task_pairs).alias("spares"))
-    busy = stored(demand.where("spares > 0"), "busy-blocks")
-    spare_tasks = busy.agg(F.sum("spares")).first()[0] or 0
+    spares_needed = F.floor(F.approx_count_distinct("probe") / F.lit(task_probes))
+    busy = wanted.groupBy("block").agg(spares_needed.alias("spares")).where("spares > 0")
+    busy = stored(busy, "busy-blocks") if task_probes else busy.limit(0)
+    spare_tasks = (busy.agg(F.sum("spares")).first()[0] or 0) if task_probes else 0
     spares = F.coalesce("spares", F.lit(0))
 
     holdings = graph.nodes.select("*", block_of("node", graph.blocks), F.lit(None).cast("double").alias("floor"))
@@ -152,13 +145,23 @@ def route_requests(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame,
     requests = wanted.groupBy("probe", "block").agg(F.flatten(F.collect_list("others")).alias("others"))
     requests = lookup(requests, busy, ["block"]).withColumn("turn", F.pmod(F.xxhash64("block", "probe"), spares + 1))
     rows = holdings.unionByName(lookup(requests, probes, ["probe"], "inner"), allowMissingColumns=True)
-    rows = rows.withColumn("copy", F.col("turn") * graph.blocks + F.col("block")).drop("block", "spares", "turn")
+    rows = rows.withColumn("copy", F.col("turn") * graph.blocks + F.col("block")).drop("spares")
 
-    spare_task = graph.blocks + F.pmod(F.xxhash64("copy"), F.lit(max(spare_tasks, 1)))
-    task = F.when(F.col("copy") < graph.blocks, F.col("copy")).otherwise(spare_task).cast("int")
+    spare_task = graph.blocks + F.pmod(F.hash("block") + F.col("turn"), F.lit(max(spare_tasks, 1)))
+    task = F.when(F.col("turn") == 0, F.col("block")).otherwise(spare_task).cast("int")
     return rows.repartitionById(graph.blocks + spare_tasks, task).sortWithinPartitions("copy", F.asc_nulls_last("node"))
 
 
+def _score(routed: DataFrame, beam: int) -> DataFrame:
+    """The best scores of the nodes that each routed request asks for, from its ``floor`` up."""
+
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for copy in streamed_groups(batches, "copy"):
+            yield from _serve_block(beam, copy)
+
+    return map_batches(routed, serve, _SCORE_SCHEMA)
+
+
 def _serve_block(beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold a block's nodes, which come first and in order, and stream the requests past them."""
     holdings, ids, vectors = [], None, None

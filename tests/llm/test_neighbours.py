@@ -45,7 +45,7 @@ def test_a_node_that_every_query_visits_is_served_by_many_tasks_with_the_same_an
     points[0] *= 100
     rows = vectors(spark, enumerate(points.tolist()))
     graph = build_neighbour_graph(rows, GraphSettings(degree=6, block_nodes=100))
-    found = rows_of(nearest_neighbours(graph, rows, 3, SearchSettings(task_pairs=20_000)))
+    found = rows_of(nearest_neighbours(graph, rows, 3, SearchSettings(task_probes=90)))
     scores = points.astype(np.float64) @ points.astype(np.float64).T
     np.fill_diagonal(scores, -np.inf)
     assert [row[2] for row in found] == np.argsort(-scores)[:, :3].ravel().tolist()
