@@ -6,6 +6,10 @@ any size. Fingerprints within the radius agree closely in at least one of four b
 in Hamming Space with Multi-Index Hashing", 2012), so table lookups find them all. Each hit aligns the whole item
 with the document, and the exact weighted similarity of their shingles decides.
 
+An edit can move a fingerprint out of any useful radius, and a short document may have no window of the class's size.
+So a second pass bounds the similarity of all windows by the shingles that they share with an item, and verifies those
+that could beat the best one so far. The matches are therefore those of comparing every window.
+
 The corpus is not shuffled. The benchmark is broadcast in parts of checked size, with one scan for each part.
 """
 
@@ -17,6 +21,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +32,7 @@ from pyspark.sql import functions as F
 from lapledger.llm.arrays import offsets_of, ranges
 from lapledger.llm.blocks import Texts, text_blocks
 from lapledger.llm.corpus import id_and_text, map_batches
+from lapledger.llm.shingle_index import ShingleIndex
 from lapledger.llm.words import Words, plain_words
 
 _BLOCKS = 4
@@ -39,7 +45,10 @@ _MATCH_COLUMNS = {"item_id": pa.int64(), "first_word": pa.int64(), "similarity":
 
 @dataclass(frozen=True)
 class MatchSettings:
-    """What counts as a match. ``size_step`` 1 gives every item windows of exactly its own length."""
+    """What counts as a match. ``size_step`` 1 gives every item windows of exactly its own length.
+
+    ``radius`` and ``size_step`` steer the fingerprint search; they change neither the matches nor their similarity.
+    """
 
     threshold: float = 0.75
     shingle_words: int = 5
@@ -56,6 +65,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
     and those of its best window, which starts at word ``first_word`` (from 0). A shingle weighs its length in
     bytes, each time it occurs, so runs of short function words count for little. A line of at least
     ``min_line_words`` words also stands for its item, as a question is often quoted without the rest.
+    A window is as long as the item or line, or shorter where it reaches over an end of the document.
 
     Null and empty texts match nothing, nor do items shorter than one shingle, which any text may hold by chance.
     A repeated benchmark row counts once; null and repeated ids pass through.
@@ -153,12 +163,13 @@ class _Benchmark:
         """The text's number, the item's id, the first word and the similarity of each text's best windows."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
         bounds = words.offsets.tolist()
-        for text, passage, start in self._alignments(words):
+        close = ((1.0, *alignment) for alignment in self._alignments(words))
+        for at_most, text, passage, start in chain(close, self._shingle_index.search(words)):
             item = self._items[passage]
             similarity_so_far = best.get((text, item), (0.0, 0))[0]
             begin, end = self._bounds[passage : passage + 2]
             first, last = max(start, bounds[text]), min(start + end - begin, bounds[text + 1])
-            if similarity_so_far < 1 and self._shares_a_shingle(words.hashes[first:last]):
+            if similarity_so_far < at_most and self._shares_a_shingle(words.hashes[first:last]):
                 wanted = self._words.spelled(begin, end)
                 similarity = weighted_similarity(wanted, words.spelled(first, last), self._settings.shingle_words)
                 if similarity >= self._settings.threshold and similarity > similarity_so_far:
@@ -173,6 +184,10 @@ class _Benchmark:
     def _known_shingles(self) -> set[int]:
         return set(map(hash, _shingles(self._words.hashes.tolist(), self._settings.shingle_words)))
 
+    @cached_property
+    def _shingle_index(self) -> ShingleIndex:
+        return ShingleIndex(self._words, self._settings.shingle_words, self._settings.threshold)
+
     def _alignments(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """The text, the passage and the word where that would start, for all close windows, closest first."""
         bounds = words.offsets.tolist()

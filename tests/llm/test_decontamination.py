@@ -60,6 +60,29 @@ def test_matches_equal_those_of_comparing_every_window(spark, settings):
     assert "Exchange" not in plan_of(found)
 
 
+@pytest.mark.parametrize("settings", [MatchSettings(), MatchSettings(radius=0, threshold=0.5)])
+def test_shortened_and_edited_items_get_the_best_of_all_windows(spark, settings):
+    # The items and their damaged copies are made up for the test. Their lengths are window sizes.
+    items = [prose(size, size).split() for size in (16, 19, 22, 26, 31, 37, 44, 52)] + [prose(1, 4).split() * 4]
+    rows = []
+    for item in items:
+        for at in range(0, len(item), 3):
+            head, tail = item[:at], item[at:]
+            for copy in (head, tail, head + tail[1:], [*head, "x", *tail], [*head, "x", "y", *tail[2:]]):
+                rows += [" ".join(copy), " ".join([prose(at, 2), *copy, prose(at, 3)])]
+    expected = []
+    for key, text in enumerate(rows):
+        ours = text.encode().split()
+        for number, item in enumerate(items):
+            if any(" ".join(item[at : at + 5]) in text for at in range(len(item) - 4)):
+                wanted = [word.encode() for word in item]
+                windows = (ours[max(at, 0) : at + len(item)] for at in range(1 - len(item), len(ours)))
+                if (best := max(weighted_similarity(wanted, window, 5) for window in windows)) >= settings.threshold:
+                    expected.append((key, number, best))
+    docs, items = documents(spark, enumerate(rows)), benchmark(spark, enumerate(map(" ".join, items)))
+    assert rows_of(find_contamination(docs, items, settings), "doc_id", "item_id", "similarity") == expected
+
+
 def test_a_long_line_stands_for_its_item_and_a_short_one_does_not(spark):
     question, answer = prose(1, 13), prose(2, 12)
     docs = documents(spark, [(1, f"so {question} then"), (2, f"so {answer} then"), (3, f"{question} {answer}")])
