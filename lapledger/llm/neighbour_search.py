@@ -6,13 +6,14 @@ stays distributed, and equal queries are searched once. Under the inner product
 long vectors, so a block in high demand is copied to as many tasks as its requests need.
 
 The beam that a given recall needs depends on the data and grows with it. So a bounded sample of the queries is also
-answered by brute force, only as a yardstick, and all beams are widened until the search agrees with it.
+answered by brute force, as a yardstick, and all beams are widened until the search agrees with it. If the widest beam
+still falls short, every query is sent to every block and answered exactly.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -32,6 +33,7 @@ from lapledger.runtime import concurrently, iteration_store
 _log = logging.getLogger(__name__)
 
 _PAIRS_AT_ONCE = 1 << 13
+_MATRIX_CELLS = 1 << 20
 _SCORE_SCHEMA = "probe bigint, node bigint, score double"
 
 
@@ -40,8 +42,9 @@ class SearchSettings:
     """How hard to search. A search at one width ends when less than ``min_change`` of all beams is new.
 
     The width starts at ``beam`` and doubles, up to ``max_beam``, while ``sampled_queries`` of the queries have found
-    less than the share ``recall`` of their true neighbours. One copy of a block serves up to about ``task_probes``
-    queries; that setting does not change the answers.
+    less than the share ``recall`` of their true neighbours. If that is still so at ``max_beam``, an exact scan answers
+    all queries. One copy of a block serves up to about ``task_probes`` queries; that setting does not change the
+    answers.
     """
 
     beam: int = 256
@@ -74,7 +77,7 @@ def nearest_neighbours(
     beam = max(settings.beam, k + 1)
     wanted, searching, known = _entry_points(graph, probes, edges, beam), probes, []
     while True:
-        scored = _score(route_requests(graph, wanted, searching, task_probes), beam)
+        scored = _score(route_requests(graph, wanted, searching, task_probes), partial(_best_of_wanted, beam))
         found = stack(scored.withColumn("is_new", F.lit(True)), *known)
         seen = found.repartition("probe").groupBy("probe", "node")
         seen = seen.agg(F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
@@ -83,8 +86,11 @@ def nearest_neighbours(
         if (beams.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) <= settings.min_change:
             recall = _recall(beams, truth)
             _log.info("A beam of %d finds %.3f of the sampled queries' neighbours", beam, recall)
-            if recall >= settings.recall or beam >= min(settings.max_beam, graph.size):
+            if recall >= settings.recall:
                 return _answers(graph, beams, askers, k)
+            if beam >= min(settings.max_beam, graph.size):
+                _log.warning("The widest beam reaches a recall of only %.3f; scanning all vectors instead", recall)
+                return _answers(graph, store(_exact_beams(graph, probes, k + 1, task_probes)), askers, k)
             beam *= 2
             frontier, entries = beams, [_entry_points(graph, probes, edges, beam)]
         wanted = stack(lookup(frontier.select("probe", "node"), edges, ["node"], "inner").drop("node"), *entries)
@@ -92,6 +98,14 @@ def nearest_neighbours(
         searching, known = lookup(probes, floors, ["probe"]), [beams.withColumn("is_new", F.lit(False))]
 
 
+def _exact_beams(graph: NeighbourGraph, probes: DataFrame, beam: int, task_probes: int | None) -> DataFrame:
+    """The best of all nodes for every probe. Unlike the yardstick, this keeps the probes distributed too."""
+    blocks = F.explode(F.sequence(F.lit(0), F.lit(graph.blocks - 1))).alias("block")
+    wanted = probes.select("probe", blocks, F.array().cast("array<bigint>").alias("others"))
+    scored = _score(route_requests(graph, wanted, probes, task_probes), partial(_best_of_all, beam))
+    return best_per(scored, "probe", beam, "node")
+
+
 def _true_neighbours(graph: NeighbourGraph, sample: DataFrame, count: int) -> DataFrame:
     """For each probe of a bounded sample, the number of true neighbours and the ``bar``, the score of the last."""
     probes = sample.toArrow()
@@ -152,17 +166,19 @@ def route_requests(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame,
     return rows.repartitionById(graph.blocks + spare_tasks, task).sortWithinPartitions("copy", F.asc_nulls_last("node"))
 
 
-def _score(routed: DataFrame, beam: int) -> DataFrame:
-    """The best scores of the nodes that each routed request asks for, from its ``floor`` up."""
+def _score(routed: DataFrame, answer: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
+    """The scores that ``answer`` gives for the routed requests, from the ids and vectors of their block."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for copy in streamed_groups(batches, "copy"):
-            yield from _serve_block(beam, copy)
+            yield from _serve_block(answer, copy)
 
     return map_batches(routed, serve, _SCORE_SCHEMA)
 
 
-def _serve_block(beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _serve_block(
+    answer: Callable[..., Iterator[pa.RecordBatch]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Hold a block's nodes, which come first and in order, and stream the requests past them."""
     holdings, ids, vectors = [], None, None
     for batch in batches:
@@ -170,18 +186,40 @@ def _serve_block(beam: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             holdings.append(held)
             nodes = pa.concat_batches(holdings)
             ids, vectors = nodes["node"].to_numpy(), as_matrix(nodes["vector"]).astype(np.float64)
-        requests = batch.slice(len(held))
-        for first, last in slices_within(from_lists(requests["others"])[1], _PAIRS_AT_ONCE):
-            part = requests.slice(first, last - first)
-            others, offsets = from_lists(part["others"])
-            others, offsets = distinct_per_row(others.copy(), offsets)
-            owners, probes = owners_of(offsets), as_matrix(part["vector"]).astype(np.float64)
-            width = min(probes.shape[1], vectors.shape[1])
-            scores = np.einsum("ij,ij->i", probes[owners, :width], vectors[np.searchsorted(ids, others), :width])
-            high = np.flatnonzero(scores >= part["floor"].fill_null(-np.inf).to_numpy()[owners])
-            best = high[top_per_owner(owners[high], scores[high], beam)]
-            columns = [part["probe"].take(owners[best]), others[best], scores[best]]
-            yield pa.record_batch(columns, ["probe", "node", "score"])
+        if holdings:
+            yield from answer(ids, vectors, batch.slice(len(held)))
+
+
+def _best_of_wanted(
+    beam: int, ids: np.ndarray, vectors: np.ndarray, requests: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
+    """The best scores of the nodes that each request asks for, from its ``floor`` up."""
+    for first, last in slices_within(from_lists(requests["others"])[1], _PAIRS_AT_ONCE):
+        part = requests.slice(first, last - first)
+        others, offsets = from_lists(part["others"])
+        others, offsets = distinct_per_row(others.copy(), offsets)
+        owners, probes = owners_of(offsets), as_matrix(part["vector"]).astype(np.float64)
+        width = min(probes.shape[1], vectors.shape[1])
+        scores = np.einsum("ij,ij->i", probes[owners, :width], vectors[np.searchsorted(ids, others), :width])
+        high = np.flatnonzero(scores >= part["floor"].fill_null(-np.inf).to_numpy()[owners])
+        best = high[top_per_owner(owners[high], scores[high], beam)]
+        columns = [part["probe"].take(owners[best]), others[best], scores[best]]
+        yield pa.record_batch(columns, ["probe", "node", "score"])
+
+
+def _best_of_all(beam: int, ids: np.ndarray, vectors: np.ndarray, requests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The best scores of the whole block for each request; ties go to the smaller node."""
+    count, step = min(beam, len(ids)), max(1, _MATRIX_CELLS // len(ids))
+    for first in range(0, len(requests), step):
+        part = requests.slice(first, step)
+        probes = as_matrix(part["vector"]).astype(np.float64)
+        width = min(probes.shape[1], vectors.shape[1])
+        scores = probes[:, :width] @ vectors[:, :width].T
+        owners, others = np.nonzero(scores >= np.partition(scores, -count)[:, [-count]])
+        best = top_per_owner(owners, scores[owners, others], count)
+        owners, others = owners[best], others[best]
+        columns = [part["probe"].take(owners), ids[others], scores[owners, others]]
+        yield pa.record_batch(columns, ["probe", "node", "score"])
 
 
 def _answers(graph: NeighbourGraph, beams: DataFrame, askers: DataFrame, k: int) -> DataFrame:

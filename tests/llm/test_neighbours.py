@@ -40,6 +40,22 @@ def test_the_beam_widens_until_the_measured_recall_is_reached(spark, caplog):
     assert np.mean([other in np.argsort(-scores[query])[:20] for query, _, other, _ in found]) >= 0.9
 
 
+def test_answers_are_exact_when_the_widest_beam_falls_short(spark):
+    # Whole numbers make many scores tie.
+    points = np.random.default_rng(4).integers(-3, 4, size=(600, 48)).astype(np.float64)
+    rows = vectors(spark, enumerate(points.tolist()))
+    graph = build_neighbour_graph(rows, GraphSettings(degree=2, block_nodes=200))
+    settings = SearchSettings(beam=11, max_beam=11, min_change=0.5, sampled_queries=10, task_probes=25)
+    found = rows_of(nearest_neighbours(graph, rows.where("vec_id < 40"), 10, settings))
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert found == [
+        (query, rank, other, scores[query, other])
+        for query in range(40)
+        for rank, other in enumerate(np.argsort(-scores[query], kind="stable")[:10], 1)
+    ]
+
+
 def test_a_node_that_every_query_visits_is_served_by_many_tasks_with_the_same_answers(spark):
     points = np.abs(np.random.default_rng(3).normal(size=(200, 6))).astype(np.float32)
     points[0] *= 100
