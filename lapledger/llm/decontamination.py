@@ -10,7 +10,8 @@ An edit can move a fingerprint out of any useful radius, and a short document ma
 So a second pass bounds the similarity of all windows by the shingles that they share with an item, and verifies those
 that could beat the best one so far. The matches are therefore those of comparing every window.
 
-The corpus is not shuffled. The benchmark is broadcast in parts of checked size, with one scan for each part.
+The corpus is scanned once and not shuffled. The benchmark is cut into parts of checked size. A single part is
+broadcast; several are written to the shared folder, from where each task reads one at a time.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapledger.llm.arrays import offsets_of, ranges
@@ -34,12 +37,17 @@ from lapledger.llm.blocks import Texts, text_blocks
 from lapledger.llm.corpus import id_and_text, map_batches
 from lapledger.llm.shingle_index import ShingleIndex
 from lapledger.llm.words import Words, plain_words
+from lapledger.runtime import new_shared_path, spread
+from lapledger.sources.filesystem import qualified
+from lapledger.sources.plain_files import open_location
 
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 # Votes are counted in one byte per bit, so no window is longer; longer items are found through their parts.
 _LONGEST_WINDOW = 255
 _SLICE_WORDS = 1 << 15
+# A task holds about this much of the corpus while the parts go by, which spreads the cost of indexing each part.
+_HELD_BYTES = 1 << 23
 _MATCH_COLUMNS = {"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()}
 
 
@@ -70,36 +78,71 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, settings: MatchSet
     Null and empty texts match nothing, nor do items shorter than one shingle, which any text may hold by chance.
     A repeated benchmark row counts once; null and repeated ids pass through.
     """
-    docs = id_and_text(docs)
-    return reduce(DataFrame.union, (_scan(docs, _Benchmark(part, settings)) for part in _parts(benchmark, settings)))
+    return _scan(id_and_text(docs), _share_parts(benchmark, settings))
 
 
-def _parts(benchmark: DataFrame, settings: MatchSettings) -> Iterator[pa.Table]:
-    """The items in parts that exceed ``part_bytes`` by less than their longest item."""
+def _share_parts(benchmark: DataFrame, settings: MatchSettings) -> Callable[[], Iterable[_Benchmark]]:
+    """A function with which a task goes through all parts of the benchmark."""
+    spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text != ''").distinct()
+    count = _count_parts(items, settings.part_bytes)
+    if count == 1:
+        shared = spark.sparkContext.broadcast(_Benchmark(items.toArrow(), settings))
+        return lambda: [shared.value]
+    path = new_shared_path(spark, "benchmark-parts")
+    spread(items.withColumn("part", _part_of(count)), "part").write.partitionBy("part").parquet(path)
+    return partial(_read_parts, qualified(spark, path), settings)
+
+
+def _part_of(count: int) -> Column:
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+
+
+def _count_parts(items: DataFrame, part_bytes: int) -> int:
+    """A number of parts with which each exceeds ``part_bytes`` by less than its longest item."""
     size, count = F.octet_length("text"), 1
     while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size"))
+        sizes = items.groupBy(_part_of(count)).agg((F.sum(size) - F.max(size)).alias("size"))
         largest = sizes.agg(F.max("size")).first()[0] or 0
-        if largest <= settings.part_bytes:
-            return (items.where(part == number).toArrow() for number in range(count))
-        count = math.ceil(1.1 * count * largest / settings.part_bytes)
+        if largest <= part_bytes:
+            return count
+        count = math.ceil(1.1 * count * largest / part_bytes)
 
 
-def _scan(docs: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark)
+def _read_parts(location: tuple[str, str, str], settings: MatchSettings) -> Iterator[_Benchmark]:
+    system, root = open_location(*location)
+    for folder in system.get_file_info(fs.FileSelector(root)):
+        if folder.base_name.startswith("part="):
+            items = pq.read_table(folder.path, filesystem=system, partitioning=None, use_threads=False)
+            yield _Benchmark(items, settings)
 
+
+def _scan(docs: DataFrame, parts: Callable[[], Iterable[_Benchmark]]) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_blocks(batches):
-            if matches := shared.value.matches(plain_words(texts)):
-                owners, *columns = zip(*matches)
-                found = pa.record_batch(list(map(pa.array, columns, _MATCH_COLUMNS.values())), list(_MATCH_COLUMNS))
-                yield found.add_column(0, "doc_id", rows["doc_id"].take(list(owners)))
+        for blocks in _held_blocks(batches):
+            for part in parts():
+                for ids, words in blocks:
+                    if matches := part.matches(words):
+                        owners, *columns = zip(*matches)
+                        columns = map(pa.array, columns, _MATCH_COLUMNS.values())
+                        yield pa.record_batch([ids.take(list(owners)), *columns], ["doc_id", *_MATCH_COLUMNS])
 
     return map_batches(docs, scan, "doc_id bigint, item_id bigint, first_word bigint, similarity double")
 
 
+def _held_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[pa.Array, Words]]]:
+    """The ids and words of the documents, in lists of blocks of about ``_HELD_BYTES`` together."""
+    blocks, size = [], 0
+    for rows, texts in text_blocks(batches):
+        blocks.append((rows["doc_id"], plain_words(texts)))
+        size += rows.nbytes
+        if size >= _HELD_BYTES:
+            yield blocks
+            blocks, size = [], 0
+    if blocks:
+        yield blocks
+
+
 class WindowFingerprints:
     """The SimHash of any window of a sequence of word hashes: each bit is the majority of that bit."""
 

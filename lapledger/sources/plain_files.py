@@ -39,19 +39,19 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     location = qualified(spark, folder)
 
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(*location)
+        system, root = open_location(*location)
         for subfolder in (name for batch in batches for name in batch["subfolder"].to_pylist()):
             files = (info for info in system.get_file_info(fs.FileSelector(f"{root}/{subfolder}")) if info.is_file)
             rows = ((subfolder, info.base_name, info.mtime_ns // 10**9 * 10**6, info.size) for info in files)
             yield pa.RecordBatch.from_pylist([dict(zip(_LISTING_TYPES.names, row)) for row in rows], _LISTING_TYPES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(*location)
+        system, root = open_location(*location)
         for file in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
             with system.open_input_file(f"{root}/{file['subfolder'][0]}/{file['file_name'][0]}") as stream:
                 yield file.append_column("content", pa.array([stream.read()], pa.binary()))
 
-    system, root = _open(*location)
+    system, root = open_location(*location)
     entries = system.get_file_info(fs.FileSelector(root))
     names = ({"subfolder": info.base_name} for info in entries if info.type == fs.FileType.Directory)
     listing = spread(inline_table(spark, names, "subfolder string"), "subfolder").mapInArrow(list_files, _LISTING)
@@ -67,7 +67,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     location = qualified(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(*location)
+        system, root = open_location(*location)
         make_folder = lru_cache(maxsize=1)(system.create_dir)
         rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["bytes"].to_pylist()))
         for path, own in groupby(rows, itemgetter(0)):
@@ -84,7 +84,8 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _open(scheme: str, authority: str, path: str) -> tuple[fs.FileSystem, str]:
+def open_location(scheme: str, authority: str, path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it."""
     if scheme == "file":
         return fs.LocalFileSystem(), path
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{path}")

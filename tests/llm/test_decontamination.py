@@ -83,6 +83,18 @@ def test_shortened_and_edited_items_get_the_best_of_all_windows(spark, settings)
     assert rows_of(find_contamination(docs, items, settings), "doc_id", "item_id", "similarity") == expected
 
 
+def test_a_benchmark_of_many_parts_is_neither_collected_nor_broadcast(spark, monkeypatch):
+    items = [(None, prose(30, 20)), *((item, prose(item, 20)) for item in range(30))]
+    docs = documents(spark, [(item, f"so {text} then") for item, text in items])
+    wanted = benchmark(spark, items)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(wanted), "toArrow", lambda *_: pytest.fail("collected"))
+        patch.setattr(type(spark.sparkContext), "broadcast", lambda *_: pytest.fail("broadcast"))
+        found = find_contamination(docs, wanted, MatchSettings(part_bytes=500))
+    assert rows_of(found) == [(item, item, 1, 1.0) for item, _ in items]
+    assert "Union" not in plan_of(found)
+
+
 def test_a_long_line_stands_for_its_item_and_a_short_one_does_not(spark):
     question, answer = prose(1, 13), prose(2, 12)
     docs = documents(spark, [(1, f"so {question} then"), (2, f"so {answer} then"), (3, f"{question} {answer}")])
