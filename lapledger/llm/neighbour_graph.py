@@ -7,10 +7,14 @@ each other, and every node keeps the best that it has seen. The first circles ar
 
 Circles are bounded, because only the best reverse edges of a popular node count. They are handled in blocks, and
 a vector travels to a block once however many of the block's circles it is in.
+
+A large table is hashed into *shards* of bounded size, and no edge leaves its shard. A vector then visits only the few
+blocks of its shard, so the work grows in proportion to the table, and a task can walk a shard without a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -39,6 +43,7 @@ class GraphSettings:
     max_iterations: int = 12
     min_change: float = 0.25
     block_nodes: int = 8192
+    shard_nodes: int = 65_536
 
 
 @dataclass(frozen=True)
@@ -46,13 +51,14 @@ class NeighbourGraph:
     """An index as stored tables. Equal vectors are one node, named by their smallest ``vec_id``.
 
     ``nodes`` has ``node`` and ``vector``, ``rows`` has ``vec_id`` and ``node``, ``edges`` has ``node`` and ``other``.
+    Both ends of an edge lie in the same one of the ``shards``.
     """
 
     nodes: DataFrame
     rows: DataFrame
     edges: DataFrame
     size: int
-    blocks: int
+    shards: int
 
 
 def build_neighbour_graph(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> NeighbourGraph:
@@ -60,7 +66,9 @@ def build_neighbour_graph(vectors: DataFrame, settings: GraphSettings = GraphSet
     nodes, rows = distinct_vectors(vectors)
     size = nodes.count()
     parallelism = min(vectors.sparkSession.sparkContext.defaultParallelism, size // settings.first_circle)
-    blocks = max(1, parallelism, round(size / settings.block_nodes))
+    shards = max(1, math.ceil(size / settings.shard_nodes))
+    # Both are remainders of one hash, so with a multiple of the shards each block lies within a shard.
+    blocks = shards * max(1, round(max(parallelism, size / settings.block_nodes) / shards))
 
     store = iteration_store(vectors.sparkSession)
 
@@ -74,14 +82,15 @@ def build_neighbour_graph(vectors: DataFrame, settings: GraphSettings = GraphSet
         lists = by_block(lists.select("*", block_of("node", blocks)), blocks)
         return store(map_batches(lists, partial(_keep_best, settings.degree), f"{_LIST_SCHEMA}, changes bigint"))
 
-    count = 1 + size // settings.first_circle
+    count = 1 + size // shards // settings.first_circle
     draws = (2 * F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(count)) + draw for draw in range(2))
-    graph = improve(nodes.select("node", F.explode(F.array(*draws)).alias("circle")), None)
+    first_circles = F.array(*(draw * shards + block_of("node", shards) for draw in draws))
+    graph = improve(nodes.select("node", F.explode(first_circles).alias("circle")), None)
     for _ in range(settings.max_iterations if count > 1 else 0):
         graph = improve(_both_ways(graph, settings.degree).toDF("circle", "node"), graph)
         if (graph.agg(F.sum("changes")).first()[0] or 0) < settings.min_change * settings.degree * size:
             break
-    return NeighbourGraph(nodes, rows, _both_ways(graph, 2 * settings.degree), size, blocks)
+    return NeighbourGraph(nodes, rows, _both_ways(graph, 2 * settings.degree), size, shards)
 
 
 def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:

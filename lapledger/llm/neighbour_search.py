@@ -1,20 +1,20 @@
 """Greedy search of a neighbour graph for many queries at once.
 
-Each query keeps a beam of the best nodes that it has seen. A round joins the nodes that are new in a beam to their
-edges, sends the query to the blocks that hold those neighbours, and merges the scores that come back. The graph
-stays distributed, and equal queries are searched once. Under the inner product nearly all queries visit the same few
-long vectors, so a block in high demand is copied to as many tasks as its requests need.
-
-The beam that a given recall needs depends on the data and grows with it. So a bounded sample of the queries is also
-answered by brute force, as a yardstick, and all beams are widened until the search agrees with it. If the widest beam
-still falls short, every query is sent to every block and answered exactly.
+A query is sent to every shard of the graph. There it keeps a beam of the best nodes that it has seen and follows their
+edges, best first, and only its few best nodes come back to be merged. So a search is one exchange however wide the
+beam and however long the walk. Equal queries are searched once, and a shard is copied to as many tasks as its
+requests need.
+
+The beam that a given recall needs depends on the data. So a bounded sample of the queries is also answered by brute
+force, as a yardstick, and the beam is widened until their search agrees with it. If the widest beam still falls
+short, every query is answered exactly.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,28 +22,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapledger.llm.arrays import distinct_per_row, from_lists, owners_of, slices_within
+from lapledger.llm.arrays import from_lists
 from lapledger.llm.blocks import streamed_groups
 from lapledger.llm.corpus import map_batches, stored
 from lapledger.llm.neighbour_graph import NeighbourGraph, as_matrix, best_per, block_of, distinct_vectors, top_per_owner
-from lapledger.operators.conform import stack
 from lapledger.operators.joins import lookup
-from lapledger.runtime import concurrently, iteration_store
+from lapledger.runtime import concurrently
 
 _log = logging.getLogger(__name__)
 
-_PAIRS_AT_ONCE = 1 << 13
+# One step of a walk follows the edges of this share of the beam.
+_STEP_SHARE = 1 / 8
 _MATRIX_CELLS = 1 << 20
 _SCORE_SCHEMA = "probe bigint, node bigint, score double"
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """How hard to search. A search at one width ends when less than ``min_change`` of all beams is new.
+    """How hard to search. A walk ends when its answers, and all but ``min_change`` of its beam, have been followed.
 
     The width starts at ``beam`` and doubles, up to ``max_beam``, while ``sampled_queries`` of the queries have found
     less than the share ``recall`` of their true neighbours. If that is still so at ``max_beam``, an exact scan answers
-    all queries. One copy of a block serves up to about ``task_probes`` queries; that setting does not change the
+    all queries. One copy of a shard serves up to about ``task_probes`` queries; that setting does not change the
     answers.
     """
 
@@ -52,7 +52,7 @@ class SearchSettings:
     min_change: float = 0.15
     recall: float = 0.93
     sampled_queries: int = 200
-    task_probes: int = 1 << 18
+    task_probes: int = 1 << 14
 
 
 def nearest_neighbours(
@@ -62,48 +62,44 @@ def nearest_neighbours(
 
     ``queries`` has ``vec_id`` and ``embedding``; unusable rows are left out as they are from the graph. The row with
     the query's own id is never an answer. Scores are exact, in double precision, and ties go to the smaller id.
-    The search starts at random nodes, and at the query's own if it is indexed. The recall reached is logged.
+    The search starts at scattered nodes, and at the query's own if it is indexed. The recall reached is logged.
     """
     probes, askers = distinct_vectors(queries)
     probes = probes.withColumnRenamed("node", "probe")
-    edges = graph.edges.groupBy("node", block_of("other", graph.blocks)).agg(F.collect_set("other").alias("others"))
-    edges, truth = concurrently(
+    sample = stored(probes.orderBy(F.xxhash64("probe")).limit(settings.sampled_queries), "sampled-queries")
+    edges = graph.edges.groupBy("node").agg(F.collect_set("other").alias("others"))
+    linked, truth = concurrently(
         queries.sparkSession,
-        partial(stored, edges, "graph-edges"),
-        lambda: _true_neighbours(graph, probes.orderBy(F.xxhash64("probe")).limit(settings.sampled_queries), k + 1),
+        partial(stored, graph.nodes.join(edges, "node", "left"), "graph-edges"),
+        partial(_true_neighbours, graph, sample, k + 1),
     )
-    store = iteration_store(queries.sparkSession)
-    task_probes = settings.task_probes if probes.count() > settings.task_probes else None
+    search = partial(_search, replace(graph, nodes=linked), k + 1, settings.task_probes)
     beam = max(settings.beam, k + 1)
-    wanted, searching, known = _entry_points(graph, probes, edges, beam), probes, []
     while True:
-        scored = _score(route_requests(graph, wanted, searching, task_probes), partial(_best_of_wanted, beam))
-        found = stack(scored.withColumn("is_new", F.lit(True)), *known)
-        seen = found.repartition("probe").groupBy("probe", "node")
-        seen = seen.agg(F.max("score").alias("score"), F.bool_and("is_new").alias("is_new"))
-        beams = store(best_per(seen, "probe", beam, "node"))
-        frontier, entries = beams.where("is_new"), []
-        if (beams.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) <= settings.min_change:
-            recall = _recall(beams, truth)
-            _log.info("A beam of %d finds %.3f of the sampled queries' neighbours", beam, recall)
-            if recall >= settings.recall:
-                return _answers(graph, beams, askers, k)
-            if beam >= min(settings.max_beam, graph.size):
-                _log.warning("The widest beam reaches a recall of only %.3f; scanning all vectors instead", recall)
-                return _answers(graph, store(_exact_beams(graph, probes, k + 1, task_probes)), askers, k)
-            beam *= 2
-            frontier, entries = beams, [_entry_points(graph, probes, edges, beam)]
-        wanted = stack(lookup(frontier.select("probe", "node"), edges, ["node"], "inner").drop("node"), *entries)
-        floors = beams.where(F.col("rank") == beam).select("probe", F.col("score").alias("floor"))
-        searching, known = lookup(probes, floors, ["probe"]), [beams.withColumn("is_new", F.lit(False))]
-
-
-def _exact_beams(graph: NeighbourGraph, probes: DataFrame, beam: int, task_probes: int | None) -> DataFrame:
-    """The best of all nodes for every probe. Unlike the yardstick, this keeps the probes distributed too."""
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(graph.blocks - 1))).alias("block")
-    wanted = probes.select("probe", blocks, F.array().cast("array<bigint>").alias("others"))
-    scored = _score(route_requests(graph, wanted, probes, task_probes), partial(_best_of_all, beam))
-    return best_per(scored, "probe", beam, "node")
+        walk = partial(_best_of_walks, beam, settings.min_change)
+        recall = _recall(search(sample, walk), truth)
+        _log.info("A beam of %d finds %.3f of the sampled queries' neighbours", beam, recall)
+        if recall >= settings.recall:
+            return _answers(graph, search(probes, walk), askers, k)
+        if beam >= min(settings.max_beam, graph.size):
+            _log.warning("The widest beam reaches a recall of only %.3f; scanning all vectors instead", recall)
+            return _answers(graph, search(probes, _best_of_all), askers, k)
+        beam *= 2
+
+
+def _search(
+    graph: NeighbourGraph,
+    count: int,
+    task_probes: int,
+    probes: DataFrame,
+    answer: Callable[..., Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """The ``count`` best nodes that ``answer`` finds for each probe in any shard."""
+    shards = F.explode(F.sequence(F.lit(0), F.lit(graph.shards - 1))).alias("block")
+    everywhere = probes.select("probe", shards, F.array().cast("array<bigint>").alias("others"))
+    own = probes.join(graph.nodes, "vector").select("probe", block_of("node", graph.shards), F.array("node"))
+    routed = route_requests(graph, everywhere.union(own), probes, task_probes if probes.count() > task_probes else None)
+    return best_per(_score(routed, partial(answer, count)), "probe", count, "node")
 
 
 def _true_neighbours(graph: NeighbourGraph, sample: DataFrame, count: int) -> DataFrame:
@@ -131,21 +127,10 @@ def _recall(beams: DataFrame, truth: DataFrame) -> float:
     return lookup(beams, truth, ["probe"], "inner").where(is_true).count() / wanted if wanted else 1.0
 
 
-def _entry_points(graph: NeighbourGraph, probes: DataFrame, edges: DataFrame, beam: int) -> DataFrame:
-    """About a beam of random nodes for each probe, and its own node with that node's neighbours."""
-    lots = F.lit(max(1, graph.size // beam))
-    drawn = graph.nodes.groupBy(F.pmod(F.hash("node"), lots).alias("lot"), block_of("node", graph.blocks))
-    drawn = drawn.agg(F.collect_list("node").alias("others"))
-    random = probes.select("probe", F.pmod(F.xxhash64("probe"), lots).alias("lot")).join(drawn, "lot")
-    own = probes.join(graph.nodes, "vector").select("probe", "node")
-    itself = own.select("probe", block_of("node", graph.blocks), F.array("node").alias("others"))
-    return itself.unionByName(random.drop("lot")).unionByName(own.join(edges, "node").drop("node"))
-
-
 def route_requests(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame, task_probes: int | None) -> DataFrame:
-    """Bring each ``probe`` to a ``copy`` of every ``block`` from which it wants the nodes ``others``.
+    """Bring each ``probe`` to a ``copy`` of every shard, ``block``, that it wants to enter at the nodes ``others``.
 
-    A copy lies in one partition: first all its nodes, then its share of the requests. The first copy has the block's
+    A copy lies in one partition: first all its nodes, then its share of the requests. The first copy has the shard's
     own partition, and spare ones take consecutive further partitions. Without ``task_probes`` there are no spares.
     """
     spares_needed = F.floor(F.approx_count_distinct("probe") / F.lit(task_probes))
@@ -154,62 +139,112 @@ def route_requests(graph: NeighbourGraph, wanted: DataFrame, probes: DataFrame,
     spare_tasks = (busy.agg(F.sum("spares")).first()[0] or 0) if task_probes else 0
     spares = F.coalesce("spares", F.lit(0))
 
-    holdings = graph.nodes.select("*", block_of("node", graph.blocks), F.lit(None).cast("double").alias("floor"))
+    holdings = graph.nodes.select("*", block_of("node", graph.shards))
     holdings = lookup(holdings, busy, ["block"]).withColumn("turn", F.explode(F.sequence(F.lit(0), spares)))
     requests = wanted.groupBy("probe", "block").agg(F.flatten(F.collect_list("others")).alias("others"))
     requests = lookup(requests, busy, ["block"]).withColumn("turn", F.pmod(F.xxhash64("block", "probe"), spares + 1))
     rows = holdings.unionByName(lookup(requests, probes, ["probe"], "inner"), allowMissingColumns=True)
-    rows = rows.withColumn("copy", F.col("turn") * graph.blocks + F.col("block")).drop("spares")
+    rows = rows.withColumn("copy", F.col("turn") * graph.shards + F.col("block")).drop("spares")
 
-    spare_task = graph.blocks + F.pmod(F.hash("block") + F.col("turn"), F.lit(max(spare_tasks, 1)))
+    spare_task = graph.shards + F.pmod(F.hash("block") + F.col("turn"), F.lit(max(spare_tasks, 1)))
     task = F.when(F.col("turn") == 0, F.col("block")).otherwise(spare_task).cast("int")
-    return rows.repartitionById(graph.blocks + spare_tasks, task).sortWithinPartitions("copy", F.asc_nulls_last("node"))
+    return rows.repartitionById(graph.shards + spare_tasks, task).sortWithinPartitions("copy", F.asc_nulls_last("node"))
 
 
 def _score(routed: DataFrame, answer: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
-    """The scores that ``answer`` gives for the routed requests, from the ids and vectors of their block."""
+    """The scores that ``answer`` gives for the routed requests, from their shard."""
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for copy in streamed_groups(batches, "copy"):
-            yield from _serve_block(answer, copy)
+            yield from _serve_shard(answer, copy)
 
     return map_batches(routed, serve, _SCORE_SCHEMA)
 
 
-def _serve_block(
+@dataclass(frozen=True)
+class _Shard:
+    """Sorted node ids with their vectors. A row of ``edges`` has the places of a node's neighbours, then its own."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    edges: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table) -> _Shard:
+        ids, (others, offsets) = nodes["node"].to_numpy(), from_lists(nodes["others"])
+        degrees = np.diff(offsets)
+        edges = np.repeat(np.arange(len(ids), dtype=np.int32)[:, None], degrees.max(), axis=1)
+        edges[np.arange(edges.shape[1]) < degrees[:, None]] = np.searchsorted(ids, others)
+        return cls(ids, as_matrix(nodes["vector"]), edges)
+
+
+def _serve_shard(
     answer: Callable[..., Iterator[pa.RecordBatch]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Hold a block's nodes, which come first and in order, and stream the requests past them."""
-    holdings, ids, vectors = [], None, None
+    """Hold a shard's nodes, which come first and in order, and stream the requests past them."""
+    holdings, shard = [], None
     for batch in batches:
-        if len(held := batch.filter(batch["node"].is_valid())):
-            holdings.append(held)
-            nodes = pa.concat_batches(holdings)
-            ids, vectors = nodes["node"].to_numpy(), as_matrix(nodes["vector"]).astype(np.float64)
-        if holdings:
-            yield from answer(ids, vectors, batch.slice(len(held)))
+        if held := len(batch) - batch["node"].null_count:
+            holdings.append(batch.slice(0, held))
+        if holdings and held < len(batch):
+            holdings, shard = [], _Shard.of(pa.Table.from_batches(holdings))
+        if shard:
+            yield from answer(shard, batch.slice(held))
 
 
-def _best_of_wanted(
-    beam: int, ids: np.ndarray, vectors: np.ndarray, requests: pa.RecordBatch
+def _best_of_walks(
+    beam: int, min_change: float, count: int, shard: _Shard, requests: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    """The best scores of the nodes that each request asks for, from its ``floor`` up."""
-    for first, last in slices_within(from_lists(requests["others"])[1], _PAIRS_AT_ONCE):
-        part = requests.slice(first, last - first)
-        others, offsets = from_lists(part["others"])
-        others, offsets = distinct_per_row(others.copy(), offsets)
-        owners, probes = owners_of(offsets), as_matrix(part["vector"]).astype(np.float64)
-        width = min(probes.shape[1], vectors.shape[1])
-        scores = np.einsum("ij,ij->i", probes[owners, :width], vectors[np.searchsorted(ids, others), :width])
-        high = np.flatnonzero(scores >= part["floor"].fill_null(-np.inf).to_numpy()[owners])
-        best = high[top_per_owner(owners[high], scores[high], beam)]
-        columns = [part["probe"].take(owners[best]), others[best], scores[best]]
-        yield pa.record_batch(columns, ["probe", "node", "score"])
-
-
-def _best_of_all(beam: int, ids: np.ndarray, vectors: np.ndarray, requests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The best scores of the whole block for each request; ties go to the smaller node."""
-    count, step = min(beam, len(ids)), max(1, _MATRIX_CELLS // len(ids))
+    """The best scores on a walk for each request, from the nodes that it names and about a beam of scattered ones."""
+    probes, (named, offsets) = as_matrix(requests["vector"]).astype(np.float64), from_lists(requests["others"])
+    width, stride = min(probes.shape[1], shard.vectors.shape[1]), max(1, len(shard.ids) // beam)
+    vectors = np.ascontiguousarray(shard.vectors[:, :width])
+    entries = np.split(np.searchsorted(shard.ids, named), offsets[1:-1])
+    found, scores = [], []
+    for probe, vector, entry in zip(requests["probe"].to_numpy(), probes[:, :width], entries):
+        starts = np.append(entry, np.arange(probe % stride, len(shard.ids), stride))
+        found.append(_walk(vectors, shard.edges, vector, starts, beam, min_change, count))
+        scores.append(np.einsum("ij,j->i", vectors[found[-1]].astype(np.float64), vector))
+    owners = np.repeat(requests["probe"].to_numpy(), list(map(len, found)))
+    yield pa.record_batch({"probe": owners, "node": shard.ids[np.concatenate(found)], "score": np.concatenate(scores)})
+
+
+def _walk(
+    vectors: np.ndarray,
+    edges: np.ndarray,
+    probe: np.ndarray,
+    reached: np.ndarray,
+    beam: int,
+    min_change: float,
+    count: int,
+) -> np.ndarray:
+    """The places of the ``count`` best nodes that a greedy walk from ``reached`` sees. No node is scored twice."""
+    is_unseen, last_mention = np.ones(len(vectors), bool), np.empty(len(vectors), np.int32)
+    nodes, scores, is_open, floor = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, bool), -np.inf
+    while True:
+        reached = reached.compress(is_unseen.take(reached))
+        last_mention[reached] = mentions = np.arange(len(reached), dtype=np.int32)
+        reached = reached.compress(last_mention.take(reached) == mentions)
+        is_unseen[reached] = False
+        products = vectors.take(reached, axis=0) @ probe
+        high = np.flatnonzero(products >= floor)
+        nodes, scores = np.append(nodes, reached[high]), np.append(scores, products[high])
+        best = np.lexsort((nodes, -scores))[:beam]
+        nodes, scores, is_open = nodes[best], scores[best], np.append(is_open, np.ones(len(high), bool))[best]
+        if len(nodes) == beam:
+            floor = scores[-1]
+        waiting = np.flatnonzero(is_open)
+        if len(waiting) <= min_change * beam and not is_open[:count].any():
+            return nodes[:count]
+        followed = waiting[: max(1, int(beam * _STEP_SHARE))]
+        is_open[followed] = False
+        reached = edges[nodes[followed]].ravel().astype(np.int64)
+
+
+def _best_of_all(count: int, shard: _Shard, requests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The best scores of the whole shard for each request; ties go to the smaller node."""
+    ids, vectors = shard.ids, shard.vectors.astype(np.float64)
+    count, step = min(count, len(ids)), max(1, _MATRIX_CELLS // len(ids))
     for first in range(0, len(requests), step):
         part = requests.slice(first, step)
         probes = as_matrix(part["vector"]).astype(np.float64)

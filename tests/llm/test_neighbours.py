@@ -85,3 +85,18 @@ def test_ties_copies_and_unusable_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no_rows", "one_row"])
 def test_without_candidates_there_are_no_answers(spark, rows):
     assert nearest_neighbours(build_neighbour_graph(vectors(spark, rows)), vectors(spark, rows)).isEmpty()
+
+
+def test_a_large_graph_falls_into_shards_that_are_all_searched(spark, caplog):
+    points = np.random.default_rng(5).normal(size=(2000, 12)).astype(np.float32)
+    rows = vectors(spark, enumerate(points.tolist()))
+    graph = build_neighbour_graph(rows, GraphSettings(degree=12, first_circle=64, block_nodes=300, shard_nodes=700))
+    ends = (F.pmod(F.xxhash64(end), F.lit(3)) for end in ("node", "other"))
+    assert rows_of(graph.edges.select(*ends).distinct()) == [(0, 0), (1, 1), (2, 2)]
+    assert graph.edges.select("node").distinct().count() == 2000
+
+    found = rows_of(nearest_neighbours(graph, rows.where("vec_id % 20 = 0"), 10, SearchSettings(beam=30, max_beam=30)))
+    scores = points @ points.T
+    np.fill_diagonal(scores, -np.inf)
+    assert len(found) == 1000 and "scanning all vectors" not in caplog.text
+    assert np.mean([other in np.argsort(-scores[query])[:10] for query, _, other, _ in found]) >= 0.9
