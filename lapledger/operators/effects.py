@@ -1,19 +1,26 @@
 """Ridge regression on categorical factors with any number of levels, by conjugate gradients over tables.
 
 A one-hot model would hold a coefficient per level in one vector in every task. Here the coefficients are rows, and
-multiplying by the normal matrix is one lookup per factor and one aggregation.
+multiplying by the normal matrix is one join and one aggregation.
+
+The finest factor can have nearly as many levels as there are rows. Given the other effects, each of its levels has a
+closed form, so they are folded into the normal matrix of the others (its Schur complement) and worked out at the end.
+The iterations then see neither the rows nor those levels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapledger.operators.joins import lookup
 from lapledger.runtime import iteration_store, materialize
 
+# Folding an effect links every two of its cells, so one with more cells than this is iterated on like the others.
+_MOST_FOLDED_CELLS = 64
+
 
 def ridge_effects(
     rows: DataFrame,
@@ -27,29 +34,70 @@ def ridge_effects(
 
     The factors have one type and no value in common. A row's target is explained as the mean target plus the
     sizes of its effects, which minimise the squared errors plus ``penalty`` times the squared sizes. The
-    iteration ends once no effect, fitted alone, would move by more than ``tolerance``.
+    iteration ends once no effect, fitted alone, would move by more than ``tolerance``. Put the factor with the
+    most levels last.
     """
-    names = [f"factor_{place}" for place in range(len(factors))]
-    cells = rows.groupBy(*(factor.alias(name) for factor, name in zip(factors, names)))
-    cells = materialize(cells.agg(F.count("*").alias("rows"), F.sum(target).alias("total")))
-    mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
+    groups = materialize(_cells_by_last_factor(rows, factors, target))
+    mean = groups.agg(F.sum("total") / F.sum("rows")).first()[0] or 0.0
+    share = F.when(F.col("is_folded"), 1 / (F.col("rows") + penalty)).otherwise(0.0)
+    groups = groups.withColumns({"share": share, "alone": (F.col("total") - mean * F.col("rows")) * share})
+    members = groups.select("*", F.posexplode("cells").alias("place", "cell"))
+    members = members.withColumn("effect", F.explode("cell.effects"))
+
+    unexplained = F.col("cell.total") - F.col("cell.rows") * (mean + F.col("alone"))
+    effects = members.groupBy("effect").agg(F.sum("cell.rows").alias("rows"), F.sum(unexplained).alias("residual"))
+    effects = materialize(effects.withColumn("id", F.monotonically_increasing_id()))
+    sizes = _solve(_normal_matrix(members, effects), effects.drop("effect"), penalty, tolerance, max_iterations)
+    sizes = effects.join(sizes, "id").select("effect", "rows", "size")
+
+    pull = (F.col("cell.rows") * F.col("share")).alias("pull")
+    pulls = members.where("is_folded").select("last", "rows", "alone", "effect", pull)
+    folded = lookup(pulls, sizes.drop("rows"), ["effect"]).groupBy("last", "rows", "alone")
+    return sizes.union(folded.agg(F.col("alone") - F.sum(F.col("pull") * F.col("size"))).drop("alone"))
+
+
+def _cells_by_last_factor(rows: DataFrame, factors: Sequence[Column], target: Column) -> DataFrame:
+    """The ``cells``, distinct combinations of effects, of each effect of the ``last`` factor that ``is_folded``.
+
+    A cell lists its ``effects`` that are not folded. Cells without a folded effect have a row each.
+    """
+    *others, last = factors
+    # In sorted ranges, effects that share their other effects tend to be in one task and add up before a shuffle.
+    ranged = rows.select(last.alias("last"), F.array(*others).alias("effects"), target.alias("target"))
+    cells = ranged.repartitionByRange("last").groupBy("last", "effects")
+    cells = cells.agg(F.count("*").alias("rows"), F.sum("target").alias("total"))
+    most_cells = _MOST_FOLDED_CELLS if others else 0
+    cells = cells.withColumn("is_folded", F.count("*").over(Window.partitionBy("last")) <= most_cells)
+    cells = cells.withColumn("all_effects", F.when(~F.col("is_folded"), F.concat("effects", F.array("last"))))
+    cell = F.struct(F.coalesce("all_effects", "effects").alias("effects"), "rows", "total")
+    sums = (F.sum(name).alias(name) for name in ("rows", "total"))
+    groups = cells.groupBy("last", "is_folded", "all_effects").agg(*sums, F.collect_list(cell).alias("cells"))
+    return groups.drop("all_effects")
+
+
+def _normal_matrix(members: DataFrame, effects: DataFrame) -> DataFrame:
+    """The ``weight`` between an ``id`` and a ``partner``: their common rows, less what folded effects take up."""
+    pairs = members.select("effect", "share", "place", "cell.rows", F.posexplode("cells").alias("other_place", "other"))
+    is_same = (F.col("place") == F.col("other_place")).cast("int")
+    pairs = pairs.withColumn("weight", F.col("rows") * (is_same - F.col("other.rows") * F.col("share")))
+    matrix = pairs.select("effect", "weight", F.explode("other.effects").alias("other")).groupBy("effect", "other")
+    ids = effects.select("effect", "id")
+    matrix = lookup(matrix.agg(F.sum("weight").alias("weight")), ids, ["effect"])
+    return materialize(lookup(matrix, ids.toDF("other", "partner"), ["other"]).select("id", "partner", "weight"))
+
 
-    def by_effect(table: DataFrame, **sums: Column) -> DataFrame:
-        exploded = table.withColumn("effect", F.explode(F.array(*names)))
-        return exploded.groupBy("effect").agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+def _solve(matrix: DataFrame, state: DataFrame, penalty: float, tolerance: float, max_iterations: int) -> DataFrame:
+    """The ``size`` for each ``id`` that takes away its ``residual``."""
 
     def with_image(state: DataFrame) -> DataFrame:
         """Add the normal matrix times the ``direction``."""
-        moved = cells
-        for name in names:
-            moved = lookup(moved, state.select("effect", "direction").toDF(name, f"{name}_move"), [name])
-        images = by_effect(moved, image=F.col("rows") * sum(F.col(f"{name}_move") for name in names))
-        return state.join(images, "effect").withColumn("image", image + penalty * direction)
+        moved = lookup(matrix, state.select("id", "direction").toDF("partner", "direction"), ["partner"])
+        images = moved.groupBy("id").agg(F.sum(F.col("weight") * direction).alias("image"))
+        return state.join(images, "id").withColumn("image", image + penalty * direction)
 
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
     scale = F.col("rows") + penalty
-    store = iteration_store(rows.sparkSession)
-    state = by_effect(cells, rows=F.col("rows"), residual=F.col("total") - mean * F.col("rows"))
+    store = iteration_store(state.sparkSession)
     state = store(state.withColumns({"size": F.lit(0.0), "direction": residual / scale}))
     for _ in range(max_iterations):
         state = store(with_image(state))
@@ -57,7 +105,7 @@ def ridge_effects(
         totals = state.agg(F.max(F.abs(residual) / scale), *map(F.sum, products))
         worst, norm, cross, image_norm, curvature = totals.first()
         if worst is None or worst <= tolerance:
-            return state.select("effect", "rows", "size")
+            return state.select("id", "size")
         step = norm / curvature
         next_norm = norm - 2 * step * cross + step * step * image_norm
         state = state.withColumns({"size": F.col("size") + step * direction, "residual": residual - step * image})
