@@ -45,6 +45,32 @@ def lookup(
     return rows.drop(*replaced).join(dimension, condition, how).drop(*aliases.values())
 
 
+def lookup_within(rows: DataFrame, dimension: DataFrame, block: str, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` on ``block`` and ``keys`` that needs, and leaves, the rows partitioned by ``block`` alone.
+
+    Each row is compared with the dimension's rows of its block, so one side must have few rows in every block.
+    """
+    aliases = {key: f"_lookup_{key}" for key in (block, *keys)}
+    # An equality would become a join key, and the rows would be shuffled by it.
+    matches = (F.col(key).between(F.col(aliases[key]), F.col(aliases[key])) for key in keys)
+    dimension = dimension.withColumnsRenamed(aliases)
+    condition = [F.col(block) == F.col(aliases[block]), *matches]
+    return rows.drop(*dimension.columns).join(dimension, condition, "left").drop(*aliases.values())
+
+
+def lookup_by_block(rows: DataFrame, block: Column, *lookups: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Several left lookups, each a dimension with its keys, for a single shuffle of the rows.
+
+    Every ``block`` fetches the dimension rows that it needs. Blocks must be small and never null, and should hold
+    rows with equal keys. The rows are read once more per lookup, so materialise them.
+    """
+    found = blocked = rows.withColumn("_block", block)
+    for dimension, keys in lookups:
+        needed = lookup(blocked.select("_block", *keys).distinct(), dimension, keys, "inner")
+        found = lookup_within(found, needed.hint("shuffle_hash"), "_block", keys)
+    return found.drop("_block")
+
+
 def having_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -7,7 +7,8 @@ positions, run the window inside the chunks, and pass only a summary from one ch
 Positions may have gaps of any size, but chunks of equal width are few only if most gaps are small.
 *Scattered* positions, such as ids, are cut into ranges of equal size instead, one per shuffle partition,
 at the price of storing the rows once. ``spark.lapledger.scatteredPositions`` does that for all positions.
-A row with a null group or position has no place in any order and is left out.
+A row with a null group or position has no place in any order and is left out. With ``distinct``,
+copies of a row count once; they are dropped within the chunks, which spares a shuffle of all rows.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ def totals_before(
     *,
     minimums: Mapping[str, Column] | None = None,
     tiebreak: Sequence[Column | str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Add sums and minimums over all earlier rows of the group, leaving out the row itself.
 
@@ -40,7 +42,7 @@ def totals_before(
     folds = {name: F.sum for name in sums} | {name: F.min for name in minimums}
     values = {**sums, **minimums}
     carry = {name: f"_carried_{name}" for name in folds}
-    chunked, chunk_key = _with_chunk(rows, groups, position), [*groups, _CHUNK]
+    chunked, chunk_key = _with_chunk(rows, groups, position, distinct=distinct), [*groups, _CHUNK]
 
     chunks = Window.partitionBy(*groups).orderBy(_CHUNK)
     earlier_chunks = chunks.rowsBetween(Window.unboundedPreceding, -1)
@@ -71,9 +73,10 @@ def number_rows(
     name: str = "row_ord",
     *,
     tiebreak: Sequence[Column | str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows of each group from 0, without gaps."""
-    return totals_before(rows, groups, position, {name: F.lit(1)}, tiebreak=tiebreak)
+    return totals_before(rows, groups, position, {name: F.lit(1)}, tiebreak=tiebreak, distinct=distinct)
 
 
 def trailing_totals(
@@ -104,7 +107,9 @@ def trailing_totals(
     return inner.unionByName(opening).select(*rows.columns, *sums)
 
 
-def label_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str, scattered: bool = False) -> DataFrame:
+def label_runs(
+    rows: DataFrame, groups: Sequence[str], position: str, value: str, scattered: bool = False, distinct: bool = False
+) -> DataFrame:
     """Add ``row_ord`` and ``run_no``, both from 0; a run ends wherever ``value`` changes.
 
     Null equals null, and a value that returns later starts a new run. Positions must be unique
@@ -113,7 +118,7 @@ def label_runs(rows: DataFrame, groups: Sequence[str], position: str, value: str
     chunk_key = [*groups, _CHUNK]
     in_chunk = Window.partitionBy(*chunk_key).orderBy(position)
     place = F.row_number().over(in_chunk).cast("long") - 1
-    marked = _with_chunk(rows, groups, position, scattered).withColumns(
+    marked = _with_chunk(rows, groups, position, scattered, distinct).withColumns(
         {
             "_place": place,
             "_change": ((place > 0) & ~F.lag(value).over(in_chunk).eqNullSafe(F.col(value))).cast("long"),
@@ -172,16 +177,20 @@ def first_appearances(rows: DataFrame, groups: Sequence[str], position: str, val
     return rows.where(present(value)).groupBy(*groups, value).agg(F.min(position).alias(position))
 
 
-def _with_chunk(rows: DataFrame, groups: Sequence[str], position: str, scattered: bool = False) -> DataFrame:
+def _with_chunk(
+    rows: DataFrame, groups: Sequence[str], position: str, scattered: bool = False, distinct: bool = False
+) -> DataFrame:
     # The join with the summaries would add this filter on their side only. With it on both sides, the
     # two stay identical and share the shuffles that come before.
     placed = rows.where(present(*groups, position))
     spark = rows.sparkSession
     if scattered or spark.conf.get(SCATTERED_SETTING, "false").lower() == "true":
+        placed = placed.distinct() if distinct else placed
         # Range boundaries come from a sample, so the chunks are only stable once they are stored.
         ranged = placed.repartitionByRange(shuffle_partitions(spark), *groups, position)
         return materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()))
-    return placed.withColumn(_CHUNK, F.expr(f"`{position}` div {window_rows(spark)}"))
+    chunked = placed.withColumn(_CHUNK, F.expr(f"`{position}` div {window_rows(spark)}"))
+    return chunked.where(present(_CHUNK)).repartition(*groups, _CHUNK).distinct() if distinct else chunked
 
 
 def _after_first_chunk(summaries: DataFrame, groups: Sequence[str]) -> DataFrame:

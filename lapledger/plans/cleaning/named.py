@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
@@ -21,6 +21,7 @@ from lapledger.sources.tables import (
     Tables,
     corrections_of,
     inline_table,
+    loaded_lines,
     of_session,
     sheet_lines,
 )
@@ -51,7 +52,7 @@ def completed_race_sheets(tables: Tables, inline_inserts: Sequence[Mapping[str,
     An insert goes before the line with its ``line_no``; one that names no existing sheet is ignored.
     ``inline_inserts`` are records with the columns of an insert correction, and follow the stored ones.
     """
-    lines = sheet_lines(of_session(tables["named_results"], RACE), *_INSERTED_VALUES, "grid", "outcome")
+    lines = loaded_lines(of_session(tables["named_results"], RACE), *_INSERTED_VALUES, "grid", "outcome")
     inserts = corrections_of(tables, "insert", *SEASON_KEY, "line_no", *_INSERTED_VALUES)
     sources = {0: inserts}
     if inline_inserts:
@@ -59,8 +60,11 @@ def completed_race_sheets(tables: Tables, inline_inserts: Sequence[Mapping[str,
         sources[1] = inline_table(lines.sparkSession, records, SOURCE_SCHEMAS["corrections"]).select(*inserts.columns)
     inserts = stack_labelled("source", sources).where(present("line_no"))
     inserts = having_key(inserts, of_session(tables["named_results"], RACE), SEASON_KEY)
+    # Unlike a line, an insert counts as often as it is given.
+    inserts = inserts.withColumn("copy", F.row_number().over(Window.partitionBy(*inserts.columns).orderBy("source")))
     rows = stack_labelled("inserted", {False: lines, True: inserts})
-    numbered = number_rows(rows, SEASON_KEY, "line_no", tiebreak=[F.desc("inserted"), "source", "correction_id"])
+    tiebreak = [F.desc("inserted"), "source", "correction_id"]
+    numbered = number_rows(rows, SEASON_KEY, "line_no", tiebreak=tiebreak, distinct=True)
     return numbered.select(*ROW_KEY, "inserted", *_INSERTED_VALUES, "grid", "outcome")
 
 

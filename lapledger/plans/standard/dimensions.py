@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lapledger.operators.joins import lookup_by_block
 from lapledger.plans.calendar.ordering import season_calendar, sprint_calendar
 from lapledger.plans.calendar.tracks import pair_races_with_tracks
 from lapledger.plans.identity.drivers import DriverIndex
 from lapledger.plans.identity.rosters import roster_lines, roster_teams, with_roster_team
-from lapledger.plans.weather.flags import WEATHER_FLAGS, race_weather
+from lapledger.plans.weather.flags import WEATHER_FLAGS, race_weather, with_weather
 from lapledger.rules import FIRST_SEASON, SEASON_KEY
 from lapledger.runtime import concurrently, materialize
 from lapledger.sources.tables import Tables
 
 ENTRANT_KEY = (*SEASON_KEY, "driver_name")
 
+# This many neighbouring lines of a sheet fetch their races and entrants together.
+_BLOCK_LINES = 512
+
 
 def _built_once(build: Callable[[Dimensions], Any]) -> property:
     """Like ``cached_property``, but a second thread waits for the first instead of building again."""
@@ -91,3 +96,11 @@ class Dimensions:
         """
         resolved = self.drivers.resolve(sheets.select(*ENTRANT_KEY).distinct())
         return with_roster_team(resolved, self.teams).select(*ENTRANT_KEY, "driver_id", "team")
+
+    def identify(
+        self, lines: DataFrame, races: DataFrame, race_key: Sequence[str], weather: DataFrame | None = None
+    ) -> DataFrame:
+        """Give materialised, numbered lines their race, their entrant and any ``weather`` flags in one shuffle."""
+        block = F.xxhash64(*SEASON_KEY, F.expr(f"row_ord div {_BLOCK_LINES}"))
+        races = with_weather(races, weather)
+        return lookup_by_block(lines, block, (races, race_key), (self.entrants(lines), ENTRANT_KEY))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,27 +16,30 @@ from lapledger.operators.sequence import label_runs
 from lapledger.plans.cleaning.keyed import race_seasons
 from lapledger.plans.cleaning.named import completed_race_sheets
 from lapledger.plans.identity.rosters import with_roster_team
-from lapledger.plans.standard.dimensions import ENTRANT_KEY, Dimensions
+from lapledger.plans.standard.dimensions import Dimensions
 from lapledger.plans.standard.schemas import QUALIFYING_VALUES
 from lapledger.plans.standard.storing import store_standard_table
+from lapledger.plans.weather.flags import flags_of, with_weather
 from lapledger.rules import ENTRY_KEY, FIRST_SEASON, RACE, ROW_KEY, SEASON_KEY, SPRINT
 from lapledger.runtime import materialize
 from lapledger.sources.output import OutputFolder
-from lapledger.sources.tables import SourceFolder, Tables, of_session, sheet_lines
+from lapledger.sources.tables import SourceFolder, Tables, loaded_lines, of_session, sheet_lines
 
 
-def sheet_qualifying(dimensions: Dimensions, session_type: str) -> Assignment:
+def sheet_qualifying(dimensions: Dimensions, session_type: str, weather: DataFrame | None = None) -> Assignment:
     """The qualifying sheets of races or of sprints in the standard layout.
 
     Qualifying often has fewer cars than the race, so the next race starts wherever the track changes.
     """
     named = of_session(dimensions.tables["named_qualifying"], session_type)
-    lines = sheet_lines(named, "track", "position_text", "driver_name", *SEGMENTS)
+    lines = loaded_lines(named, "track", "position_text", "driver_name", *SEGMENTS)
     calendar = "calendar" if session_type == RACE else "sprints"
-    sheets = dimensions.materialize_with(label_runs(lines, SEASON_KEY, "line_no", "track"), calendar, "teams")
-    rows, misfits = assign_by_runs(sheets, getattr(dimensions, calendar))
-    decoded = lookup(rows, dimensions.entrants(sheets), ENTRANT_KEY).withColumns(decode_segments())
-    return Assignment(decoded.select(*ROW_KEY, *ENTRY_KEY, *QUALIFYING_VALUES), misfits)
+    runs = label_runs(lines, SEASON_KEY, "line_no", "track", distinct=True)
+    sheets = dimensions.materialize_with(runs, calendar, "teams")
+    identify = partial(dimensions.identify, weather=weather)
+    rows, misfits = assign_by_runs(sheets, getattr(dimensions, calendar), attach=identify)
+    decoded = rows.withColumns(decode_segments())
+    return Assignment(decoded.select(*ROW_KEY, *ENTRY_KEY, *QUALIFYING_VALUES, *flags_of(weather)), misfits)
 
 
 def races_without_sheet(tables: Tables) -> DataFrame:
@@ -49,12 +54,12 @@ def keyed_qualifying_of(tables: Tables, races: DataFrame) -> DataFrame:
     return rows.withColumns({"position_text": F.col("quali_pos").cast("string"), **decode_segments()})
 
 
-def backfilled_race_qualifying(dimensions: Dimensions) -> DataFrame:
+def backfilled_race_qualifying(dimensions: Dimensions, weather: DataFrame | None = None) -> DataFrame:
     """The keyed qualifying of the seasons that have no qualifying sheet, in the standard layout."""
     races = dimensions.materialize_with(races_without_sheet(dimensions.tables), "tracks", "teams")
-    races = lookup(races, dimensions.tracks, ["race_id"])
+    races = with_weather(lookup(races, dimensions.tracks, ["race_id"]), weather)
     rows = with_roster_team(keyed_qualifying_of(dimensions.tables, races), dimensions.teams)
-    return rows.select("qualify_id", *SEASON_KEY, *ENTRY_KEY, *QUALIFYING_VALUES)
+    return rows.select("qualify_id", *SEASON_KEY, *ENTRY_KEY, *QUALIFYING_VALUES, *flags_of(weather))
 
 
 def build_race_qualifying(

@@ -19,7 +19,7 @@ from lapledger.plans.standard.dimensions import Dimensions
 from lapledger.plans.standard.schemas import table_schema
 from lapledger.plans.standard.sessions import SESSION_TABLES, for_each_session_table
 from lapledger.plans.standard.validation import validation_report
-from lapledger.plans.weather.flags import RACE_WEATHER_COLUMNS, WEATHER_FLAGS, race_weather, with_weather
+from lapledger.plans.weather.flags import RACE_WEATHER_COLUMNS, WEATHER_FLAGS, race_weather
 from lapledger.rules import FIRST_SEASON, TEST_SEASON
 from lapledger.runtime import concurrently
 from lapledger.sources import filesystem
@@ -79,7 +79,7 @@ class _ResumableRun:
         if filesystem.exists(spark, path) and filesystem.exists(spark, marker()):
             _log.info("Keeping %s, which an earlier run finished", name)
             return
-        self._output.write(name, build(), split_by)
+        self._output.write(name, build(), split_by, gather=False)
         filesystem.touch(spark, marker())
 
 
@@ -99,7 +99,7 @@ def build_dataset(tables: SourceFolder, output: OutputFolder) -> dict[str, DataF
     )
     dimensions = Dimensions(tables, rosters)
     sessions = for_each_session_table(
-        spark, lambda name: run.table(name, lambda: with_weather(SESSION_TABLES[name](dimensions), weather))
+        spark, lambda name: run.table(name, lambda: SESSION_TABLES[name](dimensions, weather))
     )
 
     def build_model_tables() -> dict[str, DataFrame]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from lapledger.plans.identity.rosters import with_roster_team
 from lapledger.plans.standard.dimensions import ENTRANT_KEY, Dimensions
 from lapledger.plans.standard.schemas import RESULT_VALUES
 from lapledger.plans.standard.storing import store_standard_table
+from lapledger.plans.weather.flags import flags_of
 from lapledger.rules import ENTRY_KEY, FIELD_SIZE, ROW_KEY, SEASON_KEY, SPRINT
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder, corrections_of, of_session, sheet_lines
@@ -31,11 +34,13 @@ def standard_results(rows: DataFrame, entrants: DataFrame, *kept: str) -> DataFr
     return decoded.select(*ROW_KEY, *kept, *ENTRY_KEY, *RESULT_VALUES)
 
 
-def race_sheet_results(dimensions: Dimensions) -> Assignment:
+def race_sheet_results(dimensions: Dimensions, weather: DataFrame | None = None) -> Assignment:
     """The completed race sheets in the standard layout: every block of a full field is the next race."""
     sheets = dimensions.materialize_with(completed_race_sheets(dimensions.tables), "calendar", "teams")
-    rows, misfits = assign_by_fixed_blocks(sheets, dimensions.calendar)
-    return Assignment(standard_results(rows, dimensions.entrants(sheets)), misfits)
+    identify = partial(dimensions.identify, weather=weather)
+    rows, misfits = assign_by_fixed_blocks(sheets, dimensions.calendar, attach=identify)
+    decoded = rows.withColumns(decode_outcome("outcome"))
+    return Assignment(decoded.select(*ROW_KEY, *ENTRY_KEY, *RESULT_VALUES, *flags_of(weather)), misfits)
 
 
 def sprint_sheet_results(dimensions: Dimensions) -> Assignment:

@@ -11,36 +11,42 @@ from lapledger.operators.conform import stack, stack_labelled
 from lapledger.plans.standard.dimensions import Dimensions
 from lapledger.plans.standard.qualifying import backfilled_race_qualifying, sheet_qualifying
 from lapledger.plans.standard.results import backfilled_sprint_results, race_sheet_results, sprint_sheet_results
-from lapledger.plans.weather.flags import WEATHER_FLAGS, with_weather
+from lapledger.plans.standard.schemas import session_schema
+from lapledger.plans.weather.flags import WEATHER_FLAGS, flags_of, with_weather
 from lapledger.rules import ENTRY_KEY, RACE, SEASON_KEY, SPRINT
 from lapledger.runtime import concurrently
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder
 
 
-def race_results(dimensions: Dimensions) -> DataFrame:
+def race_results(dimensions: Dimensions, weather: DataFrame | None = None) -> DataFrame:
     """Race results, which all come from the sheets."""
-    return race_sheet_results(dimensions).rows
+    return race_sheet_results(dimensions, weather).rows
 
 
-def sprint_results(dimensions: Dimensions) -> DataFrame:
+def sprint_results(dimensions: Dimensions, weather: DataFrame | None = None) -> DataFrame:
     """Sprint results from the sheets, and from the keyed source for seasons without one."""
     parts = (lambda: sprint_sheet_results(dimensions).rows, lambda: backfilled_sprint_results(dimensions))
-    return stack(*concurrently(dimensions.spark, *parts))
+    return with_weather(stack(*concurrently(dimensions.spark, *parts)), weather)
 
 
-def race_qualifying(dimensions: Dimensions) -> DataFrame:
+def race_qualifying(dimensions: Dimensions, weather: DataFrame | None = None) -> DataFrame:
     """Race qualifying from the sheets, and from the keyed source for seasons without one."""
-    parts = (lambda: sheet_qualifying(dimensions, RACE).rows, lambda: backfilled_race_qualifying(dimensions))
-    return stack(*concurrently(dimensions.spark, *parts))
+    parts = concurrently(
+        dimensions.spark,
+        lambda: sheet_qualifying(dimensions, RACE, weather).rows,
+        lambda: backfilled_race_qualifying(dimensions, weather),
+    )
+    return stack(*parts).select(*session_schema("race_qualifying").names, *flags_of(weather))
 
 
-def sprint_qualifying(dimensions: Dimensions) -> DataFrame:
+def sprint_qualifying(dimensions: Dimensions, weather: DataFrame | None = None) -> DataFrame:
     """Sprint qualifying, which only the sheets have."""
-    return sheet_qualifying(dimensions, SPRINT).rows
+    return sheet_qualifying(dimensions, SPRINT, weather).rows
 
 
-SESSION_TABLES: dict[str, Callable[[Dimensions], DataFrame]] = {
+# Given the weather of the races, each table ends with their flags.
+SESSION_TABLES: dict[str, Callable[..., DataFrame]] = {
     "race_results": race_results,
     "sprint_results": sprint_results,
     "race_qualifying": race_qualifying,

@@ -55,9 +55,14 @@ def race_weather(tables: Tables, rules: WeatherRules = WeatherRules()) -> DataFr
     return flag_races(race_places(tables, rules), current_payloads(tables["weather_payloads"]), rules)
 
 
-def with_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
+def with_weather(rows: DataFrame, weather: DataFrame | None) -> DataFrame:
     """Set ``rain`` and ``sunny`` by race id. All sessions of a weekend get the flags of its main race."""
-    return lookup(rows, weather.select("race_id", *WEATHER_FLAGS), ["race_id"])
+    return rows if weather is None else lookup(rows, weather.select("race_id", *WEATHER_FLAGS), ["race_id"])
+
+
+def flags_of(weather: DataFrame | None) -> tuple[str, ...]:
+    """The columns that :func:`with_weather` sets: none without ``weather``."""
+    return () if weather is None else WEATHER_FLAGS
 
 
 def build_race_weather(

@@ -37,9 +37,12 @@ class OutputFolder:
         """Read a table in its declared column order, even if it has no rows."""
         return self.spark.read.schema(schema).parquet(self.path_of(name)).select(*schema.names)
 
-    def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a whole table and return it as stored."""
-        self.writer(name, rebalanced(rows, split_by), split_by).save()
+    def write(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), gather: bool = True) -> DataFrame:
+        """Replace a whole table and return it as stored.
+
+        Rows that come from a shuffle are in tasks of a good size already. With few splits they need no ``gather``.
+        """
+        self.writer(name, rebalanced(rows, split_by) if gather else rows, split_by).save()
         return self.read(name, rows.schema)
 
     def write_seasons(self, name: str, rows: DataFrame) -> DataFrame:

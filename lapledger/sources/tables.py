@@ -123,9 +123,14 @@ def of_session(rows: DataFrame, session_type: str) -> DataFrame:
     return rows.where(F.col("session_type") == session_type)
 
 
+def loaded_lines(named: DataFrame, *columns: str) -> DataFrame:
+    """The key and the given columns of each line of a named table, as often as it was loaded."""
+    return named.where(present(*LINE_KEY)).select(*LINE_KEY, *columns)
+
+
 def sheet_lines(named: DataFrame, *columns: str) -> DataFrame:
     """The key and the given columns of each line of a named table; a line loaded twice counts once."""
-    return named.where(present(*LINE_KEY)).select(*LINE_KEY, *columns).distinct()
+    return loaded_lines(named, *columns).distinct()
 
 
 def corrections_of(tables: Tables, fix_kind: str, *columns: str) -> DataFrame:

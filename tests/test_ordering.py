@@ -116,3 +116,9 @@ def test_team_mates_do_not_see_each_other(spark):
         (0, 10),
         (0, 10),
     ]
+
+
+def test_copies_count_once_when_numbered_as_distinct(spark):
+    lines = table(spark, "sheet int, line int", [(1, line) for line in (2, 2, 3, 9, 9, 9, 40)])
+    numbered = number_rows(lines, ["sheet"], "line", distinct=True)
+    assert rows_of(numbered) == [(1, 2, 0), (1, 3, 1), (1, 9, 2), (1, 40, 3)]
