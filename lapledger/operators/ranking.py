@@ -61,6 +61,14 @@ def sum_ahead(rows: DataFrame, groups: Sequence[str], order: Order, weight: Colu
     return _spread_sum_ahead(rows, groups, order, weight, name)
 
 
+def with_group_totals(rows: DataFrame, groups: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add one column per keyword with an aggregate over the row's whole group."""
+    if _fits_plain_window(rows, groups):
+        return rows.withColumns({name: value.over(Window.partitionBy(*groups)) for name, value in aggregates.items()})
+    totals = rows.groupBy(*groups).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return lookup(rows, totals, groups, match_nulls=True)
+
+
 def _fits_plain_window(rows: DataFrame, groups: Sequence[str]) -> bool:
     largest = rows.groupBy(*groups).agg(F.count("*").alias("_size")).agg(F.max("_size")).first()[0]
     return (largest or 0) <= window_rows(rows.sparkSession)

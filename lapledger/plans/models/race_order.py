@@ -11,14 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
-from lapledger.operators.joins import lookup
 from lapledger.operators.metrics import RANKING_METRICS, ranking_metrics
-from lapledger.operators.ranking import place_by, rank_by
+from lapledger.operators.ranking import place_by, rank_by, with_group_totals
 from lapledger.operators.ratings import bradley_terry
 from lapledger.plans.features.entries import race_entries
 from lapledger.plans.features.history import DRIVER_FORM, TEAM_FORM, entries_with_form
 from lapledger.plans.features.matrix import split_by_time
-from lapledger.plans.models.fitting import as_vector, training_set
+from lapledger.plans.models.fitting import as_vector, not_empty
 from lapledger.rules import ENTRY_KEY, FIELD_SIZE, PODIUM_PLACES
 from lapledger.runtime import materialize
 from lapledger.sources.output import OutputFolder
@@ -65,23 +64,21 @@ def fit_pairwise_weights(training: DataFrame, features: Sequence[str]) -> dict[s
     """
     compared = rank_by(training, ["race_id"], "position_order", "from_back")
     compared = rank_by(compared.withColumn("lead", -F.col("position_order")), ["race_id"], "lead", "from_front")
-    means = (F.avg(name).alias(f"mean_{name}") for name in features)
-    fields = training.groupBy("race_id").agg(F.count("*").alias("cars"), *means)
-    examples = lookup(compared, fields, ["race_id"]).select(
-        *ENTRY_KEY,
+    means = {f"mean_{name}": F.avg(name) for name in features}
+    examples = with_group_totals(compared, ["race_id"], cars=F.count("*"), **means).select(
         "cars",
         ((F.col("from_back") - F.col("from_front")) / F.col("cars")).alias("label"),
         as_vector([F.col(name) - F.col(f"mean_{name}") for name in features]).alias("features"),
     )
     regression = LinearRegression(weightCol="cars", fitIntercept=False, regParam=_RIDGE, solver="normal")
-    weights = regression.fit(training_set(materialize(examples), ENTRY_KEY)).coefficients
+    weights = regression.fit(not_empty(materialize(examples))).coefficients
     return dict(zip(features, weights.toArray().tolist()))
 
 
 def fit_podium_model(training: DataFrame, features: Sequence[str]) -> LogisticRegressionModel:
     """A logistic regression of whether the ``finish_position`` is on the podium."""
-    examples = training.select(*ENTRY_KEY, _on_podium(), as_vector(features).alias("features"))
-    return LogisticRegression(labelCol="on_podium", regParam=_RIDGE, tol=1e-4).fit(training_set(examples, ENTRY_KEY))
+    examples = training.select(_on_podium(), as_vector(features).alias("features"))
+    return LogisticRegression(labelCol="on_podium", regParam=_RIDGE, tol=1e-4).fit(not_empty(examples))
 
 
 def ranking_quality(ranked: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.columns import present
 from lapledger.functions.lap_times import SEGMENTS
-from lapledger.operators.joins import lacking_key, lookup
-from lapledger.operators.ranking import place_by
+from lapledger.operators.joins import lacking_key
+from lapledger.operators.ranking import place_by, with_group_totals
 from lapledger.plans.features.history import DRIVER_FORM
 from lapledger.plans.features.matrix import split_by_time
 from lapledger.plans.features.pre_race import MEAN_FINISHES, ranker_features
@@ -89,14 +89,14 @@ class RaceModels:
 def model_inputs(features: DataFrame) -> DataFrame:
     """Make the ranker features comparable between races: times and points become relative to the race's field."""
     times = {gap: F.col(f"{segment}_time_sec") for gap, segment in zip(_GAPS, SEGMENTS)}
-    medians = (F.percentile_approx(time, 0.5).alias(gap) for gap, time in times.items())
-    fields = features.groupBy("race_id").agg(*medians, F.max(F.abs("points_before")).alias("most_points"))
+    medians = {gap: F.percentile_approx(time, 0.5) for gap, time in times.items()}
+    compared = with_group_totals(features, ["race_id"], **medians, most_points=F.max(F.abs("points_before")))
 
     def narrowed(gap: Column) -> Column:
         return F.signum(gap) * F.least(F.abs(gap), F.lit(_WIDEST_GAP))
 
     place = F.coalesce("quali_position", DRIVER_FORM)
-    return lookup(features, fields, ["race_id"]).withColumns(
+    return compared.withColumns(
         {gap: narrowed(F.log(F.try_divide(time, gap))) for gap, time in times.items()}
         | {
             "place": place,
@@ -125,7 +125,7 @@ def predict_upcoming_races(
     models = RaceModels.load(spark, saved)
 
     def store_predictions() -> DataFrame:
-        upcoming = models.predict(lacking_key(rows, raced, ["race_id"]))
+        upcoming = models.predict(lacking_key(rows.where(F.isnull("position_order")), raced, ["race_id"]))
         ranked = place_by(upcoming, ["race_id"], predicted_rank=[F.desc("score"), "driver_id"])
         columns = (*ENTRY_KEY, "quali_position", "score", "predicted_rank", "podium_probability")
         return output.write("upcoming_predictions", ranked.select(*columns))
