@@ -33,6 +33,10 @@ def shuffled_rows(frame, column):
     return sum(walk(frame._jdf.queryExecution().executedPlan()))
 
 
+def test_rows_that_have_a_track_reach_the_model_table_without_a_shuffle(tables):
+    assert shuffled_rows(to_model_table(materialize(training_table(tables))), "grid") == 0
+
+
 def test_the_podium_model_learns_from_the_rows_where_they_lie(spark, tables, monkeypatch):
     monkeypatch.setattr("pyspark.ml.classification.LogisticRegression.fit", lambda _, examples: examples)
     entries = tables["keyed_results"].withColumnRenamed("finish_pos", "finish_position")
