@@ -3,7 +3,8 @@
 Every two cars of a race with different positions fight a duel. Wins and duels follow from ranks.
 The expected wins need the opponents' strengths, which are kept on a fine logarithmic grid: a field
 of any size is then summed up exactly by a histogram that cannot outgrow the grid. The histogram of a
-large field is compared with itself tile by tile, on many tasks.
+large field is compared with itself tile by tile, on many tasks. A field that fits in one tile needs
+no histogram: its cars are gathered in one row and meet there.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from lapledger.runtime import iteration_store, materialize, spread
 _LEVELS_PER_UNIT = 512
 _TOP_LEVEL = int(-math.log(sys.float_info.min)) * _LEVELS_PER_UNIT
 _TILE_LEVELS = 256
+# A driver's finishes in a span of this many race ids travel as one row.
+_SPAN_RACES = 256
 
 # The most that a log-strength may change in one iteration.
 _LONGEST_STEP = 2.0
@@ -35,15 +38,17 @@ def bradley_terry(finishes: DataFrame, tolerance: float = 0.009, max_iterations:
     iteration ends once each driver's expected wins are within ``tolerance`` of the actual ones.
     """
     duellists = materialize(_count_duels(finishes))
-    memberships = materialize(_memberships(duellists))
-    has_large_field = not duellists.where(F.col("duels") + F.col("tied") > _TILE_LEVELS).isEmpty()
+    in_large_field = F.col("duels") + F.col("tied") > _TILE_LEVELS
+    spans = materialize(_spans(duellists.where(~in_large_field)))
+    crowded = duellists.where(in_large_field)
+    memberships = None if crowded.isEmpty() else materialize(_memberships(crowded))
     record = duellists.groupBy("driver_id").agg(F.sum("duels").alias("duels"), F.sum("wins").alias("wins"))
     first_guess = _on_grid(_log_odds(F.col("wins") + 1))
     store = iteration_store(finishes.sparkSession)
     ratings = store(record.withColumns({"level": first_guess, "step": F.lit(0.0)}))
     is_off = F.abs(F.col("expected") / (F.col("wins") + 1) - 1) > tolerance
     for iteration in range(1, max_iterations + 1):
-        assessed = store(_with_expected_wins(ratings, memberships, has_large_field))
+        assessed = store(_with_expected_wins(ratings, spans, memberships))
         if assessed.where(is_off).isEmpty():
             strength = F.exp(F.col("level") / _LEVELS_PER_UNIT)
             return assessed.select("driver_id", "duels", "wins", strength.alias("strength"))
@@ -85,27 +90,50 @@ def _memberships(duellists: DataFrame) -> DataFrame:
     return whole_field.unionByName(ties)
 
 
-def _with_expected_wins(ratings: DataFrame, memberships: DataFrame, tiled: bool) -> DataFrame:
+def _spans(duellists: DataFrame) -> DataFrame:
+    """Each driver's finishes in a ``span``, as arrays of the ``race`` within it and the ``finish_pos``."""
+    finish = F.struct((F.col("race_id") % _SPAN_RACES).cast("short").alias("race"), "finish_pos")
+    spans = duellists.groupBy("driver_id", F.expr(f"race_id div {_SPAN_RACES}").alias("span"))
+    spans = spans.agg(F.sort_array(F.collect_list(finish)).alias("finishes"))
+    return spans.select("driver_id", "span", "finishes.race", "finishes.finish_pos")
+
+
+def _with_expected_wins(ratings: DataFrame, spans: DataFrame, memberships: DataFrame | None) -> DataFrame:
     """Add the ``expected`` wins at the current levels and their ``variance``, imaginary duels included."""
+    levels = ratings.select("driver_id", "level")
+    wins = _wins_in_small_fields(lookup(spans, levels, ["driver_id"], "inner"))
+    if memberships is not None:
+        wins = wins.unionByName(_wins_in_large_fields(lookup(memberships, levels, ["driver_id"], "inner")))
+    imaginary = _win_chance(F.col("level"))
+    return (
+        wins.groupBy("driver_id")
+        .agg(F.sum("expected").alias("expected"), F.sum("variance").alias("variance"))
+        .join(ratings, "driver_id")
+        .withColumn("expected", F.col("expected") + 2 * imaginary)
+        .withColumn("variance", F.col("variance") + 2 * imaginary * (1 - imaginary))
+    )
+
+
+def _wins_in_small_fields(spans: DataFrame) -> DataFrame:
+    cars = spread(spans, "span").select("span", "driver_id", "level", F.inline(F.arrays_zip("race", "finish_pos")))
+    fields = cars.groupBy("span", "race").agg(F.collect_list(F.struct("driver_id", "level", "finish_pos")).alias("all"))
+    duels = fields.select("all", F.inline("all")).withColumn("rival", F.explode("all"))
+    chance = _win_chance(F.col("level") - F.col("rival.level"))
+    duels = duels.where("finish_pos != rival.finish_pos").select("driver_id", chance.alias("expected"))
+    return duels.withColumn("variance", F.col("expected") * (1 - F.col("expected")))
+
+
+def _wins_in_large_fields(levelled: DataFrame) -> DataFrame:
     group = ["race_id", "sign", "finish_pos"]
-    levelled = lookup(memberships, ratings.select("driver_id", "level"), ["driver_id"], "inner")
     rivals = F.col("sign") * (F.col("holders") - (F.col("rival_level") == F.col("level")).cast("int"))
     chance = F.col("chance")
     by_level = (
-        meeting_levels(levelled, group, tiled)
+        meeting_levels(levelled, group, tiled=True)
         .withColumn("chance", _win_chance(F.col("level") - F.col("rival_level")))
         .groupBy(*group, "level")
         .agg(F.sum(rivals * chance).alias("expected"), F.sum(rivals * chance * (1 - chance)).alias("variance"))
     )
-    imaginary = _win_chance(F.col("level"))
-    return (
-        lookup(levelled, by_level, [*group, "level"], "inner")
-        .groupBy("driver_id")
-        .agg(F.sum("expected").alias("expected"), F.sum("variance").alias("variance"))
-        .join(ratings, "driver_id")
-        .withColumn("expected", F.col("expected") + 2 * imaginary)
-        .withColumn("variance", F.col("variance") + 2 * imaginary * (1 - imaginary))
-    )
+    return lookup(levelled, by_level, [*group, "level"], "inner").select("driver_id", "expected", "variance")
 
 
 def meeting_levels(levelled: DataFrame, group: list[str], tiled: bool) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from lapledger.operators.components import smallest_connected
 from lapledger.operators.fuzzy import near_matches
 from lapledger.operators.pairs import pair_members
-from lapledger.operators.ratings import bradley_terry
+from lapledger.operators.ratings import bradley_terry, meeting_levels
 from lapledger.plans.identity.lineage import team_name_lineage
 from lapledger.plans.models.race_order import driver_strength_ratings
 from tests.support import in_order, rows_of, stated_rows, table
@@ -109,3 +109,18 @@ def test_ratings_on_the_sample_tables(spark, data_dir):
     entries = stated_rows(folder, "race_entries", "race_id", "driver_id", "finish_pos")
     finishes = [entry for entry in entries if entry[2] is not None]
     assert_ratings_fit(rows_of(driver_strength_ratings(spark, str(folder))), finishes)
+
+
+def test_only_large_fields_need_histograms(spark, monkeypatch):
+    small = [(race, driver, (driver + race) % 4) for race in (-257, -1, 1, 255, 257) for driver in range(5)]
+    finishes = small + [(race, driver, (driver + race) % 3) for race in (7, 8) for driver in range(300)]
+    races = set()
+
+    def recorded(levelled, *arguments, **options):
+        races.update(rows_of(levelled, "race_id") if not races else ())
+        return meeting_levels(levelled, *arguments, **options)
+
+    monkeypatch.setattr("lapledger.operators.ratings.meeting_levels", recorded)
+    ratings = bradley_terry(table(spark, "race_id bigint, driver_id bigint, finish_pos int", finishes))
+    assert_ratings_fit(rows_of(ratings), finishes)
+    assert races == {7, 8}
