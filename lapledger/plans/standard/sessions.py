@@ -64,7 +64,7 @@ def attach_weather_to_sessions(spark: SparkSession, source_dir: str, output_dir:
     dimensions, output = Dimensions(SourceFolder(spark, source_dir)), OutputFolder(spark, output_dir)
 
     def publish(name: str) -> DataFrame:
-        return output.write(name, with_weather(SESSION_TABLES[name](dimensions), dimensions.weather), ["season"])
+        return output.write(name, SESSION_TABLES[name](dimensions, dimensions.weather), ["season"], gather=False)
 
     published = stack_labelled("dataset", for_each_session_table(spark, publish))
     return published.select("dataset", *SEASON_KEY, *ENTRY_KEY, "position_text", *WEATHER_FLAGS)

@@ -33,6 +33,11 @@ def shuffled_rows(frame, column):
     return sum(walk(frame._jdf.queryExecution().executedPlan()))
 
 
+def test_sheet_lines_get_race_entrant_and_weather_in_one_shuffle(tables):
+    dimensions = Dimensions(tables)
+    assert shuffled_rows(SESSION_TABLES["race_results"](dimensions, dimensions.weather), "position_text") == 40
+
+
 def test_rows_that_have_a_track_reach_the_model_table_without_a_shuffle(tables):
     assert shuffled_rows(to_model_table(materialize(training_table(tables))), "grid") == 0
 
