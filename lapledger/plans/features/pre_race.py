@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapledger.functions.lap_times import SEGMENT_COLUMNS, decode_segments
 from lapledger.functions.numbers import settled
-from lapledger.operators.conform import stack
+from lapledger.operators.conform import stack_labelled
 from lapledger.operators.dedupe import latest
 from lapledger.operators.form import form_before_races
 from lapledger.operators.joins import lookup
@@ -15,7 +15,7 @@ from lapledger.operators.sequence import totals_before
 from lapledger.plans.features.entries import final_race_results, numbered_races, weekend_entries
 from lapledger.plans.features.history import CAREER, CONSTRUCTOR, DRIVER_FORM, TEAM_FORM
 from lapledger.rules import ENTRY_KEY, SEASON_KEY
-from lapledger.runtime import concurrently, materialize
+from lapledger.runtime import materialize
 from lapledger.sources.output import OutputFolder
 from lapledger.sources.tables import SourceFolder, Tables
 
@@ -23,6 +23,7 @@ MEAN_FINISHES = (DRIVER_FORM, TEAM_FORM, "circuit_avg_finish", "career_avg_finis
 
 _OWN_COLUMNS = (*ENTRY_KEY, *SEASON_KEY, "circuit_id", "constructor_id", "grid", "quali_position", *SEGMENT_COLUMNS)
 _RESULT_COLUMNS = ("position_order", "finish_position")
+_START_KEY = [*CAREER, "race_ord"]
 
 
 def ranker_features(tables: Tables) -> DataFrame:
@@ -33,21 +34,19 @@ def ranker_features(tables: Tables) -> DataFrame:
     races = materialize(numbered_races(tables))
     cars = lookup(_cars(tables), races, ["race_id"], "inner")
     cars = materialize(cars.select(*_OWN_COLUMNS, *_RESULT_COLUMNS, "race_ord"))
-    rows, driver_form, team_form, points = concurrently(
-        races.sparkSession,
-        lambda: _with_record(cars),
-        lambda: form_before_races(cars, CAREER, "race_ord", DRIVER_FORM, overall="career_avg_finish"),
-        lambda: form_before_races(cars, CONSTRUCTOR, "race_ord", TEAM_FORM),
-        lambda: _points_before(cars, weekend_entries(tables, races)),
-    )
-    rows = lookup(lookup(rows, driver_form, [*CAREER, "race_ord"]), team_form, [*CONSTRUCTOR, "race_ord"])
-    return lookup(rows, points, ENTRY_KEY).select(*_OWN_COLUMNS, *MEAN_FINISHES, "points_before", *_RESULT_COLUMNS)
+    driver_form = form_before_races(cars, CAREER, "race_ord", DRIVER_FORM, overall="career_avg_finish")
+    team_form = form_before_races(cars, CONSTRUCTOR, "race_ord", TEAM_FORM)
+    points = _points_before(cars, weekend_entries(tables, races))
+    # A driver is in a race once, so no key is hot, and the two joins share one shuffle of the cars.
+    rows = _with_record(cars).join(driver_form, _START_KEY, "left").join(points, _START_KEY, "left")
+    rows = lookup(rows, team_form, [*CONSTRUCTOR, "race_ord"])
+    return rows.select(*_OWN_COLUMNS, *MEAN_FINISHES, "points_before", *_RESULT_COLUMNS)
 
 
 def build_ranker_features(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each car's qualifying, form, record and points before every race, also before those not yet run."""
     features = ranker_features(SourceFolder(spark, source_dir)).drop("finish_position")
-    return OutputFolder(spark, output_dir).write("ranker_features", features, ["season"])
+    return OutputFolder(spark, output_dir).write("ranker_features", features, ["season"], gather=False)
 
 
 def _cars(tables: Tables) -> DataFrame:
@@ -67,8 +66,8 @@ def _with_record(cars: DataFrame) -> DataFrame:
 
 
 def _points_before(cars: DataFrame, weekends: DataFrame) -> DataFrame:
-    key = (*ENTRY_KEY, *SEASON_KEY, "race_ord")
-    scored = stack(weekends.select(*key, "points"), cars.select(*key))
-    scored = scored.groupBy(*key).agg(F.sum("points").alias("points"))
-    before = totals_before(scored, [*SEASON_KEY, "driver_id"], "race_ord", {"points_before": F.col("points")})
-    return before.select(*ENTRY_KEY, settled(F.col("points_before")).alias("points_before"))
+    campaign = [*SEASON_KEY, "driver_id"]
+    starts, scores = cars.select(*campaign, "race_ord"), weekends.select(*campaign, "race_ord", "points")
+    scored = stack_labelled("is_score", {False: starts, True: scores.where("points != 0")})
+    before = totals_before(scored, campaign, "race_ord", {"points_before": F.col("points")}, tiebreak=["is_score"])
+    return before.where("NOT is_score").select(*_START_KEY, settled(F.col("points_before")).alias("points_before"))

@@ -42,6 +42,10 @@ def test_rows_that_have_a_track_reach_the_model_table_without_a_shuffle(tables):
     assert shuffled_rows(to_model_table(materialize(training_table(tables))), "grid") == 0
 
 
+def test_ranker_features_share_a_shuffle_between_form_and_points(tables):
+    assert shuffled_rows(ranker_features(tables), "q1_time_sec") == 3 * 40
+
+
 def test_the_podium_model_learns_from_the_rows_where_they_lie(spark, tables, monkeypatch):
     monkeypatch.setattr("pyspark.ml.classification.LogisticRegression.fit", lambda _, examples: examples)
     entries = tables["keyed_results"].withColumnRenamed("finish_pos", "finish_position")
