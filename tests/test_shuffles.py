@@ -46,6 +46,18 @@ def test_ranker_features_share_a_shuffle_between_form_and_points(tables):
     assert shuffled_rows(ranker_features(tables), "q1_time_sec") == 3 * 40
 
 
+def test_form_features_are_worked_out_on_narrow_rows(spark, tables, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr("lapledger.plans.features.training.materialize", recorded)
+    assert add_form_features(spark, tables.folder).count() == 40
+    assert "driver_avg_finish_last5" in stored[-1] and "q1_time_sec" not in stored[-1]
+
+
 def test_the_podium_model_learns_from_the_rows_where_they_lie(spark, tables, monkeypatch):
     monkeypatch.setattr("pyspark.ml.classification.LogisticRegression.fit", lambda _, examples: examples)
     entries = tables["keyed_results"].withColumnRenamed("finish_pos", "finish_position")
