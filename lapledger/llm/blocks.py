@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -15,6 +17,8 @@ from lapledger.llm.arrays import offsets_of, run_offsets, slices_within
 
 BLOCK_BYTES = 1 << 19
 
+_C_LIBRARY = ctypes.CDLL(None) if sys.platform == "linux" else None
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -47,6 +51,17 @@ def text_blocks(
             yield rows, Texts.of(rows[column])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks, and the allocators of Arrow and NumPy each keep what they once needed. In a
+    chain of operators those peaks would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C_LIBRARY, "malloc_trim"):
+        _C_LIBRARY.malloc_trim(0)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The groups of a partition that is sorted by the integer column ``key``, one at a time.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapledger.functions.columns import quoted
-from lapledger.llm.blocks import BLOCK_BYTES, Texts, text_blocks
+from lapledger.llm.blocks import BLOCK_BYTES, Texts, release_memory, text_blocks
 from lapledger.operators.joins import lookup
 from lapledger.runtime import new_shared_path, share_package
 
@@ -24,6 +24,8 @@ CORPUS_SCHEMAS = {
 # The key filter has this many 64-bit words whatever the data, which bounds its broadcast.
 _FILTER_WORDS = 1 << 19
 
+_LARGE_BATCH_BYTES = 8 << 20
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The corpus table ``<source_dir>/<name>.parquet``, which has at least the columns of ``CORPUS_SCHEMAS``."""
@@ -82,9 +84,22 @@ def _filter_by_bitmap(rows: DataFrame, wanted: DataFrame, key: str, how: str) ->
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that needs this package on the workers."""
+    """``mapInArrow`` for a function that needs this package on the workers, which then release its memory."""
     share_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(_releasing(batches))
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; after each large one, what was freed meanwhile goes back to the system."""
+    for batch in batches:
+        yield batch
+        if batch.get_total_buffer_size() >= _LARGE_BATCH_BYTES:
+            release_memory()
 
 
 def text_function(
@@ -95,7 +110,9 @@ def text_function(
 
     def apply(texts: pa.Array) -> pa.Array:
         blocks = text_blocks([pa.record_batch({"text": texts})], block_bytes=block_bytes)
-        return pa.concat_arrays([function(block) for _, block in blocks])
+        values = pa.concat_arrays([function(block) for _, block in blocks])
+        release_memory()
+        return values
 
     # The result is repeatable, but the mark keeps Catalyst from copying the call into a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()
