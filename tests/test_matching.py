@@ -123,4 +123,4 @@ def test_only_large_fields_need_histograms(spark, monkeypatch):
     monkeypatch.setattr("lapledger.operators.ratings.meeting_levels", recorded)
     ratings = bradley_terry(table(spark, "race_id bigint, driver_id bigint, finish_pos int", finishes))
     assert_ratings_fit(rows_of(ratings), finishes)
-    assert races == {7, 8}
+    assert races == {(7,), (8,)}
