@@ -1,15 +1,19 @@
 """How often wide rows are shuffled once no table is small enough to be broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from lapledger.operators.joins import lookup_by_block
 from lapledger.plans.features.pre_race import ranker_features
-from lapledger.plans.features.training import add_form_features, to_model_table, training_table
+from lapledger.plans.features.training import add_form_features, model_table, to_model_table, training_table
+from lapledger.plans.models.baseline import fit_baseline, score_new_season
+from lapledger.plans.models.forest import ForestSettings
 from lapledger.plans.models.race_order import fit_podium_model
 from lapledger.plans.standard.dimensions import Dimensions
 from lapledger.plans.standard.sessions import SESSION_TABLES
 from lapledger.runtime import materialize
 from lapledger.sources.tables import SourceFolder
-from tests.support import settings
+from tests.support import plan_of, rows_of, settings, table
 
 
 @pytest.fixture
@@ -62,3 +66,20 @@ def test_the_podium_model_learns_from_the_rows_where_they_lie(spark, tables, mon
     monkeypatch.setattr("pyspark.ml.classification.LogisticRegression.fit", lambda _, examples: examples)
     entries = tables["keyed_results"].withColumnRenamed("finish_pos", "finish_position")
     assert shuffled_rows(fit_podium_model(entries, ["grid"]), "features") == 0
+
+
+def test_rows_find_their_keys_by_hash_instead_of_searching_their_block(spark, tables):
+    names = [*range(38), 0, None]
+    rows = materialize(table(spark, "line int, name int", enumerate(names)))
+    dimension = table(spark, "name int, value int", [(None, 1), *((name, -name) for name in range(30))])
+    found = lookup_by_block(rows, F.expr("line div 16"), (dimension, ["name"]))
+    assert shuffled_rows(found, "line") == 40
+    assert rows_of(found) == [(line, name, -name if name in range(30) else None) for line, name in enumerate(names)]
+    (join,) = (step for step in plan_of(found).splitlines() if "ShuffledHashJoin" in step)
+    assert join.endswith("BuildRight")
+
+
+def test_stored_predictions_are_returned_without_a_shuffle(spark, tables, out):
+    fit_baseline(model_table(tables), ForestSettings(trees=2, max_depth=1)).save(f"{out}/saved")
+    scored = score_new_season(spark, tables.folder, out, model_dir=f"{out}/saved", season=2023)
+    assert shuffled_rows(scored, "predicted_position") == 0
